@@ -39,7 +39,9 @@ def suggest_departments(lines: DataFrame) -> DataFrame:
     products = materialize(usual_value(lines, "department")).withColumns(
         {"role": role, "terms": _terms(F.col("product_upper"))}
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True
+    )
     examples = hashing.transform(products)
     training = examples.where(F.col("role") == "train")
     return classify(NaiveBayes(smoothing=0.3), training, "department", examples).select(

@@ -29,7 +29,8 @@ def predict_lapses(lines: DataFrame, lapse_days: int = LAPSE_DAYS) -> DataFrame:
     gap = F.col("gap")
     orders = (
         lines.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "order_id", "order_number", F.col("days_since_prior_order").alias("gap"))
+        .withColumnRenamed("days_since_prior_order", "gap")
+        .groupBy("user_id", "order_id", "order_number", "gap")
         .agg(F.min("prod_order_details_key").alias("first_key"))
     )
     recency = F.struct(parse_order_number(F.col("order_number")), "first_key", gap)

@@ -47,7 +47,7 @@ def recommend_products(lines: DataFrame, n_offers: int = 10, n_tastes: int = 8)
     )
     numbered = number_rows(scored, "position", 0, ["cluster", F.desc("score"), "product_upper"])
     n_products = numbered.count() // n_tastes
-    ranking = numbered.withColumn("rank", F.col("position") - F.col("cluster").cast("bigint") * n_products)
+    ranking = numbered.withColumn("rank", F.try_mod("position", F.lit(n_products)))
 
     owned = join_lookup(purchases, users.select("user_id", "cluster"), ["user_id"], "inner")
     owned = join_lookup(owned, ranking, ["cluster", "product_upper"], "inner")

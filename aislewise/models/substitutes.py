@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.logic import first_match
 from aislewise.models.departments import usual_value
-from aislewise.operators.cooccurrence import both_directions, count_shared_baskets, number_items
+from aislewise.operators.cooccurrence import cooccurrence_matrix, matrix_cells, number_items
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.matching import with_name_known
 from aislewise.reports.market_basket import basket_items
@@ -35,8 +35,8 @@ def find_substitutes(
     Products that never shared a basket give no evidence and get no rows.
     """
     products = number_items(_product_states(lines, catalog, idle_loads))
-    shared = count_shared_baskets(basket_items(lines, F.upper("product")), products)
-    vectors = _companion_vectors(both_directions(materialize(shared)))
+    matrix = materialize(cooccurrence_matrix(basket_items(lines, F.upper("product")), products))
+    vectors = _companion_vectors(matrix_cells(matrix).where("node <> neighbour"))
     described = materialize(products.join(vectors, "item_id"))
 
     place = Window.partitionBy("item").orderBy(F.desc("similarity"), "substitute")
@@ -49,7 +49,7 @@ def find_substitutes(
             F.col("item").alias("product_upper"),
             "status",
             "aisle",
-            "n_baskets",
+            F.col("frequency").alias("n_lines"),
             "place",
             "substitute",
             "similarity",
@@ -61,29 +61,29 @@ def _product_states(lines: DataFrame, catalog: DataFrame, idle_loads: int) -> Da
     recent = lines.select("load_id").distinct().orderBy(F.desc("load_id")).limit(idle_loads)
     recent_loads = [row.load_id for row in recent.collect()]
     sales = lines.groupBy(F.upper("product").alias("product_upper")).agg(
-        F.count_distinct("order_id").alias("n_baskets"),
+        F.count("*").alias("frequency"),
         F.bool_or(F.col("load_id").isin(recent_loads)).alias("selling"),
     )
     products = usual_value(lines, "aisle").join(sales, "product_upper")
     status = first_match([(~F.col("name_known"), "unknown"), (~F.col("selling"), "retired")])
     return with_name_known(products, "product_upper", catalog).select(
-        F.col("product_upper").alias("item"), "aisle", "n_baskets", status.alias("status")
+        F.col("product_upper").alias("item"), "aisle", "frequency", status.alias("status")
     )
 
 
 def _companion_vectors(edges: DataFrame) -> DataFrame:
     """Each product's companions, weighted by positive mutual information and hashed with signs."""
-    strengths = materialize(edges.groupBy("source").agg(F.sum("weight").alias("strength")))
+    strengths = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
     total = strengths.agg(F.sum("strength")).first()[0] or 0
-    weighted = join_lookup(edges, strengths, ["source"], "inner")
-    weighted = join_lookup(weighted, strengths.toDF("target", "other"), ["target"], "inner")
+    weighted = join_lookup(edges, strengths, ["node"], "inner")
+    weighted = join_lookup(weighted, strengths.toDF("neighbour", "other"), ["neighbour"], "inner")
     # Adding one to both counts keeps single meetings of rare products from dominating.
     expected = F.col("strength") * F.try_divide("other", F.lit(total))
     surprise = F.log1p("weight") - F.log1p(expected)
-    code = F.xxhash64("target")
+    code = F.xxhash64("neighbour")
     return (
         weighted.where(surprise > 0)
-        .groupBy(F.col("source").alias("item_id"), F.pmod(code, _DIMENSIONS).alias("axis"))
+        .groupBy(F.col("node").alias("item_id"), F.pmod(code, _DIMENSIONS).alias("axis"))
         .agg(F.sum(F.signum(code) * surprise).alias("value"))
         .groupBy("item_id")
         .agg(F.collect_list(F.struct("axis", "value")).alias("vector"))

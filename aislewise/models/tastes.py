@@ -25,7 +25,7 @@ class DepartmentAxes:
 
     @classmethod
     def of(cls, df: DataFrame) -> DepartmentAxes:
-        """One axis per department of ``df``; beyond ``MAX_AXES``, departments share axes by hash."""
+        """One axis per department of ``df``; beyond ``MAX_AXES`` they share axes by hash."""
         found = df.select("department").distinct().limit(MAX_AXES + 1).collect()
         if len(found) > MAX_AXES:
             return cls(MAX_AXES, F.pmod(F.hash("department"), MAX_AXES))
@@ -47,7 +47,7 @@ class DepartmentAxes:
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int) -> tuple[DataFrame, Column]:
-    """Add a k-means ``cluster`` to each ``profile``. Also returns the mean profile of ``cluster``."""
+    """Add a k-means ``cluster`` to each ``profile``; also gives the mean of a ``cluster``."""
     points = materialize(profiles).withColumn("features", array_to_vector("profile"))
     if points.isEmpty():
         return points.withColumn("cluster", F.lit(0)), F.array().cast("array<double>")

@@ -21,63 +21,101 @@ from aislewise.operators.sizing import task_slots
 
 _TILE_BITS = 11
 _TILE_SIDE = 1 << _TILE_BITS
+_STRIP_ROWS = 128
 _INCREMENTS_AT_ONCE = 1 << 18
+_STRIP_SCHEMA = "first_row bigint, first_column bigint, cells array<int>, counts array<int>"
 
 
-def basket_counts(memberships: DataFrame) -> DataFrame:
-    """The ``n_baskets`` of each ``item``, given rows of ``(basket, item)`` that may repeat."""
-    return memberships.groupBy("item").agg(F.count_distinct("basket").alias("n_baskets"))
+def item_frequencies(memberships: DataFrame) -> DataFrame:
+    """The ``frequency`` of each item in rows of ``(basket, item)``.
+
+    Rows may repeat, so this is an upper bound on the item's baskets, and a cheap one.
+    """
+    return memberships.groupBy("item").agg(F.count("*").alias("frequency"))
 
 
 def number_items(items: DataFrame) -> DataFrame:
-    """Add a dense ``item_id`` to :func:`basket_counts`.
+    """Add a dense ``item_id`` to :func:`item_frequencies`.
 
     The most common items come first, so that most baskets touch few tiles.
     """
-    return number_rows(items, "item_id", 0, [F.desc("n_baskets"), "item"])
+    return number_rows(items, "item_id", 0, [F.desc("frequency"), "item"])
+
 
+def cooccurrence_matrix(memberships: DataFrame, items: DataFrame) -> DataFrame:
+    """How many baskets each two numbered items share, as ``(node, neighbours, weights)``.
 
-def count_shared_baskets(memberships: DataFrame, items: DataFrame) -> DataFrame:
-    """``(id_a, id_b, n_both)`` with ``id_a < id_b`` for the numbered items that share a basket."""
+    A row holds the non-zero cells of one item in one tile, so its arrays have a fixed bound. Each
+    item is its own neighbour too, weighted by its number of baskets.
+    """
     numbered = join_lookup(memberships, items.select("item", "item_id"), ["item"], "inner")
     offset = F.col("item_id").bitwiseAND(_TILE_SIDE - 1).cast("short")
     slices = numbered.groupBy("basket", F.shiftright("item_id", _TILE_BITS)).agg(
         F.collect_set(offset)
     )
-    pieces = (
-        slices.toDF("basket", "row_block", "rows")
-        .join(slices.toDF("basket", "column_block", "columns").hint("merge"), "basket")
-        .where(F.col("row_block") <= F.col("column_block"))
+    pieces = slices.toDF("basket", "row_block", "rows").join(
+        slices.toDF("basket", "column_block", "columns").hint("merge"), "basket"
     )
+    slots = task_slots(memberships.sparkSession)
     return (
-        pieces.repartitionByRange(
-            task_slots(memberships.sparkSession), "row_block", "column_block", F.hash("basket")
-        )
+        pieces.repartitionByRange(slots, "row_block", "column_block", F.hash("basket"))
         .drop("basket")
         .sortWithinPartitions("row_block", "column_block")
-        .mapInArrow(_sum_tiles, "id_a bigint, id_b bigint, n_both bigint")
-        .groupBy("id_a", "id_b")
-        .agg(F.sum("n_both").alias("n_both"))
+        .mapInArrow(_count_in_tiles, _STRIP_SCHEMA)
+        .groupBy("first_row", "first_column")
+        .applyInArrow(_add_strips, "node bigint, neighbours array<bigint>, weights array<bigint>")
     )
 
 
-def both_directions(shared: DataFrame) -> DataFrame:
-    """Turn :func:`count_shared_baskets` into edges ``(source, target, weight)``."""
-    return shared.selectExpr(
-        "stack(2, id_a, id_b, id_b, id_a) AS (source, target)", "n_both AS weight"
-    )
+def matrix_cells(matrix: DataFrame) -> DataFrame:
+    """One row per ``node``, ``neighbour`` and ``weight``, with any other columns repeated."""
+    cells = matrix.selectExpr("*", "posexplode(neighbours) AS (index, neighbour)")
+    return cells.selectExpr("* EXCEPT (index, neighbours, weights)", "weights[index] AS weight")
 
 
-def _sum_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """This task's counts for each tile, as sparse strips of a few rows each."""
     for (row_block, column_block), parts in groupby(_split_by_tile(batches), key=_tile_of):
         counts = np.zeros(_TILE_SIDE * _TILE_SIDE, dtype=np.int32)
         for part in parts:
             _add_outer_products(counts, part["rows"], part["columns"])
-        cells = np.flatnonzero(counts)
-        id_a = (row_block << _TILE_BITS) + cells // _TILE_SIDE
-        id_b = (column_block << _TILE_BITS) + cells % _TILE_SIDE
-        tile = pa.record_batch({"id_a": id_a, "id_b": id_b, "n_both": counts[cells].astype("i8")})
-        yield tile.filter(id_a < id_b)
+        strips, cells, values = _sparse_rows(counts.reshape(-1, _STRIP_ROWS * _TILE_SIDE))
+        yield pa.record_batch(
+            {
+                "first_row": row_block * _TILE_SIDE + strips * _STRIP_ROWS,
+                "first_column": np.full(len(strips), column_block * _TILE_SIDE),
+                "cells": cells.cast(pa.list_(pa.int32())),
+                "counts": values,
+            }
+        )
+
+
+def _add_strips(
+    corner: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add up what all tasks counted for one strip, as their parts stream by."""
+    first_row, first_column = (scalar.as_py() for scalar in corner)
+    totals = np.zeros(_STRIP_ROWS * _TILE_SIDE, dtype=np.int64)
+    for batch in batches:
+        cells, counts = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
+        np.add.at(totals, cells, counts.astype(np.int64))
+    rows, columns, weights = _sparse_rows(totals.reshape(_STRIP_ROWS, -1), first_column)
+    yield pa.record_batch({"node": first_row + rows, "neighbours": columns, "weights": weights})
+
+
+def _sparse_rows(
+    dense: np.ndarray, first_column: int = 0
+) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
+    """The non-empty rows of a matrix, and the columns and values of their non-zero cells."""
+    filled = dense != 0
+    lengths = filled.sum(axis=1)
+    rows, cells = np.flatnonzero(lengths), np.flatnonzero(filled)
+    offsets = np.append(0, np.cumsum(lengths[rows])).astype(np.int32)
+    return (
+        rows,
+        pa.ListArray.from_arrays(offsets, first_column + cells % dense.shape[1]),
+        pa.ListArray.from_arrays(offsets, dense.ravel()[cells]),
+    )
 
 
 def _tile_of(part: pa.RecordBatch) -> tuple[int, int]:

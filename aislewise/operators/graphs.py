@@ -1,62 +1,58 @@
-"""Graph algorithms over edge lists with bigint node ids."""
+"""Graph algorithms on nodes with bigint ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.cooccurrence import matrix_cells
 from aislewise.operators.joins import join_lookup
-from aislewise.operators.sizing import fits_broadcast, task_slots
 from aislewise.storage.scratch import materialize
 
-# A row of the adjacency table covers the targets in one range of 2**12 ids.
-_TARGET_BLOCK_BITS = 12
 _ITERATIONS_PER_CHECKPOINT = 5
+# Up to this many scores, of 16 bytes each, are broadcast rather than shuffled to their edges.
+MAX_BROADCAST_NODES = 2_000_000
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
-) -> DataFrame:
-    """Add the weighted PageRank ``score`` and ``n_neighbours`` to each ``node``.
+def page_rank(matrix: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The weighted PageRank ``score`` and ``n_neighbours`` of each ``node`` of a symmetric matrix.
 
-    ``edges`` holds ``(source, target, weight)`` in both directions. Nodes without an edge spread
-    their score evenly. All of those have the same score, so their part is one number per iteration.
+    The matrix is laid out like a :func:`cooccurrence_matrix`, and its diagonal is ignored. Nodes
+    without a neighbour spread their score evenly. All of those have the same score, so their part
+    is one number per iteration and needs no job of its own.
     """
-    adjacency = materialize(
-        edges.withColumn("block", F.shiftright("target", _TARGET_BLOCK_BITS))
-        .repartition(task_slots(edges.sparkSession), "source", "block")
-        .groupBy(F.col("source").alias("node"), "block")
-        .agg(
-            F.collect_list(F.struct("target", "weight")).alias("links"),
-            F.count("*").alias("n_neighbours"),
-            F.sum("weight").alias("strength"),
+    matrix = materialize(matrix).persist()
+    linked = F.col("node") != F.col("neighbour")
+    try:
+        nodes = materialize(
+            matrix_cells(matrix)
+            .groupBy("node")
+            .agg(
+                F.count_if(linked).alias("n_neighbours"),
+                F.sum(F.when(linked, F.col("weight"))).alias("strength"),
+            )
         )
-    )
-    degrees = adjacency.groupBy("node").agg(
-        F.sum("n_neighbours").alias("n_neighbours"), F.sum("strength").alias("strength")
-    )
-    degrees = materialize(degrees)
-    n_nodes = max(nodes.count(), 1)
-    n_isolated = n_nodes - degrees.count()
-
-    isolated_score = 1 / n_nodes
-    scores = degrees.select("node", F.lit(isolated_score).alias("score"))
-    # Scores have one row per row of degrees, so the size of that table bounds them too.
-    side = F.broadcast if fits_broadcast(degrees) else lambda df: df.hint("shuffle_hash")
-    outgoing = adjacency.select("node", "links").join(side(degrees), "node")
-    for iteration in range(1, iterations + 1):
-        isolated_score = (1 - damping + damping * n_isolated * isolated_score) / n_nodes
-        received = F.sum(F.col("per_weight") * F.col("weight"))
-        scores = (
-            outgoing.join(side(scores), "node")
-            .selectExpr("score / strength AS per_weight", "inline(links)")
-            .groupBy(F.col("target").alias("node"))
-            .agg((isolated_score + damping * received).alias("score"))
-        )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    ranked = nodes.join(degrees.drop("strength"), "node", "left").join(scores, "node", "left")
-    return ranked.fillna({"n_neighbours": 0, "score": isolated_score})
+        n_nodes, n_linked = nodes.agg(F.count("*"), F.count("strength")).first()
+        strategy = "broadcast" if n_nodes <= MAX_BROADCAST_NODES else "shuffle_hash"
+
+        even_share = base = 1 / max(n_nodes, 1)
+        scores = nodes.select("node", "strength", F.lit(base).alias("score"))
+        for remaining in reversed(range(iterations)):
+            base = (1 - damping + damping * (n_nodes - n_linked) * base) * even_share
+            received = F.expr("sum(score / strength * weight)")
+            # By symmetry, the weights that arrive at a node add up to its own strength.
+            scores = (
+                matrix_cells(matrix.join(scores.hint(strategy), "node"))
+                .where(linked)
+                .groupBy(F.col("neighbour").alias("node"))
+                .agg(F.sum("weight").alias("strength"), (base + damping * received).alias("score"))
+            )
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
+    finally:
+        matrix.unpersist()
+    ranked = nodes.join(scores, "node", "left")
+    return ranked.select("node", "n_neighbours", F.coalesce("score", F.lit(base)).alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

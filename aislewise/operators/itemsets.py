@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.columns import union_all
-from aislewise.operators.cooccurrence import basket_counts
+from aislewise.operators.cooccurrence import item_frequencies
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.sizing import spread
 from aislewise.storage.scratch import materialize
@@ -30,27 +30,24 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every set of text items in at least ``min_baskets`` baskets, as ``(items, n_baskets)``.
 
-    ``memberships`` holds ``(basket, item)`` and may repeat rows. The frequent single items are
-    collected: at a support of s, there are at most (mean basket size) / s of them at any scale.
+    ``memberships`` holds ``(basket, item)`` and may repeat rows. The items that occur often enough
+    are collected: at a support of s, there are at most (rows per basket) / s of them at any scale.
     """
-    spark = memberships.sparkSession
-    frequent = basket_counts(memberships).where(F.col("n_baskets") >= min_baskets).toArrow()
+    common = item_frequencies(memberships).where(F.col("frequency") >= min_baskets).toArrow()
     # A set is only extended by later items. With the rarest first, that leaves few to try.
-    frequent = frequent.sort_by([("n_baskets", "ascending"), ("item", "ascending")])
-    n_items = frequent.num_rows
+    common = common.sort_by([("frequency", "ascending"), ("item", "ascending")])
+    n_items = common.num_rows
     item_ids = pa.array(range(n_items), pa.int32())
-    items = spark.createDataFrame(frequent.append_column("item_id", item_ids))
-
-    levels = [items.select(F.array("item_id").alias("ids"), "n_baskets")]
+    items = memberships.sparkSession.createDataFrame(common.append_column("item_id", item_ids))
     bitmaps = spread(materialize(_basket_bitmaps(memberships, items, n_items)))
-    page_size = max(1, max_counters // max(1, n_items))
-    while extended := [
-        materialize(_frequent_extensions(bitmaps, page, n_items, min_baskets))
-        for page in _pages(levels[-1], page_size)
-    ]:
-        levels.append(union_all(*extended))
-
-    names = F.lit(frequent["item"].to_pylist()).cast("array<string>")
+
+    levels = []
+    pages = [np.empty((1, 0), dtype=np.int32)]
+    while found := [_frequent_extensions(bitmaps, page, n_items, min_baskets) for page in pages]:
+        levels.append(materialize(union_all(*found)))
+        pages = _pages(levels[-1], max(1, max_counters // max(1, n_items)))
+
+    names = F.lit(common["item"].to_pylist()).cast("array<string>")
     members = F.sort_array(F.transform("ids", lambda item_id: names[item_id]))
     return union_all(*levels).select(members.alias("items"), "n_baskets")
 
@@ -105,8 +102,10 @@ def _frequent_extensions(
 
 
 def _add_supports(counts: np.ndarray, sets: np.ndarray, holds: np.ndarray) -> None:
+    """Count the baskets that hold each set together with each item after its last."""
     holds_set = np.bitwise_and.reduce(holds[sets], axis=1)
-    for item in range(sets[0, -1] + 1, len(holds)):
-        earlier = np.searchsorted(sets[:, -1], item)
+    last_items = sets.max(axis=1, initial=-1)
+    for item in range(last_items[0] + 1, len(holds)):
+        earlier = np.searchsorted(last_items, item)
         both = np.bitwise_count(holds_set[:earlier] & holds[item])
         counts[:earlier, item] += both.sum(axis=1, dtype=np.int64)

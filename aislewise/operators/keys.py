@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,23 +11,16 @@ from pyspark.sql import functions as F
 
 from aislewise.storage.scratch import materialize
 
-# Unique keys are ranked in spans of 2**20 values, so a span holds about a million rows at most.
-_SPAN_BITS = 20
-# The most spans whose offsets are collected and broadcast: enough for two trillion dense keys.
-_MAX_SPANS = 2_000_000
+# Unique keys are ranked in spans of 2**16 values or, if that gives too many spans, of 2**23.
+_SPAN_BITS = (16, 23)
+# The most spans whose offsets are collected and broadcast: enough for four trillion dense keys.
+MAX_SPANS = 500_000
 # monotonically_increasing_id keeps the partition in the bits above these.
 _PARTITION_BITS = 33
 
 
-class KeySummary(NamedTuple):
-    n_rows: int
-    n_distinct: int
-    lowest: int | None
-    highest: int | None
-
-
 def with_distinct_keys(df: DataFrame, key: str, start: int) -> DataFrame:
-    """Add distinct keys from ``start`` on. They have gaps, but cost no shuffle and no extra pass."""
+    """Add distinct keys from ``start`` on. They have gaps, but cost no shuffle or extra pass."""
     return df.withColumn(key, F.monotonically_increasing_id() + start)
 
 
@@ -38,15 +30,14 @@ def with_consecutive_keys(df: DataFrame, key: str, start: int, order_key: str) -
     One narrow pass counts the rows in each span of ``order_key``. If the spans have no holes, as
     with keys from :func:`with_distinct_keys`, the new key is arithmetic and no row is shuffled.
     """
-    spans = _count_spans(df, order_key, _SPAN_BITS).limit(_MAX_SPANS + 1).toArrow()
-    if spans.num_rows > _MAX_SPANS:
-        return number_rows(df, key, start, [order_key])
-    return _rank_in_spans(df, key, start, order_key, _SPAN_BITS, spans)
+    for bits in _SPAN_BITS:
+        spans = _count_spans(df, order_key, bits).limit(MAX_SPANS + 1).toArrow()
+        if spans.num_rows <= MAX_SPANS:
+            return _rank_in_spans(df, key, start, order_key, bits, spans)
+    return number_rows(df, key, start, [order_key])
 
 
-def number_rows(
-    df: DataFrame, key: str, start: int, order_by: Sequence[Column | str]
-) -> DataFrame:
+def number_rows(df: DataFrame, key: str, start: int, order_by: Sequence[Column | str]) -> DataFrame:
     """Add the keys ``start``, ``start + 1``, ... in any sort order.
 
     The sorted rows are written first, because a sort draws new range boundaries each time it runs.
@@ -57,18 +48,23 @@ def number_rows(
     return numbered.drop("sort_position")
 
 
-def summarize_keys(df: DataFrame, key: str) -> KeySummary:
-    """Count rows and distinct non-null keys exactly, shuffling one bit per key rather than a row."""
+def summarize_keys(df: DataFrame, key: str) -> DataFrame:
+    """One row: ``n_rows``, the distinct non-null ``n_keys``, and the ``lowest`` and ``highest``.
+
+    The count is exact, yet neighbouring keys are shuffled as the bits of one word, not as rows.
+    """
     words = df.groupBy(F.shiftright(key, 6)).agg(
-        F.count("*").alias("n_rows"),
-        F.expr(f"bit_count(bit_or(shiftleft(1L, CAST({key} & 63 AS INT))))").alias("n_distinct"),
-        F.min(key).alias("lowest"),
-        F.max(key).alias("highest"),
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, CAST({key} & 63 AS INT)))) AS n_keys"),
+        F.expr(f"min({key}) AS lowest"),
+        F.expr(f"max({key}) AS highest"),
+    )
+    return words.selectExpr(
+        "coalesce(sum(n_rows), 0) AS n_rows",
+        "coalesce(sum(n_keys), 0) AS n_keys",
+        "min(lowest) AS lowest",
+        "max(highest) AS highest",
     )
-    n_rows, n_distinct, lowest, highest = words.agg(
-        F.sum("n_rows"), F.sum("n_distinct"), F.min("lowest"), F.max("highest")
-    ).first()
-    return KeySummary(n_rows or 0, n_distinct or 0, lowest, highest)
 
 
 def _count_spans(df: DataFrame, order_key: str, bits: int) -> DataFrame:

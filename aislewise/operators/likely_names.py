@@ -36,11 +36,7 @@ def with_likely_candidate(
 
     met = join_lookup(_in_buckets(names.select("name"), "name"), index, ["bucket"])
     cores = names.sparkSession.sparkContext.defaultParallelism
-    shortlists = (
-        met.repartition(cores, "name")
-        .groupBy("name")
-        .agg(F.collect_set("candidate").alias("shortlist"))
-    )
+    shortlists = met.groupBy("name").agg(F.collect_set("candidate").alias("shortlist"))
 
     @F.arrow_udf("score double, candidate string")
     def best_of(shortlist: pa.Array, name: pa.Array) -> pa.Array:
@@ -50,8 +46,8 @@ def with_likely_candidate(
         ]
         return pa.array(best, pa.struct([("score", pa.float64()), ("candidate", pa.string())]))
 
-    guesses = shortlists.select("name", best_of("shortlist", "name").alias("best"))
-    guesses = materialize(guesses).select("name", "best.candidate", "best.score")
+    scored = shortlists.repartition(cores).withColumn("best", best_of("shortlist", "name"))
+    guesses = materialize(scored.select("name", "best.candidate", "best.score"))
     settled = F.col("score") >= max(trusted, cutoff)
     searched = with_best_candidate(guesses.where(~settled).select("name"), catalog, cutoff)
     return guesses.where(settled).unionByName(searched)

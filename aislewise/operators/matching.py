@@ -1,6 +1,6 @@
 """Resolution of order lines against the catalog: exactly where possible, else by closest name.
 
-A line matches the catalog rows that have its product and aisle, ignoring case. Null matches nothing.
+A line matches the catalog rows with its product and aisle, ignoring case. Null matches nothing.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from aislewise.operators.closest_names import with_best_candidate
 from aislewise.operators.joins import join_lookup
 from aislewise.rules import REPAIR_CUTOFF
 from aislewise.schemas import max_length
+from aislewise.storage.scratch import materialize
 
 MATCH_KEY = ("product_upper", "aisle_upper")
 
-# What can become of a valid line, from best to worst.
-OUTCOMES = ("exact", "repaired", "wrong_aisle", "unknown")
+# What can become of a line that does not match as it is, from best to worst.
+REPAIR_OUTCOMES = ("repaired", "wrong_aisle", "unknown")
 
 
 def with_match_key(df: DataFrame, product: str = "product") -> DataFrame:
@@ -63,14 +64,14 @@ def unknown_names(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def name_repairs(lines: DataFrame, catalog: DataFrame, cutoff: float = REPAIR_CUTOFF) -> DataFrame:
-    """The closest catalog name, or a null ``candidate``, for each ``product`` of unmatched lines.
+    """The closest ``candidate`` and its ``score``, if any, for each unmatched ``product``.
 
     Each distinct name is searched once, however many lines carry it.
     """
     products = unmatched_lines(lines.select("product", "aisle"), catalog).select("product")
     names = products.dropna().distinct().toDF("name")
     repairs = with_best_candidate(names, catalog, cutoff)
-    return repairs.select(F.col("name").alias("product"), "candidate")
+    return materialize(repairs.withColumnRenamed("name", "product"))
 
 
 def resolve_lines(lines: DataFrame, catalog: DataFrame, repairs: DataFrame) -> DataFrame:
@@ -89,17 +90,20 @@ def resolve_lines(lines: DataFrame, catalog: DataFrame, repairs: DataFrame) -> D
     return exact.select(columns).unionByName(repaired.select(columns))
 
 
-def with_match_outcome(lines: DataFrame, catalog: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Add the ``outcome`` that :func:`resolve_lines` has for each line, without multiplying it."""
-    exact, repaired, wrong_aisle, unknown = OUTCOMES
-    retried = with_in_catalog(_apply_repairs(unmatched_lines(lines, catalog), repairs), catalog)
+def explain_repairs(lines: DataFrame, catalog: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Each unmatched line once, with the ``candidate``, ``score`` and ``outcome`` of its repair.
+
+    That is ``repaired`` if the candidate matches in the line's aisle, ``wrong_aisle`` if it does
+    not, and ``unknown`` without a candidate.
+    """
+    repaired, wrong_aisle, unknown = REPAIR_OUTCOMES
+    unmatched = unmatched_lines(lines, catalog).withColumn("ordered_as", F.col("product"))
+    retried = with_in_catalog(_apply_repairs(unmatched, repairs), catalog)
     outcome = first_match(
         [(F.col("in_catalog"), repaired), (F.col("candidate").isNotNull(), wrong_aisle)], unknown
     )
-    return (
-        matched_lines(lines, catalog)
-        .withColumn("outcome", F.lit(exact))
-        .unionByName(retried.select(*lines.columns, outcome.alias("outcome")))
+    return retried.withColumn("product", F.col("ordered_as")).select(
+        *lines.columns, "candidate", "score", outcome.alias("outcome")
     )
 
 

@@ -16,9 +16,13 @@ from aislewise.operators.sizing import spread, task_slots
 from aislewise.storage.scratch import materialize
 
 # Buckets with more sets than this are compared in tiles of about this side, in separate tasks.
-TILE_SIDE = 500
-# Each further hash in a band makes chance meetings about this many times rarer.
+TILE_SIDE = 1000
+# Bucket sizes are estimated from a share of the sets that leaves about this many per tile side.
+_PROBES_PER_TILE_SIDE = 20
+# With each further hash in a band, unrelated sets meet about this many times less often.
 _THINNING_PER_ROW = 12
+# Bands are made just long enough for a set to meet about this many others by chance in each.
+_CHANCE_MEETINGS = 64
 
 
 def similar_sets(
@@ -30,22 +34,16 @@ def similar_sets(
 ) -> DataFrame:
     """Pairs of owners whose sets of items have a Jaccard similarity of at least ``threshold``.
 
-    Takes ``(owner, item)`` and returns ``(owner_a, owner_b, n_shared, similarity)``. Reported values
-    are exact. A pair right at the threshold is missed with probability ``miss_rate``, closer pairs
-    far less often. Identical sets are searched once, and bands lengthen with the number of sets so
-    that each meets only a few others by chance.
+    Takes ``(owner, item)``, with items given as 64-bit hashes, and returns the exact ``n_shared``
+    and ``similarity`` of ``owner_a`` and ``owner_b``. A pair right at the threshold is missed with
+    probability ``miss_rate``, closer pairs far less often. Identical sets are searched once.
     """
     owned = materialize(_sets_by_owner(memberships, threshold, min_size))
     distinct = owned.groupBy("digest").agg(F.first("items").alias("items"))
     sets = materialize(with_distinct_keys(distinct, "set_id", 0))
 
-    rows = max(2, math.ceil(math.log(max(sets.count(), 1), _THINNING_PER_ROW) - 0.75))
-    tokens = F.transform("items", lambda item: F.xxhash64(item))
-    buckets = band_keys(tokens, bands_for(threshold, rows, miss_rate), rows)
-    entries = spread(sets).select("set_id", F.size("items").alias("size"), buckets.alias("keys"))
-    entries = materialize(entries).select("set_id", "size", F.explode("keys").alias("bucket"))
-
-    pairs = _bucket_mates(entries, threshold, tile_side)
+    pairs = _candidate_pairs(_signatures(sets, threshold, miss_rate), threshold, tile_side)
+    pairs = spread(materialize(pairs))
     for side in "ab":
         contents = sets.toDF(*(f"{name}_{side}" for name in sets.columns))
         pairs = join_lookup(pairs, contents, [f"set_id_{side}"], "inner")
@@ -60,7 +58,8 @@ def similar_sets(
         )
     )
     with_itself = sets.selectExpr("digest", "digest", "size(items)", "1.0D")
-    return _between_owners(verified.union(with_itself), owned.select("owner", "digest"))
+    matches = materialize(verified).union(with_itself)
+    return _between_owners(matches, owned.select("owner", "digest"))
 
 
 def _sets_by_owner(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -70,31 +69,64 @@ def _sets_by_owner(memberships: DataFrame, threshold: float, min_size: int) -> D
     shared guest account, can be in no pair. That set is never gathered.
     """
     distinct = materialize(memberships.distinct())
-    sizes = distinct.groupBy("owner").count()
-    largest = sizes.orderBy(F.desc("count")).limit(2).collect()
+    largest = distinct.groupBy("owner").count().orderBy(F.desc("count")).limit(2).collect()
     if len(largest) == 1 or (largest and largest[1]["count"] / largest[0]["count"] < threshold):
         distinct = distinct.where(F.col("owner") != largest[0]["owner"])
     sets = distinct.groupBy("owner").agg(F.sort_array(F.collect_list("item")).alias("items"))
     return sets.where(F.size("items") >= min_size).withColumn("digest", fingerprint("items"))
 
 
-def _bucket_mates(entries: DataFrame, threshold: float, tile_side: int) -> DataFrame:
-    """The pairs of sets that share a bucket and are close enough in size to reach the threshold."""
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_side).alias("n_strips"))
-    tiled = join_lookup(entries, crowded.where("n_strips > 1"), ["bucket"]).selectExpr(
-        "bucket",
-        "set_id",
-        "size",
-        "pmod(xxhash64(set_id), coalesce(n_strips, 1)) AS own_strip",
-        "explode(sequence(0, coalesce(n_strips, 1) - 1)) AS other_strip",
+def _signatures(sets: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """Each set's ``size``, its MinHash ``buckets``, and its items folded into two 64-bit words."""
+    crowding = max(sets.count() / _CHANCE_MEETINGS, 1)
+    rows = max(2, math.ceil(math.log(crowding, _THINNING_PER_ROW)))
+    buckets = band_keys("items", bands_for(threshold, rows, miss_rate), rows)
+    words = (
+        F.expr(
+            f"aggregate(filter(items, item -> {half}), 0L,"
+            f" (word, item) -> word | shiftleft(1L, CAST(item & 63 AS INT))) AS {name}"
+        )
+        for name, half in (("low", "item < 0"), ("high", "item >= 0"))
+    )
+    size = F.size("items").alias("size")
+    return materialize(spread(sets).select("set_id", size, *words, buckets.alias("buckets")))
+
+
+def _candidate_pairs(signatures: DataFrame, threshold: float, tile_side: int) -> DataFrame:
+    """The pairs of sets that share a bucket and may still reach the threshold.
+
+    Two sets differ in at least as many items as their sizes do, or as their folded words do in
+    bits. That rules out most chance meetings inside the join, before they become rows.
+    """
+    probed = min(1.0, _PROBES_PER_TILE_SIDE / tile_side)
+    crowded = (
+        signatures.sample(probed, seed=0)
+        .select(F.explode("buckets").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.ceil(F.count("*") / probed / tile_side).alias("n_strips"))
+        .where("n_strips > 1")
+    )
+    entries = signatures.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    # A set lies in one strip of its bucket, and joins the tile of that strip with each other one.
+    tiled = (
+        join_lookup(entries, crowded, ["bucket"])
+        .fillna({"n_strips": 1})
+        .withColumn("strip", F.expr("pmod(xxhash64(set_id), n_strips)"))
+        .withColumn("facing", F.expr("explode(sequence(0, n_strips - 1))"))
+        .selectExpr(
+            "xxhash64(bucket, least(strip, facing), greatest(strip, facing)) AS tile",
+            "CAST(sign(strip - facing) AS TINYINT) AS side",
+            *("set_id", "size", "low", "high"),
+        )
     )
-    left = tiled.toDF("bucket", "set_id_a", "size_a", "strip_a", "strip_b")
-    right = tiled.toDF("bucket", "set_id_b", "size_b", "strip_b", "strip_a")
-    size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
+    differing_bits = "bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)"
+    differing = f"greatest(abs(a.size - b.size), {differing_bits})"
+    best_case = F.expr(f"(a.size + b.size - {differing}) / (a.size + b.size + {differing})")
     return (
-        left.join(right.hint("shuffle_hash"), ["bucket", "strip_a", "strip_b"])
-        .where((F.col("set_id_a") < F.col("set_id_b")) & (size_ratio >= threshold))
-        .select("set_id_a", "set_id_b")
+        tiled.alias("a")
+        .join(tiled.hint("merge").alias("b"), "tile")
+        .where(F.expr("a.set_id < b.set_id AND a.side + b.side = 0") & (best_case >= threshold))
+        .selectExpr("a.set_id AS set_id_a", "b.set_id AS set_id_b")
         .distinct()
     )
 

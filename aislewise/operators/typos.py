@@ -14,7 +14,7 @@ def typo_links(spellings: DataFrame) -> DataFrame:
     An error inserts, deletes or replaces a character, or swaps two neighbours. Each spelling lists
     its patterns: a wildcard put between two characters or in place of one, or two neighbours put in
     sorted order. Spellings share a pattern exactly if they are one error apart. Each is linked to
-    the least id under the pattern only, and no pattern has more spellings than there are characters.
+    the least id under the pattern only, and a pattern has at most one spelling per character.
     """
     spelling, kept = F.col("spelling"), F.col("kept")
     length = F.length(spelling)

@@ -20,7 +20,7 @@ _REGISTER_BITS = 14
 
 
 def store_buyer_sketches(warehouse: Warehouse, lines: DataFrame, write_id: WriteId) -> None:
-    """Store one sketch of users per department and load, given the lines of loads not yet stored."""
+    """Store one sketch of users per department and load, given the lines of new loads."""
     buyers = F.hll_sketch_agg(F.xxhash64("user_id"), _REGISTER_BITS)
     sketches = (
         lines.where(F.col("user_id").isNotNull())

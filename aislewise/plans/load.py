@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from enum import Enum
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.errors import WarehouseError
 from aislewise.operators.baskets import as_packed_orders
 from aislewise.plans.catalog import refresh_catalog
-from aislewise.plans.facts import is_stored, promote_staged_lines
-from aislewise.plans.ingest import admit_records, stage_orders
+from aislewise.plans.facts import next_load_id, promote_staged_lines
+from aislewise.plans.ingest import admit_lines, admit_records, resolve_products
 from aislewise.plans.ledger import LoadLedger, load_write_id
 from aislewise.plans.users import (
     append_bucket_totals,
@@ -19,6 +19,7 @@ from aislewise.plans.users import (
     refresh_user_segments,
 )
 from aislewise.rules import DEFAULT_RULES, Rules
+from aislewise.session import run_together
 from aislewise.sources.locations import Sources
 from aislewise.storage.scratch import scratch_scope
 from aislewise.storage.tables import STAGING_ORDER_DETAILS, STAGING_PRODUCT_DETAILS
@@ -28,15 +29,10 @@ log = logging.getLogger(__name__)
 
 
 class Step(Enum):
-    """The steps of a load, in order."""
+    """The steps after which a load can be left open."""
 
-    CLEAR_STAGING = "clear-staging"
-    REFRESH_CATALOG = "refresh-catalog"
-    STAGE_ORDERS = "stage-orders"
-    APPEND_BUCKET_TOTALS = "append-bucket-totals"
-    PUBLISH_CATEGORIES = "publish-categories"
-    PROMOTE_LINES = "promote-lines"
-    PUBLISH_SEGMENTS = "publish-segments"
+    STAGING = "staging"
+    BUCKET_HISTORY = "bucket-history"
 
 
 def run_load(
@@ -50,56 +46,65 @@ def run_load(
     """Run a load, creating the warehouse if need be.
 
     Each table remembers the last load that wrote it. So after a failure the same call carries on
-    with the first missing write, and for a completed load it does nothing. A new ``load_id`` loads
-    all source rows again: orders are never deduplicated. ``stop_after`` leaves the load open, for
-    instance to review the staged lines before they are promoted.
+    with the missing writes, and for a completed load it does nothing. A new ``load_id`` loads all
+    source rows again: orders are never deduplicated. ``stop_after`` leaves the load open, for
+    instance to look at the staged lines and the quarantine before anything is published.
     """
     warehouse = Warehouse(spark, warehouse_location)
     ledger = LoadLedger(warehouse)
+    write_id = load_write_id(load_id)
     if load_id in ledger.completed():
-        log.info("load %d: already complete", load_id)
+        log.info("%s is complete already", write_id)
         return
     if load_id not in ledger.started():
         warehouse.create_tables()
-        if is_stored(warehouse, load_id):
+        if load_id < next_load_id(warehouse):
             raise WarehouseError(f"load id {load_id} is not above those in the fact table")
         ledger.start(load_id)
 
-    write_id = load_write_id(load_id)
-    actions = {
-        Step.CLEAR_STAGING: lambda: _clear_staging(warehouse, load_id),
-        Step.REFRESH_CATALOG: lambda: refresh_catalog(
-            warehouse, sources.read_responses(spark), write_id
-        ),
-        Step.STAGE_ORDERS: lambda: _stage_all_orders(warehouse, sources, write_id, rules),
-        Step.APPEND_BUCKET_TOTALS: lambda: append_bucket_totals(warehouse, write_id, rules),
-        Step.PUBLISH_CATEGORIES: lambda: publish_user_categories(warehouse, write_id, rules),
-        Step.PROMOTE_LINES: lambda: promote_staged_lines(warehouse, load_id),
-        Step.PUBLISH_SEGMENTS: lambda: refresh_user_segments(warehouse, write_id, rules),
-    }
-    for step in Step:
-        log.info("load %d: %s", load_id, step.value)
-        actions[step]()
-        if step is stop_after:
-            return
-    ledger.complete(load_id)
-    log.info("load %d: complete", load_id)
+    log.info("%s: refreshing the catalog and staging orders", write_id)
+    _stage_sources(warehouse, sources, write_id, rules)
+    if stop_after is Step.STAGING:
+        return
 
+    log.info("%s: appending to the bucket history", write_id)
+    append_bucket_totals(warehouse, write_id, rules)
+    if stop_after is Step.BUCKET_HISTORY:
+        return
 
-def _clear_staging(warehouse: Warehouse, load_id: int) -> None:
-    """Empty the product and order staging tables, but not again when the load is resumed."""
-    for spec in (STAGING_PRODUCT_DETAILS, STAGING_ORDER_DETAILS):
-        warehouse[spec].truncate(WriteId("start of load", load_id))
+    def promote_and_segment() -> None:
+        promote_staged_lines(warehouse, load_id)
+        refresh_user_segments(warehouse, write_id, rules)
+
+    log.info("%s: promoting lines, publishing categories and segments", write_id)
+    run_together(
+        spark, lambda: publish_user_categories(warehouse, write_id, rules), promote_and_segment
+    )
+    ledger.complete(load_id)
+    log.info("%s is complete", write_id)
 
 
 @scratch_scope()
-def _stage_all_orders(
-    warehouse: Warehouse, sources: Sources, write_id: WriteId, rules: Rules
-) -> None:
-    """Stage files and database together, so that a name misspelt in both is searched once."""
-    if warehouse[STAGING_ORDER_DETAILS].has(write_id):
+def _stage_sources(warehouse: Warehouse, sources: Sources, write_id: WriteId, rules: Rules) -> None:
+    """Empty both staging tables, refresh the catalog, and stage all orders against it.
+
+    Files and database are resolved together, so that a name misspelt in both is searched once.
+    """
+    spark = warehouse.spark
+    staging = warehouse[STAGING_ORDER_DETAILS]
+    if staging.has(write_id):
         return
-    files = sources.read_order_files(warehouse.spark)
-    file_orders = admit_records(warehouse, files, write_id, sources.file_encoding)
-    database_orders = as_packed_orders(sources.read_order_table(warehouse.spark))
-    stage_orders(warehouse, file_orders.unionByName(database_orders), write_id, rules)
+    for spec in (STAGING_PRODUCT_DETAILS, STAGING_ORDER_DETAILS):
+        warehouse[spec].truncate(WriteId("start of load", write_id.number))
+
+    def read_catalog() -> None:
+        refresh_catalog(warehouse, sources.read_responses(spark), write_id)
+
+    def read_orders() -> DataFrame:
+        files = sources.read_order_files(spark)
+        file_orders = admit_records(warehouse, files, write_id, sources.file_encoding)
+        database_orders = as_packed_orders(sources.read_order_table(spark))
+        return admit_lines(warehouse, file_orders.unionByName(database_orders), write_id, rules)
+
+    _, lines = run_together(spark, read_catalog, read_orders)
+    staging.append(resolve_products(warehouse, lines, rules), write_id)

@@ -52,8 +52,8 @@ WITH listings AS (
     SELECT product_upper, aisle_upper, version::INT AS version, department,
         min(fetched_at) AS valid_from, count(*) AS n_items
     FROM (
-        SELECT *,
-            sum(changed::INT) OVER (PARTITION BY product_upper, aisle_upper ORDER BY moment) AS version
+        SELECT *, sum(changed::INT)
+            OVER (PARTITION BY product_upper, aisle_upper ORDER BY moment) AS version
         FROM changes
     ) GROUP BY ALL
 )

@@ -52,7 +52,8 @@ SELECT load_id, order_id, user_id, order_number, order_dow, order_hour_of_day,
 FROM order_details WHERE NOT regexp_matches(concat(product, aisle), '[~|]') GROUP BY ALL"""
 
 FACT_PRODUCT_LINKS = f"""
-SELECT prod_order_details_key, coalesce(same_department, any_department) AS prod_product_details_key,
+SELECT prod_order_details_key,
+    coalesce(same_department, any_department) AS prod_product_details_key,
     CASE WHEN same_department IS NOT NULL THEN 'full'
         WHEN any_department IS NOT NULL THEN 'other_department' ELSE 'orphan' END AS link
 FROM (

@@ -1,4 +1,4 @@
-"""Models trained on the stored order lines, each with the means to judge its quality."""
+"""Models trained on the stored order lines, each with the means to measure its quality."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def department_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shopper_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Up to six groups of users by their mix of departments, as an alternative to the categories."""
+    """Up to six groups of users by their mix of departments: learned rather than set by hand."""
     return cluster_shoppers(Snapshot(spark, tables_dir)["order_details"])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators.baskets import unpack_orders, valid_lines
+from aislewise.operators.baskets import valid_lines
 from aislewise.operators.categories import categorize_users, cumulative_shares, department_totals
 from aislewise.operators.matching import name_repairs, resolve_lines
 from aislewise.operators.segments import estimate_size_quartiles, size_quartiles
@@ -30,8 +30,7 @@ from aislewise.storage.tables import (
 def incoming_user_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's category by their waiting raw orders alone, as a preview without a load."""
     snapshot = Snapshot(spark, tables_dir)
-    orders = snapshot.file_orders().unionByName(snapshot.database_orders())
-    lines = valid_lines(unpack_orders(orders))
+    lines = valid_lines(snapshot.source_lines())
     lines = materialize(lines.select("user_id", "product", "aisle", "add_to_cart_order"))
     catalog = snapshot["product_details"]
     return categorize_users(resolve_lines(lines, catalog, name_repairs(lines, catalog)))

@@ -47,7 +47,8 @@ WHERE user_segmentation <> ''"""
 
 CATEGORY_DRIFT_AUDIT = f"""
 WITH published AS (
-    FROM user_category QUALIFY user_category_key = max(user_category_key) OVER (PARTITION BY user_id)
+    FROM user_category
+    QUALIFY user_category_key = max(user_category_key) OVER (PARTITION BY user_id)
 )
 SELECT user_id, p.user_category AS stored_category, c.user_category AS computed_category,
     CASE WHEN user_category_key IS NULL THEN 'missing'
@@ -72,7 +73,8 @@ SELECT mom_threshold, single_threshold, pet_threshold, user_category, count(user
 FROM (VALUES (0.4), (0.5), (0.6)) m (mom_threshold)
 JOIN (VALUES (0.5), (0.6), (0.7)) s (single_threshold) ON true
 JOIN (VALUES (0.2), (0.3), (0.4)) p (pet_threshold) ON true
-JOIN (VALUES ('Mom'), ('Single'), ('Pet Friendly'), ('A complete mystery')) c (user_category) ON true
+JOIN (VALUES ('Mom'), ('Single'), ('Pet Friendly'), ('A complete mystery')) c (user_category)
+    ON true
 LEFT JOIN (SELECT user_id, {BUCKETS} FROM order_details GROUP BY user_id)
     ON {category("mom_threshold", "single_threshold", "pet_threshold")} = user_category
 GROUP BY ALL"""

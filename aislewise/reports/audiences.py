@@ -19,6 +19,7 @@ from aislewise.operators.categories import (
     category_labels,
     share_above,
 )
+from aislewise.operators.joins import join_lookup
 from aislewise.operators.segments import SLOT, segment_users
 from aislewise.rules import DEFAULT_RULES, FALLBACK_CATEGORY, NO_SEGMENT, Rules
 from aislewise.schemas import ORDER_LINE
@@ -95,8 +96,11 @@ def sweep_thresholds(
     # A pattern of no users keeps every combination in the result even if there are no lines.
     nobody = lines.sparkSession.range(1).select(F.lit(0).alias("count"))
     trials = patterns.unionByName(nobody, allowMissingColumns=True)
-    for column, values in {**grid, "user_category": category_labels(rules.categories)}.items():
-        trials = trials.withColumn(column, F.explode(F.lit(list(values))))
+    for column, values in grid.items():
+        scale = max(-value.as_tuple().exponent for value in values)
+        thresholds = F.lit(list(values)).cast(f"array<decimal({scale + 1}, {scale})>")
+        trials = trials.withColumn(column, F.explode(thresholds))
+    trials = trials.withColumn("user_category", F.explode(F.lit(category_labels(rules.categories))))
 
     label = first_match(
         ((F.col(f"passed_{column}") >= F.col(column), each.label) for each, column in swept),
@@ -173,16 +177,12 @@ def current_segments(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 def favourite_products(lines: DataFrame, top: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ``top`` products by quantity among the users of each category."""
     bought = lines.dropna(subset=["user_id", "add_to_cart_order"])
-    per_user = (
-        bought.dropna(subset=["product"])
-        .groupBy("user_id", F.upper("product").alias("product_upper"))
-        .agg(F.sum("add_to_cart_order").alias("quantity"))
-    )
+    products = bought.dropna(subset=["product"])
     ranking = Window.partitionBy("user_category").orderBy(F.desc("quantity"), "product_upper")
     return (
-        per_user.join(categorize_users(bought, rules.categories), "user_id")
-        .groupBy("user_category", "product_upper")
-        .agg(sum_quantity("quantity").alias("quantity"), F.count("*").alias("n_users"))
+        join_lookup(products, categorize_users(bought, rules.categories), ["user_id"], "inner")
+        .groupBy("user_category", F.upper("product").alias("product_upper"))
+        .agg(sum_quantity().alias("quantity"), F.count_distinct("user_id").alias("n_users"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= top)
         .select("user_category", "place", "product_upper", "quantity", "n_users")

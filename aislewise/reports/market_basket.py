@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.numbers import ratio
 from aislewise.operators.cooccurrence import (
-    basket_counts,
-    both_directions,
-    count_shared_baskets,
+    cooccurrence_matrix,
+    item_frequencies,
+    matrix_cells,
     number_items,
 )
 from aislewise.operators.graphs import page_rank
 from aislewise.operators.itemsets import frequent_itemsets
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.similar_sets import similar_sets
+from aislewise.storage.scratch import materialize
 
 
 def basket_items(lines: DataFrame, item: Column) -> DataFrame:
@@ -36,11 +37,15 @@ def pair_affinity(
     n_baskets = memberships.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(n_baskets * min_support))
     # No pair is more frequent than its rarer product, so rare products are left out beforehand.
-    products = number_items(basket_counts(memberships).where(F.col("n_baskets") >= needed))
-    pairs = count_shared_baskets(memberships, products).where(F.col("n_both") >= needed)
-    for side in "ab":
-        named = products.select("item_id", F.struct("item", "n_baskets")).toDF(f"id_{side}", side)
-        pairs = join_lookup(pairs, named, [f"id_{side}"], "inner")
+    products = number_items(item_frequencies(memberships).where(F.col("frequency") >= needed))
+    cells = matrix_cells(cooccurrence_matrix(memberships, products))
+    shared = materialize(cells.where(f"weight >= {needed} AND node <= neighbour"))
+    singles = shared.where("node = neighbour").selectExpr("node AS item_id", "weight AS n_baskets")
+    product = F.struct("item", "n_baskets").alias("product")
+    described = materialize(products.join(singles, "item_id").select("item_id", product))
+    pairs = shared.where("node < neighbour").withColumnRenamed("weight", "n_both")
+    for end, side in (("node", "a"), ("neighbour", "b")):
+        pairs = join_lookup(pairs, described.toDF(end, side), [end], "inner")
     first, second = F.least("a", "b"), F.greatest("a", "b")
     counted = pairs.select(
         first["item"].alias("product_a"),
@@ -76,15 +81,15 @@ def common_aisle_sets(
 def copurchase_rank(lines: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of each product in the graph whose edges count shared orders."""
     memberships = basket_items(lines, F.upper("product"))
-    products = number_items(basket_counts(memberships))
-    edges = both_directions(count_shared_baskets(memberships, products))
-    nodes = products.selectExpr("item_id AS node", "item AS product_upper")
-    return page_rank(nodes, edges, iterations).select("product_upper", "n_neighbours", "score")
+    products = number_items(item_frequencies(memberships))
+    ranks = page_rank(cooccurrence_matrix(memberships, products), iterations)
+    names = products.selectExpr("item_id AS node", "item AS product_upper")
+    return names.join(ranks, "node").drop("node")
 
 
 def similar_shoppers(lines: DataFrame, threshold: float = 0.4, min_products: int = 5) -> DataFrame:
     """Nearly all pairs of users whose sets of products overlap by at least ``threshold``."""
     purchases = lines.dropna(subset=["user_id", "product"])
-    memberships = purchases.selectExpr("user_id AS owner", "upper(product) AS item")
+    memberships = purchases.selectExpr("user_id AS owner", "xxhash64(upper(product)) AS item")
     pairs = similar_sets(memberships, threshold, min_products)
     return pairs.withColumnsRenamed({"owner_a": "user_a", "owner_b": "user_b"})

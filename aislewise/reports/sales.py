@@ -4,38 +4,45 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.functions.logic import first_match
 from aislewise.functions.numbers import ratio, sum_quantity
 from aislewise.operators.joins import join_on
 from aislewise.operators.quantiles import histogram, histogram_quantiles
 from aislewise.schemas import DOUBLE, QUANTITY_SUM
 
+_PLACE = ("department", "aisle")
+_LEVELS = ("aisle", "department", "total")
+
 
 def sales_rollup(lines: DataFrame) -> DataFrame:
-    """Lines, orders, users and quantity per lower-cased aisle, per department and overall."""
-    places = lines.withColumns({name: F.lower(name) for name in ("department", "aisle")})
-    level = first_match(
-        [(F.grouping("department") == 1, "total"), (F.grouping("aisle") == 1, "department")],
-        "aisle",
+    """Lines, orders, users and quantity per lower-cased aisle, per department and overall.
+
+    A rollup with two distinct counts would shuffle nine copies of each line. Here the distinct
+    counts are first turned into numbers per aisle that simply add up at each level.
+    """
+    placed = lines.withColumns({name: F.lower(name) for name in _PLACE})
+    aisles = placed.groupBy(*_PLACE).agg(
+        F.count("*").alias("n_lines"), sum_quantity().alias("quantity")
     )
-    totals = places.rollup("department", "aisle").agg(
-        level.alias("level"),
-        F.count("*").alias("n_lines"),
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count_distinct("user_id").alias("n_users"),
-        sum_quantity().alias("quantity"),
+    for entity in ("order_id", "user_id"):
+        aisles = aisles.unionByName(_first_visits(placed, entity), allowMissingColumns=True)
+
+    def distinct(entity: str) -> Column:
+        sums = F.array(*(F.sum(F.col(entity)[level]) for level in _LEVELS))
+        return F.coalesce(sums[rolled_up], F.lit(0))
+
+    rolled_up = (F.grouping("department") + F.grouping("aisle")).cast("int")
+    totals = aisles.rollup(*_PLACE).agg(
+        F.lit(list(_LEVELS))[rolled_up].alias("level"),
+        F.sum("n_lines").alias("n_lines"),
+        distinct("order_id").alias("n_orders"),
+        distinct("user_id").alias("n_users"),
+        sum_quantity("quantity").alias("quantity"),
     )
     return totals.withColumn("overall", lines.agg(sum_quantity()).scalar()).select(
-        "level",
-        "department",
-        "aisle",
-        "n_lines",
-        "n_orders",
-        "n_users",
-        "quantity",
+        *("level", *_PLACE, "n_lines", "n_orders", "n_users", "quantity"),
         ratio("quantity", "overall").alias("quantity_share"),
     )
 
@@ -75,3 +82,25 @@ def reorder_rates(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("n_purchases") > 1).alias("n_repeat_buyers"),
     )
     return products.withColumn("reorder_rate", F.expr("(n_purchases - n_buyers) / n_purchases"))
+
+
+def _first_visits(placed: DataFrame, entity: str) -> DataFrame:
+    """Per aisle, its distinct visitors, and how many of them it is the first aisle for.
+
+    ``department`` counts those for whom it comes first in its department, and ``total`` first of
+    all. A visitor's set of aisles is never larger than the report itself.
+    """
+    places = F.sort_array(F.collect_set(F.struct(*_PLACE))).alias("places")
+    visitors = placed.dropna(subset=[entity]).groupBy(entity).agg(places)
+    first = F.col("index") == 0
+    same_department = F.expr("get(places, index - 1).department <=> place.department")
+    counts = F.struct(
+        F.count("*").alias("aisle"),
+        F.count_if(first | ~same_department).alias("department"),
+        F.count_if(first).alias("total"),
+    )
+    return (
+        visitors.selectExpr("places", "posexplode(places) AS (index, place)")
+        .groupBy("place.department", "place.aisle")
+        .agg(counts.alias(entity))
+    )

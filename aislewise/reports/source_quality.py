@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from aislewise.functions.logic import first_match
 from aislewise.functions.numbers import sum_quantity
 from aislewise.functions.text import empty_to_null, fingerprint
-from aislewise.operators.baskets import invalid_lines, ordered_names, valid_lines
+from aislewise.operators.baskets import ordered_names
+from aislewise.operators.columns import union_all
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.matching import (
-    OUTCOMES,
+    REPAIR_OUTCOMES,
+    explain_repairs,
+    matched_lines,
     name_repairs,
     unmatched_lines,
-    with_match_outcome,
     with_name_known,
 )
 from aislewise.rules import REPAIR_CUTOFF
@@ -79,15 +81,19 @@ def match_quality(
     unpacked: DataFrame, catalog: DataFrame, cutoff: float = REPAIR_CUTOFF
 ) -> DataFrame:
     """Per source, how many items are invalid and how many meet each outcome of resolution."""
-    unpacked = materialize(unpacked)
-    lines = valid_lines(unpacked).select("source", "product", "aisle")
-    judged = with_match_outcome(lines, catalog, name_repairs(lines, catalog, cutoff))
-    invalid = invalid_lines(unpacked).select("source", F.lit("invalid").alias("outcome"))
+    checked = materialize(unpacked.select("source", "product", "aisle", "reason"))
+    valid = F.col("reason").isNull()
+    lines = checked.where(valid)
+    retried = explain_repairs(lines, catalog, name_repairs(lines, catalog, cutoff))
+    items = union_all(
+        checked.where(~valid).select("source", F.lit("invalid").alias("outcome")),
+        matched_lines(lines, catalog).select("source", F.lit("exact").alias("outcome")),
+        retried.select("source", "outcome"),
+    )
     counts = [
         F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}")
-        for outcome in ("invalid", *OUTCOMES)
+        for outcome in ("invalid", "exact", *REPAIR_OUTCOMES)
     ]
-    items = judged.select("source", "outcome").unionByName(invalid)
     return items.groupBy("source").agg(F.count("*").alias("n_items"), *counts)
 
 

@@ -1,10 +1,14 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark session: its settings, and running several jobs in it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -41,3 +45,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs side by side, so that small ones do not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
+    return [job.result() for job in started]

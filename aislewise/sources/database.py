@@ -7,13 +7,15 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 
+from aislewise.errors import DataQualityError
 from aislewise.operators.columns import normalize_column_names
 from aislewise.schemas import TEXT, max_length
 from aislewise.storage.tables import TableSpec
 
 _ROWS_PER_TRANSFER = 10_000
+_RELOAD_ATTEMPTS = 3
 _DATABASE_DROPPED = "08006"
 
 
@@ -39,16 +41,20 @@ class Database:
         """The whole table with lower-case column names.
 
         It is read in parallel ranges of ``split_column``, named in any case, if that is an integer.
+        The rows are then dealt out evenly, since ranges are few and one may hold most of them.
         """
         reader = self._reader().option("dbtable", table)
         rows = reader.load()
         for name, kind in rows.dtypes:
             if name.lower() == (split_column or "").lower() and kind.endswith("int"):
                 rows = reader.options(**self._ranges(table, name)).load()
-        return normalize_column_names(rows)
+        return normalize_column_names(rows).repartition(self.spark.sparkContext.defaultParallelism)
 
     def create_table(self, table: str, spec: TableSpec) -> None:
-        """Create a typed table with the lengths and the primary key of a warehouse table."""
+        """Create a table with the types and lengths of a warehouse table.
+
+        It has no unique index, on which parallel bulk inserts can deadlock.
+        """
         definitions = [f"{name} {self._column_type(spec, name)}" for name in spec.columns]
         self._execute(f"CREATE TABLE {table} ({', '.join(definitions)})")
 
@@ -57,12 +63,24 @@ class Database:
         self._writer(rows, table).save(mode="append")
 
     def reload(self, rows: DataFrame, table: str) -> None:
-        """Truncate the table, which keeps its definition, and insert rows. Safe to repeat."""
-        self._writer(rows, table).option("truncate", True).save(mode="overwrite")
+        """Truncate the table, which keeps its definition, and insert each row exactly once.
+
+        A task whose executor is lost right after its commit inserts its rows again when it is
+        retried. The row count reveals that, and the reload then starts over.
+        """
+        expected = rows.count()
+        for _ in range(_RELOAD_ATTEMPTS):
+            self._writer(rows, table).option("truncate", True).save(mode="overwrite")
+            if self._first_row(f"SELECT COUNT(*) AS n_rows FROM {table}")[0] == expected:
+                return
+        raise DataQualityError(f"{table} does not hold the {expected} rows that were written")
+
+    def _first_row(self, query: str) -> Row:
+        return self._reader().option("query", query).load().first()
 
     def _ranges(self, table: str, column: str) -> dict[str, object]:
         bounds = f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table}'
-        lowest, highest = self._reader().option("query", bounds).load().first()
+        lowest, highest = self._first_row(bounds)
         if lowest is None:
             return {}
         return {
@@ -83,7 +101,7 @@ class Database:
 
     def _column_type(self, spec: TableSpec, name: str) -> str:
         if name == spec.key:
-            return "BIGINT NOT NULL PRIMARY KEY"
+            return "BIGINT NOT NULL"
         if spec.columns[name] != TEXT:
             return spec.columns[name].simpleString()
         if self.url.startswith("jdbc:derby:"):

@@ -1,22 +1,26 @@
-"""A read-only snapshot of the sources and the warehouse, against which any job can be run."""
+"""A read-only view of the sources and the warehouse, against which any job can be run."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators.baskets import as_packed_orders, unpack_orders
 from aislewise.schemas import CATALOG_RESPONSES, DB_ORDERS, ORDER_FILES
+from aislewise.session import run_together
 from aislewise.sources.locations import ParquetTable, Sources
 from aislewise.sources.order_files import accepted_records, parse_order_files
 from aislewise.storage.scratch import new_scratch_folder
 from aislewise.storage.tables import CORE_TABLES, TableSpec
 from aislewise.storage.warehouse import Warehouse, WriteId
 
+_SPECS = {spec.name: spec for spec in CORE_TABLES}
 SCHEMAS = {
     "catalog_responses": CATALOG_RESPONSES,
     "order_files": ORDER_FILES,
     "db_orders": DB_ORDERS,
-    **{spec.name: spec.schema for spec in CORE_TABLES},
+    **{name: spec.schema for name, spec in _SPECS.items()},
 }
 
 # The id under which a single job writes to a working copy.
@@ -24,24 +28,21 @@ TRIAL_RUN = WriteId("trial run", 1)
 
 
 class Snapshot:
-    """A folder that holds one ``<table>.parquet`` file or folder per table."""
+    """A folder that holds a warehouse, or one ``<table>.parquet`` file or folder per table."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = str(folder)
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
-
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*self._paths(table))
 
     def sources(self) -> Sources:
         """The three raw tables as the input of a load."""
         return Sources(
-            catalog=ParquetTable(self.path("catalog_responses")),
-            order_files=ParquetTable(self.path("order_files")),
-            order_table=ParquetTable(self.path("db_orders")),
+            catalog=ParquetTable(*self._paths("catalog_responses")),
+            order_files=ParquetTable(*self._paths("order_files")),
+            order_table=ParquetTable(*self._paths("db_orders")),
         )
 
     def file_orders(self) -> DataFrame:
@@ -56,12 +57,23 @@ class Snapshot:
         """The unpacked lines of the order database, valid or not."""
         return unpack_orders(self.database_orders())
 
+    def source_lines(self) -> DataFrame:
+        """The unpacked lines of both the files and the database, valid or not."""
+        return unpack_orders(self.file_orders().unionByName(self.database_orders()))
+
     def working_copy(self, *specs: TableSpec) -> Warehouse:
         """A new warehouse in scratch space in which these tables start as in the snapshot.
 
         No data is copied, and nothing done to the warehouse reaches the snapshot.
         """
         warehouse = Warehouse(self.spark, new_scratch_folder(self.spark, "warehouse"))
-        for spec in specs:
-            warehouse[spec].adopt(self.path(spec.name))
+        adoptions = (partial(warehouse[spec].adopt, *self._paths(spec.name)) for spec in specs)
+        run_together(self.spark, *adoptions)
         return warehouse
+
+    def _paths(self, table: str) -> list[str]:
+        if table in _SPECS:
+            stored = Warehouse(self.spark, self.folder)[_SPECS[table]]
+            if stored.exists():
+                return stored.paths()
+        return [f"{self.folder}/{table}.parquet"]

@@ -54,6 +54,10 @@ class Table:
         self.spec = spec
         self._versions = SharedPath(spark, f"{location}/versions")
 
+    def exists(self) -> bool:
+        """Whether the table was ever created or written. Until then it reads as empty."""
+        return self._current().number > 0
+
     def read(self, trail: bool = False) -> DataFrame:
         """The current rows; later writes do not change the returned frame."""
         rows = self._scan(self._current().paths)
@@ -80,12 +84,12 @@ class Table:
         if current.number == 0:
             self._commit(current, [])
 
-    def adopt(self, path: str) -> None:
+    def adopt(self, *locations: str) -> None:
         """Start an empty table from existing Parquet data, which is neither copied nor changed."""
         current = self._current()
         if current.paths:
             raise WarehouseError(f"{self.spec.name} already holds data")
-        paths = [SharedPath(self.spark, path).absolute()]
+        paths = [SharedPath(self.spark, location).absolute() for location in locations]
         highest = self._scan(paths).agg(F.max(self.spec.key)).first()[0] if self.spec.key else None
         self._commit(current, paths, highest)
 
@@ -162,8 +166,8 @@ class Table:
 
     def _check_keys(self, written: DataFrame, keys_above: int | None) -> int | None:
         """Enforce the primary key on written rows, and return their highest key."""
-        keys = summarize_keys(written, self.spec.key)
-        if keys.n_distinct != keys.n_rows:
+        keys = summarize_keys(written, self.spec.key).first()
+        if keys.n_keys != keys.n_rows:
             raise DataQualityError(f"{self.spec.key} must be filled and unique")
         if keys.n_rows and keys_above is not None and keys.lowest <= keys_above:
             raise DataQualityError(f"appended {self.spec.key} values must be above {keys_above}")
@@ -179,8 +183,9 @@ class Table:
         known_keys = [key for key in (current.highest_key, highest_key) if key is not None]
         last_writes = current.last_writes | ({write_id.writer: write_id.number} if write_id else {})
         version = _Version(current.number + 1, paths, max(known_keys, default=None), last_writes)
+        version_file = self._versions / f"{version.number:012}.json"
         try:
-            (self._versions / f"{version.number:012}.json").publish_text(json.dumps(asdict(version)))
+            version_file.publish_text(json.dumps(asdict(version)))
         except FileExistsError as error:
             raise WarehouseError(f"another job changed {self.spec.name} meanwhile") from error
 

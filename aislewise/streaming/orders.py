@@ -17,7 +17,7 @@ from aislewise.operators.baskets import explode_items, item_field
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.matching import with_in_catalog
 from aislewise.plans.facts import next_load_id
-from aislewise.plans.ingest import admit_lines, admit_records
+from aislewise.plans.ingest import admit_lines, admit_records, resolve_products
 from aislewise.rules import DEFAULT_RULES, Rules
 from aislewise.schemas import BIGINT, DOUBLE, INT, ORDER_DELIVERY, TEXT
 from aislewise.sources.order_files import WINDOWS_1252
@@ -65,7 +65,7 @@ def ingest_new_files(
     loaded = warehouse[LOADED_FILES]
     new_files = join_lookup(files, loaded.read(), ["file_name"], "left_anti")
     orders = admit_records(warehouse, new_files, write_id, encoding)
-    lines = admit_lines(warehouse, orders, write_id, rules)
+    lines = resolve_products(warehouse, admit_lines(warehouse, orders, write_id, rules), rules)
     load_id = F.lit(next_load_id(warehouse))
     warehouse[ORDER_DETAILS].append(lines.withColumn("load_id", load_id), write_id)
     loaded.append(new_files, write_id)

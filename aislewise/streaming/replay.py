@@ -30,10 +30,10 @@ def replay(
         dealt = rows.withColumn("batch", F.monotonically_increasing_id() % sum(batches_per_run))
         dealt.write.partitionBy("batch").parquet(str(waiting))
         batches = [name for name in waiting.names() if name.startswith("batch=")]
-        files_per_batch = max((len((waiting / name).names()) for name in batches), default=1)
+        n_files = max((len((waiting / name).names()) for name in batches), default=1)
 
         inbox.make_folder()
-        arrivals = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+        arrivals = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", n_files)
         pending = iter(batches)
         for n_batches in batches_per_run:
             for name in islice(pending, n_batches):

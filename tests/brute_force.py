@@ -41,19 +41,26 @@ def triples(catalog_rows):
     return [(row["product_name"], row["aisle"], row["department"]) for row in catalog_rows]
 
 
+def response_items(response):
+    """The stripped products of a response, or None if it is unreadable."""
+    try:
+        items = list(json.loads(response["body"])["results"][0]["items"])
+    except (TypeError, ValueError, LookupError):
+        return None
+    lowered = ({key.lower(): value for key, value in item.items()} for item in items)
+    names = ("product_name", "aisle", "department")
+    return [tuple(item.get(name) and item[name].strip() for name in names) for item in lowered]
+
+
+def fits_catalog(product):
+    return all(map(fits, product, (200, 100, 100)))
+
+
 def kept_items(responses):
     kept = {}
     for response in sorted(responses, key=lambda row: row["response_id"]):
-        try:
-            items = list(json.loads(response["body"])["results"][0]["items"])
-        except (TypeError, ValueError, LookupError):
-            continue
-        for item in items:
-            fields = {key.lower(): value for key, value in item.items()}
-            values = (fields.get(name) for name in ("product_name", "aisle", "department"))
-            product = tuple(value and value.strip() for value in values)
-            if all(map(fits, product, (200, 100, 100))):
-                kept.setdefault(tuple(map(upper, product)), product)
+        for product in filter(fits_catalog, response_items(response) or []):
+            kept.setdefault(tuple(map(upper, product)), product)
     return list(kept.values())
 
 

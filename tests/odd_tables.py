@@ -86,7 +86,7 @@ def _lines(rng, n_orders):
         )
         load_id = rng.choice([1, 2, 5])
         for _ in range(rng.choice([1, 1, 2, 4, 12])):
-            place = rng.choice([*NAMES, "a|b"]), rng.choice([*AISLES, "a~b"]), rng.choice(DEPARTMENTS)
+            place = map(rng.choice, ([*NAMES, "a|b"], [*AISLES, "a~b"], DEPARTMENTS))
             lines += [(*header, *place, rng.choice(QUANTITIES), load_id)] * rng.choice([1, 1, 2])
     return lines
 
@@ -95,7 +95,8 @@ def _basket(rng):
     def item():
         quantity = rng.choice(NUMERALS[:5] if rng.random() < 0.6 else NUMERALS)
         fields = [rng.choice(NAMES), rng.choice(AISLES), quantity, "extra"]
-        return "|".join(_padded(rng, field) or "" for field in fields[: rng.choice([1, 2, 3, 3, 4])])
+        given = fields[: rng.choice([1, 2, 3, 3, 4])]
+        return "|".join(_padded(rng, field) or "" for field in given)
 
     return "~".join(item() for _ in range(rng.randrange(9))) if rng.random() < 0.95 else None
 
@@ -155,7 +156,9 @@ def _responses(rng):
         if rng.random() < 0.3:
             values |= {"product_name": "Cola A", "aisle": "soda"}
         case = rng.choice([str.upper, str.lower, str.title])
-        fields = {case(key): _padded(rng, text) for key, text in values.items() if rng.random() < 0.95}
+        fields = {
+            case(key): _padded(rng, text) for key, text in values.items() if rng.random() < 0.95
+        }
         return {"shelf": {"aisle": [1, None]}, **fields}
 
     def document():
@@ -165,7 +168,8 @@ def _responses(rng):
         return json.dumps({"results": results, "status": "ok"}, **style)
 
     whole = json.dumps({"results": [{"items": [{"product_name": "Lost", "aisle": "nowhere"}]}]})
-    broken = [whole[:-1], whole[:-3], whole + "}", whole + " x", f"[{whole}]", whole.replace('"', "'")]
+    single_quoted = whole.replace('"', "'")
+    broken = [whole[:-1], whole[:-3], whole + "}", whole + " x", f"[{whole}]", single_quoted]
     shapeless = [None, "", "null", "<html>", '{"results": []}', '{"results": [{"items": null}]}']
     bodies = [*(document() for _ in range(20)), *broken, *shapeless]
     rng.shuffle(bodies)
