@@ -18,11 +18,12 @@ from aislewise.queries import all_queries
 from aislewise.reports import sql_functions
 from aislewise.rules import REPAIR_CUTOFF, Rules
 from aislewise.session import build_session
+from aislewise.sources.file_folders import stream_file_folder
 from aislewise.sources.locations import Folder, JdbcTable, ParquetTable, Sources
-from aislewise.sources.order_files import UTF_8, WINDOWS_1252, stream_file_folder
-from aislewise.storage.tables import ORDER_DETAILS
+from aislewise.sources.order_files import UTF_8, WINDOWS_1252
+from aislewise.storage.tables import ORDER_DETAILS, QUARANTINE_TABLES, STAGING_USER_CATEGORY
 from aislewise.storage.warehouse import Warehouse
-from aislewise.streaming.orders import start_file_ingest
+from aislewise.streaming.orders import LOADED_FILES, start_file_ingest
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -69,6 +70,14 @@ def _watch(options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files of the tables that only grow. No other job may write meanwhile."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    for spec in (ORDER_DETAILS, STAGING_USER_CATEGORY, LOADED_FILES, *QUARANTINE_TABLES):
+        if warehouse[spec].exists():
+            warehouse[spec].compact()
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Query the warehouse's tables, quarantine and table functions with Spark SQL."""
     warehouse = Warehouse(build_session(), options.warehouse)
@@ -102,11 +111,12 @@ def _parser() -> argparse.ArgumentParser:
     init = add_command("init", _init)
     load = add_command("load", _load)
     watch = add_command("watch", _watch)
+    compact = add_command("compact", _compact)
     sql = add_command("sql", _sql)
     add_command("list", _list)
     run = add_command("run", _run)
 
-    for command in (init, load, watch, sql):
+    for command in (init, load, watch, compact, sql):
         command.add_argument("--warehouse", required=True, help="folder of the warehouse")
     for command in (load, watch):
         command.add_argument("--order-files", required=True, help="folder of CSV order files")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.keys import number_rows
-from aislewise.operators.sizing import task_slots
+from aislewise.operators.sizing import task_count
 
 _TILE_BITS = 11
 _TILE_SIDE = 1 << _TILE_BITS
@@ -56,9 +56,9 @@ def cooccurrence_matrix(memberships: DataFrame, items: DataFrame) -> DataFrame:
     pieces = slices.toDF("basket", "row_block", "rows").join(
         slices.toDF("basket", "column_block", "columns").hint("merge"), "basket"
     )
-    slots = task_slots(memberships.sparkSession)
+    n_tasks = task_count(memberships)
     return (
-        pieces.repartitionByRange(slots, "row_block", "column_block", F.hash("basket"))
+        pieces.repartitionByRange(n_tasks, "row_block", "column_block", F.hash("basket"))
         .drop("basket")
         .sortWithinPartitions("row_block", "column_block")
         .mapInArrow(_count_in_tiles, _STRIP_SCHEMA)

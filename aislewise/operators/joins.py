@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.sizing import fits_broadcast, task_slots
+from aislewise.operators.sizing import fits_broadcast, shuffle_partitions
 from aislewise.storage.scratch import materialize
 
 _KEY_SLOTS = 4096
@@ -58,6 +58,6 @@ def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
     """Over how many tasks to spread each key, from row counts in a fixed number of hash slots."""
     slot = F.pmod(F.xxhash64(*on), F.lit(_KEY_SLOTS)).cast("int")
     counts = dict(facts.groupBy(slot).count().collect())
-    fair_share = max(1, sum(counts.values()) / task_slots(facts.sparkSession))
+    fair_share = max(1, sum(counts.values()) / shuffle_partitions(facts.sparkSession))
     salts = [math.ceil(counts.get(index, 1) / fair_share) for index in range(_KEY_SLOTS)]
     return F.get(F.expr(f"array({', '.join(map(str, salts))})"), slot)

@@ -48,22 +48,24 @@ def number_rows(df: DataFrame, key: str, start: int, order_by: Sequence[Column |
     return numbered.drop("sort_position")
 
 
-def summarize_keys(df: DataFrame, key: str) -> DataFrame:
-    """One row: ``n_rows``, the distinct non-null ``n_keys``, and the ``lowest`` and ``highest``.
+def summarize_keys(df: DataFrame, key: str, *counters: str) -> DataFrame:
+    """One row with ``n_rows``, the distinct non-null ``n_keys`` and the ``lowest`` key.
 
-    The count is exact, yet neighbouring keys are shuffled as the bits of one word, not as rows.
+    ``highest`` is a struct with the maxima of the key and of any ``counters``. The count is exact,
+    yet neighbouring keys are shuffled as the bits of one word, not as rows.
     """
+    maxima = [f"max({name}) AS {name}" for name in (key, *counters)]
     words = df.groupBy(F.shiftright(key, 6)).agg(
         F.expr("count(*) AS n_rows"),
         F.expr(f"bit_count(bit_or(shiftleft(1L, CAST({key} & 63 AS INT)))) AS n_keys"),
         F.expr(f"min({key}) AS lowest"),
-        F.expr(f"max({key}) AS highest"),
+        *map(F.expr, maxima),
     )
     return words.selectExpr(
         "coalesce(sum(n_rows), 0) AS n_rows",
         "coalesce(sum(n_keys), 0) AS n_keys",
         "min(lowest) AS lowest",
-        "max(highest) AS highest",
+        f"struct({', '.join(maxima)}) AS highest",
     )
 
 

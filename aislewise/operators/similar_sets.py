@@ -12,7 +12,7 @@ from aislewise.functions.text import fingerprint
 from aislewise.operators.columns import with_columns_once
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.keys import with_distinct_keys
-from aislewise.operators.sizing import spread, task_slots
+from aislewise.operators.sizing import spread, task_count
 from aislewise.storage.scratch import materialize
 
 # Buckets with more sets than this are compared in tiles of about this side, in separate tasks.
@@ -134,7 +134,7 @@ def _candidate_pairs(signatures: DataFrame, threshold: float, tile_side: int) ->
 def _between_owners(matches: DataFrame, owners: DataFrame) -> DataFrame:
     """Expand matches between sets, given in both directions, to the owners of those sets."""
     first = join_lookup(matches, owners.toDF("owner_a", "digest_a"), ["digest_a"], "inner")
-    dealt = first.repartition(task_slots(matches.sparkSession), "owner_a")
+    dealt = first.repartition(task_count(matches), "owner_a")
     both = join_lookup(dealt, owners.toDF("owner_b", "digest_b"), ["digest_b"], "inner")
     return both.where("owner_a < owner_b").select(
         "owner_a", "owner_b", F.col("n_shared").cast("bigint"), "similarity"

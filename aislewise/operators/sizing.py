@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_BYTES_PER_TASK = 4 << 20
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The size that ``explain("cost")`` shows for ``df``. No job is run."""
@@ -15,10 +17,18 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _sql_settings(df.sparkSession).autoBroadcastJoinThreshold()
 
 
-def task_slots(spark: SparkSession) -> int:
-    """Into how many parts work must be cut to use the cluster and its configured shuffles."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def task_count(source: DataFrame) -> int:
+    """Into how many parts to cut work on ``source`` where Spark cannot adapt the number itself.
+
+    That is one per core at least, and for large data as many as the session's shuffles have.
+    """
+    spark = source.sparkSession
+    wanted = min(estimated_bytes(source) // _BYTES_PER_TASK, shuffle_partitions(spark))
+    return max(wanted, spark.sparkContext.defaultParallelism)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(df: DataFrame) -> DataFrame:

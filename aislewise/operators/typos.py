@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import join_lookup
 from aislewise.operators.sizing import spread
 
 
@@ -35,10 +36,21 @@ def typo_links(spellings: DataFrame) -> DataFrame:
         pattern(F.least(neighbours, F.reverse(neighbours)), 2),
     )
     return (
-        spread(spellings.select("id", "spelling"))
+        spread(_with_a_neighbour_in_length(spellings))
         .withColumn("kept", F.explode(F.sequence(F.lit(0), length)))
         .select("id", F.inline(patterns))
         .dropna()
         .select("id", F.min("id").over(Window.partitionBy("forward", "backward")).alias("least"))
         .where(F.col("id") != F.col("least"))
     )
+
+
+def _with_a_neighbour_in_length(spellings: DataFrame) -> DataFrame:
+    """Leave out spellings that can have no link because no other has nearly their length.
+
+    Patterns cost the square of the length, so this spares the odd garbled basket of huge size.
+    """
+    measured = spellings.select("id", "spelling", F.length("spelling").alias("length"))
+    reachable = measured.selectExpr("explode(sequence(length - 1, length + 1)) AS length")
+    shared = reachable.groupBy("length").count().where("count > 1")
+    return join_lookup(measured, shared, ["length"], "left_semi")

@@ -43,7 +43,8 @@ def stream_user_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each user's category current as order lines arrive; gives the final categories."""
     snapshot = Snapshot(spark, tables_dir)
     warehouse = snapshot.working_copy()
-    replay(snapshot["order_details"], partial(start_user_categories, warehouse))
+    lines = snapshot["order_details"].select("user_id", "department", "add_to_cart_order")
+    replay(lines, partial(start_user_categories, warehouse))
     return current_rows(warehouse[LIVE_CATEGORIES])
 
 

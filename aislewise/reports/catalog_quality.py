@@ -13,7 +13,7 @@ from aislewise.operators.graphs import connected_components
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.keys import with_distinct_keys
 from aislewise.operators.matching import MATCH_KEY, matchable_products, with_match_key
-from aislewise.operators.sizing import task_slots
+from aislewise.operators.sizing import task_count
 from aislewise.operators.typos import typo_links
 from aislewise.schemas import INT, QUANTITY_SUM
 from aislewise.sources.catalog import parse_responses
@@ -139,7 +139,7 @@ def spelling_families(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _runs_per_period(responses: DataFrame) -> DataFrame:
     periods = responses.repartitionByRange(
-        task_slots(responses.sparkSession), "fetched_at", "response_id"
+        task_count(responses), "fetched_at", "response_id"
     ).withColumn("period", F.spark_partition_id())
     listings = (
         parse_responses(periods)

@@ -67,6 +67,7 @@ class Rules:
 
     By default an invalid line is quarantined and a product without a close catalog name is loaded
     without a department. The two ``fail_on`` switches make either stop the load instead.
+    Categories may change in all but their names, which are columns of the bucket history.
     """
 
     categories: tuple[Category, ...] = CATEGORIES

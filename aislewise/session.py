@@ -15,6 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load or a stream batch compiles more classes than the default cache of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Order lines compress so well that even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression takes longer than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -56,7 +56,7 @@ class Database:
         It has no unique index, on which parallel bulk inserts can deadlock.
         """
         definitions = [f"{name} {self._column_type(spec, name)}" for name in spec.columns]
-        self._execute(f"CREATE TABLE {table} ({', '.join(definitions)})")
+        self.execute(f"CREATE TABLE {table} ({', '.join(definitions)})")
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows by column name, creating the table if there is none."""
@@ -75,6 +75,14 @@ class Database:
                 return
         raise DataQualityError(f"{table} does not hold the {expected} rows that were written")
 
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows."""
+        connection = _connect(self.spark, self.url, self.options)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
     def _first_row(self, query: str) -> Row:
         return self._reader().option("query", query).load().first()
 
@@ -109,13 +117,6 @@ class Database:
             return f"CLOB({2 * max_length(name)})"
         return f"VARCHAR({max_length(name)})"
 
-    def _execute(self, statement: str) -> None:
-        connection = _connect(self.spark, self.url, self.options)
-        try:
-            connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
-
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
@@ -130,7 +131,12 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:aislewise{uuid.uuid4().hex}"
     _connect(spark, url, {"create": "true"}).close()
     try:
-        yield Database(spark, url)
+        database = Database(spark, url)
+        # Parallel inserts wait for each other whenever a page is added, so pages are made large.
+        database.execute(
+            "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.storage.pageSize', '32768')"
+        )
+        yield database
     finally:
         try:
             _connect(spark, url, {"drop": "true"})

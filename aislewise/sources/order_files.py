@@ -6,18 +6,13 @@ are taken as bytes and split with built-in expressions against their own header.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.logic import first_match
 from aislewise.operators.columns import with_columns_once
 from aislewise.operators.sizing import spread
-from aislewise.schemas import PACKED_ORDER_COLUMNS, TEXT, TIMESTAMP
-from aislewise.storage.files import SharedPath
+from aislewise.schemas import PACKED_ORDER_COLUMNS, TEXT
 
 WINDOWS_1252 = "cp1252"
 UTF_8 = "utf-8"
@@ -36,47 +31,6 @@ _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _FIELD_AND_COMMA = rf"({_QUOTED}[^,]*+),"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 _().-]{0,200}[A-Za-z0-9]\z"
-
-
-def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files of a folder as ``(file_name, landed_at, content)``.
-
-    Spark passes over files without a byte and names that start with a dot or an underscore.
-    """
-    return _as_order_files(spark.read.format("binaryFile").load(folder))
-
-
-def stream_file_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Like :func:`read_file_folder`, as a stream of the files that land in the folder."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_order_files(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
-
-
-def restore_file_folder(archive: DataFrame, folder: str) -> DataFrame:
-    """Write archived files, byte for byte, into a new folder, and return those it cannot hold.
-
-    These are the files without a byte, and those whose name is not valid on every file system.
-    """
-    target = SharedPath(archive.sparkSession, folder)
-    if target.exists():
-        raise FileExistsError(folder)
-    target.make_folder()
-    location = target.uri()
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = FileSystem.from_uri(location)
-        for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"]):
-                with file_system.open_output_stream(f"{path}/{name}", compression=None) as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["file_name"])
-
-    portable = F.col("file_name").rlike(_PORTABLE_NAME) & (F.length("content") > 0)
-    archive.where(portable).mapInArrow(write_files, "file_name string").count()
-    return archive.where(~portable)
-
 
 def parse_order_files(files: DataFrame, encoding: str = WINDOWS_1252) -> DataFrame:
     """Split files into packed order records, tagged with their file as ``source``.
@@ -128,14 +82,6 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("source", *PACKED_ORDER_COLUMNS)
 
 
-def _as_order_files(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast(TIMESTAMP).alias("landed_at"),
-        "content",
-    )
-
-
 def _header_problem(names: Column) -> Column:
     known = F.filter(names, lambda name: name.isin(*PACKED_ORDER_COLUMNS))
     each_once = F.sort_array(known) == F.lit(sorted(PACKED_ORDER_COLUMNS))

@@ -11,7 +11,7 @@ from aislewise.schemas import CATALOG_RESPONSES, DB_ORDERS, ORDER_FILES
 from aislewise.session import run_together
 from aislewise.sources.locations import ParquetTable, Sources
 from aislewise.sources.order_files import accepted_records, parse_order_files
-from aislewise.storage.scratch import new_scratch_folder
+from aislewise.storage.scratch import ScratchFolder
 from aislewise.storage.tables import CORE_TABLES, TableSpec
 from aislewise.storage.warehouse import Warehouse, WriteId
 
@@ -66,7 +66,7 @@ class Snapshot:
 
         No data is copied, and nothing done to the warehouse reaches the snapshot.
         """
-        warehouse = Warehouse(self.spark, new_scratch_folder(self.spark, "warehouse"))
+        warehouse = Warehouse(self.spark, str(ScratchFolder(self.spark, "warehouse")))
         adoptions = (partial(warehouse[spec].adopt, *self._paths(spec.name)) for spec in specs)
         run_together(self.spark, *adoptions)
         return warehouse

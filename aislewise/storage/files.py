@@ -65,9 +65,3 @@ class SharedPath:
             raise FileExistsError(str(target))
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
-
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-
-    def remove_on_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)

@@ -10,30 +10,33 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.storage.files import SharedPath
 
-_scoped_folders: ContextVar[list[SharedPath] | None] = ContextVar("scoped_folders", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="aislewise-"))
-    return context.getCheckpointDir()
+class ScratchFolder(SharedPath):
+    """A folder with a fresh, random name in the shared checkpoint folder.
+
+    It is the only kind of path that this package ever removes. A ``with`` block does so at its end.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, f"{_checkpoint_root(spark)}/aislewise-{purpose}-{uuid.uuid4().hex}")
 
+    def __enter__(self) -> ScratchFolder:
+        return self
 
-def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the shared checkpoint folder."""
-    return f"{_scratch_root(spark)}/aislewise-{purpose}-{uuid.uuid4().hex}"
+    def __exit__(self, *error: object) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_when_application_ends(self) -> None:
+        self._fs.deleteOnExit(self._path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -41,15 +44,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The files last until the enclosing :func:`scratch_scope` ends, or else the application.
     """
-    spark = df.sparkSession
-    folder = SharedPath(spark, new_scratch_folder(spark, "rows"))
-    scope = _scoped_folders.get()
+    folder = ScratchFolder(df.sparkSession, "rows")
+    scope = _scope.get()
     if scope is not None:
-        scope.append(folder)
+        scope.enter_context(folder)
     df.write.parquet(str(folder))
     if scope is None:
-        folder.remove_on_exit()
-    return spark.read.schema(df.schema).parquet(str(folder))
+        folder.remove_when_application_ends()
+    return df.sparkSession.read.schema(df.schema).parquet(str(folder))
 
 
 @contextmanager
@@ -58,11 +60,17 @@ def scratch_scope() -> Iterator[None]:
 
     Meant for work that ends in a write, so that long-running streams do not pile up files.
     """
-    folders: list[SharedPath] = []
-    token = _scoped_folders.set(folders)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scoped_folders.reset(token)
-        for folder in folders:
-            folder.remove()
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="aislewise-"))
+    return context.getCheckpointDir()

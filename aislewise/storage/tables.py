@@ -25,8 +25,9 @@ from aislewise.schemas import (
 class TableSpec:
     """Name, columns and constraints of a table.
 
-    ``key`` names its surrogate key and ``unique`` its natural key. ``trail`` columns are stored
-    beside the declared ones to explain how each row came about, and are read only on request.
+    ``key`` names its surrogate key and ``unique`` its natural key. Like the key, ``counters`` only
+    rise, and the table remembers their highest values. ``trail`` columns are stored beside the
+    declared ones to explain how each row came about, and are read only on request.
     """
 
     namespace: str
@@ -34,6 +35,7 @@ class TableSpec:
     columns: Mapping[str, T.DataType]
     key: str | None = None
     unique: tuple[str, ...] = ()
+    counters: tuple[str, ...] = ()
     trail: Mapping[str, T.DataType] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
 
@@ -45,6 +47,10 @@ class TableSpec:
     def stored_schema(self) -> T.StructType:
         return struct_of({**self.columns, **self.trail})
 
+    @property
+    def rising_columns(self) -> tuple[str, ...]:
+        return (self.key, *self.counters) if self.key else ()
+
     @property
     def text_columns(self) -> list[str]:
         return [name for name, kind in self.columns.items() if kind == TEXT]
@@ -63,6 +69,7 @@ ORDER_DETAILS = TableSpec(
     "order_details",
     {"prod_order_details_key": BIGINT, **ORDER_LINE, "load_id": BIGINT},
     key="prod_order_details_key",
+    counters=("load_id",),
 )
 USER_CATEGORY = TableSpec(
     "public",

@@ -9,8 +9,10 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from collections.abc import Callable, Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote, urlsplit
 
@@ -23,6 +25,8 @@ from aislewise.operators.keys import summarize_keys, with_distinct_keys
 from aislewise.storage.files import SharedPath
 from aislewise.storage.tables import CORE_TABLES, QUARANTINE_TABLES, TableSpec
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class WriteId:
@@ -41,7 +45,7 @@ class _Version:
 
     number: int = 0
     paths: list[str] = field(default_factory=list)
-    highest_key: int | None = None
+    highest: dict[str, int] = field(default_factory=dict)
     last_writes: dict[str, int] = field(default_factory=dict)
 
 
@@ -56,7 +60,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was ever created or written. Until then it reads as empty."""
-        return self._current().number > 0
+        return self._version_file(1).exists()
 
     def read(self, trail: bool = False) -> DataFrame:
         """The current rows; later writes do not change the returned frame."""
@@ -67,22 +71,26 @@ class Table:
         """The Parquet files and folders of the current version, for readers outside Spark."""
         return [self._resolve(path) for path in self._current().paths]
 
+    def next_value(self, column: str) -> int:
+        """The first value above all that a rising column ever held, even before a truncation."""
+        return self._current().highest.get(column, 0) + 1
+
     def next_key(self) -> int:
-        """The first surrogate key above all that the table ever held, even if it was emptied."""
-        return (self._current().highest_key or 0) + 1
+        return self.next_value(self.spec.key)
+
+    def last_write(self, writer: str) -> int | None:
+        """The number of the last load or batch that this writer committed."""
+        return self._current().last_writes.get(writer)
 
     def has(self, write_id: WriteId | None) -> bool:
         """Whether this write, or a later one by the same writer, was committed."""
-        if write_id is None:
-            return False
-        last = self._current().last_writes.get(write_id.writer)
+        last = self.last_write(write_id.writer) if write_id else None
         return last is not None and write_id.number <= last
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
-        current = self._current()
-        if current.number == 0:
-            self._commit(current, [])
+        if not self.exists():
+            self._commit(_Version(), [], {})
 
     def adopt(self, *locations: str) -> None:
         """Start an empty table from existing Parquet data, which is neither copied nor changed."""
@@ -90,7 +98,8 @@ class Table:
         if current.paths:
             raise WarehouseError(f"{self.spec.name} already holds data")
         paths = [SharedPath(self.spark, location).absolute() for location in locations]
-        highest = self._scan(paths).agg(F.max(self.spec.key)).first()[0] if self.spec.key else None
+        maxima = [f"max({name}) AS {name}" for name in self.spec.rising_columns]
+        highest = self._scan(paths).selectExpr(maxima).first().asDict() if maxima else {}
         self._commit(current, paths, highest)
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
@@ -100,7 +109,7 @@ class Table:
         """
         if not self.has(write_id):
             current = self._current()
-            self._write(current, current.paths, rows, write_id, keys_above=current.highest_key)
+            self._write(current, current.paths, rows, write_id, current.highest.get(self.spec.key))
 
     def replace(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
         """Swap all rows for ``rows`` in one step; otherwise like :meth:`append`."""
@@ -110,7 +119,7 @@ class Table:
     def truncate(self, write_id: WriteId | None = None) -> None:
         """Empty the table."""
         if not self.has(write_id):
-            self._commit(self._current(), [], write_id=write_id)
+            self._commit(self._current(), [], {}, write_id)
 
     def rewrite(
         self,
@@ -123,23 +132,52 @@ class Table:
         ``affected`` narrows the table to the rows that will change, keeping their columns.
         ``change`` gets all rows of the files that hold those, and returns what takes their place.
         """
-        if self.has(write_id):
-            return
+        if not self.has(write_id):
+            current = self._current()
+            touched, untouched = self._split_files(current, affected)
+            self._write(current, untouched, change(self._scan(touched)), write_id)
+
+    def compact(self, small_file_bytes: int = 16 << 20) -> None:
+        """Merge the small files that frequent appends leave behind, keeping every row."""
         current = self._current()
-        rows = self._scan(current.paths)
-        files = {_plain_path(uri) for uri in rows.inputFiles()}
-        touched = set()
-        if files:
-            located = affected(rows.withColumn("file", F.col("_metadata.file_path")))
-            touched = {_plain_path(row.file) for row in located.select("file").distinct().collect()}
-        untouched = [path.removeprefix(f"{self.location}/") for path in sorted(files - touched)]
-        self._write(current, untouched, change(self._scan(sorted(touched))), write_id)
+        large, small = self._split_files(
+            current, lambda rows: rows.where(F.col("_metadata.file_size") >= small_file_bytes)
+        )
+        if len(small) > 1:
+            self._write(current, large, self._scan(small).hint("rebalance"), None)
+
+    def _split_files(
+        self, version: _Version, narrow: Callable[[DataFrame], DataFrame]
+    ) -> tuple[list[str], list[str]]:
+        """The files that hold a row which ``narrow`` lets through, and all other files."""
+
+        def as_path(uri: str) -> str:
+            return _plain_path(uri).removeprefix(f"{self.location}/")
+
+        rows = self._scan(version.paths)
+        files = set(map(as_path, rows.inputFiles()))
+        if not files:
+            return [], []
+        located = narrow(rows.withColumn("file", F.col("_metadata.file_path")))
+        holding = {as_path(row.file) for row in located.select("file").distinct().collect()}
+        return sorted(holding), sorted(files - holding)
+
+    def _version_file(self, number: int) -> SharedPath:
+        return self._versions / f"{number:012}.json"
 
     def _current(self) -> _Version:
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        if not published:
+        """The last version, found by bisection because streams leave too many to list."""
+
+        def is_last_or_beyond(number: int) -> bool:
+            return not self._version_file(number + 1).exists()
+
+        low, high = 0, 1
+        while not is_last_or_beyond(high):
+            low, high = high + 1, high * 4
+        number = bisect_left(range(high), True, lo=low, key=is_last_or_beyond)
+        if number == 0:
             return _Version()
-        return _Version(**json.loads((self._versions / published[-1]).read_text()))
+        return _Version(**json.loads(self._version_file(number).read_text()))
 
     def _resolve(self, path: str) -> str:
         return path if urlsplit(path).scheme else f"{self.location}/{path}"
@@ -161,31 +199,35 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         rows = conform_to_schema(rows, spec.stored_schema, optional=spec.trail)
         rows.write.parquet(self._resolve(folder), partitionBy=list(spec.partition_by) or None)
-        highest = self._check_keys(self._scan([folder]), keys_above) if spec.key else None
+        highest = self._check_keys(self._scan([folder]), keys_above) if spec.key else {}
         self._commit(current, [*kept, folder], highest, write_id)
+        log.info("%s: published version %d", spec.name, current.number + 1)
 
-    def _check_keys(self, written: DataFrame, keys_above: int | None) -> int | None:
-        """Enforce the primary key on written rows, and return their highest key."""
-        keys = summarize_keys(written, self.spec.key).first()
+    def _check_keys(self, written: DataFrame, keys_above: int | None) -> dict[str, int | None]:
+        """Enforce the primary key on written rows, and return the maxima of the rising columns."""
+        keys = summarize_keys(written, *self.spec.rising_columns).first()
         if keys.n_keys != keys.n_rows:
             raise DataQualityError(f"{self.spec.key} must be filled and unique")
         if keys.n_rows and keys_above is not None and keys.lowest <= keys_above:
             raise DataQualityError(f"appended {self.spec.key} values must be above {keys_above}")
-        return keys.highest
+        return keys.highest.asDict()
 
     def _commit(
         self,
         current: _Version,
         paths: list[str],
-        highest_key: int | None = None,
+        written_maxima: Mapping[str, int | None],
         write_id: WriteId | None = None,
     ) -> None:
-        known_keys = [key for key in (current.highest_key, highest_key) if key is not None]
+        highest = current.highest | {
+            name: max(value, current.highest.get(name, value))
+            for name, value in written_maxima.items()
+            if value is not None
+        }
         last_writes = current.last_writes | ({write_id.writer: write_id.number} if write_id else {})
-        version = _Version(current.number + 1, paths, max(known_keys, default=None), last_writes)
-        version_file = self._versions / f"{version.number:012}.json"
+        version = _Version(current.number + 1, paths, highest, last_writes)
         try:
-            version_file.publish_text(json.dumps(asdict(version)))
+            self._version_file(version.number).publish_text(json.dumps(asdict(version)))
         except FileExistsError as error:
             raise WarehouseError(f"another job changed {self.spec.name} meanwhile") from error
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aislewise.storage.files import SharedPath
-from aislewise.storage.scratch import new_scratch_folder
+from aislewise.operators.sizing import task_count
+from aislewise.session import temporary_settings
+from aislewise.storage.scratch import ScratchFolder
 
 
 def replay(
@@ -24,9 +25,8 @@ def replay(
     and the lines of one order arrive apart, which is the hardest order for a job to cope with.
     """
     spark = rows.sparkSession
-    folder = SharedPath(spark, new_scratch_folder(spark, "replay"))
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    try:
+    with ScratchFolder(spark, "replay") as folder:
+        waiting, inbox = folder / "waiting", folder / "inbox"
         dealt = rows.withColumn("batch", F.monotonically_increasing_id() % sum(batches_per_run))
         dealt.write.partitionBy("batch").parquet(str(waiting))
         batches = [name for name in waiting.names() if name.startswith("batch=")]
@@ -38,6 +38,7 @@ def replay(
         for n_batches in batches_per_run:
             for name in islice(pending, n_batches):
                 (waiting / name).move_to(inbox / name.replace("=", "-"))
-            start(arrivals.parquet(str(inbox), recursiveFileLookup=True)).awaitTermination()
-    finally:
-        folder.remove()
+            # Stream state cannot be coalesced later, so it is sized for the known input now.
+            with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(rows))}):
+                query = start(arrivals.parquet(str(inbox), recursiveFileLookup=True))
+            query.awaitTermination()

@@ -11,10 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from aislewise.functions.numbers import sum_quantity
 from aislewise.operators.categories import bucket_sums, category_label
 from aislewise.operators.joins import join_lookup
-from aislewise.operators.segments import SLOT, label_segments, order_sizes, user_totals
+from aislewise.operators.segments import (
+    SLOT,
+    label_segments,
+    order_sizes,
+    size_histogram,
+    user_totals,
+)
 from aislewise.rules import DEFAULT_RULES, Rules
 from aislewise.schemas import BIGINT, INT, QUANTITY_SUM, TEXT
-from aislewise.storage.scratch import scratch_scope
+from aislewise.storage.scratch import materialize, scratch_scope
 from aislewise.storage.tables import ORDER_DETAILS, USER_SEGMENTATION, TableSpec
 from aislewise.storage.warehouse import Warehouse, WriteId
 from aislewise.streaming.runner import start_stream
@@ -36,6 +42,7 @@ ORDER_SIZE_PARTS = TableSpec(
 SIZE_HISTOGRAM = TableSpec(
     "live", "size_histogram", {**_SLOT_COLUMNS, "value": QUANTITY_SUM, "frequency": BIGINT}
 )
+_STORED_LINES = WriteId("stored lines", 0)
 
 
 def start_user_categories(
@@ -67,11 +74,8 @@ def start_user_segments(
     segments, so batch loads must not refresh them in the same warehouse.
     """
     published = warehouse[USER_SEGMENTATION]
-    history = WriteId("stored lines", 0)
-    if not published.has(history):
-        published.truncate()
-        with scratch_scope():
-            add_to_segments(warehouse, warehouse[ORDER_DETAILS].read(), history, rules)
+    if not published.has(_STORED_LINES):
+        _start_from_stored_lines(warehouse, rules)
     update = partial(add_to_segments, warehouse, rules=rules)
     return start_stream(lines, published, update, interval=interval)
 
@@ -97,17 +101,32 @@ def add_to_segments(
     histogram.replace(counts.where("frequency > 0"), write_id)
     parts.append(added, write_id)
 
-    columns = ["user_id", *SLOT, "total_products"]
-    totals = (
-        published.read(trail=True)
-        .select(columns)
-        .unionByName(user_totals(lines, rules.bands).select(columns))
-        .groupBy("user_id", *SLOT)
-        .agg(sum_quantity("total_products").alias("total_products"))
-    )
+    totals = _updated_totals(published.read(trail=True), user_totals(lines, rules.bands))
     published.replace(label_segments(totals, histogram.read(), rules.bands), write_id)
 
 
+@scratch_scope()
+def _start_from_stored_lines(warehouse: Warehouse, rules: Rules) -> None:
+    lines = warehouse[ORDER_DETAILS].read()
+    parts, histogram = warehouse[ORDER_SIZE_PARTS], warehouse[SIZE_HISTOGRAM]
+    parts.replace(order_sizes(lines, rules.bands), _STORED_LINES)
+    histogram.replace(size_histogram(parts.read()), _STORED_LINES)
+    labelled = label_segments(user_totals(lines, rules.bands), histogram.read(), rules.bands)
+    warehouse[USER_SEGMENTATION].replace(labelled, _STORED_LINES)
+
+
+def _updated_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Add to the totals of the users in a batch; those of all other users pass unshuffled."""
+    key = ["user_id", *SLOT]
+    stored, added = (totals.select(*key, "total_products") for totals in (stored, added))
+    added = materialize(added)
+    untouched, touched = (
+        join_lookup(stored, added, key, how, nulls_match=True) for how in ("left_anti", "left_semi")
+    )
+    total = sum_quantity("total_products").alias("total_products")
+    return untouched.unionByName(touched.unionByName(added).groupBy(*key).agg(total))
+
+
 def _histogram_changes(stored_parts: DataFrame, added: DataFrame) -> DataFrame:
     """Move each order that grew from its old size, if it had one, to its new size."""
     order = ["order_id", *SLOT]

@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 from aislewise.plans import catalog, exports, facts, users
 from aislewise.plans.buyers import BUYER_SKETCHES, estimate_buyers, store_buyer_sketches
 from aislewise.sources.database import Database, embedded_database
-from aislewise.sources.order_files import (
-    UTF_8,
-    accepted_records,
-    parse_order_files,
-    read_file_folder,
-)
+from aislewise.sources.file_folders import read_file_folder
+from aislewise.sources.order_files import UTF_8, accepted_records, parse_order_files
 from aislewise.sources.snapshot import Snapshot
 from aislewise.storage import tables
 from aislewise.storage.warehouse import WriteId
@@ -54,6 +50,11 @@ def test_a_load_id_of_adopted_lines_is_not_promoted_again(stocked):
     assert stocked[tables.ORDER_DETAILS].paths() == before
 
 
+def test_a_load_without_lines_uses_up_its_id(warehouse):
+    facts.promote_staged_lines(warehouse, facts.next_load_id(warehouse))
+    assert facts.next_load_id(warehouse) == 2
+
+
 def test_merging_and_segmenting_again_changes_nothing(stocked):
     def run():
         catalog.merge_staged_catalog(stocked)

@@ -196,6 +196,7 @@ def test_the_command_line(spark, sources, warehouse, tmp_path, capsys):
     write_orders(tmp_path / "inbox", "late.csv", ["11,1,3,0,9,30,Aple|fruit|123"])
     for _ in range(2):
         main(["watch", *place, "--order-files", str(tmp_path / "inbox")])
+    main(["compact", *place])
     main(["sql", *place, "SELECT max(add_to_cart_order) FROM order_basket_sizes()"])
     assert "123.00" in capsys.readouterr().out
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -13,13 +14,8 @@ from aislewise.plans.catalog import admit_items
 from aislewise.plans.ingest import admit_records
 from aislewise.sources.catalog import read_response_folder
 from aislewise.sources.database import embedded_database
-from aislewise.sources.order_files import (
-    UTF_8,
-    accepted_records,
-    parse_order_files,
-    read_file_folder,
-    restore_file_folder,
-)
+from aislewise.sources.file_folders import read_file_folder, restore_file_folder
+from aislewise.sources.order_files import UTF_8, accepted_records, parse_order_files
 from aislewise.storage.tables import REJECTED_CATALOG, REJECTED_RECORDS
 from aislewise.storage.warehouse import WriteId
 from tests import brute_force as plain
@@ -95,6 +91,24 @@ def test_a_folder_gives_files_under_their_own_names(spark, tmp_path):
     assert_same_rows(found, [(name, name.encode()) for name in names])
 
 
+@pytest.mark.parametrize("piece_bytes", [97, 1000])
+def test_a_large_file_is_cut_between_records(spark, tmp_path, piece_bytes):
+    rng = random.Random(0)
+    text = io.StringIO()
+    for _ in range(200):
+        lengths = [rng.randrange(6) for _ in range(6)] + [rng.choice([5, 300])]
+        csv.writer(text).writerow("".join(rng.choices('ab",\n™', k=n)) for n in lengths)
+    contents = {"large 100%.csv": b"\n" + HEADER + text.getvalue().encode("cp1252"), "b": HEADER}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+
+    pieces = read_file_folder(spark, str(tmp_path), piece_bytes)
+    assert max(len(row.content) for row in pieces.collect()) < piece_bytes + 700
+    expected = rows_of(parse_order_files(files(spark, contents)).drop("record_pos"))
+    assert len(expected) == 200
+    assert_same_rows(parse_order_files(pieces).drop("record_pos"), expected)
+
+
 def test_restoring_an_archive_writes_inside_a_new_folder_only(spark, tmp_path):
     archive = files(spark, {"a (1).csv": b"\xff", "../escape.csv": b"x", "empty.csv": b""})
     folder = tmp_path / "new folder"

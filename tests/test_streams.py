@@ -35,8 +35,8 @@ def test_a_batch_replayed_after_each_of_its_writes_changes_nothing(
     expected = rows_of(query(spark, odd_dir).drop(ORDER_DETAILS.key))
     commit, crashed = Table._commit, set()
 
-    def crash_after_committing(table, current, paths, highest_key=None, write_id=None):
-        commit(table, current, paths, highest_key, write_id)
+    def crash_after_committing(table, current, paths, maxima, write_id=None):
+        commit(table, current, paths, maxima, write_id)
         if write_id and write_id.number == 1:
             assert table.spec not in crashed, "a batch was committed twice"
             crashed.add(table.spec)

@@ -99,6 +99,23 @@ def test_a_rewrite_leaves_unaffected_and_adopted_files_alone(spark, table, tmp_p
     assert spark.read.parquet(outside).count() == 2
 
 
+def test_compaction_keeps_rows_and_write_ids(spark, table):
+    for number in range(3):
+        table.append(labels(spark, "a", "b"), WriteId("load", number))
+    before = rows_of(table.read())
+    table.compact()
+    assert_same_rows(table.read(), before)
+    assert len(files_of(table.read())) == 1
+    assert table.has(WriteId("load", 2))
+
+
+def test_the_latest_of_many_versions_is_found(table):
+    for number in range(70):
+        assert not table.has(WriteId("load", number))
+        table.truncate(WriteId("load", number))
+        assert table.has(WriteId("load", number))
+
+
 def test_a_second_writer_is_noticed(spark, table):
     table.append(labels(spark, "a"))
 
