@@ -13,11 +13,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from aislewise.errors import DataQualityError, WarehouseError
+from aislewise.plans.exports import publish_to_database
 from aislewise.plans.load import Step, run_load
 from aislewise.queries import all_queries
 from aislewise.reports import sql_functions
 from aislewise.rules import REPAIR_CUTOFF, Rules
 from aislewise.session import build_session
+from aislewise.sources.database import Database
 from aislewise.sources.file_folders import stream_file_folder
 from aislewise.sources.locations import Folder, JdbcTable, ParquetTable, Sources
 from aislewise.sources.order_files import UTF_8, WINDOWS_1252
@@ -45,8 +47,7 @@ def _init(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> None:
     """Run one whole load, or resume it after a failure."""
     if options.orders.startswith("jdbc:"):
-        jdbc_options = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
-        order_table = JdbcTable(options.orders, options.jdbc_table, jdbc_options)
+        order_table = JdbcTable(options.orders, options.jdbc_table, _jdbc_options(options))
     else:
         order_table = ParquetTable(options.orders)
     sources = Sources(
@@ -70,6 +71,13 @@ def _watch(options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Truncate and reload the seven tables in a relational database."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    database = Database(warehouse.spark, options.database, _jdbc_options(options))
+    publish_to_database(warehouse, database, options.create_tables)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Merge the small files of the tables that only grow. No other job may write meanwhile."""
     warehouse = Warehouse(build_session(), options.warehouse)
@@ -111,12 +119,13 @@ def _parser() -> argparse.ArgumentParser:
     init = add_command("init", _init)
     load = add_command("load", _load)
     watch = add_command("watch", _watch)
+    publish = add_command("publish", _publish)
     compact = add_command("compact", _compact)
     sql = add_command("sql", _sql)
     add_command("list", _list)
     run = add_command("run", _run)
 
-    for command in (init, load, watch, compact, sql):
+    for command in (init, load, watch, publish, compact, sql):
         command.add_argument("--warehouse", required=True, help="folder of the warehouse")
     for command in (load, watch):
         command.add_argument("--order-files", required=True, help="folder of CSV order files")
@@ -124,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--repair-cutoff", type=float, default=REPAIR_CUTOFF)
         command.add_argument("--fail-on-invalid-line", action="store_true")
         command.add_argument("--fail-on-unknown-product", action="store_true")
+    for command in (load, publish):
+        command.add_argument("--jdbc-options", type=Path, help="JSON file with user and password")
     for command in (sql, run):
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
 
@@ -132,11 +143,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--catalog", required=True, help="folder of JSON catalog responses")
     load.add_argument("--orders", required=True, help="JDBC URL of the order database")
     load.add_argument("--jdbc-table", default="order_details", help="its table of packed orders")
-    load.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
     load.add_argument("--arrived-from", type=datetime.fromisoformat, metavar="TIME")
     load.add_argument("--arrived-before", type=datetime.fromisoformat, metavar="TIME")
     load.add_argument("--stop-after", choices=[step.value for step in Step])
     watch.add_argument("--interval", help='keep running and look this often, such as "1 minute"')
+    publish.add_argument("--database", required=True, help="JDBC URL of the target database")
+    publish.add_argument("--create-tables", action="store_true", help="needed the first time")
     sql.add_argument("statement")
     run.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     run.add_argument("--tables", required=True, help="folder of <table>.parquet, or a warehouse")
@@ -151,6 +163,10 @@ def _documents(location: str) -> Folder | ParquetTable:
     return ParquetTable(location) if location.rstrip("/").endswith(".parquet") else Folder(location)
 
 
+def _jdbc_options(options: argparse.Namespace) -> dict[str, str]:
+    return json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
+
+
 def _rules(options: argparse.Namespace) -> Rules:
     return Rules(
         repair_cutoff=options.repair_cutoff,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.logic import first_match
@@ -108,8 +108,9 @@ def _nearest_in_aisle(products: DataFrame, limit: int, tile_side: int) -> DataFr
     def all_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    def side(rows: DataFrame, row: Column, column: Column):
+    def side(rows: DataFrame, row: Column, column: Column) -> GroupedData:
         placed = rows.select("aisle", "item", "vector", row.alias("row"), column.alias("column"))
+        # Both sides come from one frame, and a cogroup needs them to have columns of their own.
         return placed.toDF(*placed.columns).groupBy("aisle", "row", "column")
 
     def nearest(left: pa.Table, right: pa.Table) -> pa.Table:

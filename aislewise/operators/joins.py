@@ -56,7 +56,9 @@ def join_on(
 
 def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
     """Over how many tasks to spread each key, from row counts in a fixed number of hash slots."""
-    slot = F.pmod(F.xxhash64(*on), F.lit(_KEY_SLOTS)).cast("int")
+    # Equal numbers of different types hash differently, so both sides use the types of the facts.
+    keys = [F.col(name).try_cast(facts.schema[name].dataType) for name in on]
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS)).cast("int")
     counts = dict(facts.groupBy(slot).count().collect())
     fair_share = max(1, sum(counts.values()) / shuffle_partitions(facts.sparkSession))
     salts = [math.ceil(counts.get(index, 1) / fair_share) for index in range(_KEY_SLOTS)]

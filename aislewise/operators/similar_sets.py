@@ -18,6 +18,7 @@ from aislewise.storage.scratch import materialize
 # Buckets with more sets than this are compared in tiles of about this side, in separate tasks.
 TILE_SIDE = 1000
 # Bucket sizes are estimated from a share of the sets that leaves about this many per tile side.
+# The estimate decides only how the work is divided, never which sets are compared.
 _PROBES_PER_TILE_SIDE = 20
 # With each further hash in a band, unrelated sets meet about this many times less often.
 _THINNING_PER_ROW = 12
@@ -116,7 +117,10 @@ def _candidate_pairs(signatures: DataFrame, threshold: float, tile_side: int) ->
         .selectExpr(
             "xxhash64(bucket, least(strip, facing), greatest(strip, facing)) AS tile",
             "CAST(sign(strip - facing) AS TINYINT) AS side",
-            *("set_id", "size", "low", "high"),
+            "set_id",
+            "size",
+            "low",
+            "high",
         )
     )
     differing_bits = "bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)"

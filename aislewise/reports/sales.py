@@ -28,12 +28,12 @@ def sales_rollup(lines: DataFrame) -> DataFrame:
     )
     for entity in ("order_id", "user_id"):
         aisles = aisles.unionByName(_first_visits(placed, entity), allowMissingColumns=True)
+    rolled_up = (F.grouping("department") + F.grouping("aisle")).cast("int")
 
     def distinct(entity: str) -> Column:
         sums = F.array(*(F.sum(F.col(entity)[level]) for level in _LEVELS))
         return F.coalesce(sums[rolled_up], F.lit(0))
 
-    rolled_up = (F.grouping("department") + F.grouping("aisle")).cast("int")
     totals = aisles.rollup(*_PLACE).agg(
         F.lit(list(_LEVELS))[rolled_up].alias("level"),
         F.sum("n_lines").alias("n_lines"),
@@ -42,7 +42,12 @@ def sales_rollup(lines: DataFrame) -> DataFrame:
         sum_quantity("quantity").alias("quantity"),
     )
     return totals.withColumn("overall", lines.agg(sum_quantity()).scalar()).select(
-        *("level", *_PLACE, "n_lines", "n_orders", "n_users", "quantity"),
+        "level",
+        *_PLACE,
+        "n_lines",
+        "n_orders",
+        "n_users",
+        "quantity",
         ratio("quantity", "overall").alias("quantity_share"),
     )
 

@@ -44,6 +44,7 @@ class _Version:
     """One state of a table. ``paths`` are relative to its folder unless they name a scheme."""
 
     number: int = 0
+    schema: str = ""
     paths: list[str] = field(default_factory=list)
     highest: dict[str, int] = field(default_factory=dict)
     last_writes: dict[str, int] = field(default_factory=dict)
@@ -225,7 +226,8 @@ class Table:
             if value is not None
         }
         last_writes = current.last_writes | ({write_id.writer: write_id.number} if write_id else {})
-        version = _Version(current.number + 1, paths, highest, last_writes)
+        schema = self.spec.stored_schema.simpleString()
+        version = _Version(current.number + 1, schema, paths, highest, last_writes)
         try:
             self._version_file(version.number).publish_text(json.dumps(asdict(version)))
         except FileExistsError as error:

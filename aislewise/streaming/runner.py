@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aislewise.errors import WarehouseError
 from aislewise.session import temporary_settings
+from aislewise.storage.files import SharedPath
 from aislewise.storage.scratch import scratch_scope
 from aislewise.storage.warehouse import Table, WriteId
 
@@ -28,6 +30,9 @@ def start_stream(
     Without an ``interval`` such as ``"1 minute"``, the stream takes what has arrived and stops.
     """
     writer_name = f"stream into {target.spec.name}"
+    checkpoint = SharedPath(target.spark, f"{target.location}/checkpoint")
+    if target.last_write(writer_name) is not None and not checkpoint.exists():
+        raise WarehouseError(f"{checkpoint} is gone, so new batches would be taken for old ones")
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         write_id = WriteId(writer_name, batch_id)
@@ -42,7 +47,7 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(run_batch)
     with temporary_settings(stream.sparkSession, _state_defaults(stream.sparkSession)):
-        return writer.start(checkpointLocation=f"{target.location}/checkpoint")
+        return writer.start(checkpointLocation=str(checkpoint))
 
 
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
@@ -50,6 +55,5 @@ def _state_defaults(spark: SparkSession) -> dict[str, str]:
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

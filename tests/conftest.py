@@ -45,9 +45,19 @@ def empty_dir(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["tables_dir", "odd_dir", "empty_dir"])
+def exhaustive(name: str):
+    return pytest.param(name, marks=pytest.mark.exhaustive)
+
+
+@pytest.fixture(params=["odd_dir", "tables_dir", exhaustive("empty_dir")])
 def any_dir(request) -> str:
-    """Run a test on realistic tables, on hand-made odd ones, and on empty ones."""
+    """Run a test on hand-made odd tables, on realistic ones, and on empty ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["odd_dir", exhaustive("tables_dir"), exhaustive("empty_dir")])
+def load_dir(request) -> str:
+    """Like ``any_dir``, for loads, whose brute-force name search takes minutes on real tables."""
     return request.getfixturevalue(request.param)
 
 

@@ -193,6 +193,11 @@ def test_the_command_line(spark, sources, warehouse, tmp_path, capsys):
     assert rows_of(spark.read.parquet(output), "load_id") == [(2,)] * len(LINES)
     assert_loaded(warehouse)
 
+    with embedded_database(spark) as database:
+        main(["publish", *place, "--database", database.url, "--create-tables"])
+        for spec in tables.CORE_TABLES:
+            assert_same_rows(database.read(spec.name), rows_of(warehouse[spec].read()))
+
     write_orders(tmp_path / "inbox", "late.csv", ["11,1,3,0,9,30,Aple|fruit|123"])
     for _ in range(2):
         main(["watch", *place, "--order-files", str(tmp_path / "inbox")])

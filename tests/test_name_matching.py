@@ -2,10 +2,13 @@
 
 import difflib
 import random
+import subprocess
+import sys
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from aislewise.functions.similarity import NameSearch, similarity
@@ -43,6 +46,16 @@ def test_pruning_never_changes_the_result(name, candidates, limit, cutoff):
     assert [match for _, match in found] == expected
 
 
+def test_the_search_runs_where_the_package_is_not_installed(tmp_path):
+    script = (
+        "import pickle, sys; sys.modules['aislewise'] = None;"
+        "print(pickle.load(sys.stdin.buffer)(['tea']).closest('tee', 1, 0.6)[0][1])"
+    )
+    shipped = cloudpickle.dumps(NameSearch)
+    output = subprocess.check_output([sys.executable, "-c", script], input=shipped, cwd=tmp_path)
+    assert output.strip() == b"tea"
+
+
 def test_cutoff_ties_and_case(spark):
     catalog = catalog_of(spark, ["Apple", "Cola A", "Cola B", "Cola B", "Whole Milk", "", None])
     names = names_frame(spark, ["Appxy", "Cola C", "WHOLE MLK"])

@@ -83,42 +83,42 @@ def test_full_load(spark, any_dir):
     assert_same_rows(loads.warehouse_full_load(spark, any_dir), expected)
 
 
-def test_restarted_load_equals_an_uninterrupted_one(spark, any_dir):
+def test_restarted_load_equals_an_uninterrupted_one(spark, load_dir):
     expected = [
         (name, n_rows, None if name == "user_segmentation" else n_rows, quantity)
-        for name, (n_rows, quantity) in plain.control_totals(after_full_load(any_dir)).items()
+        for name, (n_rows, quantity) in plain.control_totals(after_full_load(load_dir)).items()
     ]
-    assert_same_rows(loads.warehouse_load_restart(spark, any_dir), expected)
+    assert_same_rows(loads.warehouse_load_restart(spark, load_dir), expected)
 
 
-def test_successive_loads(spark, any_dir):
+def test_successive_loads(spark, load_dir):
     def load_of(moment):
         return 1 if moment is not None and moment < datetime(2024, 3, 11) else 2
 
     tables, expected = {}, []
     for load_id in (1, 2):
         sources = (
-            [row for row in read_rows(any_dir, name) if load_of(row[time]) == load_id]
+            [row for row in read_rows(load_dir, name) if load_of(row[time]) == load_id]
             for name, time in ARRIVAL_COLUMNS.items()
         )
         tables = plain.load(tables, *sources)
         expected += [(load_id, name, *sums) for name, sums in plain.control_totals(tables).items()]
-    assert_same_rows(loads.warehouse_successive_loads(spark, any_dir), expected)
+    assert_same_rows(loads.warehouse_successive_loads(spark, load_dir), expected)
 
 
-def test_every_rejected_input_row_is_in_the_quarantine(spark, any_dir):
+def test_every_rejected_input_row_is_in_the_quarantine(spark, load_dir):
     expected = Counter()
-    for items in map(plain.response_items, read_rows(any_dir, "catalog_responses")):
+    for items in map(plain.response_items, read_rows(load_dir, "catalog_responses")):
         n_rejected = 1 if items is None else sum(not plain.fits_catalog(item) for item in items)
         expected["rejected_catalog", "catalog"] += n_rejected
-    for file in read_rows(any_dir, "order_files"):
+    for file in read_rows(load_dir, "order_files"):
         status, _, n_rejected = plain.read_file(file)
         expected["rejected_records", file["file_name"]] += n_rejected if status == "ok" else 1
-    for order in file_orders(any_dir) + database_orders(any_dir):
+    for order in file_orders(load_dir) + database_orders(load_dir):
         expected["rejected_lines", order[0]] += list(plain.unpack(order)).count(None)
 
     found = Counter()
-    for row in loads.load_rejection_summary(spark, any_dir).collect():
+    for row in loads.load_rejection_summary(spark, load_dir).collect():
         found[row.table_name, row.source] += row.n_rows
     assert found == expected
 
@@ -165,54 +165,54 @@ def test_order_file_audit(spark, any_dir):
     assert_same_rows(orders.order_file_audit(spark, any_dir), expected)
 
 
-def test_order_file_ingest(spark, any_dir):
-    expected = plain.staged_lines(file_orders(any_dir), stored_products(any_dir))
-    assert_same_rows(orders.order_file_ingest(spark, any_dir), expected)
+def test_order_file_ingest(spark, load_dir):
+    expected = plain.staged_lines(file_orders(load_dir), stored_products(load_dir))
+    assert_same_rows(orders.order_file_ingest(spark, load_dir), expected)
 
 
-def test_streamed_files_give_the_lines_of_a_batch(spark, any_dir):
-    expected = plain.staged_lines(file_orders(any_dir), stored_products(any_dir))
-    result = rows_of(streams.stream_order_file_ingest(spark, any_dir))
+def test_streamed_files_give_the_lines_of_a_batch(spark, load_dir):
+    expected = plain.staged_lines(file_orders(load_dir), stored_products(load_dir))
+    result = rows_of(streams.stream_order_file_ingest(spark, load_dir))
     assert_same_rows((row[1:] for row in result), (line[:-1] for line in expected))
     assert len({row[0] for row in result} - {None}) == len(result)
 
 
-def test_db_order_ingest(spark, any_dir):
-    expected = plain.staged_lines(database_orders(any_dir), stored_products(any_dir))
-    assert_same_rows(orders.db_order_ingest(spark, any_dir), expected)
+def test_db_order_ingest(spark, load_dir):
+    expected = plain.staged_lines(database_orders(load_dir), stored_products(load_dir))
+    assert_same_rows(orders.db_order_ingest(spark, load_dir), expected)
 
 
-def test_incoming_user_categories(spark, any_dir):
-    waiting = file_orders(any_dir) + database_orders(any_dir)
-    lines = plain.staged_lines(waiting, stored_products(any_dir))
+def test_incoming_user_categories(spark, load_dir):
+    waiting = file_orders(load_dir) + database_orders(load_dir)
+    lines = plain.staged_lines(waiting, stored_products(load_dir))
     expected = plain.categories(plain.bucket_rows(lines)).items()
-    assert_same_rows(users.incoming_user_categories(spark, any_dir), expected)
+    assert_same_rows(users.incoming_user_categories(spark, load_dir), expected)
 
 
-def test_repaired_order_lines(spark, any_dir):
-    known = plain.Catalog(stored_products(any_dir))
+def test_repaired_order_lines(spark, load_dir):
+    known = plain.Catalog(stored_products(load_dir))
     expected = []
-    for order in file_orders(any_dir) + database_orders(any_dir):
+    for order in file_orders(load_dir) + database_orders(load_dir):
         for position, line in enumerate(plain.unpack(order)):
             if line and (outcome := known.resolve(line)[0]) != "exact":
                 close = line.product and plain.close_names(line.product, known.names)
                 score, candidate = close[0] if close else (None, None)
                 place = line.source, line.order_id, position
                 expected.append((*place, line.product, line.aisle, candidate, score, outcome))
-    assert_same_rows(orders.repaired_order_lines(spark, any_dir), expected)
+    assert_same_rows(orders.repaired_order_lines(spark, load_dir), expected)
 
 
-def test_source_match_quality(spark, any_dir):
-    known = plain.Catalog(stored_products(any_dir))
+def test_source_match_quality(spark, load_dir):
+    known = plain.Catalog(stored_products(load_dir))
     outcomes = Counter(
         (order[0], known.resolve(line)[0] if line else "invalid")
-        for order in file_orders(any_dir) + database_orders(any_dir)
+        for order in file_orders(load_dir) + database_orders(load_dir)
         for line in plain.unpack(order)
     )
     kinds = ("invalid", "exact", "repaired", "wrong_aisle", "unknown")
     counts = {source: [outcomes[source, kind] for kind in kinds] for source, _ in outcomes}
     expected = [(source, sum(row), *row) for source, row in counts.items()]
-    assert_same_rows(orders.source_match_quality(spark, any_dir), expected)
+    assert_same_rows(orders.source_match_quality(spark, load_dir), expected)
 
 
 def test_source_reconciliation(spark, any_dir):

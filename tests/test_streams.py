@@ -6,7 +6,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aislewise.errors import WarehouseError
 from aislewise.queries import streams
+from aislewise.sources.file_folders import stream_file_folder
 from aislewise.storage.tables import ORDER_DETAILS
 from aislewise.storage.warehouse import Table, WriteId
 from aislewise.streaming.orders import LOADED_FILES, start_file_ingest
@@ -75,6 +77,12 @@ def test_a_replay_delivers_every_row_once_in_three_batches_and_two_runs(spark, w
     assert sorted(sum(batches.values(), [])) == list(range(90))
 
 
+def test_a_stream_refuses_to_start_without_its_checkpoint(spark, warehouse, tmp_path):
+    warehouse[LOADED_FILES].truncate(WriteId("stream into loaded_files", 4))
+    with pytest.raises(WarehouseError, match="checkpoint"):
+        start_file_ingest(warehouse, stream_file_folder(spark, str(tmp_path)))
+
+
 def test_a_file_name_is_loaded_once_and_later_batches_get_greater_keys(spark, warehouse):
     def file(name, order_id):
         content = f"{','.join(ORDER_COLUMNS)}\n{order_id},1,1,0,9,7,a|b|1~c|d|2"
