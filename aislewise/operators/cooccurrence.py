@@ -7,24 +7,14 @@ each non-zero cell once. A huge basket is spread over many tiles, and so over ma
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby, pairwise
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions import tiles
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.keys import number_rows
 from aislewise.operators.sizing import task_count
 
-_TILE_BITS = 11
-_TILE_SIDE = 1 << _TILE_BITS
-_STRIP_ROWS = 128
-_INCREMENTS_AT_ONCE = 1 << 18
-_STRIP_SCHEMA = "first_row bigint, first_column bigint, cells array<int>, counts array<int>"
-
 
 def item_frequencies(memberships: DataFrame) -> DataFrame:
     """The ``frequency`` of each item in rows of ``(basket, item)``.
@@ -49,10 +39,9 @@ def cooccurrence_matrix(memberships: DataFrame, items: DataFrame) -> DataFrame:
     item is its own neighbour too, weighted by its number of baskets.
     """
     numbered = join_lookup(memberships, items.select("item", "item_id"), ["item"], "inner")
-    offset = F.col("item_id").bitwiseAND(_TILE_SIDE - 1).cast("short")
-    slices = numbered.groupBy("basket", F.shiftright("item_id", _TILE_BITS)).agg(
-        F.collect_set(offset)
-    )
+    block = F.expr(f"item_id DIV {tiles.TILE_SIDE}")
+    offset = (F.col("item_id") % tiles.TILE_SIDE).cast("short")
+    slices = numbered.groupBy("basket", block).agg(F.collect_set(offset))
     pieces = slices.toDF("basket", "row_block", "rows").join(
         slices.toDF("basket", "column_block", "columns").hint("merge"), "basket"
     )
@@ -61,9 +50,9 @@ def cooccurrence_matrix(memberships: DataFrame, items: DataFrame) -> DataFrame:
         pieces.repartitionByRange(n_tasks, "row_block", "column_block", F.hash("basket"))
         .drop("basket")
         .sortWithinPartitions("row_block", "column_block")
-        .mapInArrow(_count_in_tiles, _STRIP_SCHEMA)
+        .mapInArrow(tiles.count_in_tiles, tiles.STRIP_SCHEMA)
         .groupBy("first_row", "first_column")
-        .applyInArrow(_add_strips, "node bigint, neighbours array<bigint>, weights array<bigint>")
+        .applyInArrow(tiles.add_strips, tiles.MATRIX_SCHEMA)
     )
 
 
@@ -71,77 +60,3 @@ def matrix_cells(matrix: DataFrame) -> DataFrame:
     """One row per ``node``, ``neighbour`` and ``weight``, with any other columns repeated."""
     cells = matrix.selectExpr("*", "posexplode(neighbours) AS (index, neighbour)")
     return cells.selectExpr("* EXCEPT (index, neighbours, weights)", "weights[index] AS weight")
-
-
-def _count_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """This task's counts for each tile, as sparse strips of a few rows each."""
-    for (row_block, column_block), parts in groupby(_split_by_tile(batches), key=_tile_of):
-        counts = np.zeros(_TILE_SIDE * _TILE_SIDE, dtype=np.int32)
-        for part in parts:
-            _add_outer_products(counts, part["rows"], part["columns"])
-        strips, cells, values = _sparse_rows(counts.reshape(-1, _STRIP_ROWS * _TILE_SIDE))
-        yield pa.record_batch(
-            {
-                "first_row": row_block * _TILE_SIDE + strips * _STRIP_ROWS,
-                "first_column": np.full(len(strips), column_block * _TILE_SIDE),
-                "cells": cells.cast(pa.list_(pa.int32())),
-                "counts": values,
-            }
-        )
-
-
-def _add_strips(
-    corner: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add up what all tasks counted for one strip, as their parts stream by."""
-    first_row, first_column = (scalar.as_py() for scalar in corner)
-    totals = np.zeros(_STRIP_ROWS * _TILE_SIDE, dtype=np.int64)
-    for batch in batches:
-        cells, counts = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
-        np.add.at(totals, cells, counts.astype(np.int64))
-    rows, columns, weights = _sparse_rows(totals.reshape(_STRIP_ROWS, -1), first_column)
-    yield pa.record_batch({"node": first_row + rows, "neighbours": columns, "weights": weights})
-
-
-def _sparse_rows(
-    dense: np.ndarray, first_column: int = 0
-) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
-    """The non-empty rows of a matrix, and the columns and values of their non-zero cells."""
-    filled = dense != 0
-    lengths = filled.sum(axis=1)
-    rows, cells = np.flatnonzero(lengths), np.flatnonzero(filled)
-    offsets = np.append(0, np.cumsum(lengths[rows])).astype(np.int32)
-    return (
-        rows,
-        pa.ListArray.from_arrays(offsets, first_column + cells % dense.shape[1]),
-        pa.ListArray.from_arrays(offsets, dense.ravel()[cells]),
-    )
-
-
-def _tile_of(part: pa.RecordBatch) -> tuple[int, int]:
-    return part["row_block"][0].as_py(), part["column_block"][0].as_py()
-
-
-def _split_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, columns = (batch[name].to_numpy() for name in ("row_block", "column_block"))
-        starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(columns, prepend=-1))
-        for start, end in pairwise([*starts, batch.num_rows]):
-            yield batch.slice(start, end - start)
-
-
-def _add_outer_products(counts: np.ndarray, rows: pa.ListArray, columns: pa.ListArray) -> None:
-    """Add one to each cell of ``rows`` x ``columns`` of each piece, in runs of bounded memory."""
-    heights, widths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
-    column_offsets = columns.flatten().to_numpy()
-    row_starts = rows.flatten().to_numpy().astype(np.intp) * _TILE_SIDE
-    row_widths = np.repeat(widths, heights)
-    first_columns = np.repeat(np.cumsum(widths) - widths, heights)
-    work = np.cumsum(row_widths)
-    cuts = np.searchsorted(work, np.arange(0, work[-1], _INCREMENTS_AT_ONCE))
-    for start, end in pairwise([*cuts, len(work)]):
-        width = row_widths[start:end]
-        shift = first_columns[start:end] - (np.cumsum(width) - width)
-        picks = np.repeat(shift, width) + np.arange(width.sum())
-        cells = np.repeat(row_starts[start:end], width) + column_offsets[picks]
-        np.add.at(counts, cells, np.int32(1))
