@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.models.departments import usual_value
@@ -29,27 +29,12 @@ def recommend_products(lines: DataFrame, n_offers: int = 10, n_tastes: int = 8)
     distinct = bought.select("user_id", F.upper("product").alias("product_upper")).distinct()
     purchases = materialize(join_lookup(distinct, departments, ["product_upper"]))
 
-    axes = DepartmentAxes.of(purchases)
-    per_axis = dict(purchases.groupBy(axes.axis).count().collect())
-    shares = [per_axis.get(axis, 0) / sum(per_axis.values()) for axis in range(axes.size)]
-    average = F.lit(shares).cast("array<double>")
-    trust = F.col("total") / (F.col("total") + _PRIOR_PURCHASES)
-    blended = F.zip_with("profile", average, lambda own, usual: usual + trust * (own - usual))
-    profiles = axes.profiles(purchases, F.lit(1)).withColumn("profile", blended)
-    users, taste = cluster_profiles(profiles, n_tastes)
-
-    scored = (
-        purchases.groupBy("product_upper", "department")
-        .count()
-        .withColumn("cluster", F.explode(F.sequence(F.lit(0), F.lit(n_tastes - 1))))
-        .withColumn("score", F.col("count") * taste[axes.axis] / average[axes.axis])
-        .select("cluster", "product_upper", "score")
-    )
+    users, scored = _learn_tastes(purchases, n_tastes)
     numbered = number_rows(scored, "position", 0, ["cluster", F.desc("score"), "product_upper"])
     n_products = numbered.count() // n_tastes
     ranking = numbered.withColumn("rank", F.try_mod("position", F.lit(n_products)))
 
-    owned = join_lookup(purchases, users.select("user_id", "cluster"), ["user_id"], "inner")
+    owned = join_lookup(purchases, users, ["user_id"], "inner")
     owned = join_lookup(owned, ranking, ["cluster", "product_upper"], "inner")
     offers = _first_free_ranks(owned, n_products, n_offers)
     named = join_lookup(offers, ranking, ["cluster", "rank"], "inner")
@@ -63,10 +48,32 @@ def with_hits(offers: DataFrame, later_lines: DataFrame) -> DataFrame:
     return checked.select(*offers.columns, F.col("hit").isNotNull().alias("hit"))
 
 
+def _learn_tastes(purchases: DataFrame, n_tastes: int) -> tuple[DataFrame, DataFrame]:
+    """Each user's ``cluster``, and each product's ``score`` in each cluster."""
+    axes = DepartmentAxes.of(purchases)
+    per_axis = dict(purchases.groupBy(axes.axis).count().collect())
+    shares = [per_axis.get(axis, 0) / sum(per_axis.values()) for axis in range(axes.size)]
+    average = F.lit(shares).cast("array<double>")
+
+    trust = F.col("total") / (F.col("total") + _PRIOR_PURCHASES)
+    blended = F.zip_with("profile", average, lambda own, usual: usual + trust * (own - usual))
+    profiles = axes.profiles(purchases, F.lit(1)).withColumn("profile", blended)
+    users, taste = cluster_profiles(profiles, n_tastes)
+
+    scores = (
+        purchases.groupBy("product_upper", "department")
+        .agg(F.count("*").alias("n_buyers"))
+        .withColumn("cluster", F.explode(F.sequence(F.lit(0), F.lit(n_tastes - 1))))
+        .withColumn("score", F.col("n_buyers") * taste[axes.axis] / average[axes.axis])
+    )
+    return users.select("user_id", "cluster"), scores.select("cluster", "product_upper", "score")
+
+
 def _first_free_ranks(owned: DataFrame, n_products: int, n_offers: int) -> DataFrame:
     """Each user's first ``n_offers`` ranks below ``n_products`` that are not among their own.
 
-    A user's ranks are gathered as a sparse bitmap: at most one word per 64 products.
+    A user's ranks are gathered as a sparse bitmap, so even an account that has bought everything
+    takes one word per 64 products.
     """
     words = owned.groupBy("user_id", "cluster", F.shiftright("rank", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, CAST(rank & 63 AS INT)))").alias("bits")
@@ -75,19 +82,17 @@ def _first_free_ranks(owned: DataFrame, n_products: int, n_offers: int) -> DataF
         F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bitmap"),
         F.sum(F.bit_count("bits")).alias("n_owned"),
     )
+
+    def bits_of(word: Column) -> Column:
+        return F.coalesce(F.col("bitmap")[word], F.lit(0))
+
+    def free_ranks_in(word: Column) -> Column:
+        free_bits = F.filter(F.expr("sequence(0, 63)"), lambda at: F.getbit(bits_of(word), at) == 0)
+        return F.transform(free_bits, lambda at: word * 64 + at)
+
     # Among the first n_owned + n_offers ranks at least n_offers are free.
-    open_words = F.filter(
-        F.sequence(F.lit(0), F.shiftright(F.col("n_owned") + n_offers, 6)),
-        lambda word: ~F.col("bitmap")[word].eqNullSafe(-1),
-    )
-    ranks = F.transform(
-        F.slice(open_words, 1, n_offers), lambda word: F.sequence(word * 64, word * 64 + 63)
-    )
-    free = F.filter(
-        F.flatten(ranks),
-        lambda rank: (rank < n_products)
-        & ~F.getbit(F.col("bitmap")[F.shiftright(rank, 6)], (rank % 64).cast("int")).eqNullSafe(1),
-    )
-    return users.select(
-        "user_id", "cluster", F.posexplode(F.slice(free, 1, n_offers)).alias("index", "rank")
-    ).withColumn("place", F.col("index") + 1)
+    leading_words = F.sequence(F.lit(0), F.shiftright(F.col("n_owned") + n_offers, 6))
+    open_words = F.slice(F.filter(leading_words, lambda word: bits_of(word) != -1), 1, n_offers)
+    free = F.slice(F.flatten(F.transform(open_words, free_ranks_in)), 1, n_offers)
+    offers = users.select("user_id", "cluster", F.posexplode(free).alias("index", "rank"))
+    return offers.where(F.col("rank") < n_products).withColumn("place", F.col("index") + 1)

@@ -66,8 +66,9 @@ def similar_sets(
 def _sets_by_owner(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """Each owner's sorted ``items`` and their ``digest``.
 
-    An owner with so many items that even the runner-up is too small to resemble them, such as a
-    shared guest account, can be in no pair. That set is never gathered.
+    A set holds each item once, so it does not grow with its owner's rows. And an owner with so many
+    items that even the runner-up is too small to resemble them, such as a shared guest account, can
+    be in no pair: that set is never gathered.
     """
     distinct = materialize(memberships.distinct())
     largest = distinct.groupBy("owner").count().orderBy(F.desc("count")).limit(2).collect()

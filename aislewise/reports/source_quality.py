@@ -23,6 +23,7 @@ from aislewise.operators.matching import (
 )
 from aislewise.rules import REPAIR_CUTOFF
 from aislewise.schemas import BIGINT, PACKED_ORDER_COLUMNS
+from aislewise.sources.file_folders import cut_large_files
 from aislewise.sources.order_files import WRONG_FIELD_COUNT, parse_order_files
 from aislewise.storage.scratch import materialize
 
@@ -42,7 +43,7 @@ def audit_order_files(files: DataFrame) -> DataFrame:
     """Per file: its size, header status, record counts, and the earlier file it is a copy of."""
     reason = F.col("reason")
     verdicts = (
-        parse_order_files(files)
+        parse_order_files(cut_large_files(files))
         .groupBy(F.col("source").alias("file_name"))
         .agg(
             F.max(F.when(reason != WRONG_FIELD_COUNT, reason)).alias("status"),

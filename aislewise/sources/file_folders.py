@@ -1,6 +1,9 @@
-"""Folders of order files, as rows of ``(file_name, landed_at, content)``.
+"""Folders and archives of order files, as rows of ``(file_name, landed_at, content)``.
 
-Spark passes over files without a byte and names that start with a dot or an underscore.
+So that one large file does not hold up a job, it is cut into pieces: several rows of that name,
+each with the header and whole records. Cutting counts quotes, so in a large file every field that
+holds a quote must be quoted. In folders, Spark passes over files without a byte and names that
+start with a dot or an underscore.
 """
 
 from __future__ import annotations
@@ -15,8 +18,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislewise.operators.sizing import task_count
-from aislewise.schemas import TIMESTAMP
+from aislewise.operators.sizing import estimated_bytes, task_count
+from aislewise.schemas import ORDER_FILES, TIMESTAMP
 from aislewise.storage.files import SharedPath
 from aislewise.storage.scratch import materialize
 
@@ -29,17 +32,13 @@ _MAX_HEADER_BYTES = 1 << 16
 
 
 def read_file_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """All files of a folder, in rows that one task can parse however large a file is.
-
-    A file above ``piece_bytes`` comes as several rows, each with the header and whole records.
-    Cutting it counts quotes, so in such a file every field that holds a quote must be quoted.
-    """
+    """All files of a folder, of any size, with those above ``piece_bytes`` cut into pieces."""
     files = spark.read.format("binaryFile").load(folder)
     whole = _as_order_files(files.where(F.col("length") <= piece_bytes))
     large = files.where(F.col("length") > piece_bytes).drop("content")
     if large.isEmpty():
         return whole
-    return whole.unionByName(_as_order_files(_cut_into_pieces(large, piece_bytes)))
+    return whole.unionByName(_as_order_files(_read_in_pieces(large, piece_bytes)))
 
 
 def stream_file_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -48,6 +47,27 @@ def stream_file_folder(spark: SparkSession, folder: str, files_per_batch: int =
     return _as_order_files(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
 
 
+def cut_large_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Cut the large ones of files that are rows already, and deal their pieces out to all cores.
+
+    Finding them takes a second scan, which input that is stored in less than one piece is spared.
+    """
+    if estimated_bytes(files) <= piece_bytes:
+        return files
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, content in enumerate(batch["content"]):
+                described = batch.slice(index, 1).drop_columns("content")
+                for piece in _pieces_of(content.as_py(), piece_bytes):
+                    yield described.append_column("content", pa.array([piece]))
+
+    files = files.select(ORDER_FILES.names)
+    large = F.length("content") > piece_bytes
+    pieces = files.where(large).mapInArrow(cut, ORDER_FILES).repartition(task_count(files))
+    return files.where(~large).unionByName(pieces)
+
+
 def restore_file_folder(archive: DataFrame, folder: str) -> DataFrame:
     """Write archived files, byte for byte, into a new folder, and return those it cannot hold.
 
@@ -83,7 +103,19 @@ def _as_order_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+def _pieces_of(content: bytes, piece_bytes: int) -> Iterator[bytes]:
+    """Cut at the first line break after each ``piece_bytes`` that is not inside quotes."""
+    start = end = n_quotes = 0
+    while end < len(content):
+        line_end = content.find(b"\n", max(end, start + piece_bytes)) + 1 or len(content)
+        n_quotes += content.count(b'"', end, line_end)
+        end = line_end
+        if n_quotes % 2 == 0 or end == len(content):
+            yield _HEADER.match(content, endpos=start)[0] + content[start:end]
+            start = end
+
+
+def _read_in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     """Cut files at the first record end in each block, in two parallel passes.
 
     A line break ends a record if an even number of quotes precedes it. The first pass counts each

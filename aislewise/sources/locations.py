@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aislewise.schemas import CATALOG_RESPONSES, DB_ORDERS, ORDER_FILES, TIMESTAMP
 from aislewise.sources.catalog import read_response_folder
 from aislewise.sources.database import Database
-from aislewise.sources.file_folders import read_file_folder
+from aislewise.sources.file_folders import cut_large_files, read_file_folder
 from aislewise.sources.order_files import WINDOWS_1252
 
 
@@ -64,10 +64,9 @@ class Sources:
 
     def read_order_files(self, spark: SparkSession) -> DataFrame:
         if isinstance(self.order_files, Folder):
-            files = read_file_folder(spark, self.order_files.path)
-        else:
-            files = spark.read.schema(ORDER_FILES).parquet(self.order_files.path)
-        return self._in_period(files, "landed_at")
+            return self._in_period(read_file_folder(spark, self.order_files.path), "landed_at")
+        archive = spark.read.schema(ORDER_FILES).parquet(self.order_files.path)
+        return cut_large_files(self._in_period(archive, "landed_at"))
 
     def read_order_table(self, spark: SparkSession) -> DataFrame:
         source = self.order_table

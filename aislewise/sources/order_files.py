@@ -25,6 +25,7 @@ EMPTY_FILE = "empty"
 BAD_HEADER = "bad_header"
 WRONG_FIELD_COUNT = "wrong_field_count"
 
+# A field may open with a quoted part, and then runs to the next comma or record end.
 # All quantifiers are possessive, so matching takes linear time and no stack.
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -37,30 +38,11 @@ def parse_order_files(files: DataFrame, encoding: str = WINDOWS_1252) -> DataFra
 
     Accepted records have the seven order columns as unstripped text and a null ``reason``.
     A record with the wrong number of fields, or the header of a file that is rejected as a whole,
-    has a ``reason`` and its text in ``record``. ``record_pos`` is 0 for the header.
+    has a ``reason`` and its text in ``record``. ``record_pos`` counts from the header, as 0,
+    within each file or piece of one.
     """
-    records = with_columns_once(
-        files.select(F.col("file_name").alias("source"), "content"),
-        {"records": F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit(_RECORD), 0)},
-    )
-    names = F.transform(_fields(F.get("records", 0)), lambda name: F.lower(_unquote(name)))
-    headers = with_columns_once(records.drop("content"), {"names": names})
-    layouts = headers.select(
-        "source",
-        "records",
-        F.size("names").alias("n_fields"),
-        F.array(*(F.array_position("names", name) - 1 for name in PACKED_ORDER_COLUMNS))
-        .cast("array<int>")
-        .alias("positions"),
-        _header_problem(F.col("names")).alias("file_reason"),
-    )
-    usable = F.col("file_reason").isNull()
-    wanted = F.when(usable, F.col("records")).otherwise(F.array(F.get("records", 0)))
-    rows = layouts.select("*", F.posexplode(wanted).alias("record_pos", "raw")).drop("records")
-    rows = spread(rows.where(~usable | (F.col("record_pos") > 0)))
-
     text = _decode(F.col("raw"), encoding)
-    split = with_columns_once(rows, {"fields": _fields(text)})
+    split = with_columns_once(spread(_records_with_layout(files)), {"fields": _fields(text)})
     reason = F.coalesce(
         "file_reason", F.when(F.size("fields") != F.col("n_fields"), WRONG_FIELD_COUNT)
     )
@@ -82,6 +64,30 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("source", *PACKED_ORDER_COLUMNS)
 
 
+def _records_with_layout(files: DataFrame) -> DataFrame:
+    """One row per ``raw`` record, with its file's ``n_fields`` and column ``positions``.
+
+    This is all that happens per file, so the records of a large one can be spread right after.
+    A file that has a ``file_reason`` gives only its header.
+    """
+    matches = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit(_RECORD), 0)
+    names = F.transform(_fields(F.get("records", 0)), lambda name: F.lower(_unquote(name)))
+    positions = F.array(*(F.array_position("names", name) - 1 for name in PACKED_ORDER_COLUMNS))
+
+    records = with_columns_once(files, {"records": matches})
+    layouts = with_columns_once(records, {"names": names}).select(
+        F.col("file_name").alias("source"),
+        "records",
+        F.size("names").alias("n_fields"),
+        positions.cast("array<int>").alias("positions"),
+        _header_problem(F.col("names")).alias("file_reason"),
+    )
+    usable = F.col("file_reason").isNull()
+    wanted = F.when(usable, F.col("records")).otherwise(F.array(F.get("records", 0)))
+    rows = layouts.select("*", F.posexplode(wanted).alias("record_pos", "raw")).drop("records")
+    return rows.where(~usable | (F.col("record_pos") > 0))
+
+
 def _header_problem(names: Column) -> Column:
     known = F.filter(names, lambda name: name.isin(*PACKED_ORDER_COLUMNS))
     each_once = F.sort_array(known) == F.lit(sorted(PACKED_ORDER_COLUMNS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.operators.baskets import as_packed_orders, unpack_orders
 from aislewise.schemas import CATALOG_RESPONSES, DB_ORDERS, ORDER_FILES
 from aislewise.session import run_together
+from aislewise.sources.file_folders import cut_large_files
 from aislewise.sources.locations import ParquetTable, Sources
 from aislewise.sources.order_files import accepted_records, parse_order_files
 from aislewise.storage.scratch import ScratchFolder
 from aislewise.storage.tables import CORE_TABLES, TableSpec
 from aislewise.storage.warehouse import Warehouse, WriteId
 
+log = logging.getLogger(__name__)
+
 _SPECS = {spec.name: spec for spec in CORE_TABLES}
 SCHEMAS = {
     "catalog_responses": CATALOG_RESPONSES,
@@ -47,7 +51,7 @@ class Snapshot:
 
     def file_orders(self) -> DataFrame:
         """The packed orders of all readable records of the order files."""
-        return accepted_records(parse_order_files(self["order_files"]))
+        return accepted_records(parse_order_files(cut_large_files(self["order_files"])))
 
     def database_orders(self) -> DataFrame:
         """The packed orders of the order database."""
@@ -69,6 +73,7 @@ class Snapshot:
         warehouse = Warehouse(self.spark, str(ScratchFolder(self.spark, "warehouse")))
         adoptions = (partial(warehouse[spec].adopt, *self._paths(spec.name)) for spec in specs)
         run_together(self.spark, *adoptions)
+        log.info("writing to a working copy in %s", warehouse.location)
         return warehouse
 
     def _paths(self, table: str) -> list[str]:

@@ -20,7 +20,9 @@ from aislewise.plans.facts import next_load_id
 from aislewise.plans.ingest import admit_lines, admit_records, resolve_products
 from aislewise.rules import DEFAULT_RULES, Rules
 from aislewise.schemas import BIGINT, DOUBLE, INT, ORDER_DELIVERY, TEXT
+from aislewise.sources.file_folders import cut_large_files
 from aislewise.sources.order_files import WINDOWS_1252
+from aislewise.storage.scratch import materialize
 from aislewise.storage.tables import ORDER_DETAILS, TableSpec
 from aislewise.storage.warehouse import Warehouse, WriteId
 from aislewise.streaming.runner import start_stream
@@ -63,12 +65,13 @@ def ingest_new_files(
 ) -> None:
     """Store the files of one batch whose names are new as one load, then record their names."""
     loaded = warehouse[LOADED_FILES]
-    new_files = join_lookup(files, loaded.read(), ["file_name"], "left_anti")
-    orders = admit_records(warehouse, new_files, write_id, encoding)
+    new_names = materialize(files.select("file_name").join(loaded.read(), "file_name", "left_anti"))
+    new_files = join_lookup(files, new_names, ["file_name"], "left_semi")
+    orders = admit_records(warehouse, cut_large_files(new_files), write_id, encoding)
     lines = resolve_products(warehouse, admit_lines(warehouse, orders, write_id, rules), rules)
     load_id = F.lit(next_load_id(warehouse))
     warehouse[ORDER_DETAILS].append(lines.withColumn("load_id", load_id), write_id)
-    loaded.append(new_files, write_id)
+    loaded.append(new_names, write_id)
 
 
 def start_delivery_dedup(

@@ -14,8 +14,9 @@ from aislewise.plans.catalog import admit_items
 from aislewise.plans.ingest import admit_records
 from aislewise.sources.catalog import read_response_folder
 from aislewise.sources.database import embedded_database
-from aislewise.sources.file_folders import read_file_folder, restore_file_folder
+from aislewise.sources.file_folders import cut_large_files, read_file_folder, restore_file_folder
 from aislewise.sources.order_files import UTF_8, accepted_records, parse_order_files
+from aislewise.storage.scratch import materialize
 from aislewise.storage.tables import REJECTED_CATALOG, REJECTED_RECORDS
 from aislewise.storage.warehouse import WriteId
 from tests import brute_force as plain
@@ -102,11 +103,13 @@ def test_a_large_file_is_cut_between_records(spark, tmp_path, piece_bytes):
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
 
-    pieces = read_file_folder(spark, str(tmp_path), piece_bytes)
-    assert max(len(row.content) for row in pieces.collect()) < piece_bytes + 700
-    expected = rows_of(parse_order_files(files(spark, contents)).drop("record_pos"))
+    archive = materialize(files(spark, contents))
+    expected = rows_of(parse_order_files(archive).drop("record_pos"))
     assert len(expected) == 200
-    assert_same_rows(parse_order_files(pieces).drop("record_pos"), expected)
+    from_folder = read_file_folder(spark, str(tmp_path), piece_bytes)
+    for pieces in (from_folder, cut_large_files(archive, piece_bytes)):
+        assert max(len(row.content) for row in pieces.collect()) < piece_bytes + 700
+        assert_same_rows(parse_order_files(pieces).drop("record_pos"), expected)
 
 
 def test_restoring_an_archive_writes_inside_a_new_folder_only(spark, tmp_path):
