@@ -15,7 +15,7 @@ from aislewise.plans.ingest import admit_lines, admit_records, resolve_products
 from aislewise.plans.ledger import LoadLedger, load_write_id
 from aislewise.plans.users import (
     append_bucket_totals,
-    publish_user_categories,
+    refresh_user_categories,
     refresh_user_segments,
 )
 from aislewise.rules import DEFAULT_RULES, Rules
@@ -64,22 +64,21 @@ def run_load(
 
     log.info("%s: refreshing the catalog and staging orders", write_id)
     _stage_sources(warehouse, sources, write_id, rules)
-    if stop_after is Step.STAGING:
-        return
-
-    log.info("%s: appending to the bucket history", write_id)
-    append_bucket_totals(warehouse, write_id, rules)
     if stop_after is Step.BUCKET_HISTORY:
+        append_bucket_totals(warehouse, write_id, rules)
+    if stop_after is not None:
+        log.info("%s is left open after %s", write_id, stop_after.value)
         return
 
+    def categorize() -> None:
+        refresh_user_categories(warehouse, write_id, rules)
+
     def promote_and_segment() -> None:
         promote_staged_lines(warehouse, load_id)
         refresh_user_segments(warehouse, write_id, rules)
 
-    log.info("%s: promoting lines, publishing categories and segments", write_id)
-    run_together(
-        spark, lambda: publish_user_categories(warehouse, write_id, rules), promote_and_segment
-    )
+    log.info("%s: publishing categories, facts and segments", write_id)
+    run_together(spark, categorize, promote_and_segment)
     ledger.complete(load_id)
     log.info("%s is complete", write_id)
 

@@ -21,14 +21,22 @@ from aislewise.storage.tables import PRODUCT_DETAILS, STAGING_ORDER_DETAILS, STA
 
 
 def catalog_item_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw items of all readable catalog responses; unreadable ones go to quarantine."""
+    """The raw items of all readable catalog responses; unreadable ones go to quarantine.
+
+    Values are exactly as the service sent them, and each item keeps its response and position, so
+    that an odd catalog row can be traced back.
+    """
     snapshot = Snapshot(spark, tables_dir)
     responses = snapshot["catalog_responses"]
     return admit_items(snapshot.working_copy(), responses, TRIAL_RUN, clean=False)
 
 
 def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean, stage and merge the catalog responses; gives the new catalog and each row's fate."""
+    """Clean, stage and merge the catalog responses; gives the new catalog and each row's fate.
+
+    ``action`` is ``kept`` for a row that no response listed, ``replaced`` for a listed product that
+    was stored already, and ``inserted`` for a new one. Only kept rows retain their key.
+    """
     snapshot = Snapshot(spark, tables_dir)
     warehouse = snapshot.working_copy(PRODUCT_DETAILS)
     refresh_catalog(warehouse, snapshot["catalog_responses"], TRIAL_RUN)
@@ -36,14 +44,20 @@ def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_catalog_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the staged catalog into the stored one; gives the new catalog and each row's fate."""
+    """Merge the staged catalog into the stored one; gives the new catalog and each row's fate.
+
+    This is the second half of a refresh, for a catalog that was staged or corrected earlier.
+    """
     warehouse = Snapshot(spark, tables_dir).working_copy(PRODUCT_DETAILS, STAGING_PRODUCT_DETAILS)
     merge_staged_catalog(warehouse)
     return warehouse[PRODUCT_DETAILS].read(trail=True).drop("last_response_id")
 
 
 def catalog_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add ordered products that the staged catalog lacks to it, and give the added rows."""
+    """Add ordered products that the staged catalog lacks to it, and give the added rows.
+
+    They get no department, which marks them for someone to complete. A whole load does not do this.
+    """
     snapshot = Snapshot(spark, tables_dir)
     warehouse = snapshot.working_copy(STAGING_PRODUCT_DETAILS, STAGING_ORDER_DETAILS)
     staging = warehouse[STAGING_PRODUCT_DETAILS]
@@ -53,25 +67,40 @@ def catalog_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_fanout_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog entries that match a line several times, and how much they would inflate a load."""
+    """Catalog entries that match a line several times, and how much they would inflate a load.
+
+    A load stores a line once per matching catalog row, so such entries skew every quantity. The
+    ``extra`` columns say which of them are worth cleaning up first.
+    """
     snapshot = Snapshot(spark, tables_dir)
     lines = valid_lines(snapshot.database_lines())
     return catalog_quality.fanout_impact(lines, snapshot["product_details"])
 
 
 def catalog_department_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The departments in which the catalog service listed each product, and from when to when."""
+    """The departments in which the catalog service listed each product, and from when to when.
+
+    The stored catalog keeps no history, so this explains why old lines carry other departments.
+    ``valid_to`` is null for the current version.
+    """
     return catalog_quality.department_history(Snapshot(spark, tables_dir)["catalog_responses"])
 
 
 def fuzzy_name_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The closest catalog name, if any is close enough, for each unknown name in the orders."""
+    """The closest catalog name, if any is close enough, for each unknown name in the orders.
+
+    A name is unknown if no aisle has it in any case. The search is the one that loads use.
+    """
     names, catalog = _unknown_names_and_catalog(spark, tables_dir)
     return with_best_candidate(names.select("name"), catalog)
 
 
 def fuzzy_name_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three closest catalog names for each unknown name, for a check of doubtful repairs."""
+    """The three closest catalog names for each unknown name, for a check of doubtful repairs.
+
+    A repair is doubtful if the runner-up scores almost as well. ``n_items`` tells how much is at
+    stake.
+    """
     names, catalog = _unknown_names_and_catalog(spark, tables_dir)
     return (
         with_closest_names(names, catalog, limit=3)
@@ -86,7 +115,11 @@ def approx_name_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Families of spellings linked by single typing errors, each with a preferred spelling."""
+    """Families of spellings linked by single typing errors, each with a preferred spelling.
+
+    Unlike the name repair, this also reveals misspelt twins inside the catalog, and products that
+    are ordered under many spellings but listed under none.
+    """
     snapshot = Snapshot(spark, tables_dir)
     return catalog_quality.spelling_families(snapshot["db_orders"], snapshot["product_details"])
 

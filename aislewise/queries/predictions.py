@@ -13,35 +13,55 @@ from aislewise.sources.snapshot import Snapshot
 
 
 def department_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A department for every ordered product, learned from the names of those that have one."""
+    """A department for every ordered product, learned from the names of those that have one.
+
+    Take the suggestions for ``unlabelled`` products; the ``test`` rows show how often they are
+    right.
+    """
     return suggest_departments(Snapshot(spark, tables_dir)["order_details"])
 
 
 def shopper_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Up to six groups of users by their mix of departments: learned rather than set by hand."""
+    """Up to six groups of users by their mix of departments: learned rather than set by hand.
+
+    ``distance`` to the group's mean tells typical members from borderline ones.
+    """
     return cluster_shoppers(Snapshot(spark, tables_dir)["order_details"])
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten unbought products for each user, and whether the staged load shows them bought."""
+    """Ten unbought products for each user, and whether the staged load shows them bought.
+
+    The staged load only fills ``hit``; the model never sees it.
+    """
     snapshot = Snapshot(spark, tables_dir)
     offers = recommend_products(snapshot["order_details"])
     return with_hits(offers, snapshot["staging_order_details"])
 
 
 def lapse_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's chance of staying away 20 days or more, and what the staged load shows."""
+    """Each user's chance of staying away 20 days or more, and what the staged load shows.
+
+    It allows an offer before the user is lost. ``lapsed`` is null if no new order is staged, and
+    the model never sees it.
+    """
     snapshot = Snapshot(spark, tables_dir)
     outcomes = observed_lapses(snapshot["order_details"], snapshot["staging_order_details"])
     return predict_lapses(snapshot["order_details"]).join(outcomes, "user_id", "left")
 
 
 def early_category_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's eventual category, and the one foretold by the first load they appear in."""
+    """Each user's eventual category, and the one foretold by the first load they appear in.
+
+    It lets newcomers be addressed early. The ``test`` rows show how often the forecast is right.
+    """
     return predict_categories(Snapshot(spark, tables_dir)["order_details"])
 
 
 def product_substitutes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three catalog products that can stand in for each retired or unknown product."""
+    """Three catalog products that can stand in for each retired or unknown product.
+
+    They come from the same aisle, still sell, and are bought in the most similar company.
+    """
     snapshot = Snapshot(spark, tables_dir)
     return find_substitutes(snapshot["order_details"], snapshot["product_details"])

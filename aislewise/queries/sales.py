@@ -10,22 +10,37 @@ from aislewise.sources.snapshot import TRIAL_RUN, Snapshot
 
 
 def department_aisle_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines, orders, users and quantity by aisle, by department and overall."""
+    """Lines, orders, users and quantity by aisle, by department and overall.
+
+    ``level`` tells a subtotal from a row whose department or aisle really is null.
+    """
     return sales.sales_rollup(Snapshot(spark, tables_dir)["order_details"])
 
 
 def order_time_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """When people order, and how much, by weekday and hour."""
+    """When people order, and how much, by weekday and hour.
+
+    ``day_share`` is the hour's part of that weekday's orders. Odd hours such as 99 are left as
+    stored.
+    """
     return sales.time_profile(Snapshot(spark, tables_dir)["order_details"])
 
 
 def product_reorder_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often the buyers of each product come back for it."""
+    """How often the buyers of each product come back for it.
+
+    A purchase is a product in an order, whatever its quantity, so reloaded orders do not inflate
+    it.
+    """
     return sales.reorder_rates(Snapshot(spark, tables_dir)["order_details"])
 
 
 def approx_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store a sketch of buyers per department and load, and estimate buyers to date from those."""
+    """Store a sketch of buyers per department and load, and estimate buyers to date from those.
+
+    Distinct counts cannot be added across loads but sketches can, so old loads are never read
+    again.
+    """
     snapshot = Snapshot(spark, tables_dir)
     warehouse = snapshot.working_copy()
     store_buyer_sketches(warehouse, snapshot["order_details"], TRIAL_RUN)
@@ -33,7 +48,11 @@ def approx_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of products that are often bought together, with confidence and lift."""
+    """Pairs of products that are often bought together, with confidence and lift.
+
+    A pair needs five shared orders and one in ten thousand. A lift above 1 means that the two meet
+    more often than chance would have it.
+    """
     return market_basket.pair_affinity(Snapshot(spark, tables_dir)["order_details"])
 
 
@@ -43,10 +62,17 @@ def frequent_aisle_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_copurchase_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How central each product is in the network of products bought together."""
+    """How central each product is in the network of products bought together.
+
+    ``score`` is PageRank after 20 iterations, weighted by shared orders. All scores add up to 1.
+    """
     return market_basket.copurchase_rank(Snapshot(spark, tables_dir)["order_details"])
 
 
 def approx_similar_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of accounts that buy largely the same products, such as those of one household."""
+    """Pairs of accounts that buy largely the same products, such as those of one household.
+
+    Both need five products and a Jaccard similarity of 0.4. A few such pairs may be missed, but
+    every reported value is exact.
+    """
     return market_basket.similar_shoppers(Snapshot(spark, tables_dir)["order_details"])

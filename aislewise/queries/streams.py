@@ -23,7 +23,10 @@ from aislewise.streaming.users import LIVE_CATEGORIES, start_user_categories, st
 
 
 def stream_order_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load order files into an empty fact table as they land, each once; gives that table."""
+    """Load order files into an empty fact table as they land, each once; gives that table.
+
+    A file is known by its name, so a copy under another name is loaded too.
+    """
     snapshot = Snapshot(spark, tables_dir)
     warehouse = snapshot.working_copy(PRODUCT_DETAILS)
     replay(snapshot["order_files"], partial(start_file_ingest, warehouse))
@@ -31,7 +34,11 @@ def stream_order_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_catalog_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge each catalog response as it arrives; gives the final catalog and each row's fate."""
+    """Merge each catalog response as it arrives; gives the final catalog and each row's fate.
+
+    Spellings are reduced within a response only, so those of different responses stand side by
+    side.
+    """
     snapshot = Snapshot(spark, tables_dir)
     warehouse = snapshot.working_copy(PRODUCT_DETAILS)
     replay(snapshot["catalog_responses"], partial(start_catalog_merge, warehouse))
@@ -58,7 +65,10 @@ def stream_user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pass each version of an order on once, however often it is delivered; gives all passed on."""
+    """Pass each version of an order on once, however often it is delivered; gives all passed on.
+
+    A corrected order is a new version. The time of recording plays no part.
+    """
     snapshot = Snapshot(spark, tables_dir)
     warehouse = snapshot.working_copy()
     replay(snapshot["db_orders"], partial(start_delivery_dedup, warehouse))
@@ -66,7 +76,10 @@ def stream_order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Watch order volume and the share of unknown items by hour; gives the final counts."""
+    """Watch order volume and the share of unknown items by hour; gives the final counts.
+
+    A rising ``unmatched_share`` warns that the catalog has fallen behind before the next load does.
+    """
     snapshot = Snapshot(spark, tables_dir)
     warehouse = snapshot.working_copy()
     monitor = partial(start_match_rate_monitor, warehouse, catalog=snapshot["product_details"])

@@ -42,7 +42,10 @@ def user_department_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_bucket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append each staged user's quantity per department bucket to the history; gives those rows."""
+    """Append each staged user's quantity per department bucket to the history; gives those rows.
+
+    Canned goods count in two buckets, and lines without a department in the total only.
+    """
     snapshot = Snapshot(spark, tables_dir)
     warehouse = snapshot.working_copy(STAGING_ORDER_DETAILS, STAGING_USER_CATEGORY)
     history = warehouse[STAGING_USER_CATEGORY]
@@ -58,7 +61,11 @@ def user_cumulative_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_category_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add the staged load to the history and upsert all labels; gives them with each row's fate."""
+    """Add the staged load to the history and upsert all labels; gives them with each row's fate.
+
+    ``action`` is ``updated``, ``inserted``, or ``kept`` for a published user who has no history.
+    Published rows retain their key.
+    """
     warehouse = Snapshot(spark, tables_dir).working_copy(
         STAGING_ORDER_DETAILS, STAGING_USER_CATEGORY, USER_CATEGORY
     )
@@ -89,7 +96,11 @@ def approx_basket_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_segmentation_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the published segments; gives each with the total and quartiles that decided it."""
+    """Replace the published segments; gives each with the total and quartiles that decided it.
+
+    A user has one row per weekday and day gap on which they ordered, with an empty label where
+    their total is too small.
+    """
     warehouse = Snapshot(spark, tables_dir).working_copy(ORDER_DETAILS)
     refresh_user_segments(warehouse)
     published = warehouse[USER_SEGMENTATION].read(trail=True)
@@ -97,7 +108,10 @@ def user_segmentation_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def campaign_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export one list per segment of the users whose latest order is in it; gives all lists."""
+    """Export one list per segment of the users whose latest order is in it; gives all lists.
+
+    The published segments can give a user several labels, whereas a campaign needs at most one.
+    """
     warehouse = Snapshot(spark, tables_dir).working_copy(ORDER_DETAILS)
     export_campaign_audience(warehouse)
     lists = warehouse[CAMPAIGN_AUDIENCE].read()
@@ -105,28 +119,44 @@ def campaign_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Users whose published category differs from the one that their stored lines give."""
+    """Users whose published category differs from the one that their stored lines give.
+
+    ``status`` is ``missing`` without a published row, ``orphan`` without lines, and otherwise
+    ``stale``.
+    """
     snapshot = Snapshot(spark, tables_dir)
     return audiences.category_drift(snapshot["order_details"], snapshot["user_category"])
 
 
 def category_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each change of a user's cumulative category from load to load."""
+    """Each change of a user's cumulative category from load to load.
+
+    It shows how stable the labels are. ``old_category`` is null at a user's first load.
+    """
     return audiences.category_changes(Snapshot(spark, tables_dir)["order_details"])
 
 
 def category_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How large each category would be with each threshold a tenth lower or higher."""
+    """How large each category would be with each threshold a tenth lower or higher.
+
+    ``n_moved_in`` counts the users who are in another category under today's thresholds.
+    """
     return audiences.sweep_thresholds(Snapshot(spark, tables_dir)["order_details"])
 
 
 def category_segment_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The size of each audience that a category and a marketing segment form together."""
+    """The size of each audience that a category and a marketing segment form together.
+
+    A user may count under several segments, so the shares of a category can add up to more than 1.
+    """
     return audiences.audience_matrix(Snapshot(spark, tables_dir)["order_details"])
 
 
 def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The users who would enter or leave a segment if the staged load were promoted."""
+    """The users who would enter or leave a segment if the staged load were promoted.
+
+    New orders shift the quartiles, so users who ordered nothing new can move as well.
+    """
     snapshot = Snapshot(spark, tables_dir)
     return audiences.segment_movements(snapshot["order_details"], snapshot["staging_order_details"])
 

@@ -58,7 +58,7 @@ def pair_affinity(
         {
             "confidence_ab": ratio("n_both", "n_a"),
             "confidence_ba": ratio("n_both", "n_b"),
-            "lift": ratio("n_both", "n_a") * n_baskets / F.col("n_b"),
+            "lift": F.expr(f"double(n_both) * {n_baskets} / (double(n_a) * n_b)"),
         }
     )
 

@@ -48,9 +48,9 @@ def stream_file_folder(spark: SparkSession, folder: str, files_per_batch: int =
 
 
 def cut_large_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Cut the large ones of files that are rows already, and deal their pieces out to all cores.
+    """Cut archived files above ``piece_bytes`` into pieces, and deal those out to all cores.
 
-    Finding them takes a second scan, which input that is stored in less than one piece is spared.
+    Finding them takes a second scan, which is skipped if the whole archive is smaller than that.
     """
     if estimated_bytes(files) <= piece_bytes:
         return files
