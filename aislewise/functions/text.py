@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aislewise.schemas import max_length
+from aislewise.schemas import BINARY, max_length
 
 # Every Unicode white-space character; the ideographic space U+3000 is the last of them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -25,6 +25,19 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def strip_to_null(text: Column) -> Column:
+    """Stripped text, or null if nothing is left. ``text`` should be cheap to evaluate.
+
+    Nearly all text starts and ends with a visible ASCII character. Checking those two bytes takes
+    far less time than comparing both ends with every kind of white space.
+    """
+    first, last = (
+        F.substring(text.cast(BINARY), position, 1).between(F.lit(b"!"), F.lit(b"~"))
+        for position in (1, -1)
+    )
+    return F.when(first & last, text).otherwise(empty_to_null(strip(text)))
+
+
 def too_long(columns: Iterable[str]) -> Column:
     """Whether any of these text columns exceeds its warehouse length. Never null."""
     exceeded = (F.length(name) > max_length(name) for name in columns)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.logic import first_match
 from aislewise.functions.numbers import parse_magnitude, parse_whole_magnitude
-from aislewise.functions.text import empty_to_null, strip, too_long
+from aislewise.functions.text import strip, strip_to_null, too_long
 from aislewise.operators.columns import (
     conform_to_schema,
     normalize_column_names,
@@ -39,17 +41,21 @@ def as_packed_orders(table: DataFrame, source: str = DATABASE_SOURCE) -> DataFra
 
 
 def explode_items(orders: DataFrame) -> DataFrame:
-    """One row per ``item`` and ``item_pos``. Empty items stay; a null basket is one empty item."""
-    items = F.split(F.coalesce("order_detail", F.lit("")), ITEM_SEPARATOR)
-    return orders.select("*", F.posexplode(items).alias("item_pos", "item")).drop("order_detail")
+    """One row per ``item``, with its ``item_pos`` and its ``fields``.
+
+    Empty items stay, and a null basket is one empty item.
+    """
+    items = F.split(F.coalesce("order_detail", F.lit("")), re.escape(ITEM_SEPARATOR))
+    return (
+        orders.select("*", F.posexplode(items).alias("item_pos", "item"))
+        .drop("order_detail")
+        .withColumn("fields", F.split("item", re.escape(FIELD_SEPARATOR)))
+    )
 
 
 def item_field(name: str) -> Column:
-    """The stripped ``product``, ``aisle`` or ``quantity`` of ``item``; null if absent or blank."""
-    position = _ITEM_FIELDS.index(name)
-    padded = F.concat("item", F.lit(FIELD_SEPARATOR * position))
-    leading = F.substring_index(padded, FIELD_SEPARATOR, position + 1)
-    return empty_to_null(strip(F.substring_index(leading, FIELD_SEPARATOR, -1)))
+    """The stripped ``product``, ``aisle`` or ``quantity`` of an item; null if absent or blank."""
+    return strip_to_null(F.get("fields", _ITEM_FIELDS.index(name)))
 
 
 def ordered_names(orders: DataFrame) -> DataFrame:
@@ -64,25 +70,8 @@ def unpack_orders(orders: DataFrame) -> DataFrame:
     Text is stripped. Numbers lose their sign and are rounded half up to fit their columns.
     ``reason`` is null for valid lines; the others keep their original text in ``raw``.
     """
-    hour, days = (
-        empty_to_null(strip(name)) for name in ("order_hour_of_day", "days_since_prior_order")
-    )
-    headers = with_columns_once(
-        spread(orders), {"hour": parse_whole_magnitude(hour), "days": parse_whole_magnitude(days)}
-    ).withColumn(
-        "header_reason",
-        first_match(
-            [
-                (F.col("hour").isNull() & hour.isNotNull(), "bad_hour"),
-                (F.col("days").isNull() & days.isNotNull(), "bad_days"),
-                (too_long(ORDER_IDENTIFIERS), "long_identifier"),
-                (too_long(["source"]), "long_source"),
-            ]
-        ),
-    )
-    fields = with_columns_once(
-        explode_items(headers), {name: item_field(name) for name in _ITEM_FIELDS}
-    )
+    items = explode_items(_with_typed_header(spread(orders)))
+    fields = with_columns_once(items, {name: item_field(name) for name in _ITEM_FIELDS})
     typed = with_columns_once(
         fields, {"add_to_cart_order": parse_magnitude(F.col("quantity"), QUANTITY)}
     )
@@ -120,3 +109,20 @@ def invalid_lines(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("reason").isNotNull()).select(
         "source", *ORDER_IDENTIFIERS, "item_pos", "raw.*", "reason"
     )
+
+
+def _with_typed_header(orders: DataFrame) -> DataFrame:
+    """Add ``hour``, ``days`` and the ``header_reason`` that rejects all items of an order."""
+    hour, days = strip("order_hour_of_day"), strip("days_since_prior_order")
+    typed = with_columns_once(
+        orders, {"hour": parse_whole_magnitude(hour), "days": parse_whole_magnitude(days)}
+    )
+    reason = first_match(
+        [
+            (F.col("hour").isNull() & (hour != ""), "bad_hour"),
+            (F.col("days").isNull() & (days != ""), "bad_days"),
+            (too_long(ORDER_IDENTIFIERS), "long_identifier"),
+            (too_long(["source"]), "long_source"),
+        ]
+    )
+    return with_columns_once(typed, {"header_reason": reason})

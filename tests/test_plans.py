@@ -49,8 +49,8 @@ def test_linking_facts_to_a_small_catalog_does_not_shuffle_them(plan_of):
     assert shuffled and not any("prod_order_details_key" in columns for columns in shuffled)
 
 
-def test_a_basket_is_split_once(plan_of):
-    assert plan_of("order_line_clean").count("split(") == 1
+def test_each_basket_and_each_item_is_split_once(plan_of):
+    assert sorted(re.findall(r"split\((\w+)", plan_of("order_line_clean"))) == ["coalesce", "item"]
 
 
 @pytest.mark.parametrize(
