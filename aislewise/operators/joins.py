@@ -7,12 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aislewise.operators.sizing import fits_broadcast, shuffle_partitions
 from aislewise.storage.scratch import materialize
 
-_KEY_SLOTS = 4096
+_MIN_KEY_SLOTS = 4096
 _STREAM_SALTS = 16
+_FILTER_WORDS = 1 << 17
 
 
 def join_lookup(
@@ -29,16 +31,28 @@ def join_lookup(
     facts, which takes one more pass over their keys. ``how`` is ``inner``, ``left``, ``left_semi``
     or ``left_anti``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be joined with {how!r}")
     if not fits_broadcast(lookup):
         # A small summary of a large table is estimated as large until it has been computed.
         lookup = materialize(lookup)
+    return join_stored_lookup(facts, lookup, on, how, nulls_match)
+
+
+def join_stored_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Like :func:`join_lookup`, for a lookup that is read from files and so has a known size."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup cannot be joined with {how!r}")
     if fits_broadcast(lookup):
         return join_on(facts, F.broadcast(lookup), on, how, nulls_match)
-    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_per_key(facts, on)
-    # Salting by input partition also splits exact copies, and is the same when a task is retried.
-    salted_facts = facts.withColumn("salt", F.spark_partition_id() % salts)
+    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else salts_per_key(facts, on)
+    if salts is None:
+        return join_on(facts, lookup, on, how, nulls_match)
+    salted_facts = facts.withColumn("salt", row_salt(facts, salts))
     salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted_facts, salted_lookup, [*on, "salt"], how, nulls_match).drop("salt")
 
@@ -54,12 +68,43 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
-    """Over how many tasks to spread each key, from row counts in a fixed number of hash slots."""
+def possible_matches(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All ``facts`` whose ``key`` is in the lookup and a few others, found without a shuffle.
+
+    The lookup's keys are broadcast as a Bloom filter of a fixed eight million bits. Apply this
+    ahead of a join that most facts would not survive.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    words = lookup.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
+    is_set = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bit) != 0)
+    return facts.join(F.broadcast(words), is_set, "left_semi")
+
+
+def salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column | None:
+    """Over how many tasks to spread each key, or None if no key would overload a task.
+
+    Rows are counted in hash slots, whose number depends on the shuffle partitions alone.
+    """
+    partitions = shuffle_partitions(facts.sparkSession)
+    n_slots = max(_MIN_KEY_SLOTS, 4 * partitions)
     # Equal numbers of different types hash differently, so both sides use the types of the facts.
     keys = [F.col(name).try_cast(facts.schema[name].dataType) for name in on]
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS)).cast("int")
+    slot = F.pmod(F.xxhash64(*keys), F.lit(n_slots)).cast("int")
     counts = dict(facts.groupBy(slot).count().collect())
-    fair_share = max(1, sum(counts.values()) / shuffle_partitions(facts.sparkSession))
-    salts = [math.ceil(counts.get(index, 1) / fair_share) for index in range(_KEY_SLOTS)]
-    return F.get(F.expr(f"array({', '.join(map(str, salts))})"), slot)
+    fair_share = max(1, sum(counts.values()) / partitions)
+    salts = [math.ceil(counts.get(index, 1) / fair_share) for index in range(n_slots)]
+    if max(salts) == 1:
+        return None
+    # One string is planned much faster than an array of thousands of literals.
+    return F.get(F.split(F.lit(",".join(map(str, salts))), ",").cast("array<int>"), slot)
+
+
+def row_salt(facts: DataFrame, salts: Column) -> Column:
+    """A number below ``salts`` for each row, which is the same when a task is retried.
+
+    The row's values split a key within an input partition, and the partition splits exact copies.
+    """
+    plain = [field.name for field in facts.schema if isinstance(field.dataType, T.AtomicType)]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts).cast("int")
