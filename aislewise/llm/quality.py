@@ -58,7 +58,8 @@ HEURISTICS = (
     Heuristic("fragments", bad="words < 2 * (sentences - 3)"),
     Heuristic(
         "fresh_prose",
-        good="letters > 0.9 * visible AND plain_words > 0.7 * words AND phrases > 0.8 * (words - 2)",
+        good="letters > 0.9 * visible AND plain_words > 0.7 * words"
+        " AND phrases > 0.8 * (words - 2)",
     ),
     Heuristic(
         "sentences",
@@ -70,15 +71,17 @@ HEURISTICS = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each heuristic is right when it votes."""
+    """How often each heuristic is right when it votes.
+
+    Good and bad are equally likely beforehand. A learned prior would drift towards calling all
+    documents good, and the heuristics that find the rarer flaws unreliable.
+    """
 
-    good_share: float
     accuracies: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of being good for each row of votes."""
-        prior, weights = (np.log(p / (1 - p)) for p in (self.good_share, self.accuracies))
-        return sigmoid(prior + votes @ weights)
+        return sigmoid(votes @ np.log(self.accuracies / (1 - self.accuracies)))
 
 
 @dataclass(frozen=True)
@@ -99,10 +102,7 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
     n_votes = counts @ (patterns != ABSTAIN)
     for _ in range(_MAX_ITERATIONS):
         n_right = (counts * good) @ (patterns == GOOD) + (counts * (1 - good)) @ (patterns == BAD)
-        model = LabelModel(
-            good_share=(counts @ good + 1) / (counts.sum() + 2),
-            accuracies=np.maximum((n_right + 1) / (n_votes + 2), 0.5),
-        )
+        model = LabelModel(np.maximum((n_right + 1) / (n_votes + 2), 0.5))
         good, before = model.posterior(patterns), good
         if np.allclose(good, before, rtol=0, atol=1e-7):
             break
@@ -126,9 +126,10 @@ def fit_quality_model(
 
     drawn = _with_votes(sample.draw(docs), heuristics).withColumn("length", F.length("text"))
     rows, table = sample.collect(drawn, _FEATURES)
-    scorer = LogisticRegression(_FEATURES.width).fit(
-        rows, label_model.posterior(vote_matrix(table)), _monotony(rows, table["length"].to_numpy())
-    )
+    votes = vote_matrix(table)
+    labels = np.where(votes.any(axis=1), label_model.posterior(votes), np.nan)
+    monotony = _monotony(rows, table["length"].to_numpy())
+    scorer = LogisticRegression(_FEATURES.width).fit(rows, labels, monotony)
     names = [heuristic.name for heuristic in heuristics]
     return QualityModel(scorer, dict(zip(names, label_model.accuracies.tolist(), strict=True)))
 
