@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 from aislewise.operators.sizing import fits_broadcast, shuffle_partitions
 from aislewise.storage.scratch import materialize
 
+# Fewer rows than this are not worth a task of their own.
+MIN_ROWS_PER_SALT = 100
+
 _MIN_KEY_SLOTS = 4096
 _STREAM_SALTS = 16
 _FILTER_WORDS = 1 << 17
@@ -93,7 +96,7 @@ def salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column | None:
     keys = [F.col(name).try_cast(facts.schema[name].dataType) for name in on]
     slot = F.pmod(F.xxhash64(*keys), F.lit(n_slots)).cast("int")
     counts = dict(facts.groupBy(slot).count().collect())
-    fair_share = max(1, sum(counts.values()) / partitions)
+    fair_share = max(MIN_ROWS_PER_SALT, sum(counts.values()) / partitions)
     salts = [math.ceil(counts.get(index, 1) / fair_share) for index in range(n_slots)]
     if max(salts) == 1:
         return None

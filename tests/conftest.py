@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from aislewise.operators import joins
 from aislewise.session import build_session, temporary_settings
 from aislewise.storage.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -66,9 +67,17 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture
+def large_joins(spark, monkeypatch):
+    """Join as if no lookup were small enough to broadcast, and any uneven key worth salting."""
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 1)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
-def either_join(request, spark):
-    """Run a test twice: as usual, and as if no lookup were small enough to broadcast."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if request.param == "shuffle" else {}
-    with temporary_settings(spark, settings):
-        yield request.param
+def either_join(request):
+    """Run a test twice: as usual, and with ``large_joins``."""
+    if request.param == "shuffle":
+        request.getfixturevalue("large_joins")
+    return request.param
