@@ -13,19 +13,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from aislewise.errors import DataQualityError, WarehouseError
-from aislewise.plans.exports import publish_to_database
+from aislewise.plans.landing import LOADED_FILES
 from aislewise.plans.load import Step, run_load
+from aislewise.plans.publishing import publish_to_database
+from aislewise.plans.rollback import withdraw_load
 from aislewise.queries import all_queries
 from aislewise.reports import sql_functions
 from aislewise.rules import REPAIR_CUTOFF, Rules
 from aislewise.session import build_session
 from aislewise.sources.database import Database
-from aislewise.sources.file_folders import stream_file_folder
 from aislewise.sources.locations import Folder, JdbcTable, ParquetTable, Sources
 from aislewise.sources.order_files import UTF_8, WINDOWS_1252
 from aislewise.storage.tables import ORDER_DETAILS, QUARANTINE_TABLES, STAGING_USER_CATEGORY
 from aislewise.storage.warehouse import Warehouse
-from aislewise.streaming.orders import LOADED_FILES, start_file_ingest
+from aislewise.streaming.orders import start_folder_ingest
+from aislewise.streaming.users import ORDER_SIZE_PARTS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -66,22 +68,28 @@ def _load(options: argparse.Namespace) -> None:
 def _watch(options: argparse.Namespace) -> None:
     """Append the order files that land in a folder to the fact table, each once."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    files = stream_file_folder(warehouse.spark, options.order_files)
-    query = start_file_ingest(warehouse, files, options.interval, _rules(options), options.encoding)
-    query.awaitTermination()
+    start_folder_ingest(
+        warehouse, options.order_files, options.interval, _rules(options), options.encoding
+    ).awaitTermination()
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take a load back out, and correct the categories and segments."""
+    withdraw_load(build_session(), options.warehouse, options.load_id)
 
 
 def _publish(options: argparse.Namespace) -> None:
-    """Truncate and reload the seven tables in a relational database."""
+    """Bring the copy of the seven tables in a relational database up to date."""
     warehouse = Warehouse(build_session(), options.warehouse)
     database = Database(warehouse.spark, options.database, _jdbc_options(options))
-    publish_to_database(warehouse, database, options.create_tables)
+    publish_to_database(warehouse, database)
 
 
 def _compact(options: argparse.Namespace) -> None:
     """Merge the small files of the tables that only grow. No other job may write meanwhile."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    for spec in (ORDER_DETAILS, STAGING_USER_CATEGORY, LOADED_FILES, *QUARANTINE_TABLES):
+    growing = (ORDER_DETAILS, STAGING_USER_CATEGORY, LOADED_FILES, ORDER_SIZE_PARTS)
+    for spec in growing + QUARANTINE_TABLES:
         if warehouse[spec].exists():
             warehouse[spec].compact()
 
@@ -119,13 +127,14 @@ def _parser() -> argparse.ArgumentParser:
     init = add_command("init", _init)
     load = add_command("load", _load)
     watch = add_command("watch", _watch)
+    withdraw = add_command("withdraw", _withdraw)
     publish = add_command("publish", _publish)
     compact = add_command("compact", _compact)
     sql = add_command("sql", _sql)
     add_command("list", _list)
     run = add_command("run", _run)
 
-    for command in (init, load, watch, publish, compact, sql):
+    for command in (init, load, watch, withdraw, publish, compact, sql):
         command.add_argument("--warehouse", required=True, help="folder of the warehouse")
     for command in (load, watch):
         command.add_argument("--order-files", required=True, help="folder of CSV order files")
@@ -148,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--stop-after", choices=[step.value for step in Step])
     watch.add_argument("--interval", help='keep running and look this often, such as "1 minute"')
     publish.add_argument("--database", required=True, help="JDBC URL of the target database")
-    publish.add_argument("--create-tables", action="store_true", help="needed the first time")
+    withdraw.add_argument("--load-id", type=int, required=True)
     sql.add_argument("statement")
     run.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     run.add_argument("--tables", required=True, help="folder of <table>.parquet, or a warehouse")

@@ -5,12 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.joins import join_lookup
 from aislewise.schemas import FIELD_SEPARATOR, ITEM_SEPARATOR, ORDER_HEADER, TEXT
 
-# Some 400 MB of text. Much more than that does not fit into one Spark value.
-MAX_ITEMS_PER_RECORD = 8_000_000
-
 
 def is_packable() -> Column:
     """Whether a line is free of the two separators, for which the format has no escape."""
@@ -18,28 +14,18 @@ def is_packable() -> Column:
     return ~(text.contains(ITEM_SEPARATOR) | text.contains(FIELD_SEPARATOR))
 
 
-def pack_orders(lines: DataFrame, max_items: int = MAX_ITEMS_PER_RECORD) -> DataFrame:
+def pack_orders(lines: DataFrame) -> DataFrame:
     """One record per load and order header, with its packable lines in key order and ``n_items``.
 
-    A header with more than ``max_items`` lines gets one record per range of ``max_items`` keys,
-    which bounds what a task holds. Loading those records gives the same lines as one would.
+    A basket is one value, so the job fails for an order whose text would exceed Spark's 2 GB.
     """
-    header = ["load_id", *ORDER_HEADER]
-    key = F.col("prod_order_details_key")
-    packable = lines.where(is_packable())
-    oversized = packable.groupBy(*header).count().where(F.col("count") > max_items)
-    part = F.when(F.col("count").isNotNull(), key - F.pmod(key, max_items))
     fields = ("product", "aisle", "add_to_cart_order")
     item = F.concat_ws(
         FIELD_SEPARATOR, *(F.coalesce(F.col(name).cast(TEXT), F.lit("")) for name in fields)
     )
-    items = F.sort_array(F.collect_list(F.struct(key, item.alias("text"))))
-    return (
-        join_lookup(packable, oversized, header, nulls_match=True)
-        .groupBy(*header, part.alias("part"))
-        .agg(
-            F.array_join(items["text"], ITEM_SEPARATOR).alias("order_detail"),
-            F.count("*").alias("n_items"),
-        )
-        .drop("part")
+    items = F.sort_array(F.collect_list(F.struct("prod_order_details_key", item.alias("text"))))
+    orders = lines.where(is_packable()).groupBy("load_id", *ORDER_HEADER)
+    return orders.agg(
+        F.array_join(items["text"], ITEM_SEPARATOR).alias("order_detail"),
+        F.count("*").alias("n_items"),
     )

@@ -22,7 +22,7 @@ from aislewise.rules import DEFAULT_RULES, Rules
 from aislewise.session import run_together
 from aislewise.sources.locations import Sources
 from aislewise.storage.scratch import scratch_scope
-from aislewise.storage.tables import STAGING_ORDER_DETAILS, STAGING_PRODUCT_DETAILS
+from aislewise.storage.tables import ORDER_DETAILS, STAGING_ORDER_DETAILS, STAGING_PRODUCT_DETAILS
 from aislewise.storage.warehouse import Warehouse, WriteId
 
 log = logging.getLogger(__name__)
@@ -75,6 +75,8 @@ def run_load(
 
     def promote_and_segment() -> None:
         promote_staged_lines(warehouse, load_id)
+        if warehouse[ORDER_DETAILS].last_write(write_id.writer) != load_id:
+            raise WarehouseError(f"another job has used the id of {write_id}, which stays staged")
         refresh_user_segments(warehouse, write_id, rules)
 
     log.info("%s: publishing categories, facts and segments", write_id)

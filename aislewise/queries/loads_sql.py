@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from aislewise.schemas import ORDER_LINE
+
 _LIMITS = {"product": 200, "product_name": 200, "source": 50, "user_category": 50}
 _PRODUCT = ("product_name", "aisle", "department")
 _LINE_TEXT = ("order_id", "user_id", "order_number", "order_dow", "product", "aisle", "department")
@@ -35,3 +37,43 @@ CONSTRAINT_AUDIT = " UNION ALL ".join(
         _audit("user_category", "user_category_key", _USER_TEXT, ["user_id"]),
     ]
 )
+
+STAGED_LOAD_DRIFT = " UNION ALL ".join(
+    f"""
+SELECT '{column}' AS column_name,
+    (SELECT avg(({column} IS NULL)::int) FROM order_details) AS stored_null_share,
+    (SELECT avg(({column} IS NULL)::int) FROM staging_order_details) AS staged_null_share,
+    count(value) FILTER (n_stored > 0) AS stored_distinct,
+    count(value) FILTER (n_staged > 0) AS staged_distinct,
+    coalesce(sum(n_staged) FILTER (value IS NOT NULL AND n_stored = 0), 0)::bigint AS n_unseen,
+    sum(abs(n_stored / (SELECT nullif(count(*), 0) FROM order_details)
+        - n_staged / (SELECT nullif(count(*), 0) FROM staging_order_details))) / 2 AS distance
+FROM (
+    SELECT value, sum(1 - is_staged) AS n_stored, sum(is_staged) AS n_staged
+    FROM (
+        SELECT {column} AS value, 0 AS is_staged FROM order_details
+        UNION ALL SELECT {column}, 1 FROM staging_order_details
+    ) GROUP BY value
+)"""
+    for column in ORDER_LINE
+)
+
+USER_COHORT_RETENTION = """
+WITH known AS (FROM order_details WHERE user_id IS NOT NULL AND order_id IS NOT NULL),
+loads AS (
+    SELECT load_id, lag(load_id) OVER (ORDER BY load_id) AS load_before FROM known GROUP BY load_id
+),
+visits AS (
+    SELECT user_id, load_id, count(*) AS n
+    FROM (SELECT user_id, min(load_id) AS load_id FROM known GROUP BY user_id, order_id)
+    GROUP BY ALL
+),
+members AS (SELECT user_id, min(load_id) AS cohort_load FROM visits GROUP BY ALL)
+SELECT cohort_load, l.load_id, count(*) AS cohort_size, coalesce(sum(v.n), 0)::bigint AS n_orders,
+    count(v.n) AS n_active,
+    count(v.n) FILTER (b.n IS NULL AND l.load_id > cohort_load) AS n_returned,
+    count(v.n) / count(*) AS retention
+FROM members m JOIN loads l ON l.load_id >= cohort_load
+LEFT JOIN visits v ON v.user_id = m.user_id AND v.load_id = l.load_id
+LEFT JOIN visits b ON b.user_id = m.user_id AND b.load_id = l.load_before
+GROUP BY cohort_load, l.load_id"""

@@ -13,8 +13,8 @@ from aislewise.streaming.catalog import start_catalog_merge, streamed_action
 from aislewise.streaming.orders import (
     DISTINCT_DELIVERIES,
     HOURLY_MATCH_RATE,
+    start_archive_ingest,
     start_delivery_dedup,
-    start_file_ingest,
     start_match_rate_monitor,
 )
 from aislewise.streaming.replay import replay
@@ -29,7 +29,8 @@ def stream_order_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, tables_dir)
     warehouse = snapshot.working_copy(PRODUCT_DETAILS)
-    replay(snapshot["order_files"], partial(start_file_ingest, warehouse))
+    archive = snapshot["order_files"]
+    replay(archive.select("file_name"), partial(start_archive_ingest, warehouse, archive))
     return warehouse[ORDER_DETAILS].read().drop("load_id")
 
 

@@ -23,7 +23,7 @@ from aislewise.operators.matching import (
 )
 from aislewise.rules import REPAIR_CUTOFF
 from aislewise.schemas import BIGINT, PACKED_ORDER_COLUMNS
-from aislewise.sources.file_folders import cut_large_files
+from aislewise.sources.file_pieces import cut_large_files
 from aislewise.sources.order_files import WRONG_FIELD_COUNT, parse_order_files
 from aislewise.storage.scratch import materialize
 

@@ -5,23 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import join_lookup
 from aislewise.operators.keys import number_rows
-from aislewise.schemas import CATALOG_RESPONSES, PRODUCT, TEXT, TIMESTAMP
+from aislewise.schemas import PRODUCT, TEXT
+from aislewise.sources.file_folders import scan_folder
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPE_SCHEMA = "document struct<results: array<string>>, complete boolean"
 _RESULT_SCHEMA = "items array<map<string, string>>"
 
 
 def read_response_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One response per file of a folder of saved JSON documents, numbered in order of path."""
-    documents = spark.read.format("binaryFile").load(folder)
-    responses = documents.select(
-        "path",
-        F.col("modificationTime").cast(TIMESTAMP).alias("fetched_at"),
+    """One response per ``file_name`` of a folder of JSON documents, numbered in that order."""
+    documents = scan_folder(spark, folder)
+    numbers = number_rows(documents.select("file_name"), "response_id", 1, ["file_name"])
+    return join_lookup(documents, numbers, ["file_name"]).select(
+        "response_id",
+        F.col("landed_at").alias("fetched_at"),
         F.col("content").cast(TEXT).alias("body"),
+        "file_name",
     )
-    return number_rows(responses, "response_id", 1, ["path"]).select(CATALOG_RESPONSES.names)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -57,11 +60,14 @@ def _items_of(body: Column) -> Column:
     """The items of the first result, whatever later results hold; null if there are none to read.
 
     Spark's parser stops at the end of the first value and may salvage parts of a broken one. The
-    marker appended here is only reached if the body is exactly one complete value.
+    marker appended here is only reached if the body is exactly one complete value, or goes on with
+    further keys. Those cannot stand in an array, in which the items are therefore looked up too.
     """
     wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
     envelope = F.array(F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
     first_result = F.transform(
         envelope, lambda parsed: F.when(parsed.complete, F.get(parsed.document.results, 0))
     )[0]
-    return F.from_json(first_result, _RESULT_SCHEMA, _STRICT_JSON)["items"]
+    in_array = F.get_json_object(F.concat(F.lit("["), body, F.lit("]")), "$[0].results[0].items")
+    items = F.from_json(first_result, _RESULT_SCHEMA, _STRICT_JSON)["items"]
+    return F.when(in_array.isNotNull(), items)

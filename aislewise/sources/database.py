@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
@@ -62,26 +62,43 @@ class Database:
         """Insert rows by column name, creating the table if there is none."""
         self._writer(rows, table).save(mode="append")
 
-    def reload(self, rows: DataFrame, table: str) -> None:
+    def reload(self, rows: DataFrame, table: str) -> int:
         """Truncate the table, which keeps its definition, and insert each row exactly once.
 
         A task whose executor is lost right after its commit inserts its rows again when it is
-        retried. The row count reveals that, and the reload then starts over.
+        retried. The row count reveals that, and the reload then starts over. Returns that count.
         """
         expected = rows.count()
         for _ in range(_RELOAD_ATTEMPTS):
             self._writer(rows, table).option("truncate", True).save(mode="overwrite")
             if self._first_row(f"SELECT COUNT(*) AS n_rows FROM {table}")[0] == expected:
-                return
+                return expected
         raise DataQualityError(f"{table} does not hold the {expected} rows that were written")
 
-    def execute(self, statement: str) -> None:
-        """Run a statement that returns no rows."""
-        connection = _connect(self.spark, self.url, self.options)
-        try:
-            connection.createStatement().execute(statement)
-        finally:
-            connection.close()
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, all in one transaction."""
+        with closing(_connect(self.spark, self.url, self.options)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def schemas(self) -> set[str]:
+        with closing(_connect(self.spark, self.url, self.options)) as connection:
+            rows, names = connection.getMetaData().getSchemas(), set()
+            while rows.next():
+                names.add(rows.getString(1))
+            return names
+
+    def text_type(self, length: int | None = None) -> str:
+        """The SQL type for text of any length, or of up to so many code points."""
+        derby = self.url.startswith("jdbc:derby:")
+        if length is None:
+            return "CLOB" if derby else "TEXT"
+        return f"VARCHAR({2 * length if derby else length})"
 
     def _first_row(self, query: str) -> Row:
         return self._reader().option("query", query).load().first()

@@ -1,175 +1,140 @@
-"""Folders and archives of order files, as rows of ``(file_name, landed_at, content)``.
+"""Folders of landed files on any Hadoop file system, with every file accounted for.
 
-So that one large file does not hold up a job, it is cut into pieces: several rows of that name,
-each with the header and whole records. Cutting counts quotes, so in a large file every field that
-holds a quote must be quoted. In folders, Spark passes over files without a byte and names that
-start with a dot or an underscore.
+Spark's readers pass over files without a byte and over names that look like markers or drafts. So
+their results are compared with a listing of the folder, and what they left out is added.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators.sizing import estimated_bytes, task_count
+from aislewise.operators.columns import union_all
+from aislewise.operators.joins import join_lookup
 from aislewise.schemas import ORDER_FILES, TIMESTAMP
-from aislewise.storage.files import SharedPath
-from aislewise.storage.scratch import materialize
-
-PIECE_BYTES = 32 << 20
+from aislewise.sources.file_pieces import PIECE_BYTES, read_in_pieces
+from aislewise.storage.files import SharedPath, literal_path
+from aislewise.storage.scratch import materialize, scratch_folder
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 _().-]{0,200}[A-Za-z0-9]\z"
-_HEADER = re.compile(rb'[\r\n]*+(?:"[^"]*+"|[^"\n]++)*+\n?')
-_MAX_HEADER_BYTES = 1 << 16
+_HIDDEN_NAME = re.compile(r"[._].*|.*\._COPYING_", re.DOTALL)
+_PORTABLE_NAME = r"\A(?!\..*\.crc\z)[\w ()\[\].-]{0,200}[\w)\]]\z"
+
 
+def scan_folder(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """All files of a folder, or those named: ``file_name``, ``landed_at`` and ``content``.
 
-def read_file_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """All files of a folder, of any size, with those above ``piece_bytes`` cut into pieces."""
-    files = spark.read.format("binaryFile").load(folder)
-    whole = _as_order_files(files.where(F.col("length") <= piece_bytes))
+    ``length`` and a ``path`` under which Spark can read the file are known without opening it.
+    """
+    root = SharedPath(spark, folder)
+    listed = root.names() if names is None else names
+    hidden = [name for name in listed if _HIDDEN_NAME.fullmatch(name)]
+    paths = [folder] if names is None else [f"{folder}/{name}" for name in {*names} - {*hidden}]
+    files = _binary_files(spark, paths)
+    passed_over = _files_missing_from(files, root, listed)
+    if not passed_over:
+        return files
+
+    # Hidden files are read from copies under other names.
+    copies, described = scratch_folder(spark, "hidden-files"), []
+    for number, name in enumerate(passed_over):
+        length, modified = (root / name).length_and_time()
+        described.append((str(number), name, modified, length))
+        if length:
+            (root / name).copy_to(copies / str(number))
+    schema = "copy string, file_name string, landed_at timestamp, length bigint"
+    originals = spark.createDataFrame(described, schema).coalesce(1)
+    originals = materialize(originals.withColumn("landed_at", F.col("landed_at").cast(TIMESTAMP)))
+    copied = _binary_files(spark, [str(copies)]).withColumnRenamed("file_name", "copy")
+    renamed = join_lookup(copied.drop("landed_at"), originals.drop("length"), ["copy"], "inner")
+    empty = originals.where("length = 0").selectExpr("*", "X'' AS content", "'' AS path")
+    return union_all(files, renamed.drop("copy"), empty.drop("copy"))
+
+
+def passed_over_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files that Spark's own readers and streams never give."""
+    root = SharedPath(spark, folder)
+    listed = root.names()
+    return _files_missing_from(_binary_files(spark, [folder]), root, listed)
+
+
+def read_file_folder(
+    spark: SparkSession,
+    folder: str,
+    piece_bytes: int = PIECE_BYTES,
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """The order files of a folder, of any size, with those above ``piece_bytes`` in pieces."""
+    files = scan_folder(spark, folder, names)
+    whole = files.where(F.col("length") <= piece_bytes).select(ORDER_FILES.names)
     large = files.where(F.col("length") > piece_bytes).drop("content")
     if large.isEmpty():
         return whole
-    return whole.unionByName(_as_order_files(_read_in_pieces(large, piece_bytes)))
+    return whole.unionByName(read_in_pieces(large, piece_bytes), allowMissingColumns=True)
 
 
-def stream_file_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The files that land in a folder, each whole and so at most 2 GB, as a stream."""
+def stream_file_names(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ``file_name`` of each file that lands in a folder, but for :func:`passed_over_files`."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_order_files(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
-
-
-def cut_large_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Cut archived files above ``piece_bytes`` into pieces, and deal those out to all cores.
-
-    Finding them takes a second scan, which is skipped if the whole archive is smaller than that.
-    """
-    if estimated_bytes(files) <= piece_bytes:
-        return files
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, content in enumerate(batch["content"]):
-                described = batch.slice(index, 1).drop_columns("content")
-                for piece in _pieces_of(content.as_py(), piece_bytes):
-                    yield described.append_column("content", pa.array([piece]))
-
-    files = files.select(ORDER_FILES.names)
-    large = F.length("content") > piece_bytes
-    pieces = files.where(large).mapInArrow(cut, ORDER_FILES).repartition(task_count(files))
-    return files.where(~large).unionByName(pieces)
+    arrivals = reader.option("maxFilesPerTrigger", files_per_batch).load(literal_path(folder))
+    return _described(arrivals).select("file_name")
 
 
 def restore_file_folder(archive: DataFrame, folder: str) -> DataFrame:
     """Write archived files, byte for byte, into a new folder, and return those it cannot hold.
 
-    These are the files without a byte, and those whose name is not valid on every file system.
+    These are the files whose name is not valid on every file system.
     """
     target = SharedPath(archive.sparkSession, folder)
     if target.exists():
         raise FileExistsError(folder)
+    drafts = SharedPath(archive.sparkSession, f"{folder}.drafts-{uuid.uuid4().hex}")
     target.make_folder()
-    uri = target.uri()
+    drafts.make_folder()
+    target_uri, drafts_uri = target.uri(), drafts.uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _locate(uri)
+        (file_system, path), (_, drafts_path) = _locate(target_uri), _locate(drafts_uri)
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
-                # Readers ignore the hidden draft, so a repeated task never exposes half a file.
-                draft = f"{path}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft) as stream:
+                # A task that dies leaves its half-written file outside the folder.
+                draft = f"{drafts_path}/{uuid.uuid4().hex}"
+                with file_system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
                 file_system.move(draft, f"{path}/{name}")
             yield batch.select(["file_name"])
 
-    portable = F.col("file_name").rlike(_PORTABLE_NAME) & (F.length("content") > 0)
+    portable = F.col("file_name").rlike(_PORTABLE_NAME)
     archive.where(portable).mapInArrow(write_files, "file_name string").count()
     return archive.where(~portable)
 
 
-def _as_order_files(files: DataFrame) -> DataFrame:
+def _binary_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _described(reader.load([literal_path(path) for path in paths]))
+
+
+def _described(files: DataFrame) -> DataFrame:
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast(TIMESTAMP).alias("landed_at"),
         "content",
+        "length",
+        "path",
     )
 
 
-def _pieces_of(content: bytes, piece_bytes: int) -> Iterator[bytes]:
-    """Cut at the first line break after each ``piece_bytes`` that is not inside quotes."""
-    start = end = n_quotes = 0
-    while end < len(content):
-        line_end = content.find(b"\n", max(end, start + piece_bytes)) + 1 or len(content)
-        n_quotes += content.count(b'"', end, line_end)
-        end = line_end
-        if n_quotes % 2 == 0 or end == len(content):
-            yield _HEADER.match(content, endpos=start)[0] + content[start:end]
-            start = end
-
-
-def _read_in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Cut files at the first record end in each block, in two parallel passes.
-
-    A line break ends a record if an even number of quotes precedes it. The first pass counts each
-    block's quotes and notes its first line break for either parity. A running sum over those notes
-    picks the right one, and the second pass reads from each cut to the next.
-    """
-
-    @F.arrow_udf("n_quotes bigint, cuts array<bigint>")
-    def scan(uris: pa.Array, offsets: pa.Array) -> pa.Array:
-        blocks = zip(uris.to_pylist(), offsets.to_pylist())
-        notes = [_scan_block(uri, offset, piece_bytes) for uri, offset in blocks]
-        return pa.array(notes, pa.struct({"n_quotes": pa.int64(), "cuts": pa.list_(pa.int64())}))
-
-    n_tasks = task_count(files)
-    in_file = Window.partitionBy("uri").orderBy("offset")
-    quotes_before = F.sum("note.n_quotes").over(in_file) - F.col("note.n_quotes")
-    cut = F.col("note.cuts")[(quotes_before % 2).cast("int")]
-    ranges = (
-        files.withColumn("uri", F.col("_metadata.file_path"))
-        .withColumn("offset", F.expr(f"explode(sequence(0, length - 1, {piece_bytes}L))"))
-        .repartition(n_tasks)
-        .withColumn("note", scan("uri", "offset"))
-        .withColumn("start", F.when(F.col("offset") == 0, 0).otherwise(cut))
-        .dropna(subset=["start"])
-        .withColumn("end", F.coalesce(F.lead("start").over(in_file), "length"))
-    )
-    schema = "path string, modificationTime timestamp, content binary"
-    return materialize(ranges).repartition(n_tasks).mapInArrow(_read_pieces, schema)
-
-
-def _scan_block(uri: str, offset: int, length: int) -> tuple[int, list[int | None]]:
-    block = np.frombuffer(_read_range(uri, offset, length), dtype=np.uint8)
-    quotes, breaks = (np.flatnonzero(block == ord(mark)) for mark in '"\n')
-    parities = np.searchsorted(quotes, breaks) % 2
-    firsts = (breaks[parities == parity][:1].tolist() for parity in (0, 1))
-    return len(quotes), [offset + first[0] + 1 if first else None for first in firsts]
-
-
-def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index, piece in enumerate(batch.select(["uri", "start", "end"]).to_pylist()):
-            uri, start, end = piece.values()
-            header = _HEADER.match(_read_range(uri, 0, min(start, _MAX_HEADER_BYTES)))[0]
-            content = header + _read_range(uri, start, end - start)
-            described = batch.slice(index, 1).select(["path", "modificationTime"])
-            yield described.append_column("content", pa.array([content]))
+def _files_missing_from(files: DataFrame, root: SharedPath, listed: Sequence[str]) -> list[str]:
+    found = set(files.select("file_name").toArrow()["file_name"].to_pylist())
+    return [name for name in listed if name not in found and (root / name).is_file()]
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Open a Hadoop URI from inside a task, where only pyarrow's file systems are at hand."""
+    """Open a Hadoop URI for writing inside a task, where only pyarrow's file systems are at hand."""
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-
-
-def _read_range(uri: str, start: int, length: int) -> bytes:
-    file_system, path = _locate(uri)
-    with file_system.open_input_file(path) as file:
-        return file.read_at(length, start)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from aislewise.schemas import CATALOG_RESPONSES, DB_ORDERS, ORDER_FILES, TIMESTAMP
 from aislewise.sources.catalog import read_response_folder
 from aislewise.sources.database import Database
-from aislewise.sources.file_folders import cut_large_files, read_file_folder
+from aislewise.sources.file_folders import read_file_folder
+from aislewise.sources.file_pieces import cut_large_files
 from aislewise.sources.order_files import WINDOWS_1252
 
 

@@ -29,7 +29,7 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 # All quantifiers are possessive, so matching takes linear time and no stack.
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+RECORD = rf"(?=[^\n])(?!\r\n){_FIELD}(?:,{_FIELD})*+"
 _FIELD_AND_COMMA = rf"({_QUOTED}[^,]*+),"
 
 
@@ -38,8 +38,7 @@ def parse_order_files(files: DataFrame, encoding: str = WINDOWS_1252) -> DataFra
 
     Accepted records have the seven order columns as unstripped text and a null ``reason``.
     A record with the wrong number of fields, or the header of a file that is rejected as a whole,
-    has a ``reason`` and its text in ``record``. ``record_pos`` counts from the header, as 0,
-    within each file or piece of one.
+    has a ``reason`` and its text in ``record``. ``record_pos`` counts from the header, as 0.
     """
     text = _decode(F.col("raw"), encoding)
     split = with_columns_once(spread(_records_with_layout(files)), {"fields": _fields(text)})
@@ -68,16 +67,19 @@ def _records_with_layout(files: DataFrame) -> DataFrame:
     """One row per ``raw`` record, with its file's ``n_fields`` and column ``positions``.
 
     This is all that happens per file, so the records of a large one can be spread right after.
-    A file that has a ``file_reason`` gives only its header.
+    A file that has a ``file_reason`` gives only its header, from its first piece.
     """
-    matches = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit(_RECORD), 0)
+    matches = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit(RECORD), 0)
     names = F.transform(_fields(F.get("records", 0)), lambda name: F.lower(_unquote(name)))
     positions = F.array(*(F.array_position("names", name) - 1 for name in PACKED_ORDER_COLUMNS))
 
+    if "skipped_records" not in files.columns:
+        files = files.withColumn("skipped_records", F.lit(None).cast("bigint"))
     records = with_columns_once(files, {"records": matches})
     layouts = with_columns_once(records, {"names": names}).select(
         F.col("file_name").alias("source"),
         "records",
+        "skipped_records",
         F.size("names").alias("n_fields"),
         positions.cast("array<int>").alias("positions"),
         _header_problem(F.col("names")).alias("file_reason"),
@@ -85,7 +87,9 @@ def _records_with_layout(files: DataFrame) -> DataFrame:
     usable = F.col("file_reason").isNull()
     wanted = F.when(usable, F.col("records")).otherwise(F.array(F.get("records", 0)))
     rows = layouts.select("*", F.posexplode(wanted).alias("record_pos", "raw")).drop("records")
-    return rows.where(~usable | (F.col("record_pos") > 0))
+    position, skipped = F.col("record_pos"), F.col("skipped_records")
+    own = rows.where((position > 0) | (~usable & skipped.isNull()))
+    return own.withColumn("record_pos", (position + F.coalesce(skipped, F.lit(0))).cast("int"))
 
 
 def _header_problem(names: Column) -> Column:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.operators.baskets import as_packed_orders, unpack_orders
 from aislewise.schemas import CATALOG_RESPONSES, DB_ORDERS, ORDER_FILES
 from aislewise.session import run_together
-from aislewise.sources.file_folders import cut_large_files
+from aislewise.sources.file_pieces import cut_large_files
 from aislewise.sources.locations import ParquetTable, Sources
 from aislewise.sources.order_files import accepted_records, parse_order_files
-from aislewise.storage.scratch import ScratchFolder
+from aislewise.storage.scratch import scratch_folder
 from aislewise.storage.tables import CORE_TABLES, TableSpec
 from aislewise.storage.warehouse import Warehouse, WriteId
 
@@ -68,9 +68,10 @@ class Snapshot:
     def working_copy(self, *specs: TableSpec) -> Warehouse:
         """A new warehouse in scratch space in which these tables start as in the snapshot.
 
-        No data is copied, and nothing done to the warehouse reaches the snapshot.
+        No data is copied, and nothing done to the warehouse reaches the snapshot. It is removed
+        when the application ends.
         """
-        warehouse = Warehouse(self.spark, str(ScratchFolder(self.spark, "warehouse")))
+        warehouse = Warehouse(self.spark, str(scratch_folder(self.spark, "warehouse")))
         adoptions = (partial(warehouse[spec].adopt, *self._paths(spec.name)) for spec in specs)
         run_together(self.spark, *adoptions)
         log.info("writing to a working copy in %s", warehouse.location)

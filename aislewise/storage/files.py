@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape a path, so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class SharedPath:
     """A location on shared storage, in the manner of ``pathlib.Path``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._path = self._hadoop("fs.Path")(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -37,7 +44,24 @@ class SharedPath:
         """Sorted names of the entries of this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        # Fetching the entries one at a time would take minutes for a large folder.
+        sequences = getattr(self._spark._jvm, "scala.collection.immutable.ArraySeq")
+        joined = sequences.unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def length_and_time(self) -> tuple[int, datetime]:
+        """The file's size in bytes, and when it was last changed."""
+        status = self._fs.getFileStatus(self._path)
+        return status.getLen(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+
+    def copy_to(self, target: SharedPath) -> None:
+        settings = self._fs.getConf()
+        copy = self._hadoop("fs.FileUtil").copy
+        copy(self._fs, self._path, target._fs, target._path, False, False, settings)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -65,3 +89,6 @@ class SharedPath:
             raise FileExistsError(str(target))
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
+
+    def _hadoop(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")

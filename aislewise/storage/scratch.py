@@ -39,18 +39,25 @@ class ScratchFolder(SharedPath):
         self._fs.deleteOnExit(self._path)
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
+    """A new, empty folder that lasts as long as the results of :func:`materialize` do."""
+    folder = ScratchFolder(spark, purpose)
+    folder.make_folder()
+    scope = _scope.get()
+    if scope is None:
+        folder.remove_when_application_ends()
+    else:
+        scope.enter_context(folder)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a scan of the written rows.
 
     The files last until the enclosing :func:`scratch_scope` ends, or else the application.
     """
-    folder = ScratchFolder(df.sparkSession, "rows")
-    scope = _scope.get()
-    if scope is not None:
-        scope.enter_context(folder)
-    df.write.parquet(str(folder))
-    if scope is None:
-        folder.remove_when_application_ends()
+    folder = scratch_folder(df.sparkSession, "rows")
+    df.write.parquet(str(folder), mode="append")
     return df.sparkSession.read.schema(df.schema).parquet(str(folder))
 
 

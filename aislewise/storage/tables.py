@@ -70,6 +70,7 @@ ORDER_DETAILS = TableSpec(
     {"prod_order_details_key": BIGINT, **ORDER_LINE, "load_id": BIGINT},
     key="prod_order_details_key",
     counters=("load_id",),
+    trail={"source": TEXT},
 )
 USER_CATEGORY = TableSpec(
     "public",
@@ -117,6 +118,7 @@ STAGING_USER_CATEGORY = TableSpec(
         "user_category": TEXT,
     },
     key="stg_user_category_key",
+    trail={"load_id": BIGINT},
 )
 
 CORE_TABLES = (
@@ -135,6 +137,7 @@ REJECTED_CATALOG = TableSpec(
     "quarantine",
     "rejected_catalog",
     {"response_id": BIGINT, "item_pos": INT, **PRODUCT, "body": TEXT, **_REJECTION},
+    trail={"file_name": TEXT},
 )
 REJECTED_RECORDS = TableSpec(
     "quarantine",

@@ -72,6 +72,10 @@ class Table:
         """The Parquet files and folders of the current version, for readers outside Spark."""
         return [self._resolve(path) for path in self._current().paths]
 
+    def version(self) -> int:
+        """A number that rises with every write; 0 for a table that does not exist."""
+        return self._current().number
+
     def next_value(self, column: str) -> int:
         """The first value above all that a rising column ever held, even before a truncation."""
         return self._current().highest.get(column, 0) + 1

@@ -16,19 +16,19 @@ from aislewise.functions.text import fingerprint
 from aislewise.operators.baskets import explode_items, item_field
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.matching import with_in_catalog
-from aislewise.plans.facts import next_load_id
-from aislewise.plans.ingest import admit_lines, admit_records, resolve_products
+from aislewise.plans.landing import LOADED_FILES, ingest_new_files, sweep_folder, unloaded_names
+from aislewise.plans.ledger import LoadLedger
 from aislewise.rules import DEFAULT_RULES, Rules
 from aislewise.schemas import BIGINT, DOUBLE, INT, ORDER_DELIVERY, TEXT
-from aislewise.sources.file_folders import cut_large_files
+from aislewise.sources.file_folders import read_file_folder, stream_file_names
+from aislewise.sources.file_pieces import PIECE_BYTES, cut_large_files
 from aislewise.sources.order_files import WINDOWS_1252
 from aislewise.storage.scratch import materialize
-from aislewise.storage.tables import ORDER_DETAILS, TableSpec
+from aislewise.storage.tables import TableSpec
 from aislewise.storage.warehouse import Warehouse, WriteId
 from aislewise.streaming.runner import start_stream
 from aislewise.streaming.upserts import upsert_batch
 
-LOADED_FILES = TableSpec("live", "loaded_files", {"file_name": TEXT})
 DISTINCT_DELIVERIES = TableSpec("live", "distinct_deliveries", ORDER_DELIVERY)
 HOURLY_MATCH_RATE = TableSpec(
     "live",
@@ -44,34 +44,48 @@ HOURLY_MATCH_RATE = TableSpec(
 )
 
 
-def start_file_ingest(
+def start_folder_ingest(
     warehouse: Warehouse,
-    files: DataFrame,
+    folder: str,
     interval: str | None = None,
     rules: Rules = DEFAULT_RULES,
     encoding: str = WINDOWS_1252,
+    files_per_batch: int = 1000,
+    piece_bytes: int = PIECE_BYTES,
 ) -> StreamingQuery:
-    """Append the resolved lines of arriving order files to the fact table, each name once."""
-    ingest = partial(ingest_new_files, warehouse, rules=rules, encoding=encoding)
-    return start_stream(files, warehouse[LOADED_FILES], ingest, interval=interval)
+    """Append the resolved lines of the files that land in a folder to the fact table, each once.
+
+    Only names are streamed, and each batch reads its files as a load would, large ones in pieces.
+    Empty and hidden files are picked up at the start and with every batch.
+    """
+
+    def ingest(arrivals: DataFrame, write_id: WriteId) -> None:
+        names = [row.file_name for row in unloaded_names(warehouse, arrivals).collect()]
+        if names:
+            files = read_file_folder(warehouse.spark, folder, piece_bytes, names)
+            ingest_new_files(warehouse, files, write_id, rules, encoding)
+        sweep_folder(warehouse, folder, rules, encoding)
+
+    LoadLedger(warehouse).require_all_completed()
+    sweep_folder(warehouse, folder, rules, encoding)
+    arrivals = stream_file_names(warehouse.spark, folder, files_per_batch)
+    return start_stream(arrivals, warehouse[LOADED_FILES], ingest, interval=interval)
 
 
-def ingest_new_files(
+def start_archive_ingest(
     warehouse: Warehouse,
-    files: DataFrame,
-    write_id: WriteId,
+    archive: DataFrame,
+    arrivals: DataFrame,
     rules: Rules = DEFAULT_RULES,
     encoding: str = WINDOWS_1252,
-) -> None:
-    """Store the files of one batch whose names are new as one load, then record their names."""
-    loaded = warehouse[LOADED_FILES]
-    new_names = materialize(files.select("file_name").join(loaded.read(), "file_name", "left_anti"))
-    new_files = join_lookup(files, new_names, ["file_name"], "left_semi")
-    orders = admit_records(warehouse, cut_large_files(new_files), write_id, encoding)
-    lines = resolve_products(warehouse, admit_lines(warehouse, orders, write_id, rules), rules)
-    load_id = F.lit(next_load_id(warehouse))
-    warehouse[ORDER_DETAILS].append(lines.withColumn("load_id", load_id), write_id)
-    loaded.append(new_names, write_id)
+) -> StreamingQuery:
+    """Like :func:`start_folder_ingest`, for a stream of the ``file_name`` of archived files."""
+
+    def ingest(names: DataFrame, write_id: WriteId) -> None:
+        files = join_lookup(archive, materialize(names), ["file_name"], "left_semi")
+        ingest_new_files(warehouse, cut_large_files(files), write_id, rules, encoding)
+
+    return start_stream(arrivals, warehouse[LOADED_FILES], ingest)
 
 
 def start_delivery_dedup(

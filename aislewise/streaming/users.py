@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,7 @@ from aislewise.operators.segments import (
     size_histogram,
     user_totals,
 )
+from aislewise.operators.sizing import task_count
 from aislewise.rules import DEFAULT_RULES, Rules
 from aislewise.schemas import BIGINT, INT, QUANTITY_SUM, TEXT
 from aislewise.storage.scratch import materialize, scratch_scope
@@ -83,7 +84,10 @@ def start_user_segments(
 def add_to_segments(
     warehouse: Warehouse, lines: DataFrame, write_id: WriteId, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Fold further lines into the size histogram and the user totals, and label all users anew.
+    """Fold further lines into the size histogram and the user totals, and relabel their slots.
+
+    Order sizes are stored in order of their ids and segments in order of their slots. So only the
+    part of the former that spans the batch is read, and only the files of its slots are rewritten.
 
     Each write reads only its own table and ones that this batch changes later, or the finished
     histogram. So a batch that failed between two writes can simply be run again.
@@ -91,28 +95,48 @@ def add_to_segments(
     parts, histogram = warehouse[ORDER_SIZE_PARTS], warehouse[SIZE_HISTOGRAM]
     published = warehouse[USER_SEGMENTATION]
 
-    added = order_sizes(lines, rules.bands).select(*ORDER_SIZE_PARTS.columns)
+    added = materialize(order_sizes(lines, rules.bands).select(*ORDER_SIZE_PARTS.columns))
     counts = (
         histogram.read()
-        .unionByName(_histogram_changes(parts.read(), added))
+        .unionByName(_histogram_changes(parts.read().where(_spans(added, "order_id")), added))
         .groupBy(*SLOT, "value")
         .agg(F.sum("frequency").alias("frequency"))
     )
     histogram.replace(counts.where("frequency > 0"), write_id)
-    parts.append(added, write_id)
+    parts.append(added.sortWithinPartitions("order_id"), write_id)
+
+    def in_changed_slots(segments: DataFrame) -> DataFrame:
+        near = segments.where(_spans(added, "days_since_prior_order"))
+        return join_lookup(near, added.select(*SLOT).distinct(), SLOT, "left_semi", True)
 
-    totals = _updated_totals(published.read(trail=True), user_totals(lines, rules.bands))
-    published.replace(label_segments(totals, histogram.read(), rules.bands), write_id)
+    def relabelled(segments: DataFrame) -> DataFrame:
+        totals = _updated_totals(segments, user_totals(lines, rules.bands))
+        return _by_slot(label_segments(totals, histogram.read(), rules.bands))
+
+    published.rewrite(in_changed_slots, relabelled, write_id)
 
 
 @scratch_scope()
 def _start_from_stored_lines(warehouse: Warehouse, rules: Rules) -> None:
     lines = warehouse[ORDER_DETAILS].read()
     parts, histogram = warehouse[ORDER_SIZE_PARTS], warehouse[SIZE_HISTOGRAM]
-    parts.replace(order_sizes(lines, rules.bands), _STORED_LINES)
+    parts.replace(order_sizes(lines, rules.bands).orderBy("order_id"), _STORED_LINES)
     histogram.replace(size_histogram(parts.read()), _STORED_LINES)
     labelled = label_segments(user_totals(lines, rules.bands), histogram.read(), rules.bands)
-    warehouse[USER_SEGMENTATION].replace(labelled, _STORED_LINES)
+    warehouse[USER_SEGMENTATION].replace(_by_slot(labelled), _STORED_LINES)
+
+
+def _spans(batch: DataFrame, name: str) -> Column:
+    """A filter that lets the batch's values of a column through, and that scans can skip by."""
+    column = F.col(name)
+    lowest, highest, nulls = batch.agg(F.min(name), F.max(name), F.bool_or(column.isNull())).first()
+    return column.between(lowest, highest) | (column.isNull() & F.lit(bool(nulls)))
+
+
+def _by_slot(segments: DataFrame) -> DataFrame:
+    """Keep each slot in few files, and still spread a very large one over several."""
+    rows = materialize(segments)
+    return rows.repartitionByRange(task_count(rows), *reversed(SLOT), "user_id")
 
 
 def _updated_totals(stored: DataFrame, added: DataFrame) -> DataFrame:

@@ -92,11 +92,9 @@ def test_any_text_unpacks_as_in_plain_python(spark, orders):
     assert invalid_lines(result).count() == lines.count(None)
 
 
-def test_an_oversized_order_is_packed_into_several_whole_records(spark, either_join):
-    large = ({"product": str(number)} for number in range(25))
-    lines = lines_frame(spark, *large, *[{"order_id": "small"}] * 10)
-    records = plain.grouped(pack_orders(lines, max_items=10).collect(), lambda row: row.order_id)
-    assert [row.n_items for row in records["small"]] == [10]
-    assert max(row.n_items for row in records["1"]) <= 10
-    items = [item for row in records["1"] for item in row.order_detail.split("~")]
-    assert sorted(items) == sorted(f"{number}|fruit|1.00" for number in range(25))
+def test_an_order_of_any_size_is_packed_into_one_record_in_key_order(spark):
+    large = ({"product": str(number)} for number in range(2500))
+    lines = lines_frame(spark, *large, *[{"order_id": "small"}] * 10).repartition(5)
+    records = sorted(rows_of(pack_orders(lines), "order_id", "n_items", "order_detail"))
+    assert [record[:2] for record in records] == [("1", 2500), ("small", 10)]
+    assert records[0][2] == "~".join(f"{number}|fruit|1.00" for number in range(2500))

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from aislewise.plans import catalog, exports, facts, users
 from aislewise.plans.buyers import BUYER_SKETCHES, estimate_buyers, store_buyer_sketches
+from aislewise.plans.publishing import publish_to_database, published_name
 from aislewise.sources.database import Database, embedded_database
 from aislewise.sources.file_folders import read_file_folder
 from aislewise.sources.order_files import UTF_8, accepted_records, parse_order_files
 from aislewise.sources.snapshot import Snapshot
 from aislewise.storage import tables
+from aislewise.storage.files import SharedPath
 from aislewise.storage.warehouse import WriteId
 from tests import brute_force as plain
-from tests.support import assert_same_rows, lines_frame, rows_of
+from tests.support import assert_same_rows, frame, lines_frame, rows_of
 
 WRITE = WriteId("test", 1)
 KEYED_TABLES = [spec for spec in tables.CORE_TABLES if spec.key]
@@ -153,3 +155,49 @@ def test_buyer_sketches_stay_small_and_combine_across_loads(spark, warehouse):
     assert max(len(row.buyers) for row in warehouse[BUYER_SKETCHES].read().collect()) < 17_000
     estimates = estimate_buyers(warehouse).sort("load_id").collect()
     assert [row.buyers_to_date for row in estimates] == pytest.approx([300_000, 400_000], rel=0.03)
+
+
+def test_an_export_can_be_repeated_but_takes_no_other_folder(stocked, tmp_path, monkeypatch):
+    folder, move = tmp_path / "export", SharedPath.move_to
+
+    def crash_at_the_end(source, target):
+        if str(target) == str(folder):
+            raise ConnectionError("made-up loss of the cluster")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SharedPath, "move_to", crash_at_the_end)
+        exports.export_packed_orders(stocked, str(folder), WRITE)
+    assert not folder.exists()
+    exports.export_packed_orders(stocked, str(folder), WRITE)
+    written = set(folder.rglob("*.csv"))
+    exports.export_packed_orders(stocked, str(folder), WRITE)
+    assert written and set(folder.rglob("*.csv")) == written
+    with pytest.raises(FileExistsError):
+        exports.export_packed_orders(stocked, str(tmp_path), WRITE)
+
+
+def test_a_stopped_publication_shows_nothing_and_is_finished_by_the_next(
+    spark, warehouse, monkeypatch
+):
+    lines, labels = (published_name(s) for s in (tables.ORDER_DETAILS, tables.USER_CATEGORY))
+    warehouse[tables.ORDER_DETAILS].append(lines_frame(spark, {}, {"product": "x" * 201}))
+    rows = [(1, "a", "Mom"), (2, "a", None), (3, None, None), (4, None, None)]
+    warehouse[tables.USER_CATEGORY].append(frame(spark, "user_category", rows))
+    with embedded_database(spark) as database:
+        publish_to_database(warehouse, database)
+        warehouse[tables.ORDER_DETAILS].append(lines_frame(spark, {"prod_order_details_key": 7}))
+        execute = database.execute
+        with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
+            patch.setattr(database, "execute", lambda *steps: execute(*steps, "made-up failure"))
+            publish_to_database(warehouse, database)
+        assert database.read(lines).count() == 1
+        assert [sum(publish_to_database(warehouse, database).values()) for _ in "ab"] == [1, 0]
+        assert sorted(rows_of(database.read(lines), "prod_order_details_key")) == [(1,), (7,)]
+        for table, key in ((lines, "prod_order_details_key"), (labels, "user_category_key")):
+            with pytest.raises(Py4JJavaError, match="duplicate key"):
+                database.execute(f"INSERT INTO {table} SELECT * FROM {table} WHERE {key} = 1")
+    assert_same_rows(
+        warehouse[tables.REJECTED_EXPORTS].read().select("table_name", "row_key", "reason"),
+        [("order_details", 2, "long_text"), ("user_category", 2, "not_unique")],
+    )

@@ -9,13 +9,15 @@ from aislewise.cli import main
 from aislewise.errors import DataQualityError, WarehouseError
 from aislewise.plans.ledger import LoadLedger
 from aislewise.plans.load import Step, run_load
+from aislewise.plans.publishing import published_name
 from aislewise.rules import Rules
 from aislewise.sources.database import embedded_database
 from aislewise.sources.locations import Folder, JdbcTable, Sources
 from aislewise.storage import tables
 from aislewise.storage.warehouse import Table
+from aislewise.streaming.orders import start_folder_ingest
 from tests.brute_force import ORDER_COLUMNS
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, lines_frame, rows_of
 
 HEADER = ",".join(ORDER_COLUMNS).upper()
 PRODUCTS = [
@@ -132,6 +134,21 @@ def test_a_first_a_repeated_and_a_second_load(spark, sources, warehouse):
     keys = rows_of(warehouse[tables.ORDER_DETAILS].read(), "prod_order_details_key", "load_id")
     assert sorted(keys) == [(key, 1 if key <= 14 else 2) for key in range(1, 29)]
 
+    for _ in range(2):
+        main(["withdraw", "--warehouse", warehouse.location, "--load-id", "1"])
+    left = rows_of(warehouse[tables.ORDER_DETAILS].read(), "prod_order_details_key", "load_id")
+    assert sorted(left) == sorted(keys)[14:]
+    assert warehouse[tables.STAGING_USER_CATEGORY].read().count() == len(USERS)
+    assert_same_rows(warehouse[tables.USER_CATEGORY].read(), labels)
+
+
+def test_a_load_whose_id_was_taken_meanwhile_is_not_marked_complete(spark, sources, warehouse):
+    run_load(spark, sources, warehouse.location, 1, stop_after=Step.STAGING)
+    warehouse[tables.ORDER_DETAILS].append(lines_frame(spark, {"load_id": 1}))
+    with pytest.raises(WarehouseError, match="stays staged"):
+        run_load(spark, sources, warehouse.location, 1)
+    assert not LoadLedger(warehouse).completed()
+
 
 def test_a_load_survives_a_crash_before_every_commit(spark, sources, warehouse, monkeypatch):
     commit, crashed = Table._commit, set()
@@ -158,6 +175,8 @@ def test_an_open_load_publishes_nothing_and_blocks_the_next(spark, sources, ware
     assert warehouse[tables.ORDER_DETAILS].read().isEmpty()
     with pytest.raises(WarehouseError, match="load 5 is unfinished"):
         run_load(spark, sources, warehouse.location, 6)
+    with pytest.raises(WarehouseError, match="load 5 is unfinished"):
+        start_folder_ingest(warehouse, sources.order_files.path)
 
     gone = replace(sources, catalog=Folder("/gone"), order_files=Folder("/gone"))
     run_load(spark, gone, warehouse.location, 5)
@@ -194,9 +213,9 @@ def test_the_command_line(spark, sources, warehouse, tmp_path, capsys):
     assert_loaded(warehouse)
 
     with embedded_database(spark) as database:
-        main(["publish", *place, "--database", database.url, "--create-tables"])
+        main(["publish", *place, "--database", database.url])
         for spec in tables.CORE_TABLES:
-            assert_same_rows(database.read(spec.name), rows_of(warehouse[spec].read()))
+            assert_same_rows(database.read(published_name(spec)), rows_of(warehouse[spec].read()))
 
     write_orders(tmp_path / "inbox", "late.csv", ["11,1,3,0,9,30,Aple|fruit|123"])
     for _ in range(2):

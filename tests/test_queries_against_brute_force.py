@@ -407,3 +407,69 @@ def test_approx_similar_shoppers(spark, any_dir):
     assert len(set(result)) == len(result)
     assert set(result) <= qualifying
     assert len(qualifying) - len(result) <= math.ceil(0.1 * len(qualifying))
+
+
+def test_every_landed_file_is_accounted_for(spark, load_dir):
+    responses = read_rows(load_dir, "catalog_responses")
+    kept = plain.kept_items(responses)
+    products = [row for row in stored_products(load_dir) if row not in set(kept)] + kept
+    staged = plain.staged_lines(file_orders(load_dir), products)
+    lines = plain.grouped(staged, lambda line: line.source)
+
+    def account(kind, name, readable, departments):
+        status = "loaded" if readable else "rejected"
+        return kind, str(name), status, len(departments), departments.count(None)
+
+    expected = []
+    for response in responses:
+        items = plain.response_items(response)
+        departments = [item[2] for item in items or []]
+        expected.append(account("catalog", response["response_id"], items is not None, departments))
+    for file in read_rows(load_dir, "order_files"):
+        name, readable = file["file_name"], plain.read_file(file)[0] == "ok"
+        expected.append(account("orders", name, readable, [row.department for row in lines[name]]))
+    assert_same_rows(loads.landing_folder_ingest(spark, load_dir), expected)
+
+
+def test_a_withdrawn_load_leaves_what_the_other_loads_give(spark, any_dir):
+    def state(by_load):
+        lines = [line for own in by_load.values() for line in plain.as_lines(own)]
+        history = [row for own in by_load.values() for row in plain.bucket_rows(plain.as_lines(own))]
+        return Counter(
+            [("order_details", line.user_id, None) for line in lines]
+            + [("staging_user_category", row[0], None) for row in history]
+            + [("user_category", *row) for row in plain.categories(history).items()]
+            + [("user_segmentation", *row) for row in plain.segments(lines)]
+        )
+
+    by_load = plain.grouped(read_rows(any_dir, "order_details"), lambda row: row["load_id"])
+    withdrawn = sorted(by_load)[-2:-1]
+    before = state(by_load)
+    after = state({load: rows for load, rows in by_load.items() if load not in withdrawn})
+    changed = [(*key, before[key], after[key]) for key in before | after if before[key] != after[key]]
+    assert_same_rows(loads.warehouse_load_rollback(spark, any_dir), changed)
+
+
+def test_publications_send_each_fitting_fact_once(spark, load_dir):
+    def fitting(table):
+        limits = dict.fromkeys([*plain.HEADER[:4], "aisle", "department"], 100) | {"product": 200}
+        rows = read_rows(load_dir, table)
+        fit = (row for row in rows if all(plain.fits(row[name], n) for name, n in limits.items()))
+        return [row["add_to_cart_order"] for row in fit]
+
+    stored, staged = fitting("order_details"), fitting("staging_order_details")
+    result = rows_of(loads.database_incremental_publish(spark, load_dir))
+    states = [(1, stored, len(stored)), (2, stored + staged, len(staged)), (3, stored + staged, 0)]
+    assert_same_rows(
+        (row for row in result if row[2] == "order_details"),
+        (
+            (number, "public", "order_details", None, len(held), plain.total(held), n_sent)
+            for number, held, n_sent in states
+            if held
+        ),
+    )
+    second, third = ([row[1:-1] for row in result if row[0] == number] for number in (2, 3))
+    assert_same_rows(third, second)
+    lines = read_rows(load_dir, "order_details") + read_rows(load_dir, "staging_order_details")
+    segments = Counter(label for _, label in plain.segments(plain.as_lines(lines)))
+    assert {row[2]: row[3] for row in second if row[1] == "user_segmentation"} == segments

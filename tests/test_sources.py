@@ -12,9 +12,11 @@ from hypothesis import strategies as st
 
 from aislewise.plans.catalog import admit_items
 from aislewise.plans.ingest import admit_records
-from aislewise.sources.catalog import read_response_folder
+from aislewise.session import temporary_settings
+from aislewise.sources.catalog import parse_responses, read_response_folder
 from aislewise.sources.database import embedded_database
-from aislewise.sources.file_folders import cut_large_files, read_file_folder, restore_file_folder
+from aislewise.sources.file_folders import read_file_folder, restore_file_folder
+from aislewise.sources.file_pieces import cut_large_files
 from aislewise.sources.order_files import UTF_8, accepted_records, parse_order_files
 from aislewise.storage.scratch import materialize
 from aislewise.storage.tables import REJECTED_CATALOG, REJECTED_RECORDS
@@ -84,44 +86,78 @@ def test_rejected_files_and_records_are_quarantined(spark, warehouse):
     )
 
 
-def test_a_folder_gives_files_under_their_own_names(spark, tmp_path):
-    names = ["plain.csv", "with space (1).csv", "[2] 100%41.csv"]
-    for name in names:
-        (tmp_path / name).write_bytes(name.encode())
-    found = rows_of(read_file_folder(spark, str(tmp_path)), "file_name", "content")
-    assert_same_rows(found, [(name, name.encode()) for name in names])
+def test_a_folder_gives_every_file_under_its_own_name(spark, tmp_path):
+    names = ["plain.csv", "with space (1).csv", "[2] 100%41.csv", "_late.csv", ".x.csv"]
+    contents = {name: name.encode() for name in names} | {"empty.csv": b"", "_empty": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    for wanted in (None, names[2:]):
+        found = rows_of(read_file_folder(spark, str(tmp_path), names=wanted), "file_name", "content")
+        assert_same_rows(found, [(name, contents[name]) for name in wanted or contents])
 
 
-@pytest.mark.parametrize("piece_bytes", [97, 1000])
-def test_a_large_file_is_cut_between_records(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize("piece_bytes", [31, 1000])
+def test_files_give_the_same_records_whole_and_in_pieces(spark, tmp_path, piece_bytes):
     rng = random.Random(0)
     text = io.StringIO()
-    for _ in range(200):
+    for number in range(200):
         lengths = [rng.randrange(6) for _ in range(6)] + [rng.choice([5, 300])]
         csv.writer(text).writerow("".join(rng.choices('ab",\n™', k=n)) for n in lengths)
-    contents = {"large 100%.csv": b"\n" + HEADER + text.getvalue().encode("cp1252"), "b": HEADER}
+        text.write('1,2,3,4,5,6,9" tray\n\ntoo,short\n' if number % 7 == 0 else "")
+    records = text.getvalue().encode("cp1252")
+    noise = [b"1,2,3,4,5,6,", b'"', b'""', b",", b"\n", b"\r\n", b"\r", b"x"]
+    contents = {
+        "large [100%] a+b.csv": b"\n" * 50 + HEADER + records,
+        "_hidden.csv": HEADER + records + b"1,2,3,4,5,6,no line end\r",
+        "bad header": b"a,b\n" + records,
+        "marked": b"\xef\xbb\xbf" + HEADER + records,
+        "long header": b'"' + b"note\n" * 14_000 + b'",' + HEADER + b"0,1,2,3,4,5,6,7\n" * 90,
+        "never closed": HEADER + b'1,2,3,4,5,6,"open\n' + b"1,2,3,4,5,6,7\n" * 90,
+        "blank": b"\r\n" * 600,
+        **{f"noise {n}": HEADER + b"".join(rng.choices(noise, k=900)) for n in range(8)},
+    }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
+    # Only Hadoop can resolve this path, and only with the session's settings.
+    mount = f"fs.viewfs.mounttable.pieces{piece_bytes}.link./in"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
 
     archive = materialize(files(spark, contents))
-    expected = rows_of(parse_order_files(archive).drop("record_pos"))
-    assert len(expected) == 200
-    from_folder = read_file_folder(spark, str(tmp_path), piece_bytes)
-    for pieces in (from_folder, cut_large_files(archive, piece_bytes)):
-        assert max(len(row.content) for row in pieces.collect()) < piece_bytes + 700
-        assert_same_rows(parse_order_files(pieces).drop("record_pos"), expected)
+    expected = rows_of(parse_order_files(archive))
+    assert sum(row[0].startswith("large") for row in expected) == 200 + 2 * 29
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        from_folder = read_file_folder(spark, f"viewfs://pieces{piece_bytes}/in", piece_bytes)
+    for pieces in map(materialize, (from_folder, cut_large_files(archive, piece_bytes))):
+        large = pieces.where("startswith(file_name, 'large')")
+        assert max(len(row.content) for row in large.collect()) < piece_bytes + 900
+        assert_same_rows(parse_order_files(pieces), expected)
 
 
 def test_restoring_an_archive_writes_inside_a_new_folder_only(spark, tmp_path):
-    archive = files(spark, {"a (1).csv": b"\xff", "../escape.csv": b"x", "empty.csv": b""})
+    landing = {"a (1).csv": b"\xff", "empty.csv": b"", "_b [2].csv": b"b"}
+    archive = files(spark, landing | {"../escape.csv": b"x", "..": b"y"})
     folder = tmp_path / "new folder"
     left = restore_file_folder(archive, str(folder))
-    assert [path.read_bytes() for path in tmp_path.rglob("*.csv")] == [b"\xff"]
-    assert sorted(rows_of(left, "file_name")) == [("../escape.csv",), ("empty.csv",)]
+    assert {path.name: path.read_bytes() for path in tmp_path.rglob("*.csv")} == landing
+    assert sorted(rows_of(left, "file_name")) == [("..",), ("../escape.csv",)]
     with pytest.raises(FileExistsError):
         restore_file_folder(archive, str(folder))
 
 
+def test_a_body_must_be_exactly_one_json_document_with_an_object_as_its_first_result(spark):
+    result = '{"items": [{"product_name": "Tea"}]}'
+    whole = f'{{"results": [{result}, "anything"]}}'
+    bodies = [
+        f" {whole}\n",
+        *(whole + tail for tail in (',"x":1', ',"complete":true}', "]", f",{whole}", "x")),
+        f'{{"results": [{result}], "n": NaN}}',
+        json.dumps({"results": [result]}),
+    ]
+    responses = frame(spark, "catalog_responses", [(i, NOW, b) for i, b in enumerate(bodies)])
+    found = sorted(rows_of(parse_responses(responses), "response_id", "reason"))
+    assert found == [(0, None), *((i, "unreadable_response") for i in range(1, len(bodies)))]
+
+
 def test_catalog_documents_are_read_in_order_and_rejects_quarantined(spark, tmp_path, warehouse):
     items = [{"Product_Name": " Tea\xa0", "AISLE": ""}, None, {"product_name": "x" * 201}]
     folder = tmp_path / "responses"

@@ -7,17 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aislewise.errors import WarehouseError
+from aislewise.operators.segments import segment_users
+from aislewise.plans.landing import LOADED_FILES, order_file_accounts
 from aislewise.queries import streams
-from aislewise.sources.file_folders import stream_file_folder
-from aislewise.storage.tables import ORDER_DETAILS
+from aislewise.storage.tables import ORDER_DETAILS, USER_SEGMENTATION
 from aislewise.storage.warehouse import Table, WriteId
-from aislewise.streaming.orders import LOADED_FILES, start_file_ingest
+from aislewise.streaming import users
+from aislewise.streaming.orders import start_archive_ingest, start_folder_ingest
 from aislewise.streaming.replay import replay
 from aislewise.streaming.runner import start_stream
 from aislewise.streaming.upserts import current_rows, upsert_batch
 from aislewise.streaming.users import LIVE_CATEGORIES
 from tests.brute_force import ORDER_COLUMNS
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, lines_frame, physical_plan, rows_of
 
 
 @pytest.mark.parametrize(
@@ -80,7 +82,7 @@ def test_a_replay_delivers_every_row_once_in_three_batches_and_two_runs(spark, w
 def test_a_stream_refuses_to_start_without_its_checkpoint(spark, warehouse, tmp_path):
     warehouse[LOADED_FILES].truncate(WriteId("stream into loaded_files", 4))
     with pytest.raises(WarehouseError, match="checkpoint"):
-        start_file_ingest(warehouse, stream_file_folder(spark, str(tmp_path)))
+        start_folder_ingest(warehouse, str(tmp_path))
 
 
 def test_a_file_name_is_loaded_once_and_later_batches_get_greater_keys(spark, warehouse):
@@ -88,8 +90,9 @@ def test_a_file_name_is_loaded_once_and_later_batches_get_greater_keys(spark, wa
         content = f"{','.join(ORDER_COLUMNS)}\n{order_id},1,1,0,9,7,a|b|1~c|d|2"
         return name, datetime(2024, 3, 4), content.encode()
 
-    files = frame(spark, "order_files", [file("a", 1), file("b", 2), file("a", 3)]).coalesce(1)
-    replay(files, partial(start_file_ingest, warehouse), batches_per_run=(1, 1, 1))
+    archive = frame(spark, "order_files", [file("a", 1), file("b", 2)])
+    arrivals = spark.createDataFrame([("a",), ("b",), ("a",)], "file_name string").coalesce(1)
+    replay(arrivals, partial(start_archive_ingest, warehouse, archive), batches_per_run=(1, 1, 1))
     stored = warehouse[ORDER_DETAILS].read().sort(ORDER_DETAILS.key)
     assert rows_of(stored, "order_id", "load_id") == [("1", 1), ("1", 1), ("2", 2), ("2", 2)]
 
@@ -103,3 +106,47 @@ def test_upserts_are_compacted_without_changing_the_rows(spark, warehouse):
         expected.update(zip(users, rows))
         assert_same_rows(current_rows(table), expected.values())
         assert len(table.paths()) <= 2
+
+
+def test_a_watched_folder_gives_large_empty_and_hidden_files_once(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    header, record = ",".join(ORDER_COLUMNS), '\n1,1,1,0,9,7,"a\n9"" tray|b|1"'
+    for landed in ({"large [1].csv": 200, "empty.csv": None}, {"_x.csv": 2, ".x.csv": 3}, {}):
+        for name, n_records in landed.items():
+            (inbox / name).write_text(header + record * n_records if n_records else "")
+        start_folder_ingest(warehouse, str(inbox), piece_bytes=500).awaitTermination()
+    assert_same_rows(
+        order_file_accounts(warehouse).drop("n_no_department"),
+        [
+            ("large [1].csv", "loaded", 200),
+            ("empty.csv", "rejected", 0),
+            ("_x.csv", "loaded", 2),
+            (".x.csv", "loaded", 3),
+        ],
+    )
+
+
+def test_one_order_neither_rereads_all_sizes_nor_rewrites_other_slots(
+    spark, warehouse, monkeypatch, capsys
+):
+    changes = [
+        {"order_id": str(n), "user_id": str(n % 50), "days_since_prior_order": n % 31, "quantity": n}
+        for n in range(600)
+    ]
+    warehouse[ORDER_DETAILS].append(lines_frame(spark, *changes))
+    users._start_from_stored_lines(warehouse, users.DEFAULT_RULES)
+    published = warehouse[USER_SEGMENTATION]
+    files_before = set(published.read().inputFiles())
+
+    read, changes_of = [], users._histogram_changes
+    monkeypatch.setattr(
+        users, "_histogram_changes", lambda parts, new: read.append(parts) or changes_of(parts, new)
+    )
+    users.add_to_segments(warehouse, lines_frame(spark, changes[25]), WriteId("test", 1))
+    assert "GreaterThanOrEqual(order_id,25)" in physical_plan(read[0], capsys)
+    assert read[0].count() == 1
+    assert 0 < len(files_before - set(published.read().inputFiles())) <= 2
+    assert len(files_before) == spark.sparkContext.defaultParallelism
+    expected = segment_users(lines_frame(spark, *changes, changes[25]))
+    assert_same_rows(published.read(trail=True).select(expected.columns), rows_of(expected))
