@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bands_for(similarity: float, rows: int, miss_rate: float) -> int:
-    """How many bands of ``rows`` hashes miss a pair of this Jaccard similarity rarely enough."""
-    if similarity >= 1:
-        return 1
-    return math.ceil(math.log(miss_rate) / math.log(1 - similarity**rows))
-
-
 def band_keys(tokens: Column | str, bands: int, rows: int) -> Column:
     """One key per band for a non-empty array of 64-bit hashes.
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from aislewise.schemas import DOUBLE, TEXT
 
-MAX_CLASSES = 1000
 # One example in this many is held out from training, to measure the model on.
 _HELD_OUT_EVERY = 5
 
@@ -33,12 +32,10 @@ def classify(
     """Learn ``label`` from the ``features`` of ``training``, and apply that to ``examples``.
 
     Adds the ``predicted`` label and ``chances``, a map from each learned label to its probability.
-    Both are null if there is nothing to learn from.
+    Both are null if there is nothing to learn from. The labels come from a list that the caller's
+    rules fix, not from the data.
     """
-    distinct = training.select(label).distinct().limit(MAX_CLASSES + 1)
-    classes = sorted(row[label] for row in distinct.collect())
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many to be a class")
+    classes = sorted(row[label] for row in training.select(label).distinct().collect())
     if not classes:
         return examples.withColumns(
             {"predicted": F.lit(None).cast(TEXT), "chances": F.lit(None).cast("map<string,double>")}

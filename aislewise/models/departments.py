@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.models.classification import classify, train_or_test
+from aislewise.models.classification import train_or_test
+from aislewise.operators.joins import join_lookup
 from aislewise.storage.scratch import materialize
 
-_N_FEATURES = 1 << 15
+_SMOOTHING = 0.3
+# How many distinct words the smoothing allows for, seen or not.
+_VOCABULARY = 1 << 15
 
 
 def usual_value(lines: DataFrame, column: str) -> DataFrame:
@@ -39,19 +40,42 @@ def suggest_departments(lines: DataFrame) -> DataFrame:
     products = materialize(usual_value(lines, "department")).withColumns(
         {"role": role, "terms": _terms(F.col("product_upper"))}
     )
-    hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True
+    choices = _naive_bayes(products.where(F.col("role") == "train"), products)
+    known = products.selectExpr("product_upper", "department AS known_department", "role")
+    return known.join(choices, "product_upper", "left")
+
+
+def _naive_bayes(training: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's ``predicted_department``, and its posterior probability as ``confidence``.
+
+    The model is a table of word counts, so any number of departments will do. A product chooses
+    among those that have used one of its words, and the largest one.
+    """
+    departments = materialize(
+        training.groupBy("department").agg(
+            F.count("*").alias("n_products"), F.sum(F.size("terms")).alias("n_words")
+        )
+    )
+    counts = training.withColumn("term", F.explode("terms")).groupBy("term", "department").count()
+    largest = departments.orderBy(F.desc("n_products"), "department").limit(1)
+    model = counts.union(largest.selectExpr("''", "department", "0L"))
+    model = join_lookup(model, departments, ["department"])
+
+    terms = F.explode(F.array_append("terms", "")).alias("term")
+    words = products.select("product_upper", F.size("terms").alias("n_terms"), terms)
+    unseen = F.log(_SMOOTHING / (F.col("n_words") + _SMOOTHING * _VOCABULARY))
+    base = F.max(F.log("n_products") + F.col("n_terms") * unseen)
+    scores = (
+        join_lookup(words, model, ["term"], "inner")
+        .groupBy("product_upper", "department")
+        .agg(F.round(base + F.sum(F.log1p(F.col("count") / _SMOOTHING)), 9).alias("score"))
+        .withColumn("lag", F.max("score").over(Window.partitionBy("product_upper")) - F.col("score"))
     )
-    examples = hashing.transform(products)
-    training = examples.where(F.col("role") == "train")
-    return classify(NaiveBayes(smoothing=0.3), training, "department", examples).select(
-        "product_upper",
-        F.col("department").alias("known_department"),
-        "role",
-        F.col("predicted").alias("predicted_department"),
-        F.col("chances")[F.col("predicted")].alias("confidence"),
+    return scores.groupBy("product_upper").agg(
+        F.min(F.struct("lag", "department"))["department"].alias("predicted_department"),
+        (1 / F.sum(F.exp(-F.col("lag")))).alias("confidence"),
     )
 
 
 def _terms(name: Column) -> Column:
-    return F.regexp_extract_all(name, F.lit(r"\p{L}{2,}"), 0)
+    return F.array_distinct(F.regexp_extract_all(name, F.lit(r"\p{L}{2,}"), 0))

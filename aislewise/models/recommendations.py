@@ -6,30 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.models.departments import usual_value
-from aislewise.models.tastes import DepartmentAxes, cluster_profiles
+from aislewise.models.tastes import cluster_profiles, department_profiles
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.keys import number_rows
 from aislewise.storage.scratch import materialize
 
-# A user's taste is blended with this many purchases of an average user, so that a short history
-# moves the offers only a little.
-_PRIOR_PURCHASES = 30
 
-
-def recommend_products(lines: DataFrame, n_offers: int = 10, n_tastes: int = 8) -> DataFrame:
+def recommend_products(
+    lines: DataFrame, n_offers: int = 10, n_tastes: int = 8, prior_purchases: int = 30
+) -> DataFrame:
     """The best ``n_offers`` products that each user has not bought, with ``place`` and ``score``.
 
     Users are clustered by the departments of their distinct products. Each cluster ranks all
     products by buyers, times how much more than average it buys in their department. A user gets
     the first gaps that their purchases leave in that ranking, so no user is scored against the
     whole catalog and the work grows with the purchases only.
+
+    A user's taste is blended with ``prior_purchases`` of an average user, so that a short history
+    moves the offers only a little. Compare settings with :func:`backtest`.
     """
     bought = lines.where("user_id IS NOT NULL AND product IS NOT NULL")
     departments = usual_value(bought, "department").fillna({"department": ""}).drop("first_key")
     distinct = bought.select("user_id", F.upper("product").alias("product_upper")).distinct()
     purchases = materialize(join_lookup(distinct, departments, ["product_upper"]))
 
-    users, scored = _learn_tastes(purchases, n_tastes)
+    users, scored = _learn_tastes(purchases, n_tastes, prior_purchases)
     numbered = number_rows(scored, "position", 0, ["cluster", F.desc("score"), "product_upper"])
     n_products = numbered.count() // n_tastes
     ranking = numbered.withColumn("rank", F.try_mod("position", F.lit(n_products)))
@@ -48,25 +49,37 @@ def with_hits(offers: DataFrame, later_lines: DataFrame) -> DataFrame:
     return checked.select(*offers.columns, F.col("hit").isNotNull().alias("hit"))
 
 
-def _learn_tastes(purchases: DataFrame, n_tastes: int) -> tuple[DataFrame, DataFrame]:
+def backtest(lines: DataFrame, **settings: int) -> int:
+    """How many offers that are made without the last stored load were bought in that load."""
+    last_load = lines.agg(F.max("load_id")).first()[0]
+    offers = recommend_products(lines.where(F.col("load_id") < last_load), **settings)
+    return with_hits(offers, lines.where(F.col("load_id") == last_load)).where("hit").count()
+
+
+def _learn_tastes(
+    purchases: DataFrame, n_tastes: int, prior_purchases: int
+) -> tuple[DataFrame, DataFrame]:
     """Each user's ``cluster``, and each product's ``score`` in each cluster."""
-    axes = DepartmentAxes.of(purchases)
-    per_axis = dict(purchases.groupBy(axes.axis).count().collect())
-    shares = [per_axis.get(axis, 0) / sum(per_axis.values()) for axis in range(axes.size)]
-    average = F.lit(shares).cast("array<double>")
-
-    trust = F.col("total") / (F.col("total") + _PRIOR_PURCHASES)
-    blended = F.zip_with("profile", average, lambda own, usual: usual + trust * (own - usual))
-    profiles = axes.profiles(purchases, F.lit(1)).withColumn("profile", blended)
-    users, taste = cluster_profiles(profiles, n_tastes)
-
-    scores = (
-        purchases.groupBy("product_upper", "department")
-        .agg(F.count("*").alias("n_buyers"))
+    trust = F.col("total") / (F.col("total") + prior_purchases)
+    profiles = department_profiles(purchases, F.lit(1))
+    users = cluster_profiles(profiles, n_tastes, trust)
+    clusters = users.groupBy("cluster").agg(F.count("*").alias("n"), F.avg(trust).alias("trust"))
+    members = profiles.join(users.drop("total"), "user_id")
+    liked = members.groupBy("cluster", "department").agg(F.sum(trust * F.col("share")).alias("own"))
+
+    usual = F.try_divide("count", F.lit(purchases.count()))
+    lift = 1 - F.col("trust") + F.coalesce("own", F.lit(0)) / F.col("n") / usual
+    lifts = (
+        purchases.groupBy("department")
+        .count()
         .withColumn("cluster", F.explode(F.sequence(F.lit(0), F.lit(n_tastes - 1))))
-        .withColumn("score", F.col("n_buyers") * taste[axes.axis] / average[axes.axis])
+        .join(liked, ["cluster", "department"], "left")
+        .join(clusters, "cluster", "left")
+        .select("cluster", "department", lift.alias("lift"))
     )
-    return users.select("user_id", "cluster"), scores.select("cluster", "product_upper", "score")
+    buyers = purchases.groupBy("product_upper", "department").count()
+    scores = join_lookup(buyers, lifts, ["department"], "inner")
+    return users.drop("total"), scores.selectExpr("cluster", "product_upper", "count * lift score")
 
 
 def _first_free_ranks(owned: DataFrame, n_products: int, n_offers: int) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.logic import first_match
@@ -15,41 +13,42 @@ from aislewise.operators.matching import with_name_known
 from aislewise.reports.market_basket import basket_items
 from aislewise.storage.scratch import materialize
 
-_DIMENSIONS = 256
-# About the most products on either side of one comparison in one task.
-TILE_SIDE = 2000
-
 
 def find_substitutes(
     lines: DataFrame,
     catalog: DataFrame,
     n_substitutes: int = 3,
     idle_loads: int = 2,
-    tile_side: int = TILE_SIDE,
+    max_silence_chance: float = 0.001,
 ) -> DataFrame:
     """The best stand-ins, by ``place``, for each ordered product that is unknown or retired.
 
-    A product is ``unknown`` if the catalog lacks its name, and ``retired`` if none of the last
-    ``idle_loads`` loads sold it. Its stand-ins are catalog products from the same aisle that still
-    sell. ``similarity`` is the cosine between the companions that the two attract in baskets.
-    Products that never shared a basket give no evidence and get no rows.
+    A product is ``unknown`` if the catalog lacks its name. It is ``retired`` if none of the last
+    ``idle_loads`` loads sold it although it sold so well before that this ``silence_chance`` is at
+    most ``max_silence_chance``. Its stand-ins are catalog products from the same aisle that still
+    sell and share a companion with it. ``similarity`` is the exact cosine between the companions
+    that the two attract in baskets.
     """
-    products = number_items(_product_states(lines, catalog, idle_loads))
+    products = number_items(_product_states(lines, catalog, idle_loads, max_silence_chance))
     matrix = materialize(cooccurrence_matrix(basket_items(lines, F.upper("product")), products))
-    vectors = _companion_vectors(matrix_cells(matrix).where("node <> neighbour"))
-    described = materialize(products.join(vectors, "item_id"))
+    compared = products.where("status IS NOT NULL OR selling").selectExpr(
+        "item_id AS node", "aisle", "status IS NOT NULL AS wanted"
+    )
+    cosines = _cosines_in_aisle(materialize(_companions(matrix, compared)))
 
-    place = Window.partitionBy("item").orderBy(F.desc("similarity"), "substitute")
+    names = products.selectExpr("item_id AS offer", "item AS substitute")
+    place = Window.partitionBy("node").orderBy(F.desc("similarity"), "substitute")
     return (
-        _nearest_in_aisle(described, n_substitutes, tile_side)
+        join_lookup(cosines, names, ["offer"])
         .withColumn("place", F.row_number().over(place))
         .where(F.col("place") <= n_substitutes)
-        .join(described, "item")
+        .join(products.withColumnRenamed("item_id", "node"), "node")
         .select(
             F.col("item").alias("product_upper"),
             "status",
             "aisle",
             F.col("frequency").alias("n_lines"),
+            "silence_chance",
             "place",
             "substitute",
             "similarity",
@@ -57,84 +56,48 @@ def find_substitutes(
     )
 
 
-def _product_states(lines: DataFrame, catalog: DataFrame, idle_loads: int) -> DataFrame:
-    recent = lines.select("load_id").distinct().orderBy(F.desc("load_id")).limit(idle_loads)
-    recent_loads = [row.load_id for row in recent.collect()]
+def _product_states(
+    lines: DataFrame, catalog: DataFrame, idle_loads: int, max_silence_chance: float
+) -> DataFrame:
+    recent = dict(lines.groupBy("load_id").count().orderBy(F.desc("load_id")).take(idle_loads))
+    earlier_share = 1 - sum(recent.values()) / max(1, lines.count())
     sales = lines.groupBy(F.upper("product").alias("product_upper")).agg(
         F.count("*").alias("frequency"),
-        F.bool_or(F.col("load_id").isin(recent_loads)).alias("selling"),
+        F.bool_or(F.col("load_id").isin(list(recent))).alias("selling"),
     )
+    # The chance that all lines of a product in steady demand fall into the earlier loads.
+    chance = F.when(~F.col("selling"), F.pow(F.lit(earlier_share), "frequency"))
     products = usual_value(lines, "aisle").join(sales, "product_upper")
-    status = first_match([(~F.col("name_known"), "unknown"), (~F.col("selling"), "retired")])
+    tests = [(~F.col("name_known"), "unknown"), (chance <= max_silence_chance, "retired")]
     return with_name_known(products, "product_upper", catalog).select(
-        F.col("product_upper").alias("item"), "aisle", "frequency", status.alias("status")
+        F.col("product_upper").alias("item"),
+        "aisle",
+        "frequency",
+        "selling",
+        chance.alias("silence_chance"),
+        first_match(tests).alias("status"),
     )
 
 
-def _companion_vectors(edges: DataFrame) -> DataFrame:
-    """Each product's companions, weighted by positive mutual information and hashed with signs."""
-    strengths = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
+def _companions(matrix: DataFrame, products: DataFrame) -> DataFrame:
+    """The products that each of ``products`` meets more often than by chance, and its ``surprise``."""
+    partial = F.expr("zip_with(neighbours, weights, (other, n) -> if(other = node, 0, n))")
+    meetings = F.aggregate(partial, F.lit(0).cast("bigint"), lambda a, b: a + b)
+    strengths = materialize(matrix.groupBy("node").agg(F.sum(meetings).alias("strength")))
     total = strengths.agg(F.sum("strength")).first()[0] or 0
-    weighted = join_lookup(edges, strengths, ["node"], "inner")
-    weighted = join_lookup(weighted, strengths.toDF("neighbour", "other"), ["neighbour"], "inner")
+    rows = join_lookup(matrix, products.join(strengths, "node"), ["node"], "inner")
+    edges = matrix_cells(rows).where("node <> neighbour")
+    weighted = join_lookup(edges, strengths.toDF("neighbour", "other"), ["neighbour"], "inner")
     # Adding one to both counts keeps single meetings of rare products from dominating.
     expected = F.col("strength") * F.try_divide("other", F.lit(total))
-    surprise = F.log1p("weight") - F.log1p(expected)
-    code = F.xxhash64("neighbour")
-    return (
-        weighted.where(surprise > 0)
-        .groupBy(F.col("node").alias("item_id"), F.pmod(code, _DIMENSIONS).alias("axis"))
-        .agg(F.sum(F.signum(code) * surprise).alias("value"))
-        .groupBy("item_id")
-        .agg(F.collect_list(F.struct("axis", "value")).alias("vector"))
-    )
-
-
-def _nearest_in_aisle(products: DataFrame, limit: int, tile_side: int) -> DataFrame:
-    """The closest offers for each wanted product within each tile of its aisle.
-
-    Large aisles are cut into tiles, and a task emits only the best of each matrix product.
-    """
-    wanted = F.col("status").isNotNull()
-    strips = products.groupBy("aisle").agg(
-        F.ceil(F.count_if(wanted) / tile_side).alias("n_rows"),
-        F.ceil(F.count_if(~wanted) / tile_side).alias("n_columns"),
-    )
-    tiled = join_lookup(products, strips.where("n_rows > 0 AND n_columns > 0"), ["aisle"], "inner")
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("item"), F.col(count))
-
-    def all_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def side(rows: DataFrame, row: Column, column: Column) -> GroupedData:
-        placed = rows.select("aisle", "item", "vector", row.alias("row"), column.alias("column"))
-        # Both sides come from one frame, and a cogroup needs them to have columns of their own.
-        return placed.toDF(*placed.columns).groupBy("aisle", "row", "column")
-
-    def nearest(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by("item")
-        cosines = _unit_rows(left["vector"]) @ _unit_rows(right["vector"]).T
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, :limit]
-        rows, columns = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-        return pa.table(
-            {
-                "item": left["item"].take(rows),
-                "substitute": right["item"].take(columns),
-                "similarity": cosines[rows, columns].round(9),
-            }
-        )
-
-    demand = side(tiled.where(wanted), one_of("n_rows"), all_of("n_columns"))
-    supply = side(tiled.where(~wanted), all_of("n_rows"), one_of("n_columns"))
-    schema = "item string, substitute string, similarity double"
-    return demand.cogroup(supply).applyInArrow(nearest, schema)
+    surprise = (F.log1p("weight") - F.log1p(expected)).alias("surprise")
+    return weighted.select("aisle", "neighbour", "node", "wanted", surprise).where("surprise > 0")
 
 
-def _unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
-    lists = vectors.combine_chunks()
-    axes, values = (field.to_numpy() for field in lists.flatten().flatten())
-    matrix = np.zeros((len(lists), _DIMENSIONS))
-    matrix[np.repeat(np.arange(len(lists)), lists.value_lengths()), axes] = values
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+def _cosines_in_aisle(companions: DataFrame) -> DataFrame:
+    """The ``similarity`` of each wanted ``node`` and ``offer``, through an index of companions."""
+    lengths = companions.groupBy("node").agg(F.expr("sqrt(sum(surprise * surprise)) AS length"))
+    units = join_lookup(companions, lengths, ["node"]).withColumn("x", F.expr("surprise / length"))
+    offers = units.where("NOT wanted").selectExpr("aisle", "neighbour", "node AS offer", "x AS y")
+    met = join_lookup(units.where("wanted"), offers, ["aisle", "neighbour"], "inner")
+    return met.groupBy("node", "offer").agg(F.expr("round(sum(x * y), 9) AS similarity"))

@@ -1,64 +1,46 @@
-"""Groups of users with a similar mix of departments."""
+"""Groups of users with a similar mix of departments.
 
-from __future__ import annotations
+A profile is a user's rows of ``department`` and ``share``, so its size follows what the user
+bought and not how many departments there are.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.schemas import BIGINT, QUANTITY_SUM
+from aislewise.operators.joins import join_lookup
+from aislewise.operators.keys import number_rows
+from aislewise.schemas import BIGINT, QUANTITY_SUM, struct_of
 from aislewise.storage.scratch import materialize
 
-MAX_AXES = 256
-
-
-@dataclass(frozen=True)
-class DepartmentAxes:
-    """The coordinates of a profile: how many there are, and which one ``department`` counts for."""
 
-    size: int
-    axis: Column
+def department_profiles(purchases: DataFrame, weight: Column) -> DataFrame:
+    """Each user's ``total`` of a positive integer weight, and each department's ``share`` of it."""
+    sums = purchases.groupBy("user_id", "department").agg(F.sum(weight).alias("weight"))
+    totals = sums.withColumn("total", F.sum("weight").over(Window.partitionBy("user_id")))
+    return materialize(totals.selectExpr("user_id", "department", "total", "weight / total share"))
 
-    @classmethod
-    def of(cls, df: DataFrame) -> DepartmentAxes:
-        """One axis per department of ``df``; beyond ``MAX_AXES`` they share axes by hash."""
-        found = df.select("department").distinct().limit(MAX_AXES + 1).collect()
-        if len(found) > MAX_AXES:
-            return cls(MAX_AXES, F.pmod(F.hash("department"), MAX_AXES))
-        names = F.lit(sorted(row.department for row in found)).cast("array<string>")
-        return cls(len(found), (F.array_position(names, F.col("department")) - 1).cast("int"))
 
-    def profiles(self, df: DataFrame, weight: Column) -> DataFrame:
-        """Per user: the ``total`` of a positive integer weight, and its shares as ``profile``."""
-        sums = df.groupBy("user_id", self.axis.alias("axis")).agg(F.sum(weight).alias("weight"))
-        users = sums.groupBy("user_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("axis", "weight"))).alias("weights"),
-            F.sum("weight").alias("total"),
-        )
-        profile = F.transform(
-            F.sequence(F.lit(0), F.lit(self.size - 1)),
-            lambda axis: F.coalesce(F.col("weights")[axis], F.lit(0)) / F.col("total"),
-        )
-        return users.select("user_id", "total", profile.alias("profile"))
+def cluster_profiles(profiles: DataFrame, n_clusters: int, influence: Column) -> DataFrame:
+    """Each user's ``total`` and k-means ``cluster``, numbered from 0 without gaps.
 
-
-def cluster_profiles(profiles: DataFrame, n_clusters: int) -> tuple[DataFrame, Column]:
-    """Add a k-means ``cluster`` to each ``profile``; also gives the mean of a ``cluster``."""
-    points = materialize(profiles).withColumn("features", array_to_vector("profile"))
+    ``influence`` is how much a user counts when the centres are placed, in terms of their total.
+    """
+    axes = number_rows(profiles.select("department").distinct(), "axis", 0, ["department"])
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("entries")
+    users = join_lookup(profiles, axes, ["department"]).groupBy("user_id", "total").agg(entries)
+    features = _sparse_vector(axes.count(), F.col("entries.axis"), F.col("entries.share"))
+    points = materialize(users.withColumns({"features": features, "influence": influence}))
     if points.isEmpty():
-        return points.withColumn("cluster", F.lit(0)), F.array().cast("array<double>")
-    k_means = KMeans(k=n_clusters, maxIter=25, tol=1e-3, seed=1, predictionCol="centre")
-    assigned = k_means.fit(points).transform(points)
-    # The centres belong to the assignment before last, and some may have no member left.
-    means = sorted(assigned.groupBy("centre").agg(Summarizer.mean(F.col("features"))).collect())
-    centres = F.lit([centre for centre, _ in means])
-    cluster = (F.array_position(centres, F.col("centre")) - 1).cast("int")
-    table = F.from_json(F.lit(str([mean.tolist() for _, mean in means])), "array<array<double>>")
-    return assigned.withColumn("cluster", cluster), F.get(table, F.col("cluster"))
+        return points.select("user_id", "total", F.lit(0).alias("cluster"))
+    k_means = KMeans(k=n_clusters, maxIter=25, tol=1e-3, seed=1, weightCol="influence")
+    assigned = materialize(k_means.fit(points).transform(points)["user_id", "total", "prediction"])
+    used = sorted(row.prediction for row in assigned.select("prediction").distinct().collect())
+    cluster = (F.array_position(F.lit(used), F.col("prediction")) - 1).cast("int")
+    return assigned.select("user_id", "total", cluster.alias("cluster"))
 
 
 def cluster_shoppers(lines: DataFrame, n_clusters: int = 6) -> DataFrame:
@@ -66,12 +48,24 @@ def cluster_shoppers(lines: DataFrame, n_clusters: int = 6) -> DataFrame:
     quantity = F.col("add_to_cart_order")
     bought = lines.where("user_id IS NOT NULL AND department IS NOT NULL").where(quantity > 0)
     bought = bought.withColumn("department", F.lower("department"))
-    profiles = DepartmentAxes.of(bought).profiles(bought, (quantity * 100).cast(BIGINT))
-    users, mean = cluster_profiles(profiles, n_clusters)
-    squares = F.zip_with("profile", mean, lambda own, usual: (own - usual) ** 2)
-    return users.select(
-        "user_id",
-        F.expr("total * 0.01").cast(QUANTITY_SUM).alias("buy_total"),
-        "cluster",
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("distance"),
-    )
+    profiles = department_profiles(bought, (quantity * 100).cast(BIGINT))
+    users = cluster_profiles(profiles, n_clusters, F.lit(1.0))
+
+    members = profiles.join(users.drop("total"), "user_id")
+    sums = members.groupBy("cluster", "department").agg(F.sum("share").alias("sum"))
+    sizes = users.groupBy("cluster").count()
+    means = materialize(sums.join(sizes, "cluster").withColumn("mean", F.expr("sum / count")))
+    extents = means.groupBy("cluster").agg(F.expr("sum(mean * mean) norm"), F.expr("count(*) width"))
+    compared = join_lookup(members, means.join(extents, "cluster"), ["cluster", "department"])
+    # Each department of the mean in which the user bought nothing adds the square of its mean.
+    unbought = "if(count(*) = max(width), 0, greatest(max(norm) - sum(mean * mean), 0))"
+    distance = F.expr(f"sqrt(sum(pow(share - mean, 2)) + {unbought})").alias("distance")
+    buy_total = F.expr("total * 0.01").cast(QUANTITY_SUM).alias("buy_total")
+    return compared.groupBy("user_id", buy_total, "cluster").agg(distance)
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """MLlib has no function that makes sparse vectors, but Spark reads their layout from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    layout = F.struct(*(column.alias(name) for name, column in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(layout)), struct_of({"vector": VectorUDT()}))["vector"]

@@ -6,23 +6,24 @@ few items and very many baskets. Here each task counts on its own baskets and Sp
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislewise.operators.columns import union_all
 from aislewise.operators.cooccurrence import item_frequencies
 from aislewise.operators.joins import join_lookup
-from aislewise.operators.sizing import spread
+from aislewise.operators.sizing import estimated_bytes
 from aislewise.storage.scratch import materialize
 
-# The most counters that a task holds in one pass. A level with more candidates takes more passes.
-MAX_COUNTERS = 8_000_000
-_SETS_AT_ONCE = 1024
+# About the most candidates, and bytes of stored bitmaps, that meet in one task.
+MAX_COUNTERS = 500_000
+_BITMAP_BYTES = 32 << 20
+_SETS_AT_ONCE = 256
 
 
 def frequent_itemsets(
@@ -39,24 +40,29 @@ def frequent_itemsets(
     n_items = common.num_rows
     item_ids = pa.array(range(n_items), pa.int32())
     items = memberships.sparkSession.createDataFrame(common.append_column("item_id", item_ids))
-    bitmaps = spread(materialize(_basket_bitmaps(memberships, items, n_items)))
+    bitmaps = materialize(_basket_bitmaps(memberships, items, n_items))
 
     levels = []
-    pages = [np.empty((1, 0), dtype=np.int32)]
-    while found := [_frequent_extensions(bitmaps, page, n_items, min_baskets) for page in pages]:
-        levels.append(materialize(union_all(*found)))
-        pages = _pages(levels[-1], max(1, max_counters // max(1, n_items)))
+    candidates = items.select(F.array("item_id").alias("ids"))
+    while (n_candidates := candidates.count()) or not levels:
+        n_pages = max(1, math.ceil(n_candidates / max_counters))
+        supports = _supports(candidates, bitmaps, n_items, n_pages)
+        levels.append(materialize(supports.where(F.col("n_baskets") >= min_baskets)))
+        candidates = materialize(_next_candidates(levels[-1], len(levels)))
 
     names = F.lit(common["item"].to_pylist()).cast("array<string>")
     members = F.sort_array(F.transform("ids", lambda item_id: names[item_id]))
     return union_all(*levels).select(members.alias("items"), "n_baskets")
 
 
-def _pages(level: DataFrame, page_size: int) -> Iterator[np.ndarray]:
-    """The sets of a level in matrices of bounded size, each ordered by its last item."""
-    sets = (row.ids for row in level.select("ids").toLocalIterator())
-    while page := list(islice(sets, page_size)):
-        yield np.array(sorted(page, key=lambda ids: ids[-1]), dtype=np.int32)
+def _next_candidates(level: DataFrame, size: int) -> DataFrame:
+    """The sets with one item more, all of whose subsets of this ``size`` are in ``level``."""
+    split = level.selectExpr(f"slice(ids, 1, {size - 1}) AS stem", "element_at(ids, -1) AS last")
+    joined = split.join(split.toDF("stem", "later"), "stem").where("last < later")
+    extended = joined.selectExpr("concat(stem, array(last, later)) AS ids")
+    subsets = extended.selectExpr("ids", "explode(transform(ids, i -> array_remove(ids, i))) part")
+    frequent = subsets.join(level.selectExpr("ids AS part"), "part", "left_semi")
+    return frequent.groupBy("ids").count().where(F.col("count") > size).select("ids")
 
 
 def _basket_bitmaps(memberships: DataFrame, items: DataFrame, n_items: int) -> DataFrame:
@@ -75,37 +81,33 @@ def _basket_bitmaps(memberships: DataFrame, items: DataFrame, n_items: int) -> D
     return baskets.select("ids").mapInArrow(pack, "bitmap binary")
 
 
-def _frequent_extensions(
-    bitmaps: DataFrame, page: np.ndarray, n_items: int, min_baskets: int
-) -> DataFrame:
-    """The frequent sets that consist of a set of ``page`` and one later item."""
-    shared = bitmaps.sparkSession.sparkContext.broadcast(page)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = shared.value
-        counts = np.zeros((len(sets), n_items), dtype=np.int64)
-        for batch in batches:
-            for bitmap in batch["bitmap"]:
-                holds = np.frombuffer(bitmap.as_py(), dtype=np.uint64).reshape(n_items, -1)
-                for start in range(0, len(sets), _SETS_AT_ONCE):
-                    part = slice(start, start + _SETS_AT_ONCE)
-                    _add_supports(counts[part], sets[part], holds)
-        parents, additions = np.nonzero(counts)
-        ids = np.column_stack([sets[parents], additions]).astype(np.int32)
-        offsets = np.arange(len(ids) + 1, dtype=np.int32) * ids.shape[1]
-        extended = pa.ListArray.from_arrays(offsets, ids.ravel())
-        yield pa.record_batch({"ids": extended, "n_baskets": counts[parents, additions]})
-
-    partial = bitmaps.mapInArrow(count, "ids array<int>, n_baskets bigint")
-    totals = partial.groupBy("ids").agg(F.sum("n_baskets").alias("n_baskets"))
-    return totals.where(F.col("n_baskets") >= min_baskets)
-
-
-def _add_supports(counts: np.ndarray, sets: np.ndarray, holds: np.ndarray) -> None:
-    """Count the baskets that hold each set together with each item after its last."""
-    holds_set = np.bitwise_and.reduce(holds[sets], axis=1)
-    last_items = sets.max(axis=1, initial=-1)
-    for item in range(last_items[0] + 1, len(holds)):
-        earlier = np.searchsorted(last_items, item)
-        both = np.bitwise_count(holds_set[:earlier] & holds[item])
-        counts[:earlier, item] += both.sum(axis=1, dtype=np.int64)
+def _supports(candidates: DataFrame, bitmaps: DataFrame, n_items: int, n_pages: int) -> DataFrame:
+    """Each candidate's ``n_baskets``. A task counts one page of them on one stack of bitmaps."""
+    cores = bitmaps.sparkSession.sparkContext.defaultParallelism
+    n_stacks = max(math.ceil(cores / n_pages), estimated_bytes(bitmaps) // _BITMAP_BYTES)
+
+    def one_of(parts: int, column: str) -> Column:
+        return F.pmod(F.hash(column), F.lit(parts))
+
+    def all_of(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    def tiled(rows: DataFrame, page: Column, stack: Column) -> GroupedData:
+        return rows.select("*", page.alias("page"), stack.alias("stack")).groupBy("page", "stack")
+
+    def count(page: pa.Table, stack: pa.Table) -> pa.Table:
+        ids = page["ids"].combine_chunks()
+        counts = np.zeros(len(ids), dtype=np.int64)
+        for bitmap in stack["bitmap"] if len(ids) else []:
+            holds = np.frombuffer(bitmap.as_py(), dtype=np.uint64).reshape(n_items, -1)
+            sets = ids.flatten().to_numpy().reshape(len(ids), -1)
+            for start in range(0, len(sets), _SETS_AT_ONCE):
+                part = slice(start, start + _SETS_AT_ONCE)
+                holds_set = np.bitwise_and.reduce(holds[sets[part]], axis=1)
+                counts[part] += np.bitwise_count(holds_set).sum(axis=1, dtype=np.int64)
+        return pa.table({"ids": ids, "n_baskets": counts})
+
+    pages = tiled(candidates, one_of(n_pages, "ids"), all_of(n_stacks))
+    stacks = tiled(bitmaps, all_of(n_pages), one_of(n_stacks, "bitmap"))
+    partial = pages.cogroup(stacks).applyInArrow(count, "ids array<int>, n_baskets bigint")
+    return partial.groupBy("ids").agg(F.sum("n_baskets").alias("n_baskets"))

@@ -16,7 +16,7 @@ from aislewise.storage.scratch import materialize
 
 _BANDS = 20
 _ROWS_PER_BAND = 5
-# A bucket with more catalog names than this tells little, and is left to the exact search.
+# A name that falls into a bucket with more catalog names than this gets the exact search.
 _MAX_BUCKET = 16
 
 
@@ -27,16 +27,19 @@ def with_likely_candidate(
 
     Each distinct ``name`` is scored against the few catalog names that share a MinHash band of its
     trigrams. If the best of those reaches ``trusted`` it is taken, though a better one may exist.
-    All other names get the exact search, so no name with a candidate is left without one.
+    All other names get the exact search, as do those with too many look-alikes to score one by
+    one. So no name with a candidate is left without one.
     """
     candidates = _in_buckets(spread(candidate_names(catalog, cutoff)), "candidate")
     postings = materialize(candidates)
     crowded = postings.groupBy("bucket").count().where(F.col("count") > _MAX_BUCKET)
-    index = join_lookup(postings, crowded, ["bucket"], "left_anti")
+    listed = join_lookup(postings, crowded, ["bucket"], "left_anti")
+    index = listed.unionByName(crowded, allowMissingColumns=True)
 
     met = join_lookup(_in_buckets(names.select("name"), "name"), index, ["bucket"])
     cores = names.sparkSession.sparkContext.defaultParallelism
-    shortlists = met.groupBy("name").agg(F.collect_set("candidate").alias("shortlist"))
+    shortlist = F.when(F.count("count") == 0, F.collect_set("candidate")).otherwise(F.array())
+    shortlists = met.groupBy("name").agg(shortlist.alias("shortlist"))
 
     @F.arrow_udf("score double, candidate string")
     def best_of(shortlist: pa.Array, name: pa.Array) -> pa.Array:

@@ -1,13 +1,10 @@
-"""Similarity join of sets, by locality-sensitive hashing and exact verification."""
+"""Similarity join of sets, by prefix filtering and exact verification."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.minhash import band_keys, bands_for
 from aislewise.functions.text import fingerprint
 from aislewise.operators.columns import with_columns_once
 from aislewise.operators.joins import join_lookup
@@ -15,35 +12,29 @@ from aislewise.operators.keys import with_distinct_keys
 from aislewise.operators.sizing import spread, task_count
 from aislewise.storage.scratch import materialize
 
-# Buckets with more sets than this are compared in tiles of about this side, in separate tasks.
+# Items that more sets than this begin with are compared in tiles of about this side.
 TILE_SIDE = 1000
-# Bucket sizes are estimated from a share of the sets that leaves about this many per tile side.
-# The estimate decides only how the work is divided, never which sets are compared.
-_PROBES_PER_TILE_SIDE = 20
-# With each further hash in a band, unrelated sets meet about this many times less often.
-_THINNING_PER_ROW = 12
-# Bands are made just long enough for a set to meet about this many others by chance in each.
-_CHANCE_MEETINGS = 64
+
+_WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 
 def similar_sets(
     memberships: DataFrame,
     threshold: float,
     min_size: int = 1,
-    miss_rate: float = 0.03,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Pairs of owners whose sets of items have a Jaccard similarity of at least ``threshold``.
 
     Takes ``(owner, item)``, with items given as 64-bit hashes, and returns the exact ``n_shared``
-    and ``similarity`` of ``owner_a`` and ``owner_b``. A pair right at the threshold is missed with
-    probability ``miss_rate``, closer pairs far less often. Identical sets are searched once.
+    and ``similarity`` of ``owner_a`` and ``owner_b``. No pair is missed, and identical sets are
+    searched once.
     """
     owned = materialize(_sets_by_owner(memberships, threshold, min_size))
     distinct = owned.groupBy("digest").agg(F.first("items").alias("items"))
     sets = materialize(with_distinct_keys(distinct, "set_id", 0))
 
-    pairs = _candidate_pairs(_signatures(sets, threshold, miss_rate), threshold, tile_side)
+    pairs = _candidate_pairs(_prefix_entries(sets, threshold), threshold, tile_side)
     pairs = spread(materialize(pairs))
     for side in "ab":
         contents = sets.toDF(*(f"{name}_{side}" for name in sets.columns))
@@ -64,7 +55,7 @@ def similar_sets(
 
 
 def _sets_by_owner(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Each owner's sorted ``items`` and their ``digest``.
+    """Each owner's ``items``, rarest first, and their ``digest``.
 
     A set holds each item once, so it does not grow with its owner's rows. And an owner with so many
     items that even the runner-up is too small to resemble them, such as a shared guest account, can
@@ -74,41 +65,41 @@ def _sets_by_owner(memberships: DataFrame, threshold: float, min_size: int) -> D
     largest = distinct.groupBy("owner").count().orderBy(F.desc("count")).limit(2).collect()
     if len(largest) == 1 or (largest and largest[1]["count"] / largest[0]["count"] < threshold):
         distinct = distinct.where(F.col("owner") != largest[0]["owner"])
-    sets = distinct.groupBy("owner").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    counted = join_lookup(distinct, distinct.groupBy("item").count(), ["item"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
+    sets = counted.groupBy("owner").agg(rarest_first.alias("items"))
     return sets.where(F.size("items") >= min_size).withColumn("digest", fingerprint("items"))
 
 
-def _signatures(sets: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Each set's ``size``, its MinHash ``buckets``, and its items folded into two 64-bit words."""
-    crowding = max(sets.count() / _CHANCE_MEETINGS, 1)
-    rows = max(2, math.ceil(math.log(crowding, _THINNING_PER_ROW)))
-    buckets = band_keys("items", bands_for(threshold, rows, miss_rate), rows)
+def _prefix_entries(sets: DataFrame, threshold: float) -> DataFrame:
+    """A row for each item, or ``bucket``, that can be the rarest which a set shares with another.
+
+    ``reach`` counts the items from there on, and four 64-bit words hold all the items, folded.
+    """
     words = (
         F.expr(
-            f"aggregate(filter(items, item -> {half}), 0L,"
+            f"aggregate(filter(items, item -> shiftrightunsigned(item, 62) = {quarter}), 0L,"
             f" (word, item) -> word | shiftleft(1L, CAST(item & 63 AS INT))) AS {name}"
         )
-        for name, half in (("low", "item < 0"), ("high", "item >= 0"))
+        for quarter, name in enumerate(_WORDS)
+    )
+    return (
+        materialize(spread(sets).select("set_id", "items", F.size("items").alias("size"), *words))
+        .select("set_id", "size", *_WORDS, F.posexplode("items").alias("place", "bucket"))
+        .withColumn("reach", F.col("size") - F.col("place"))
+        .where(F.col("reach") / F.col("size") >= threshold)
     )
-    size = F.size("items").alias("size")
-    return materialize(spread(sets).select("set_id", size, *words, buckets.alias("buckets")))
 
 
-def _candidate_pairs(signatures: DataFrame, threshold: float, tile_side: int) -> DataFrame:
+def _candidate_pairs(entries: DataFrame, threshold: float, tile_side: int) -> DataFrame:
     """The pairs of sets that share a bucket and may still reach the threshold.
 
-    Two sets differ in at least as many items as their sizes do, or as their folded words do in
-    bits. That rules out most chance meetings inside the join, before they become rows.
+    Two sets share no more than the smaller reach from their rarest common item, and differ in at
+    least as many items as their words do in bits. That rules out most meetings inside the join,
+    before they become rows.
     """
-    probed = min(1.0, _PROBES_PER_TILE_SIDE / tile_side)
-    crowded = (
-        signatures.sample(probed, seed=0)
-        .select(F.explode("buckets").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.ceil(F.count("*") / probed / tile_side).alias("n_strips"))
-        .where("n_strips > 1")
-    )
-    entries = signatures.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    n_strips = F.ceil(F.count("*") / tile_side).alias("n_strips")
+    crowded = entries.groupBy("bucket").agg(n_strips).where("n_strips > 1")
     # A set lies in one strip of its bucket, and joins the tile of that strip with each other one.
     tiled = (
         join_lookup(entries, crowded, ["bucket"])
@@ -120,12 +111,12 @@ def _candidate_pairs(signatures: DataFrame, threshold: float, tile_side: int) ->
             "CAST(sign(strip - facing) AS TINYINT) AS side",
             "set_id",
             "size",
-            "low",
-            "high",
+            "reach",
+            *_WORDS,
         )
     )
-    differing_bits = "bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)"
-    differing = f"greatest(abs(a.size - b.size), {differing_bits})"
+    differing_bits = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _WORDS)
+    differing = f"greatest(a.size + b.size - 2 * least(a.reach, b.reach), {differing_bits})"
     best_case = F.expr(f"(a.size + b.size - {differing}) / (a.size + b.size + {differing})")
     return (
         tiled.alias("a")

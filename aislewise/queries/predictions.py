@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.models.departments import suggest_departments
 from aislewise.models.forecasts import observed_lapses, predict_categories, predict_lapses
 from aislewise.models.recommendations import recommend_products, with_hits
+from aislewise.models.reorders import predict_reorders, with_outcomes
 from aislewise.models.substitutes import find_substitutes
 from aislewise.models.tastes import cluster_shoppers
 from aislewise.sources.snapshot import Snapshot
@@ -61,7 +62,19 @@ def early_category_prediction(spark: SparkSession, tables_dir: str) -> DataFrame
 def product_substitutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three catalog products that can stand in for each retired or unknown product.
 
-    They come from the same aisle, still sell, and are bought in the most similar company.
+    They come from the same aisle, still sell, and are bought in the most similar company. A
+    product counts as retired if its recent lack of sales is too unlikely to be chance.
     """
     snapshot = Snapshot(spark, tables_dir)
     return find_substitutes(snapshot["order_details"], snapshot["product_details"])
+
+
+def next_order_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each product a user has bought is in their next order, for buy-again lists.
+
+    ``reordered`` is what the staged load shows, or null without a new order; the model never sees
+    it.
+    """
+    snapshot = Snapshot(spark, tables_dir)
+    stored = snapshot["order_details"]
+    return with_outcomes(predict_reorders(stored), stored, snapshot["staging_order_details"])

@@ -72,7 +72,7 @@ def product_copurchase_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_similar_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of accounts that buy largely the same products, such as those of one household.
 
-    Both need five products and a Jaccard similarity of 0.4. A few such pairs may be missed, but
-    every reported value is exact.
+    Both need five products and a Jaccard similarity of 0.4. Users are compared only if they
+    share one of their rarer products, which loses no pair.
     """
     return market_basket.similar_shoppers(Snapshot(spark, tables_dir)["order_details"])

@@ -88,7 +88,7 @@ def copurchase_rank(lines: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def similar_shoppers(lines: DataFrame, threshold: float = 0.4, min_products: int = 5) -> DataFrame:
-    """Nearly all pairs of users whose sets of products overlap by at least ``threshold``."""
+    """All pairs of users whose sets of products overlap by at least ``threshold``."""
     purchases = lines.dropna(subset=["user_id", "product"])
     memberships = purchases.selectExpr("user_id AS owner", "xxhash64(upper(product)) AS item")
     pairs = similar_sets(memberships, threshold, min_products)

@@ -9,9 +9,9 @@ import pytest
 
 from aislewise.models.departments import suggest_departments
 from aislewise.models.forecasts import predict_categories, predict_lapses
-from aislewise.models.recommendations import recommend_products
+from aislewise.models.recommendations import backtest, recommend_products
 from aislewise.models.substitutes import find_substitutes
-from aislewise.models.tastes import MAX_AXES, cluster_shoppers
+from aislewise.models.tastes import cluster_shoppers
 from aislewise.queries import predictions
 from tests import brute_force as plain
 from tests.support import assert_same_rows, frame, lines_frame, read_rows, rows_of
@@ -152,9 +152,56 @@ def test_equal_profiles_share_a_cluster(spark):
     assert clusters["a"] == clusters["b"] == clusters["c"] != clusters["d"]
 
 
-def test_more_departments_than_axes_can_be_clustered(spark):
-    changes = [{"user_id": str(n % 9), "department": str(n)} for n in range(MAX_AXES + 1)]
-    assert cluster_shoppers(lines_frame(spark, *changes)).dropna().count() == 9
+def test_distances_are_exact_with_hundreds_of_departments(spark):
+    quantities = np.random.default_rng(0).integers(-60, 9, size=(40, 300)).clip(0)
+    changes = [
+        {"user_id": f"{user:02}", "department": str(department), "quantity": int(quantity)}
+        for (user, department), quantity in np.ndenumerate(quantities)
+        if quantity
+    ]
+    result = sorted(rows_of(cluster_shoppers(lines_frame(spark, *changes))))
+    profiles = quantities / quantities.sum(axis=1, keepdims=True)
+    clusters = np.array([row[2] for row in result])
+    means = [profiles[clusters == cluster].mean(axis=0) for cluster in clusters]
+    expected = np.linalg.norm(profiles - means, axis=1)
+    assert [row[3] for row in result] == pytest.approx(expected, abs=1e-9)
+
+
+def test_more_than_a_thousand_departments_can_be_learned(spark):
+    words = ["".join(chr(97 + int(digit)) for digit in f"{number:04}") for number in range(1100)]
+    changes = [{"product": f"{word} {size}", "department": word} for word in words for size in "12"]
+    result = suggest_departments(lines_frame(spark, *changes))
+    assert result.where("predicted_department = known_department").count() == len(changes)
+
+
+def test_next_order_prediction(spark, any_dir, tables_dir):
+    def usable(table):
+        columns = ("user_id", "order_id", "product")
+        rows = sorted(read_rows(any_dir, table), key=lambda row: next(iter(row.values())))
+        lines = (tuple(row[name] for name in columns) for row in rows)
+        return [(*line[:2], line[2].upper()) for line in lines if None not in line]
+
+    stored, staged = set(usable("order_details")), usable("staging_order_details")
+    stored_orders, bought = {line[1] for line in stored}, set(staged)
+    following = {user: order for user, order, _ in reversed(staged) if order not in stored_orders}
+    expected = [
+        (user, product, n, (user, following[user], product) in bought if user in following else None)
+        for (user, product), n in Counter(line[::2] for line in stored).items()
+    ]
+    result = rows_of(predictions.next_order_prediction(spark, any_dir))
+    assert_same_rows(((*row[:3], row[4]) for row in result), expected)
+    assert all(0 <= row[3] <= 1 for row in result)
+    if any_dir == tables_dir:
+        chances, outcomes = np.array([row[3:] for row in result if row[4] is not None]).T
+        misses, hits = np.sort(chances[outcomes == 0]), chances[outcomes == 1]
+        assert np.searchsorted(misses, hits).mean() / len(misses) >= 0.8
+        assert np.mean((chances - outcomes) ** 2) <= 0.9 * outcomes.var()
+
+
+def test_a_backtest_counts_offers_that_the_last_stored_load_took_up(spark):
+    earlier = [{"user_id": "a", "product": "Tea"}, {"user_id": "b", "product": "Jam"}]
+    last = [{"user_id": user, "product": "Jam", "load_id": 2} for user in "abc"]
+    assert backtest(lines_frame(spark, *earlier, *last), n_tastes=2) == 1
 
 
 def test_a_user_who_has_nearly_everything_is_offered_the_rest(spark):
@@ -168,8 +215,7 @@ def test_a_user_who_has_nearly_everything_is_offered_the_rest(spark):
     assert_same_rows(offers, [("most", name) for name in lacking])
 
 
-@pytest.mark.parametrize("tile_side", [2000, 2])
-def test_substitutes_are_found_by_their_companions(spark, tile_side):
+def test_substitutes_are_found_by_their_companions(spark, either_join):
     """Each meal has its own sides and two sauces, which are never bought together."""
     rng = random.Random(0)
     changes, listed = [], set()
@@ -185,9 +231,12 @@ def test_substitutes_are_found_by_their_companions(spark, tile_side):
             )
             if not (name.startswith("old") and meal < 3):
                 listed.add(name)
+    # One early sale is no evidence that a product was retired.
+    changes.append({"order_id": "0", "product": "rare sauce", "aisle": "sauces", "load_id": 1})
+    listed.add("rare sauce")
     catalog = frame(spark, "product_details", [(0, name, None, None) for name in listed])
 
-    found = find_substitutes(lines_frame(spark, *changes), catalog, tile_side=tile_side)
+    found = find_substitutes(lines_frame(spark, *changes), catalog)
     expected = [
         (f"OLD SAUCE {meal}", "unknown" if meal < 3 else "retired", f"NEW SAUCE {meal}")
         for meal in range(6)
@@ -195,6 +244,17 @@ def test_substitutes_are_found_by_their_companions(spark, tile_side):
     best = found.where("place = 1").select("product_upper", "status", "substitute")
     assert_same_rows(best, expected)
 
+    names = sorted({line["product"].upper() for line in changes})
+    baskets = np.zeros((900, len(names)))
+    for line in changes:
+        baskets[int(line["order_id"]), names.index(line["product"].upper())] = 1
+    met = baskets.T @ baskets * (1 - np.eye(len(names)))
+    vectors = (np.log1p(met) - np.log1p(np.outer(met.sum(0), met.sum(0)) / met.sum())).clip(0)
+    units = dict(zip(names, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
+    for row in found.collect():
+        cosine = units[row.product_upper] @ units[row.substitute]
+        assert row.similarity == pytest.approx(cosine, abs=1e-9)
+
 
 def test_product_substitutes(spark, any_dir, tables_dir):
     names = (row["product_name"] for row in read_rows(any_dir, "product_details"))

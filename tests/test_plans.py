@@ -3,9 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aislewise.queries import all_queries
-from aislewise.session import temporary_settings
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 BUILT_IN_ONLY = [
@@ -23,6 +23,13 @@ BUILT_IN_ONLY = [
     "order_time_profile",
     "order_sequence_gaps",
     "reloaded_order_audit",
+    "staged_load_drift",
+    "user_cohort_retention",
+    "department_classifier",
+    "catalog_refresh",
+    "user_category_refresh",
+    "order_line_promotion",
+    "stream_catalog_merge",
 ]
 
 
@@ -32,8 +39,16 @@ def plan_of(spark, tables_dir, capsys):
 
 
 @pytest.mark.parametrize("name", BUILT_IN_ONLY)
-def test_no_python_no_cross_join_and_no_global_window(plan_of, name):
-    plan = plan_of(name)
+def test_no_python_no_cross_join_and_no_global_window(spark, odd_dir, capsys, monkeypatch, name):
+    """This covers every plan that a query writes on its way, and not only its last."""
+    written, write = [], DataFrameWriter.parquet
+
+    def remember(writer, *arguments, **options):
+        written.append(physical_plan(writer._df, capsys))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", remember)
+    plan = physical_plan(all_queries()[name](spark, odd_dir), capsys) + "".join(written)
     assert not re.search("Python|InArrow|CartesianProduct|NestedLoop", plan)
     assert not re.search(r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)", plan)
 
@@ -66,8 +81,8 @@ def test_each_basket_and_each_item_is_split_once(plan_of):
         "stream_hourly_match_rate",
     ],
 )
-def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_dir, name):
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_dir, request, name):
     query = all_queries()[name]
     expected = rows_of(query(spark, odd_dir))
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_same_rows(query(spark, odd_dir), expected)
+    request.getfixturevalue("large_joins")
+    assert_same_rows(query(spark, odd_dir), expected)
