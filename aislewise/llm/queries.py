@@ -24,7 +24,7 @@ from aislewise.llm.quality import fit_quality_model, score_quality
 from aislewise.llm.secret_scan import BASE_RULES, SecretLedger
 from aislewise.llm.token_counts import count_tokens
 from aislewise.llm.toxicity import Link, fit_chain, score_toxicity
-from aislewise.storage.scratch import ScratchFolder
+from aislewise.storage.scratch import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -126,9 +126,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The scan starts from an empty ledger in scratch space.
     """
-    folder = ScratchFolder(spark, "ledger")
-    scanned = SecretLedger(spark, str(folder)).scan(read_table(spark, tables_dir, "documents"))
-    folder.remove_when_application_ends()
+    ledger = SecretLedger(spark, str(scratch_folder(spark, "ledger")))
+    scanned = ledger.scan(read_table(spark, tables_dir, "documents"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
