@@ -14,7 +14,7 @@ from aislewise.llm.exact_dedup import drop_exact_copies
 from aislewise.llm.mixing import fit_mixture
 from aislewise.llm.near_dedup import drop_near_copies
 from aislewise.llm.toxicity import drop_toxic
-from aislewise.storage.scratch import ScratchFolder, scratch_scope
+from aislewise.storage.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        output = ScratchFolder(spark, name)
+        output = str(scratch_folder(spark, name))
         with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(str(output))
-        output.remove_when_application_ends()
-        docs = spark.read.parquet(str(output))
+            stage(spark, docs, sf_dir).write.parquet(output, mode="append")
+        docs = spark.read.parquet(output)
     return docs
