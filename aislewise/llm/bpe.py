@@ -88,7 +88,8 @@ class ByteBpe:
         words, word_offsets = self._split(texts)
         n_known = len(self._known_words)
         coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        all_ids = pa.concat_arrays([self._known_ids, self.merges.encode(coded.dictionary[n_known:])])
+        new_ids = self.merges.encode(coded.dictionary[n_known:])
+        all_ids = pa.concat_arrays([self._known_ids, new_ids])
 
         # Frequent words come early, so the latest are the ones to forget.
         remembered = len(all_ids)

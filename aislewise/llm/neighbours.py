@@ -192,8 +192,8 @@ def _search_shard(
         ids, vectors = _contenders(shard.sort_by("vec_id"), k)
         index = ShardIndex(vectors, forest)
         queries = as_matrix(block["embedding"]).astype(np.float64)
-        query_ids = block["vec_id"].to_numpy()
-        for query_id, query, keys in zip(query_ids, queries, index.query_keys(queries), strict=True):
+        query_ids, query_keys = block["vec_id"].to_numpy(), index.query_keys(queries)
+        for query_id, query, keys in zip(query_ids, queries, query_keys, strict=True):
             rows, shares = select(index, keys)
             # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
             scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)

@@ -52,7 +52,11 @@ def near_copies(rows: list[tuple], width: int, percent: int = 80) -> list[tuple]
 
 def base_secrets(text: str | None) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", assign, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (kind, *match.span(group))
         for kind, pattern, group, least in kinds

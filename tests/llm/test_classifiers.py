@@ -87,7 +87,8 @@ def test_features_come_from_the_whole_of_a_long_text():
 def test_a_sample_keeps_its_bounds_however_the_table_is_partitioned(spark):
     docs = documents(spark, [(i % 60, f"a{i % 60} b c") for i in range(90)])
     features, sample = WordFeatures(20), TrainingSample(max_rows=20, max_features=31)
-    ids = [sample.collect(sample.draw(d), features)[1]["doc_id"] for d in (docs, docs.repartition(5))]
+    draws = (sample.draw(table) for table in (docs, docs.repartition(5)))
+    ids = [sample.collect(drawn, features)[1]["doc_id"] for drawn in draws]
     assert ids[0] == ids[1] and len(set(ids[0].to_pylist())) == 10
     assert sample.draw(docs).select("doc_id").distinct().count() == 20
 

@@ -65,13 +65,15 @@ def test_half_keys_agree_as_often_as_the_miss_probability_assumes():
 
 
 def test_near_copies_among_odd_documents(odd_docs):
-    assert_same_rows(find_near_copies(odd_docs).drop("digest"), brute_force.near_copies(ODD_ROWS, 5))
+    expected = brute_force.near_copies(ODD_ROWS, 5)
+    assert_same_rows(find_near_copies(odd_docs).drop("digest"), expected)
 
 
 def test_crowds_lose_no_link_and_cost_few_comparisons(spark, monkeypatch, either_join):
     choose = random.Random(3)
     original, passage = prose(20, 120), prose(21, 100)
-    variants = [with_words_changed(original, choose.sample(range(120), i % 7), i) for i in range(300)]
+    edits = [choose.sample(range(120), i % 7) for i in range(300)]
+    variants = [with_words_changed(original, places, i) for i, places in enumerate(edits)]
     quoting = [f"{passage} {prose(100 + i, 16 + i % 20)}" for i in range(300)]
     hidden_twins = [with_words_changed(text, [110], "twin") for text in quoting[:5]]
     numbers = [str(number) for number in range(400)]
@@ -100,4 +102,5 @@ def test_one_whole_row_of_each_near_group_stays(spark):
 
 
 def test_near_copies_of_the_corpus(spark, tables_dir, corpus_rows):
-    assert_same_rows(queries.near_copies(spark, tables_dir), brute_force.near_copies(corpus_rows, 4))
+    expected = brute_force.near_copies(corpus_rows, 4)
+    assert_same_rows(queries.near_copies(spark, tables_dir), expected)

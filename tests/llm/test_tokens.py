@@ -88,7 +88,8 @@ def test_any_ids_are_decoded_as_by_the_library(spark, tokenizer, library_tokeniz
     choose = random.Random(2)
     lists = [choose.choices([*range(120, 260), 50256, 60000], k=30) for _ in range(40)]
     rows = [*enumerate(lists), (-1, None), (-2, [None, -7, 64])]
-    decoded = decode_documents(documents(spark, rows, "doc_id int, token_ids array<int>"), tokenizer)
+    encoded = documents(spark, rows, "doc_id int, token_ids array<int>")
+    decoded = decode_documents(encoded, tokenizer)
     expected = [library_tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
     assert_same_rows(decoded, [*enumerate(expected), (-1, ""), (-2, "a")])
 
