@@ -65,11 +65,12 @@ def _naive_bayes(training: DataFrame, products: DataFrame) -> DataFrame:
     words = products.select("product_upper", F.size("terms").alias("n_terms"), terms)
     unseen = F.log(_SMOOTHING / (F.col("n_words") + _SMOOTHING * _VOCABULARY))
     base = F.max(F.log("n_products") + F.col("n_terms") * unseen)
+    best_score = F.max("score").over(Window.partitionBy("product_upper"))
     scores = (
         join_lookup(words, model, ["term"], "inner")
         .groupBy("product_upper", "department")
         .agg(F.round(base + F.sum(F.log1p(F.col("count") / _SMOOTHING)), 9).alias("score"))
-        .withColumn("lag", F.max("score").over(Window.partitionBy("product_upper")) - F.col("score"))
+        .withColumn("lag", best_score - F.col("score"))
     )
     return scores.groupBy("product_upper").agg(
         F.min(F.struct("lag", "department"))["department"].alias("predicted_department"),

@@ -13,7 +13,7 @@ from aislewise.storage.scratch import materialize
 
 
 def recommend_products(
-    lines: DataFrame, n_offers: int = 10, n_tastes: int = 8, prior_purchases: int = 30
+    lines: DataFrame, n_offers: int = 10, n_tastes: int = 8, prior_purchases: int = 10
 ) -> DataFrame:
     """The best ``n_offers`` products that each user has not bought, with ``place`` and ``score``.
 

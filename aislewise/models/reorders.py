@@ -41,7 +41,8 @@ def predict_reorders(lines: DataFrame) -> DataFrame:
     present = examples.select("*", _features(F.col("n_orders"), F.col("user_orders")))
     scored = classify(LogisticRegression(regParam=1e-4, maxIter=40), training, "outcome", present)
     chance = F.when(F.col("chances").isNull(), 0.5).otherwise(F.col("chances")["bought"])
-    return scored.select(*_PURCHASE, "n_orders", F.coalesce(chance, F.lit(0.0)).alias("probability"))
+    probability = F.coalesce(chance, F.lit(0.0)).alias("probability")
+    return scored.select(*_PURCHASE, "n_orders", probability)
 
 
 def with_outcomes(predictions: DataFrame, stored: DataFrame, staged: DataFrame) -> DataFrame:

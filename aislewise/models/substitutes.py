@@ -80,7 +80,7 @@ def _product_states(
 
 
 def _companions(matrix: DataFrame, products: DataFrame) -> DataFrame:
-    """The products that each of ``products`` meets more often than by chance, and its ``surprise``."""
+    """What each of ``products`` meets more often than by chance, and the ``surprise`` of it."""
     partial = F.expr("zip_with(neighbours, weights, (other, n) -> if(other = node, 0, n))")
     meetings = F.aggregate(partial, F.lit(0).cast("bigint"), lambda a, b: a + b)
     strengths = materialize(matrix.groupBy("node").agg(F.sum(meetings).alias("strength")))

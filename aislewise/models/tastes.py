@@ -55,7 +55,9 @@ def cluster_shoppers(lines: DataFrame, n_clusters: int = 6) -> DataFrame:
     sums = members.groupBy("cluster", "department").agg(F.sum("share").alias("sum"))
     sizes = users.groupBy("cluster").count()
     means = materialize(sums.join(sizes, "cluster").withColumn("mean", F.expr("sum / count")))
-    extents = means.groupBy("cluster").agg(F.expr("sum(mean * mean) norm"), F.expr("count(*) width"))
+    extents = means.groupBy("cluster").agg(
+        F.expr("sum(mean * mean)").alias("norm"), F.count("*").alias("width")
+    )
     compared = join_lookup(members, means.join(extents, "cluster"), ["cluster", "department"])
     # Each department of the mean in which the user bought nothing adds the square of its mean.
     unbought = "if(count(*) = max(width), 0, greatest(max(norm) - sum(mean * mean), 0))"

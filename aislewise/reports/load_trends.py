@@ -28,7 +28,7 @@ def column_drift(stored: DataFrame, staged: DataFrame) -> DataFrame:
         values(stored, False)
         .unionByName(values(staged, True))
         .groupBy("column_name", "value")
-        .agg(F.count_if(~F.col("is_staged")).alias("stored"), F.count_if("is_staged").alias("staged"))
+        .agg(F.expr("count_if(NOT is_staged) AS stored"), F.expr("count_if(is_staged) AS staged"))
     )
     n_lines = {"stored": F.lit(stored.count()), "staged": F.lit(staged.count())}
     stored_share, staged_share = (F.try_divide(side, n) for side, n in n_lines.items())
@@ -39,7 +39,8 @@ def column_drift(stored: DataFrame, staged: DataFrame) -> DataFrame:
         F.sum(F.when(filled & (F.col("stored") == 0), F.col("staged"))).alias("n_unseen"),
         (F.sum(F.abs(stored_share - staged_share)) / 2).alias("distance"),
     )
-    names = stored.sparkSession.range(1).select(F.explode(F.lit([*ORDER_LINE])).alias("column_name"))
+    every_column = F.explode(F.lit(list(ORDER_LINE))).alias("column_name")
+    names = stored.sparkSession.range(1).select(every_column)
     shares = {f"{s}_null_share": F.try_divide(f"{s}_null_share", n) for s, n in n_lines.items()}
     return (
         names.join(profiles, "column_name", "left")

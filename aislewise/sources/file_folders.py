@@ -136,5 +136,5 @@ def _files_missing_from(files: DataFrame, root: SharedPath, listed: Sequence[str
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Open a Hadoop URI for writing inside a task, where only pyarrow's file systems are at hand."""
+    """Open a Hadoop URI for writing in a task, where only pyarrow's file systems are at hand."""
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -129,7 +129,8 @@ def _line_blocks(files: DataFrame, piece_bytes: int) -> DataFrame:
             yield from described.append_column("content", content).to_batches()
 
     blocks = lines.mapInArrow(gather, "uri string, split bigint, line_min bigint, content binary")
-    return blocks.selectExpr("uri", "array(split, line_min) place", "length(content) size", "content")
+    place = F.array("split", "line_min").alias("place")
+    return blocks.select("uri", place, F.length("content").alias("size"), "content")
 
 
 def _examine(text: Column) -> Column:

@@ -185,8 +185,8 @@ def test_next_order_prediction(spark, any_dir, tables_dir):
     stored_orders, bought = {line[1] for line in stored}, set(staged)
     following = {user: order for user, order, _ in reversed(staged) if order not in stored_orders}
     expected = [
-        (user, product, n, (user, following[user], product) in bought if user in following else None)
-        for (user, product), n in Counter(line[::2] for line in stored).items()
+        (user, name, n, (user, following[user], name) in bought if user in following else None)
+        for (user, name), n in Counter(line[::2] for line in stored).items()
     ]
     result = rows_of(predictions.next_order_prediction(spark, any_dir))
     assert_same_rows(((*row[:3], row[4]) for row in result), expected)

@@ -433,8 +433,9 @@ def test_every_landed_file_is_accounted_for(spark, load_dir):
 
 def test_a_withdrawn_load_leaves_what_the_other_loads_give(spark, any_dir):
     def state(by_load):
-        lines = [line for own in by_load.values() for line in plain.as_lines(own)]
-        history = [row for own in by_load.values() for row in plain.bucket_rows(plain.as_lines(own))]
+        per_load = [plain.as_lines(rows) for rows in by_load.values()]
+        lines = [line for own in per_load for line in own]
+        history = [row for own in per_load for row in plain.bucket_rows(own)]
         return Counter(
             [("order_details", line.user_id, None) for line in lines]
             + [("staging_user_category", row[0], None) for row in history]
@@ -446,7 +447,7 @@ def test_a_withdrawn_load_leaves_what_the_other_loads_give(spark, any_dir):
     withdrawn = sorted(by_load)[-2:-1]
     before = state(by_load)
     after = state({load: rows for load, rows in by_load.items() if load not in withdrawn})
-    changed = [(*key, before[key], after[key]) for key in before | after if before[key] != after[key]]
+    changed = [(*key, before[key], after[key]) for key in (before - after) | (after - before)]
     assert_same_rows(loads.warehouse_load_rollback(spark, any_dir), changed)
 
 

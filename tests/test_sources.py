@@ -92,7 +92,7 @@ def test_a_folder_gives_every_file_under_its_own_name(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     for wanted in (None, names[2:]):
-        found = rows_of(read_file_folder(spark, str(tmp_path), names=wanted), "file_name", "content")
+        found = read_file_folder(spark, str(tmp_path), names=wanted).drop("landed_at")
         assert_same_rows(found, [(name, contents[name]) for name in wanted or contents])
 
 

@@ -131,7 +131,7 @@ def test_one_order_neither_rereads_all_sizes_nor_rewrites_other_slots(
     spark, warehouse, monkeypatch, capsys
 ):
     changes = [
-        {"order_id": str(n), "user_id": str(n % 50), "days_since_prior_order": n % 31, "quantity": n}
+        {"order_id": str(n), "user_id": str(n % 9), "days_since_prior_order": n % 31, "quantity": n}
         for n in range(600)
     ]
     warehouse[ORDER_DETAILS].append(lines_frame(spark, *changes))
