@@ -100,7 +100,7 @@ def test_the_label_model_recovers_the_accuracy_of_each_voter():
     votes = np.where((random.random((20_000, 5)) < accuracies) == good, GOOD, BAD)
     votes[random.random(votes.shape) < 0.3] = ABSTAIN
     model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
-    assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
+    assert model.accuracies == pytest.approx(accuracies, abs=0.02)
     by_model, by_majority = model.posterior(votes) >= 0.5, votes.sum(axis=1) >= 0
     assert (by_model == good.ravel()).mean() > (by_majority == good.ravel()).mean() + 0.03
 
