@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,8 @@ def _naive_bayes(training: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's ``predicted_department``, and its posterior probability as ``confidence``.
 
     The model is a table of word counts, so any number of departments will do. A product chooses
-    among those that have used one of its words, and the largest one.
+    among those that have used one of its words, and the largest one. All others count
+    against its confidence together, as one department that has used no word at all.
     """
     departments = materialize(
         training.groupBy("department").agg(
@@ -65,17 +68,22 @@ def _naive_bayes(training: DataFrame, products: DataFrame) -> DataFrame:
     words = products.select("product_upper", F.size("terms").alias("n_terms"), terms)
     unseen = F.log(_SMOOTHING / (F.col("n_words") + _SMOOTHING * _VOCABULARY))
     base = F.max(F.log("n_products") + F.col("n_terms") * unseen)
-    best_score = F.max("score").over(Window.partitionBy("product_upper"))
+    score = F.round(base + F.sum(F.log1p(F.col("count") / _SMOOTHING)), 9).alias("score")
     scores = (
         join_lookup(words, model, ["term"], "inner")
-        .groupBy("product_upper", "department")
-        .agg(F.round(base + F.sum(F.log1p(F.col("count") / _SMOOTHING)), 9).alias("score"))
-        .withColumn("lag", best_score - F.col("score"))
+        .groupBy("product_upper", "n_terms", "department", "n_products")
+        .agg(score)
+        .withColumn("best", F.max("score").over(Window.partitionBy("product_upper")))
     )
-    return scores.groupBy("product_upper").agg(
-        F.min(F.struct("lag", "department"))["department"].alias("predicted_department"),
-        (1 / F.sum(F.exp(-F.col("lag")))).alias("confidence"),
+    lag = F.col("best") - F.col("score")
+    n_others = training.count() - F.sum("n_products")
+    others = F.log(n_others) - F.col("n_terms") * math.log(_VOCABULARY)
+    odds = F.sum(F.exp(-lag)) + F.coalesce(F.exp(others - F.col("best")), F.lit(0))
+    choices = scores.groupBy("product_upper", "n_terms", "best").agg(
+        F.min(F.struct(lag, "department"))["department"].alias("predicted_department"),
+        (1 / odds).alias("confidence"),
     )
+    return choices.drop("n_terms", "best")
 
 
 def _terms(name: Column) -> Column:

@@ -134,6 +134,13 @@ def test_a_single_training_class_is_always_predicted(spark):
     assert rows_of(predict_lapses(lines)) == [("1", 0.0)]
 
 
+def test_a_name_without_known_words_gets_the_largest_department_and_its_share(spark):
+    others = [{"product": "Pear"}, {"product": "Tea", "department": "drinks"}]
+    lines = lines_frame(spark, {}, *others, {"product": "???", "department": None})
+    unknown = suggest_departments(lines).where("role = 'unlabelled'")
+    assert_same_rows(unknown.select("predicted_department", "confidence"), [("produce", 2 / 3)])
+
+
 def test_without_training_data_nothing_is_predicted(spark):
     lines = lines_frame(spark, {"prod_order_details_key": 5, "days_since_prior_order": None})
     assert rows_of(suggest_departments(lines)) == [("APPLE", "produce", "test", None, None)]
