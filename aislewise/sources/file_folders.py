@@ -15,12 +15,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators.columns import union_all
 from aislewise.operators.joins import join_lookup
 from aislewise.schemas import ORDER_FILES, TIMESTAMP
 from aislewise.sources.file_pieces import PIECE_BYTES, read_in_pieces
 from aislewise.storage.files import SharedPath, literal_path
-from aislewise.storage.scratch import materialize, scratch_folder
+from aislewise.storage.scratch import scratch_folder
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _HIDDEN_NAME = re.compile(r"[._].*|.*\._COPYING_", re.DOTALL)
@@ -41,20 +40,23 @@ def scan_folder(spark: SparkSession, folder: str, names: Sequence[str] | None =
     if not passed_over:
         return files
 
+    lengths, times = zip(*((root / name).length_and_time() for name in passed_over))
+    numbers = [str(number) for number in range(len(passed_over))]
+    described = {"copy": numbers, "file_name": passed_over, "landed_at": times, "length": lengths}
+    originals = spark.createDataFrame(pa.table(described))
+    originals = originals.withColumn("landed_at", F.col("landed_at").cast(TIMESTAMP))
+    empty = originals.where("length = 0").selectExpr("*", "X'' AS content", "'' AS path")
+    files = files.unionByName(empty.drop("copy"))
+    if not any(lengths):
+        return files
+
     # Hidden files are read from copies under other names.
-    copies, described = scratch_folder(spark, "hidden-files"), []
-    for number, name in enumerate(passed_over):
-        length, modified = (root / name).length_and_time()
-        described.append((str(number), name, modified, length))
-        if length:
-            (root / name).copy_to(copies / str(number))
-    schema = "copy string, file_name string, landed_at timestamp, length bigint"
-    originals = spark.createDataFrame(described, schema).coalesce(1)
-    originals = materialize(originals.withColumn("landed_at", F.col("landed_at").cast(TIMESTAMP)))
+    copies = scratch_folder(spark, "hidden-files")
+    for number, name in zip(numbers, passed_over):
+        (root / name).copy_to(copies / number)
     copied = _binary_files(spark, [str(copies)]).withColumnRenamed("file_name", "copy")
     renamed = join_lookup(copied.drop("landed_at"), originals.drop("length"), ["copy"], "inner")
-    empty = originals.where("length = 0").selectExpr("*", "X'' AS content", "'' AS path")
-    return union_all(files, renamed.drop("copy"), empty.drop("copy"))
+    return files.unionByName(renamed.drop("copy"))
 
 
 def passed_over_files(spark: SparkSession, folder: str) -> list[str]:
