@@ -19,7 +19,7 @@ from aislewise.operators.matching import with_in_catalog
 from aislewise.plans.landing import LOADED_FILES, ingest_new_files, sweep_folder, unloaded_names
 from aislewise.plans.ledger import LoadLedger
 from aislewise.rules import DEFAULT_RULES, Rules
-from aislewise.schemas import BIGINT, DOUBLE, INT, ORDER_DELIVERY, TEXT
+from aislewise.schemas import BIGINT, DOUBLE, INT, ORDER_DELIVERY
 from aislewise.sources.file_folders import read_file_folder, stream_file_names
 from aislewise.sources.file_pieces import PIECE_BYTES, cut_large_files
 from aislewise.sources.order_files import WINDOWS_1252
