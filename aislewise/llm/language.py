@@ -1,103 +1,174 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 The n-grams have one to three characters and are taken from lower-cased runs of letters, with a
-blank on either side of each run. Training counts them in all labelled documents.
+blank on either side of each run. Training counts them in all labelled documents. For scoring, the
+matrix of languages by hash buckets is broadcast in pages of a bounded size, so there may be any
+number of languages.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.batches import code_points, pieces, text_function, text_slices
+from aislewise.llm.batches import code_points, list_parts, pieces, text_function, text_slices
 from aislewise.llm.documents import ids_and_texts
 from aislewise.llm.features import character_test
+from aislewise.operators.keys import number_rows
+from aislewise.storage.scratch import materialize
 
 UNDETERMINED = "und"
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# The best language of a page, its log joint probability, and the page's total relative to that.
+_GUESS = "struct<lang: string, joint: double, total: double>"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Log priors, and a row of log probabilities of the ``2 ** bits`` buckets, per language."""
+class LanguagePage:
+    """For each of some languages, its log prior and a row of log probabilities of the buckets."""
 
-    languages: list[str]
-    bits: int
+    languages: pa.Array
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """``profiles`` has a row per ``lang``: its ``page``, ``prior``, ``buckets`` and ``counts``.
+
+    ``seen`` marks those of the ``2 ** bits`` buckets that any language has used.
+    """
+
+    profiles: DataFrame
+    n_pages: int
+    bits: int
+    seen: np.ndarray
+    smoothing: float
+
+    def page(self, number: int) -> LanguagePage:
+        """Pages hold the languages in sort order. An unseen bucket says nothing and weighs zero."""
+        table = self.profiles.where(F.col("page") == number).toArrow().sort_by("lang")
+        (buckets, offsets), (counts, _) = list_parts(table["buckets"]), list_parts(table["counts"])
+        matrix = np.zeros((len(table), 1 << self.bits), np.float32)
+        for row, start, end in zip(matrix, offsets[:-1], offsets[1:], strict=True):
+            dense = np.bincount(buckets[start:end], counts[start:end], len(row))
+            smoothed = dense[self.seen] + self.smoothing
+            row[self.seen] = np.log(smoothed / smoothed.sum())
+        return LanguagePage(table["lang"].combine_chunks(), np.log(table["prior"]), matrix)
+
+
 def fit_language_model(
-    docs: DataFrame, bits: int = 16, smoothing: float = 0.1, max_cells: int = 1 << 25
+    docs: DataFrame, bits: int = 16, smoothing: float = 0.1, page_languages: int = 256
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language are ignored.
 
-    The matrix of languages by buckets is broadcast for scoring, so it may have ``max_cells``
-    entries at most. By default that is room for 512 languages; take fewer ``bits`` for more.
+    A null or empty text counts towards its language's prior only, and a repeated row counts each
+    time. No task holds more than ``page_languages`` at once, by default 64 MB of weights.
     """
+    if smoothing <= 0 or page_languages < 1:
+        raise ValueError("smoothing and page_languages must be positive")
     labelled = docs.select("text", F.col("lang").cast("string")).where("lang IS NOT NULL")
-    sizes = dict(labelled.groupBy("lang").count().take((max_cells >> bits) + 1))
-    if len(sizes) << bits > max_cells:
-        raise ValueError("too many languages: lower bits or raise max_cells")
-    languages = sorted(sizes)
-
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(languages) << bits, np.int64)
-        for batch in batches:
-            numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
-            for part, texts in text_slices(batch["text"]):
-                for rows, buckets, counts in _gram_counts(texts, bits):
-                    np.add.at(totals, (numbers[part][rows] << bits) + buckets, counts)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "n": totals[cells]})
-
-    cells = labelled.mapInArrow(count_cells, "cell long, n long")
-    totals = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), 1 << bits))
-    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-
-    # A bucket that no language has used says nothing, and keeps a weight of zero.
-    seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + smoothing
-    log_probabilities = np.zeros(counts.shape, np.float32)
-    log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    log_priors = np.log([sizes[language] / sum(sizes.values()) for language in languages])
-    return LanguageModel(languages, bits, log_priors, log_probabilities)
+    counts = materialize(_bucket_counts(labelled, bits, page_languages))
+    sizes = number_rows(materialize(labelled.groupBy("lang").count()), "number", 0, ["lang"])
+    n_languages, n_docs = sizes.agg(F.count("*"), F.sum("count")).first()
+
+    cells = counts.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("cells"))
+    profiles = sizes.join(cells, "lang", "left").select(
+        "lang",
+        F.floor(F.col("number") / page_languages).alias("page"),
+        (F.col("count") / n_docs).alias("prior"),
+        F.col("cells.bucket").alias("buckets"),
+        F.col("cells.n").alias("counts"),
+    )
+    seen = np.zeros(1 << bits, bool)
+    seen[counts.select("bucket").distinct().toArrow()["bucket"].to_numpy()] = True
+    return LanguageModel(profiles, math.ceil(n_languages / page_languages), bits, seen, smoothing)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, the likeliest language ``lang_pred``, and its posterior probability ``score``.
 
-    Ties go to the first language in sort order. A text without a letter is ``und`` with score 0,
-    and so is every text if the model has learned no language.
+    Every row gets a result, whatever its id. Ties go to the first language in sort order. A null
+    text or one without a letter is ``und`` with score 0, and so is every text if the model has
+    learned no language. Each page of the model takes one pass over the texts.
     """
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    names = pa.array([*model.languages, UNDETERMINED])
-    bits, log_priors = model.bits, model.log_priors
-
-    def identify(texts: list[str]) -> pa.Array:
-        joint = np.tile(log_priors, (len(texts), 1))
-        has_letter = np.zeros(len(texts), bool)
+    rows = ids_and_texts(docs).withColumn("guesses", F.array().cast(f"array<{_GUESS}>"))
+    for number in range(model.n_pages):
+        page = docs.sparkSession.sparkContext.broadcast(model.page(number))
+        guesses = F.array_append("guesses", _best_of_page(page, model.bits))
+        rows = rows.withColumn("guesses", F.array_compact(guesses))
+        if number < model.n_pages - 1:
+            rows = materialize(rows)
+            page.destroy()
+
+    joint = F.array_max("guesses.joint")
+    best = F.get(F.filter("guesses", lambda guess: guess["joint"] == joint), 0)
+    total = F.aggregate(
+        "guesses", F.lit(0.0), lambda sum_, g: sum_ + g["total"] * F.exp(g["joint"] - joint)
+    )
+    return rows.select(
+        "doc_id",
+        F.coalesce(best["lang"], F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.coalesce(F.try_divide(F.lit(1.0), total), F.lit(0.0)).alias("score"),
+    )
+
+
+def _bucket_counts(labelled: DataFrame, bits: int, page_languages: int) -> DataFrame:
+    """How often, ``n``, each ``lang`` uses each ``bucket``. Tasks add up before the shuffle."""
+
+    def drain(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while totals:
+            language, counts = totals.popitem()
+            used = np.flatnonzero(counts)
+            columns = {"lang": pa.repeat(language, len(used)), "bucket": used, "n": counts[used]}
+            yield pa.record_batch(columns)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: np.zeros(1 << bits, np.int64))
+        for batch in batches:
+            for language in batch["lang"].unique().to_pylist():
+                if language not in totals and len(totals) == page_languages:
+                    yield from drain(totals)
+                own_texts = batch["text"].filter(pc.equal(batch["lang"], language))
+                for _, texts in text_slices(own_texts):
+                    for _, buckets, counts in _gram_counts(texts, bits):
+                        np.add.at(totals[language], buckets, counts)
+        yield from drain(totals)
+
+    partial = labelled.mapInArrow(add_up, "lang string, bucket long, n long")
+    return partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+
+
+def _best_of_page(broadcast_page: Broadcast[LanguagePage], bits: int) -> Column:
+    """The guess of one page for ``text``, or null if that has no letter."""
+
+    def guess(texts: list[str]) -> pa.Array:
+        page = broadcast_page.value
+        joint = np.tile(page.log_priors, (len(texts), 1))
+        no_letter = np.ones(len(texts), bool)
         for rows, buckets, counts in _gram_counts(texts, bits):
-            has_letter[rows] = True
-            for language, weights in enumerate(matrix.value):
+            no_letter[rows] = False
+            for language, weights in enumerate(page.log_probabilities):
                 joint[:, language] += np.bincount(rows, weights[buckets] * counts, len(texts))
-        best, scores = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
-        if len(log_priors):
-            joint = joint[has_letter]
-            best[has_letter] = joint.argmax(axis=1)
-            scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([names.take(best), scores], ["lang_pred", "score"])
-
-    guess = text_function(identify, "lang_pred string, score double")(F.col("text"))
-    return ids_and_texts(docs).select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
+        best = joint.max(axis=1)
+        total = np.exp(joint - best[:, None]).sum(axis=1)
+        return pa.StructArray.from_arrays(
+            [page.languages.take(joint.argmax(axis=1)), best, total],
+            ["lang", "joint", "total"],
+            mask=pa.array(no_letter),
+        )
+
+    return text_function(guess, _GUESS)(F.col("text"))
 
 
 def _gram_counts(

@@ -149,3 +149,24 @@ def test_languages_of_odd_and_of_no_documents(spark, odd_docs, no_docs):
     assert set(rows_of(identify_languages(odd_docs, untrained), "lang_pred")) == {("und",)}
     tied = fit_language_model(documents(spark, [("same", "b"), ("same", "a")], schema))
     assert rows_of(identify_languages(documents(spark, [(1, "same")]), tied)) == [(1, "a", 0.5)]
+
+
+def test_the_size_of_a_page_changes_no_language_and_no_score(spark, odd_docs):
+    training = [(prose(seed, 9, name), f"{name}{seed}") for name in SYLLABLES for seed in (0, 1)]
+    training += [(training[0][0], "twin"), (None, "silent")]
+    labelled = documents(spark, training, "text string, lang string")
+    whole, paged = (fit_language_model(labelled, page_languages=size) for size in (8, 3))
+    assert (whole.n_pages, paged.n_pages) == (1, 3)
+    expected, found = (
+        identify_languages(odd_docs, model).selectExpr("doc_id", "lang_pred", "round(score, 9)")
+        for model in (whole, paged)
+    )
+    assert_same_rows(found, rows_of(expected))
+
+
+def test_there_may_be_any_number_of_languages(spark):
+    # Each made-up language is written with one letter of its own.
+    rows = [(i, chr(0x4E00 + i) * 20, f"lang{i}") for i in range(600)]
+    docs = documents(spark, rows, "doc_id long, text string, lang string")
+    found = identify_languages(docs, fit_language_model(docs))
+    assert_same_rows(found.select("doc_id", "lang_pred"), [(i, lang) for i, _, lang in rows])
