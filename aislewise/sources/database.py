@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from decimal import Decimal
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
@@ -40,15 +43,22 @@ class Database:
     def read(self, table: str, split_column: str | None = None) -> DataFrame:
         """The whole table with lower-case column names.
 
-        It is read in parallel ranges of ``split_column``, named in any case, if that is an integer.
-        The rows are then dealt out evenly, since ranges are few and one may hold most of them.
+        It is read in parallel ranges of ``split_column``, a number or text named in any case, that
+        hold about equally many rows. The database finds their bounds with the standard ``OFFSET``
+        clause, which an index on the column makes cheap. Rows are dealt out again only if there
+        are fewer ranges than cores, as when one value fills several of them.
         """
-        reader = self._reader().option("dbtable", table)
-        rows = reader.load()
-        for name, kind in rows.dtypes:
-            if name.lower() == (split_column or "").lower() and kind.endswith("int"):
-                rows = reader.options(**self._ranges(table, name)).load()
-        return normalize_column_names(rows).repartition(self.spark.sparkContext.defaultParallelism)
+        rows, bounds = self._reader().option("dbtable", table).load(), []
+        if split_column is not None:
+            name = {name.lower(): name for name in rows.columns}.get(split_column.lower())
+            if name is None:
+                raise DataQualityError(f"missing columns: {split_column}")
+            bounds = self._even_bounds(table, f'"{name}"')
+        if bounds:
+            ranges = _ranges(f'"{name}"', bounds)
+            rows = self._reader().jdbc(self.url, table, predicates=ranges)
+        cores = self.spark.sparkContext.defaultParallelism
+        return normalize_column_names(rows.repartition(cores) if len(bounds) + 1 < cores else rows)
 
     def create_table(self, table: str, spec: TableSpec) -> None:
         """Create a table with the types and lengths of a warehouse table.
@@ -103,17 +113,24 @@ class Database:
     def _first_row(self, query: str) -> Row:
         return self._reader().option("query", query).load().first()
 
-    def _ranges(self, table: str, column: str) -> dict[str, object]:
-        bounds = f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table}'
-        lowest, highest = self._first_row(bounds)
-        if lowest is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": lowest,
-            "upperBound": highest,
-            "numPartitions": self.max_connections,
-        }
+    def _even_bounds(self, table: str, column: str) -> list[str]:
+        """The distinct values, as SQL literals, that cut a column into a part per connection."""
+        filled = f"FROM {table} WHERE {column} IS NOT NULL"
+        with closing(_connect(self.spark, self.url, self.options)) as connection:
+
+            def first_value(query: str) -> object:
+                rows = connection.createStatement().executeQuery(query)
+                return rows.getObject(1) if rows.next() else None
+
+            n_rows, parts = int(first_value(f"SELECT COUNT(*) {filled}")), self.max_connections
+            values = [
+                first_value(
+                    f"SELECT {column} {filled} ORDER BY {column}"
+                    f" OFFSET {n_rows * part // parts} ROWS FETCH NEXT 1 ROWS ONLY"
+                )
+                for part in range(1, parts)
+            ]
+        return list(dict.fromkeys(filter(None, map(_literal, values))))
 
     def _reader(self) -> DataFrameReader:
         defaults = {"fetchsize": _ROWS_PER_TRANSFER, "preferTimestampNTZ": True}
@@ -163,6 +180,22 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
                 raise
 
 
+def _literal(value: object) -> str | None:
+    """A bound that every SQL dialect reads alike, if any. Text ends before its first odd sign."""
+    if isinstance(value, str):
+        return "'{}'".format(re.match(r"[\w .:-]*", value).group())
+    return str(value) if type(value) in (int, float, Decimal) and math.isfinite(value) else None
+
+
+def _ranges(column: str, bounds: list[str]) -> list[str]:
+    """Conditions of which each row meets exactly one, however the database orders the bounds."""
+    ranges, passed = [], []
+    for bound in bounds:
+        ranges.append(" AND ".join([*passed, f"{column} < {bound}"]))
+        passed.append(f"{column} >= {bound}")
+    return [*ranges, f"{' AND '.join(passed)} OR {column} IS NULL"]
+
+
 def _connect(spark: SparkSession, url: str, options: Mapping[str, str]):
     properties = spark._jvm.java.util.Properties()
     for name, value in options.items():

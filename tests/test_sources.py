@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -181,4 +182,29 @@ def test_a_database_table_is_read_whole_in_parallel(spark, capsys):
         assert table.columns == ["order_id", "detail"]
         assert "numPartitions=8" in physical_plan(table, capsys)
         assert_same_rows(table, rows)
-        assert_same_rows(database.read("orders", split_column="detail"), rows)
+        assert_same_rows(database.read("orders"), rows)
+
+
+@pytest.mark.parametrize("kind", ["BIGINT", "DECIMAL(20)", "VARCHAR(20)"])
+def test_database_ranges_are_even_however_the_ids_are_spread(spark, kind):
+    ids = [*range(150), *(10**15 + number for number in range(10))]
+    values = ", ".join(f"('{number}')" if "CHAR" in kind else f"({number})" for number in ids)
+    with embedded_database(spark) as database:
+        database.max_connections = parts = max(8, spark.sparkContext.defaultParallelism)
+        database.execute(f"CREATE TABLE orders (order_id {kind})")
+        assert database.read("orders", split_column="order_id").isEmpty()
+        database.execute(f"INSERT INTO orders VALUES {values}")
+        table = database.read("orders", split_column="order_id")
+        read = rows_of(table.selectExpr("bigint(order_id)", "spark_partition_id()"))
+    assert sorted(order_id for order_id, _ in read) == ids
+    assert max(Counter(task for _, task in read).values()) <= len(ids) / parts + 1
+
+
+def test_odd_text_ids_are_each_read_once(spark):
+    ids = ["", " ", "a", "a ", "a!", "a'b", "a\\", "' OR 1=1 --", "ß", "😀", *["hot"] * 6]
+    values = ", ".join("('{}')".format(text.replace("'", "''")) for text in ids)
+    with embedded_database(spark) as database:
+        database.execute(
+            "CREATE TABLE orders (id VARCHAR(20))", f"INSERT INTO orders VALUES {values}, (NULL)"
+        )
+        assert_same_rows(database.read("orders", "id"), [(text,) for text in [*ids, None]])
