@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewise.operators.columns import union_all
+from aislewise.operators.joins import join_stored_lookup
+from aislewise.operators.sizing import task_count
 from aislewise.storage.scratch import materialize
 
 # Unique keys are ranked in spans of 2**16 values or, if that gives too many spans, of 2**23.
@@ -20,15 +23,48 @@ _PARTITION_BITS = 33
 
 
 def with_distinct_keys(df: DataFrame, key: str, start: int) -> DataFrame:
-    """Add distinct keys from ``start`` on. They have gaps, but cost no shuffle or extra pass."""
+    """Add keys from ``start`` on that rise in the order of the rows.
+
+    Each task uses up billions of values, so these are for intermediate results only.
+    """
     return df.withColumn(key, F.monotonically_increasing_id() + start)
 
 
+def with_compact_keys(df: DataFrame, key: str, start: int) -> DataFrame:
+    """Add distinct keys from ``start`` on, in no order, without a shuffle or an extra pass.
+
+    The tasks take keys in turn, so gaps arise only where some have fewer rows than others.
+    """
+    n_tasks = task_count(df)
+    task = F.shiftright(key, _PARTITION_BITS)
+    row_in_task = F.col(key) % (1 << _PARTITION_BITS)
+    placed = with_distinct_keys(df.coalesce(n_tasks), key, 0)
+    return placed.withColumn(key, row_in_task * n_tasks + task + start)
+
+
+def number_stored_rows(parts: Sequence[DataFrame], key: str, start: int) -> DataFrame:
+    """All rows of the ``parts``, with the keys ``start``, ``start + 1``, ... in no order.
+
+    Each part must be a scan of whole Parquet files. A key is the row's place in its file plus
+    the rows of the files before, so it is the same whichever task reads it, and however often.
+    """
+    origin = ("_metadata.file_path AS file", "_metadata.row_index AS row_in_file")
+    rows = union_all(*(part.selectExpr("*", *origin) for part in parts))
+    files = rows.groupBy("file").count().toArrow().sort_by("file")
+    n_rows = files["count"].to_numpy()
+    offsets = pa.table({"file": files["file"], "file_start": start + np.cumsum(n_rows) - n_rows})
+    return (
+        join_stored_lookup(rows, rows.sparkSession.createDataFrame(offsets), ["file"], "inner")
+        .withColumn(key, F.col("file_start") + F.col("row_in_file"))
+        .drop("row_in_file", *offsets.column_names)
+    )
+
+
 def with_consecutive_keys(df: DataFrame, key: str, start: int, order_key: str) -> DataFrame:
     """Add the keys ``start``, ``start + 1``, ... in the order of a unique, filled bigint column.
 
     One narrow pass counts the rows in each span of ``order_key``. If the spans have no holes, as
-    with keys from :func:`with_distinct_keys`, the new key is arithmetic and no row is shuffled.
+    with keys from :func:`number_stored_rows`, the new key is arithmetic and no row is shuffled.
     """
     for bits in _SPAN_BITS:
         spans = _count_spans(df, order_key, bits).limit(MAX_SPANS + 1).toArrow()

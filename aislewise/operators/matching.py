@@ -5,7 +5,9 @@ A line matches the catalog rows with its product and aisle, ignoring case. Null
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.logic import first_match
@@ -22,6 +24,17 @@ MATCH_KEY = ("product_upper", "aisle_upper")
 REPAIR_OUTCOMES = ("repaired", "wrong_aisle", "unknown")
 
 
+class LineMatches(NamedTuple):
+    """Stored lines by whether they match as they are.
+
+    An ``exact`` line appears once per catalog row that it matches. It keeps its spelling of the
+    product and takes that row's ``aisle`` and ``department``. The ``others`` are unchanged.
+    """
+
+    exact: DataFrame
+    others: DataFrame
+
+
 def with_match_key(df: DataFrame, product: str = "product") -> DataFrame:
     """Add the upper-cased product and aisle by which lines and catalog rows are compared."""
     return df.withColumns({"product_upper": F.upper(product), "aisle_upper": F.upper("aisle")})
@@ -63,42 +76,72 @@ def unknown_names(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_name_known(loadable, "name", catalog).where("NOT name_known").drop("name_known")
 
 
-def name_repairs(lines: DataFrame, catalog: DataFrame, cutoff: float = REPAIR_CUTOFF) -> DataFrame:
-    """The closest ``candidate`` and its ``score``, if any, for each unmatched ``product``.
+def match_once(lines: DataFrame, catalog: DataFrame, eligible: Column | None = None) -> LineMatches:
+    """Join the lines to the catalog, and store those that match apart from all others.
+
+    Lines that are not ``eligible`` match nothing.
+    """
+    entry = F.struct("aisle", "department").alias("entry")
+    products = matchable_products(catalog).select(*MATCH_KEY, entry)
+    keyed = with_match_key(lines)
+    if eligible is not None:
+        keyed = keyed.withColumn("product_upper", F.when(eligible, F.col("product_upper")))
+    joined = join_lookup(keyed, products, MATCH_KEY).withColumns(
+        {"aisle": F.coalesce("entry.aisle", "aisle"), "in_catalog": F.col("entry").isNotNull()}
+    )
+    outcomes = joined.select(*lines.columns, "entry.department", "in_catalog")
+    stored = materialize(outcomes, partition_by="in_catalog")
+    return LineMatches(
+        stored.where("in_catalog").select(*lines.columns, "department"),
+        stored.where("NOT in_catalog").select(lines.columns),
+    )
+
+
+def name_repairs(
+    unmatched: DataFrame, catalog: DataFrame, cutoff: float = REPAIR_CUTOFF
+) -> DataFrame:
+    """The closest ``candidate`` and its ``score``, if any, for each ``product`` of unmatched lines.
 
     Each distinct name is searched once, however many lines carry it.
     """
-    products = unmatched_lines(lines.select("product", "aisle"), catalog).select("product")
-    names = products.dropna().distinct().toDF("name")
+    names = unmatched.select("product").dropna().distinct().toDF("name")
     repairs = with_best_candidate(names, catalog, cutoff)
     return materialize(repairs.withColumnRenamed("name", "product"))
 
 
-def resolve_lines(lines: DataFrame, catalog: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Add the ``department`` to lines, after correcting unmatched names by ``repairs``.
+def repair_lines(unmatched: DataFrame, catalog: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Give unmatched lines their repaired name and, if they then match, a ``department``.
+
+    A line keeps its aisle, and appears once per catalog row that it matches, or else once.
+    """
+    departments = matchable_products(catalog).select(*MATCH_KEY, "department")
+    renamed = with_match_key(_apply_repairs(unmatched, repairs))
+    return join_lookup(renamed, departments, MATCH_KEY).select(*unmatched.columns, "department")
+
+
+def resolve_lines(lines: DataFrame, catalog: DataFrame, cutoff: float = REPAIR_CUTOFF) -> DataFrame:
+    """Add the ``department`` to all lines, after repairing the names of those that do not match.
 
-    A matching line keeps its spelling of the product and takes the catalog's aisle. Any other line
-    takes the repaired name, keeps its aisle and is matched again; failing that, its department is
-    null. Either way a line appears once per catalog row it matches. Only the unmatched lines meet
-    ``repairs``, which grows with the orders, so the bulk of a load is never shuffled.
+    Only these meet the repairs, which grow with the orders, so the bulk is never shuffled.
     """
-    products = matchable_products(catalog).select(*MATCH_KEY, "aisle", "department")
-    exact = join_lookup(with_match_key(lines).drop("aisle"), products, MATCH_KEY, "inner")
-    renamed = _apply_repairs(unmatched_lines(lines, catalog), repairs)
-    repaired = join_lookup(with_match_key(renamed), products.drop("aisle"), MATCH_KEY)
-    columns = [*lines.columns, "department"]
-    return exact.select(columns).unionByName(repaired.select(columns))
+    exact, unmatched = match_once(lines, catalog)
+    repairs = name_repairs(unmatched, catalog, cutoff)
+    return exact.unionByName(repair_lines(unmatched, catalog, repairs))
 
 
-def explain_repairs(lines: DataFrame, catalog: DataFrame, repairs: DataFrame) -> DataFrame:
+def explain_repairs(
+    lines: DataFrame, catalog: DataFrame, cutoff: float = REPAIR_CUTOFF
+) -> DataFrame:
     """Each unmatched line once, with the ``candidate``, ``score`` and ``outcome`` of its repair.
 
     That is ``repaired`` if the candidate matches in the line's aisle, ``wrong_aisle`` if it does
     not, and ``unknown`` without a candidate.
     """
     repaired, wrong_aisle, unknown = REPAIR_OUTCOMES
-    unmatched = unmatched_lines(lines, catalog).withColumn("ordered_as", F.col("product"))
-    retried = with_in_catalog(_apply_repairs(unmatched, repairs), catalog)
+    unmatched = materialize(unmatched_lines(lines, catalog))
+    repairs = name_repairs(unmatched, catalog, cutoff)
+    renamed = _apply_repairs(unmatched.withColumn("ordered_as", F.col("product")), repairs)
+    retried = with_in_catalog(renamed, catalog)
     outcome = first_match(
         [(F.col("in_catalog"), repaired), (F.col("candidate").isNotNull(), wrong_aisle)], unknown
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.joins import join_lookup
 from aislewise.plans.facts import next_load_id
-from aislewise.plans.ingest import admit_lines, admit_records, resolve_products
+from aislewise.plans.ingest import admit_lines, admit_records
 from aislewise.plans.ledger import LoadLedger
 from aislewise.rules import DEFAULT_RULES, Rules
 from aislewise.schemas import TEXT
@@ -15,7 +15,7 @@ from aislewise.sources.catalog import parse_responses
 from aislewise.sources.file_folders import passed_over_files, read_file_folder
 from aislewise.sources.order_files import WINDOWS_1252, WRONG_FIELD_COUNT
 from aislewise.storage.scratch import materialize, scratch_scope
-from aislewise.storage.tables import ORDER_DETAILS, REJECTED_RECORDS, TableSpec
+from aislewise.storage.tables import ORDER_DETAILS, PRODUCT_DETAILS, REJECTED_RECORDS, TableSpec
 from aislewise.storage.warehouse import Warehouse, WriteId
 
 LOADED_FILES = TableSpec("live", "loaded_files", {"file_name": TEXT})
@@ -41,9 +41,9 @@ def ingest_new_files(
     new_names = materialize(unloaded_names(warehouse, files))
     new_files = join_lookup(files, new_names, ["file_name"], "left_semi")
     orders = admit_records(warehouse, new_files, write_id, encoding)
-    lines = resolve_products(warehouse, admit_lines(warehouse, orders, write_id, rules), rules)
-    load_id = F.lit(next_load_id(warehouse))
-    warehouse[ORDER_DETAILS].append(lines.withColumn("load_id", load_id), write_id)
+    catalog, facts = warehouse[PRODUCT_DETAILS].read(), warehouse[ORDER_DETAILS]
+    lines = admit_lines(warehouse, orders, catalog, facts, write_id, rules)
+    facts.append(lines.withColumn("load_id", F.lit(next_load_id(warehouse))), write_id)
     warehouse[LOADED_FILES].append(new_names, write_id)
 
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.errors import WarehouseError
 from aislewise.operators.baskets import as_packed_orders
-from aislewise.plans.catalog import refresh_catalog
+from aislewise.plans.catalog import merge_staged_catalog, products_after_merge, stage_catalog
 from aislewise.plans.facts import next_load_id, promote_staged_lines
-from aislewise.plans.ingest import admit_lines, admit_records, resolve_products
+from aislewise.plans.ingest import admit_lines, admit_records
 from aislewise.plans.ledger import LoadLedger, load_write_id
 from aislewise.plans.users import (
     append_bucket_totals,
@@ -90,22 +91,28 @@ def _stage_sources(warehouse: Warehouse, sources: Sources, write_id: WriteId, ru
     """Empty both staging tables, refresh the catalog, and stage all orders against it.
 
     Files and database are resolved together, so that a name misspelt in both is searched once.
+    Orders need the new products but not their keys, so they do not wait for the merge.
     """
     spark = warehouse.spark
     staging = warehouse[STAGING_ORDER_DETAILS]
+    merge_catalog = partial(merge_staged_catalog, warehouse, write_id)
     if staging.has(write_id):
+        merge_catalog()
         return
     for spec in (STAGING_PRODUCT_DETAILS, STAGING_ORDER_DETAILS):
         warehouse[spec].truncate(WriteId("start of load", write_id.number))
 
     def read_catalog() -> None:
-        refresh_catalog(warehouse, sources.read_responses(spark), write_id)
+        stage_catalog(warehouse, sources.read_responses(spark), write_id)
 
     def read_orders() -> DataFrame:
         files = sources.read_order_files(spark)
         file_orders = admit_records(warehouse, files, write_id, sources.file_encoding)
-        database_orders = as_packed_orders(sources.read_order_table(spark))
-        return admit_lines(warehouse, file_orders.unionByName(database_orders), write_id, rules)
+        return file_orders.unionByName(as_packed_orders(sources.read_order_table(spark)))
 
-    _, lines = run_together(spark, read_catalog, read_orders)
-    staging.append(resolve_products(warehouse, lines, rules), write_id)
+    def stage_lines(orders: DataFrame) -> None:
+        catalog = products_after_merge(warehouse)
+        staging.append(admit_lines(warehouse, orders, catalog, staging, write_id, rules), write_id)
+
+    _, orders = run_together(spark, read_catalog, read_orders)
+    run_together(spark, merge_catalog, partial(stage_lines, orders))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.baskets import valid_lines
 from aislewise.operators.categories import categorize_users, cumulative_shares, department_totals
-from aislewise.operators.matching import name_repairs, resolve_lines
+from aislewise.operators.matching import resolve_lines
 from aislewise.operators.segments import estimate_size_quartiles, size_quartiles
 from aislewise.plans.exports import CAMPAIGN_AUDIENCE, export_campaign_audience
 from aislewise.plans.users import (
@@ -17,7 +17,6 @@ from aislewise.plans.users import (
 )
 from aislewise.reports import audiences, sql_functions
 from aislewise.sources.snapshot import TRIAL_RUN, Snapshot
-from aislewise.storage.scratch import materialize
 from aislewise.storage.tables import (
     ORDER_DETAILS,
     STAGING_ORDER_DETAILS,
@@ -31,9 +30,8 @@ def incoming_user_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's category by their waiting raw orders alone, as a preview without a load."""
     snapshot = Snapshot(spark, tables_dir)
     lines = valid_lines(snapshot.source_lines())
-    lines = materialize(lines.select("user_id", "product", "aisle", "add_to_cart_order"))
-    catalog = snapshot["product_details"]
-    return categorize_users(resolve_lines(lines, catalog, name_repairs(lines, catalog)))
+    lines = lines.select("user_id", "product", "aisle", "add_to_cart_order")
+    return categorize_users(resolve_lines(lines, snapshot["product_details"]))
 
 
 def user_department_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from aislewise.operators.matching import (
     REPAIR_OUTCOMES,
     explain_repairs,
     matched_lines,
-    name_repairs,
     unmatched_lines,
     with_name_known,
 )
@@ -85,7 +84,7 @@ def match_quality(
     checked = materialize(unpacked.select("source", "product", "aisle", "reason"))
     valid = F.col("reason").isNull()
     lines = checked.where(valid)
-    retried = explain_repairs(lines, catalog, name_repairs(lines, catalog, cutoff))
+    retried = explain_repairs(lines, catalog, cutoff)
     items = union_all(
         checked.where(~valid).select("source", F.lit("invalid").alias("outcome")),
         matched_lines(lines, catalog).select("source", F.lit("exact").alias("outcome")),

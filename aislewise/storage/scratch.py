@@ -51,13 +51,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once and return it as a scan of the written rows.
 
-    The files last until the enclosing :func:`scratch_scope` ends, or else the application.
+    The files last until the enclosing :func:`scratch_scope` ends, or else the application. Each
+    value of ``partition_by`` gets files of its own, so that a filter on it reads no others.
     """
     folder = scratch_folder(df.sparkSession, "rows")
-    df.write.parquet(str(folder), mode="append")
+    df.write.parquet(str(folder), mode="append", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(str(folder))
 
 

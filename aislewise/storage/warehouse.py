@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aislewise.errors import DataQualityError, WarehouseError
 from aislewise.operators.columns import conform_to_schema
-from aislewise.operators.keys import summarize_keys, with_distinct_keys
+from aislewise.operators.keys import summarize_keys, with_compact_keys
 from aislewise.storage.files import SharedPath
 from aislewise.storage.tables import CORE_TABLES, QUARANTINE_TABLES, TableSpec
 
@@ -200,7 +200,7 @@ class Table:
     ) -> None:
         spec = self.spec
         if spec.key and spec.key not in rows.columns:
-            rows = with_distinct_keys(rows, spec.key, self.next_key())
+            rows = with_compact_keys(rows, spec.key, self.next_key())
         folder = f"data/{uuid.uuid4().hex}"
         rows = conform_to_schema(rows, spec.stored_schema, optional=spec.trail)
         rows.write.parquet(self._resolve(folder), partitionBy=list(spec.partition_by) or None)

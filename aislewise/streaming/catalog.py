@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.operators.joins import join_lookup
-from aislewise.operators.keys import with_distinct_keys
+from aislewise.operators.keys import with_compact_keys
 from aislewise.operators.products import first_spellings
 from aislewise.plans.catalog import admit_items
 from aislewise.schemas import PRODUCT
@@ -48,7 +48,7 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame, write_id: WriteI
         .drop("response_id")
     )
     untouched = join_lookup(stored, listed, triple, "left_anti", nulls_match=True)
-    keyed = with_distinct_keys(incoming, PRODUCT_DETAILS.key, catalog.next_key())
+    keyed = with_compact_keys(incoming, PRODUCT_DETAILS.key, catalog.next_key())
     catalog.replace(untouched.unionByName(keyed), write_id)
 
 

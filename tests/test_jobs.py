@@ -7,7 +7,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from aislewise.plans import catalog, exports, facts, users
+from aislewise.operators.baskets import as_packed_orders
+from aislewise.plans import catalog, exports, facts, ingest, users
 from aislewise.plans.buyers import BUYER_SKETCHES, estimate_buyers, store_buyer_sketches
 from aislewise.plans.publishing import publish_to_database, published_name
 from aislewise.sources.database import Database, embedded_database
@@ -201,3 +202,13 @@ def test_a_stopped_publication_shows_nothing_and_is_finished_by_the_next(
         warehouse[tables.REJECTED_EXPORTS].read().select("table_name", "row_key", "reason"),
         [("order_details", 2, "long_text"), ("user_category", 2, "not_unique")],
     )
+
+
+def test_staged_lines_use_up_one_key_each(spark, odd_dir):
+    snapshot = Snapshot(spark, odd_dir)
+    warehouse = snapshot.working_copy(tables.PRODUCT_DETAILS)
+    for number in (1, 2):
+        orders = as_packed_orders(snapshot["db_orders"])
+        ingest.stage_orders(warehouse, orders, WriteId("test", number))
+    staging = warehouse[tables.STAGING_ORDER_DETAILS]
+    assert staging.next_key() == staging.read().count() + 1 > 1
