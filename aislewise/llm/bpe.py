@@ -105,7 +105,9 @@ class ByteBpe:
 def encode_documents(docs: DataFrame, tokenizer: ByteBpe, decode: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` of every document. Nothing is shuffled.
 
-    With ``decode``, the ids are also turned back into a ``decoded`` text in the same task.
+    With ``decode``, the ids are also turned back into a ``decoded`` text in the same task. Every
+    row gets a result, also a repeated one or one with a null id. A null or empty text has no ids
+    and decodes to the empty text.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -137,7 +137,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, the ``quality`` from 0 to 1, and whether that is enough for it to be ``kept``.
 
-    A text without a visible character has quality 0.
+    Every row gets a result, whatever its id. A text that is null or has no visible character has
+    quality 0.
     """
 
     def score(texts: list[str]) -> pa.Array:

@@ -41,7 +41,8 @@ def count_tokens(
 
     The last two say how the text was cut; one of ``chunk_bytes`` or less is encoded where it is
     read, without overlap. The overlap is raised to what the proof needs, and chunks to twice the
-    overlap. Copies of a long text are encoded once.
+    overlap. Copies of a long text are encoded once. Every row gets a result, also a repeated one
+    or one with a null id; a null or empty text has no bytes and no tokens.
     """
     texts = ids_and_texts(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
     is_long = F.col("n_bytes") > chunk_bytes

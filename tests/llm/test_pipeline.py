@@ -1,9 +1,12 @@
 """The five stages together."""
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import brute_force
+from tests.llm.corpus import ODD_ROWS
 from tests.support import assert_same_rows, read_rows, rows_of
 
 
@@ -39,3 +42,51 @@ def test_empty_tables_pass_through_every_stage(spark, tables_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(f"{tables_dir}/{name}").empty_table(), tmp_path / name)
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "token_ids") == []
+
+
+@pytest.fixture
+def odd_rows_after(spark, odd_docs, tables_dir):
+    """The ids and texts that a choosing stage leaves of the odd rows, which must be unchanged."""
+    docs = odd_docs.withColumns({name: F.lit(None).cast("string") for name in ("lang", "source")})
+
+    def apply(stage) -> list[tuple]:
+        chosen = stage(spark, docs, tables_dir)
+        rows = rows_of(chosen)
+        assert chosen.dtypes == docs.dtypes and set(rows) <= set(rows_of(docs))
+        return [row[:2] for row in rows]
+
+    return apply
+
+
+def test_the_toxicity_stage_keeps_empty_texts_and_treats_copies_alike(odd_rows_after):
+    kept = odd_rows_after(corpus_pipeline.remove_toxic)
+    texts = {text for _, text in kept}
+    assert texts >= {None, "", " \t\n ", "Two words"}
+    assert_same_rows(kept, [row for row in ODD_ROWS if row[1] in texts])
+
+
+def test_the_exact_stage_keeps_the_largest_id_of_odd_rows(odd_rows_after):
+    kept = odd_rows_after(corpus_pipeline.remove_exact_copies)
+    ids = [2, 3, 4, 6, 7, 8, 9, 9, None, -5, 10, 11, 2**62]
+    assert_same_rows([row[:1] for row in kept], zip(ids))
+
+
+def test_the_near_stage_keeps_the_smallest_id_of_odd_rows(odd_rows_after):
+    kept = odd_rows_after(corpus_pipeline.remove_near_copies)
+    ids = [1, 2, 3, 4, 5, 8, 9, 9, None, None, -5, 10, 11]
+    assert_same_rows([row[:1] for row in kept], zip(ids))
+
+
+def test_the_mixing_stage_draws_odd_rows_alike_in_every_run(odd_rows_after):
+    first, second = (odd_rows_after(corpus_pipeline.mix_domains) for _ in range(2))
+    assert_same_rows(first, second)
+    assert first and all(first.count(row) % ODD_ROWS.count(row) == 0 for row in first)
+
+
+def test_the_last_stage_encodes_every_odd_row(spark, odd_docs, tables_dir, library_tokenizer):
+    def expected(doc_id, text):
+        ids = library_tokenizer.encode(text, add_special_tokens=False).ids
+        return doc_id, len(ids), ids, brute_force.sha256(text)
+
+    encoded = corpus_pipeline.encode(spark, odd_docs, tables_dir)
+    assert_same_rows(encoded, [expected(doc_id, text or "") for doc_id, text in ODD_ROWS])
