@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables from which
 the classifiers learn. All but the last return the rows of ``docs`` that go on, unchanged.
+
+Stages read only ``doc_id`` and ``text``, so other columns may hold nulls and have any name. A null
+text counts as empty, a text of any length is processed whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -18,28 +21,46 @@ from aislewise.storage.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier chain rejects."""
+    """Drop the documents that the classifier chain rejects.
+
+    The text alone decides, so repeated rows share their fate. Empty texts stay, and so does one
+    whose probability is exactly the threshold.
+    """
     return drop_toxic(docs, queries.toxicity_chain(spark, sf_dir), queries.REJECTED_CATEGORIES)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A-Z, keep the one with the largest id."""
+    """Of texts that differ at most in the case of A-Z, keep the one with the largest id.
+
+    Empty texts are one group, a null id loses against any other, and a repeated row stays once.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that share 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of texts that share 80% of their five-word shingles, keep the one with the smallest id.
+
+    Texts without words resemble nothing and stay. A null id loses against any other, and a
+    repeated row stays once.
+    """
     return drop_near_copies(docs)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents so that the same number of words has the wanted mix."""
+    """Thin out or repeat documents so that the same number of words has the wanted mix.
+
+    Rates are rounded by a hash of id and text, so equal rows get equally many copies, in every run.
+    An empty text adds no words, but is drawn like any other.
+    """
     classifier = queries.domain_classifier(spark, sf_dir)
     return fit_mixture(docs, classifier, queries.DOMAIN_WEIGHTS).resample(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` of each row, and a checksum of their decoding."""
+    """``doc_id``, ``n_tokens`` and ``token_ids`` of each row, and a checksum of their decoding.
+
+    An empty text has no tokens. Repeated rows and null ids are encoded like all others.
+    """
     encoded = encode_documents(docs, queries.corpus_tokenizer(), decode=True)
     return encoded.selectExpr("* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256")
 
