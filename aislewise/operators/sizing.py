@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_PER_TASK = 4 << 20
@@ -14,7 +16,8 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= _sql_settings(df.sparkSession).autoBroadcastJoinThreshold()
+    limit = _byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(df) <= limit
 
 
 def task_count(source: DataFrame) -> int:
@@ -37,11 +40,13 @@ def spread(df: DataFrame) -> DataFrame:
     Input that is large enough to give every core a full split is left unshuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(df) >= cores * _sql_settings(df.sparkSession).filesMaxPartitionBytes():
+    split = _byte_setting(df.sparkSession, "spark.sql.files.maxPartitionBytes")
+    if estimated_bytes(df) >= cores * split:
         return df
     return df.repartition(cores)
 
 
-def _sql_settings(spark: SparkSession):
-    """The session's settings with sizes such as ``10MB`` already turned into bytes."""
-    return spark._jsparkSession.sessionState().conf()
+def _byte_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10MB``, ``512k`` or ``-1`` as a number of bytes."""
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
