@@ -44,16 +44,25 @@ def text_slices(texts: pa.Array, limit: int = SLICE_SIZE) -> Iterator[tuple[slic
         yield rows, as_strings(texts[rows])
 
 
-def pieces(texts: list[str], limit: int = SLICE_SIZE) -> Iterator[list[str]]:
+def blocks_of(length: int) -> Iterator[slice]:
+    """The places up to ``length`` in consecutive runs of a bounded size."""
+    for start in range(0, length, SLICE_SIZE):
+        yield slice(start, min(start + SLICE_SIZE, length))
+
+
+def pieces(
+    texts: list[str], limit: int = SLICE_SIZE, border: re.Pattern = _WORD_END
+) -> Iterator[list[str]]:
     """A slice as it is or, if it is one long text, that text in consecutive parts.
 
-    Parts end with a word, so work that is done word by word gives the same result on the parts.
+    Parts end at a ``border``, by default with a word, so that work that is done word by word gives
+    the same result on the parts.
     """
     if len(texts) != 1:
         yield texts
         return
     text, start = texts[0], 0
-    while cut := _WORD_END.search(text, start + limit):
+    while cut := border.search(text, start + limit):
         yield [text[start : cut.start()]]
         start = cut.start()
     yield [text[start:]]
@@ -77,6 +86,17 @@ def code_points(texts: list[str], after: str = "") -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(joined.encode("utf-32-le"), np.uint32), offsets_of(lengths)
 
 
+def character_windows(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`code_points` with a blank after each text, a bounded number of them at a time.
+
+    A window also has the character before and the one after it, which the offsets leave out.
+    """
+    joined, offsets = " ".join(["", *texts, " "]), offsets_of([len(text) + 1 for text in texts])
+    for block in blocks_of(offsets[-1]):
+        window, _ = code_points([joined[block.start : block.stop + 2]])
+        yield window, offsets.clip(block.start, block.stop) - block.start
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive runs of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

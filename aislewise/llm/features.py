@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from aislewise.llm.batches import (
+    SLICE_SIZE,
     code_points,
     offsets_of,
     pieces,
@@ -19,6 +21,8 @@ from aislewise.llm.batches import (
 # Any odd number will do as the base of the rolling hash; being odd, it has an inverse.
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK_CELLS = 1 << 20
+# Where a run of letters and digits, or one of white space, begins or ends.
+_RUN_BORDER = re.compile(r"(?<=[^\W_])[\W_]|(?<=[\W_])[^\W_]|(?<=\s)\S|(?<=\S)\s")
 
 
 @dataclass(frozen=True)
@@ -92,18 +96,20 @@ class _SpanHasher:
     """Hashes any spans of a text from one running sum. Meant for features, not for identity."""
 
     def __init__(self) -> None:
-        self._powers = self._inverse_powers = np.empty(0, np.uint64)
+        self._sums = self._inverse_powers = np.empty(0, np.uint64)
 
     def prepare(self, points: np.ndarray) -> None:
-        if len(points) > len(self._powers):
-            self._powers, self._inverse_powers = (
-                np.cumprod(np.full(2 * len(points), base, np.uint64))
-                for base in (_BASE, pow(_BASE, -1, 1 << 64))
-            )
-        self._sums = np.zeros(len(points) + 1, np.uint64)
-        np.cumsum(points * self._powers[: len(points)], out=self._sums[1:])
+        self._sums = np.full(len(points) + 1, _BASE, np.uint64)
+        self._sums[0], terms = 0, self._sums[1:]
+        np.cumprod(terms, out=terms)
+        terms *= points
+        np.cumsum(terms, out=terms)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hashes of spans of the prepared text, which are in order."""
+        if len(starts) and starts[-1] >= len(self._inverse_powers):
+            inverse = pow(_BASE, -1, 1 << 64)
+            self._inverse_powers = np.cumprod(np.full(2 * starts[-1] + 1, inverse, np.uint64))
         return (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts]
 
 
@@ -124,16 +130,19 @@ class WordFeatures:
 
     def __call__(self, texts: list[str]) -> SparseRows:
         cells = np.empty(0, np.int64)
-        for part in pieces(texts):
-            cells = sorted_distinct(np.concatenate([cells, *self._cells(part)]))
+        for words in pieces(texts):
+            cased = words if self._keep_case else [*map(str.lower, words)]
+            for runs in pieces(cased, 2 * SLICE_SIZE, _RUN_BORDER):
+                cells = sorted_distinct(np.concatenate([cells, *self._cells(runs)]))
         offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << self.bits)
         return SparseRows((cells & (self.width - 1)).astype(np.int32), offsets)
 
     def _cells(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Each occurrence of a feature as its row times the width plus its bucket."""
-        points, offsets = code_points(texts if self._keep_case else [*map(str.lower, texts)], " ")
-        self._hash.prepare(points)
+        points, offsets = code_points(texts, " ")
         in_word = character_test(points, np.strings.isalnum)
+        in_marks = ~in_word & ~character_test(points, np.strings.isspace)
+        self._hash.prepare(points)
 
         def row_cells(starts: np.ndarray) -> np.ndarray:
             per_row = np.diff(np.searchsorted(starts, offsets))
@@ -149,5 +158,5 @@ class WordFeatures:
         for length in self._stems:
             chosen = np.flatnonzero(ends - starts >= length)
             yield rows[chosen] + buckets(starts[chosen], starts[chosen] + length, length)
-        starts, ends = runs_of(~in_word & ~character_test(points, np.strings.isspace))
+        starts, ends = runs_of(in_marks)
         yield row_cells(starts) + buckets(starts, ends)

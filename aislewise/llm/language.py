@@ -12,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.batches import code_points, list_parts, pieces, text_function, text_slices
+from aislewise.llm.batches import character_windows, list_parts, pieces, text_function, text_slices
 from aislewise.llm.documents import ids_and_texts
 from aislewise.llm.features import character_test
 from aislewise.operators.keys import number_rows
@@ -175,14 +176,12 @@ def _gram_counts(
     texts: list[str], bits: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The sparse matrix of texts by buckets as rows, columns and counts, in parts that add up."""
-    for part in pieces(texts):
-        points, offsets = code_points([text.lower() for text in part], " ")
-        letter = character_test(points, np.strings.isalpha)
-        points = points * letter
-        # Each text ends in a blank, so rolling never carries a letter from one text to the next.
-        before, after = np.roll(points, 1), np.roll(points, -1)
-        rows = np.repeat(np.arange(len(part)) << bits, np.diff(offsets))[letter]
-        before, points, after = before[letter], points[letter], after[letter]
+    lowered = ([text.lower() for text in part] for part in pieces(texts))
+    for window, offsets in chain.from_iterable(map(character_windows, lowered)):
+        window = window * character_test(window, np.strings.isalpha)
+        letter = window[1:-1] > 0
+        rows = np.repeat(np.arange(len(texts)) << bits, np.diff(offsets))[letter]
+        before, points, after = window[:-2][letter], window[1:-1][letter], window[2:][letter]
         last = after == 0
         grams = (
             rows + _buckets(bits, points),

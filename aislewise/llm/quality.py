@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.batches import code_points, list_parts, pieces, text_function
+from aislewise.llm.batches import character_windows, list_parts, text_function
 from aislewise.llm.documents import ids_and_texts
 from aislewise.llm.features import SparseRows, WordFeatures, character_test, run_sums
 from aislewise.llm.linear import LinearModel, LogisticRegression, sigmoid
@@ -167,20 +167,19 @@ def _with_votes(texts: DataFrame, heuristics: Sequence[Heuristic]) -> DataFrame:
 
 
 def _measure(texts: list[str]) -> pa.Array:
-    counts = sum(_character_counts(part) for part in pieces(texts))
+    counts = sum(_character_counts(*window) for window in character_windows(texts))
     phrases = np.array([len(phrases) for phrases in hashed_shingles(texts, 3)], float)
     return pa.StructArray.from_arrays([*counts, phrases], _MEASURES)
 
 
-def _character_counts(texts: list[str]) -> np.ndarray:
-    """All measures but the last, one row each."""
-    points, offsets = code_points(texts, " ")
-    space = character_test(points, np.strings.isspace)
+def _character_counts(window: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """All measures but the last within one window, one row each."""
+    points, space = window[1:-1], character_test(window, np.strings.isspace)
     letter = character_test(points, np.strings.isalpha)
-    word_end = ~space & np.roll(space, -1)
+    word_end = ~space[1:-1] & space[2:]
     flags = (
         word_end,
-        ~space,
+        ~space[1:-1],
         letter,
         character_test(points, np.strings.isupper),
         np.isin(points, _SENTENCE_MARKS, kind="sort"),

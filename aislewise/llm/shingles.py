@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from aislewise.llm.batches import (
-    binary_array,
     binary_parts,
+    blocks_of,
     offsets_of,
-    ranges,
+    pieces,
     scramble,
     sorted_distinct,
 )
@@ -22,43 +22,79 @@ from aislewise.llm.batches import (
 
 def hashed_shingles(texts: list[str], width: int) -> list[np.ndarray]:
     """Each text's set of shingles as sorted 64-bit hashes, which mean the same in every task."""
-    vocabulary, columns, counts = _shingle_words(texts, width)
-    data, offsets = binary_parts(vocabulary)
-    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    word_hashes = np.zeros(len(vocabulary) + 1, np.uint64)
-    word_hashes[:-1] = np.add.reduceat(scramble((places + 1) * 256 + data), offsets[:-1])
-    hashes = np.zeros(counts.sum(), np.uint64)
-    for words in columns:
-        hashes = scramble(hashes + word_hashes[words])
-    return _sets(hashes, counts)
+    words, spans = _padded(*_hashed_words(texts), width)
+    hashes = np.zeros(len(words[width - 1 :]), np.uint64)
+    for block in blocks_of(len(hashes)):
+        for place in range(width):
+            hashes[block] = scramble(hashes[block] + words[place:][block])
+    return [sorted_distinct(hashes[span]) for span in spans]
 
 
 def numbered_shingles(texts: list[str], width: int) -> list[np.ndarray]:
-    """Each text's set of shingles as sorted numbers, free of collisions but valid in this call."""
-    _, columns, counts = _shingle_words(texts, width)
-    data = np.column_stack(columns).ravel().view(np.uint8)
-    shingles = binary_array(data, np.arange(counts.sum() + 1) * 4 * width)
-    return _sets(shingles.dictionary_encode().indices.to_numpy(), counts)
+    """Each text's set of shingles as sorted numbers, free of collisions but valid in this call.
 
+    A shingle's words are the digits of its number. Before these would overflow, they are replaced
+    by their ranks.
+    """
+    words, spans = _padded(*_numbered_words(texts), width)
+    base = int(words.max(initial=0)) + 1
+    numbers = np.zeros(len(words[width - 1 :]), np.int64)
+    for place in range(width):
+        if (int(numbers.max(initial=0)) + 1) * base > 1 << 63:
+            _replace_by_ranks(numbers)
+        numbers *= base
+        numbers += words[place:][: len(numbers)]
+    return [sorted_distinct(numbers[span]) for span in spans]
 
-def _shingle_words(texts: list[str], width: int) -> tuple[pa.Array, list[np.ndarray], np.ndarray]:
-    """The distinct words, the word at each place of every shingle, and the shingles per text.
 
-    Words are given by their index, and the missing words of a short text by -1.
-    """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+def _split(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.string())))
     filled = pc.not_equal(split.flatten(), "")
-    words = split.flatten().filter(filled).dictionary_encode()
     owners = pc.list_parent_indices(split).filter(filled).to_numpy()
-    n_words = np.bincount(owners, minlength=len(texts))
+    return split.flatten().filter(filled), np.bincount(owners, minlength=len(texts))
+
+
+def _hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`_split`, with a hash for each word. A long text is taken piece by piece."""
+    hashes, n_words = [], 0
+    for words, counts in map(_split, pieces(texts)):
+        coded = words.dictionary_encode()
+        hashes.append(_string_hashes(coded.dictionary)[coded.indices.to_numpy()])
+        n_words += counts
+    return np.concatenate(hashes), n_words
+
+
+def _numbered_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`_split`, with the distinct words numbered from 1."""
+    words, n_words = _split(texts)
+    return words.dictionary_encode().indices.to_numpy() + 1, n_words
+
+
+def _string_hashes(strings: pa.Array) -> np.ndarray:
+    """A sum over the bytes of each string, each of which is scrambled together with its place."""
+    data, offsets = binary_parts(strings)
+    hashes = np.zeros(len(strings), np.uint64)
+    for block in blocks_of(len(data)):
+        owners = np.repeat(np.arange(len(strings)), np.diff(offsets.clip(block.start, block.stop)))
+        places = np.arange(block.start, block.stop) - offsets[owners]
+        np.add.at(hashes, owners, scramble((places + 1) * 256 + data[block]))
+    return hashes
+
 
-    offsets = offsets_of(np.maximum(n_words, width))
-    padded = np.full(offsets[-1], -1, np.int32)
-    padded[ranges(offsets[:-1], n_words)] = words.indices.to_numpy()
+def _padded(words: np.ndarray, n_words: np.ndarray, width: int) -> tuple[np.ndarray, list[slice]]:
+    """The words with zeros after a text shorter than a shingle, and where its shingles begin."""
+    missing = np.maximum(width - n_words, 0)
+    padded = np.insert(words, np.repeat(np.cumsum(n_words), missing), 0)
+    starts = offsets_of(n_words + missing)[:-1]
     counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
-    starts = ranges(offsets[:-1], counts)
-    return words.dictionary, [padded[starts + place] for place in range(width)], counts
+    return padded, [*map(slice, starts, starts + counts)]
 
 
-def _sets(values: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    return [sorted_distinct(part) for part in np.split(values, np.cumsum(counts)[:-1])]
+def _replace_by_ranks(numbers: np.ndarray) -> None:
+    """Make the numbers small in place, keeping equal ones equal and different ones different."""
+    order = np.argsort(numbers)
+    ranks = numbers[order]
+    np.cumsum(ranks[1:] != ranks[:-1], out=ranks[1:])
+    ranks[0] = 0
+    numbers[order] = ranks
