@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from aislewise.llm.batches import binary_parts, list_array, offsets_of, ranges
+from aislewise.llm.batches import binary_parts, blocks_of, list_array, offsets_of, ranges
 
 # The rank of a pair that no merge joins.
 _NEVER = 1 << 30
 # Work on many words at once takes a step per token, so longer words get other treatment.
 _SHORT_WORD = 128
+# A long word is merged this many bytes at a time.
+_STRETCH = 1 << 14
 
 
 class MergeTable:
@@ -50,11 +53,10 @@ class MergeTable:
         tokens_at = self.propose(data, offsets)
         failed = self.failing_words(tokens_at, offsets)
         starts, lengths = offsets[failed], np.diff(offsets)[failed]
-        tokens_at[ranges(starts, lengths)] = -1
         short = lengths <= _SHORT_WORD
         self._merge_short_words(data, starts[short], lengths[short], tokens_at)
         for start, length in zip(starts[~short], lengths[~short], strict=True):
-            tokens_at[start : start + length] = self._merge_long_word(data[start : start + length])
+            self._merge_long_word(data[start : start + length], tokens_at[start : start + length])
         places = np.flatnonzero(tokens_at >= 0)
         return list_array(tokens_at[places].astype(np.int32), np.searchsorted(places, offsets))
 
@@ -72,11 +74,13 @@ class MergeTable:
     def failing_words(self, tokens_at: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The numbers of the words in whose proposal two neighbours are not compatible."""
         places = np.flatnonzero(tokens_at >= 0)
-        tokens = tokens_at[places]
         words = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(places, offsets)))
-        inner = np.flatnonzero(words[:-1] == words[1:])
-        fits = self.compatible(tokens[inner], tokens[inner + 1], np.full(len(inner), _NEVER))
-        return np.flatnonzero(np.bincount(words[inner[~fits]]))
+        failing = np.zeros(len(offsets) - 1, bool)
+        for block in blocks_of(len(places) - 1):
+            inner = block.start + np.flatnonzero(words[block] == words[1:][block])
+            left, right = tokens_at[places[inner]], tokens_at[places[inner + 1]]
+            failing[words[inner[~self.compatible(left, right, np.full(len(inner), _NEVER))]]] = True
+        return np.flatnonzero(failing)
 
     def compatible(self, left: np.ndarray, right: np.ndarray, until: np.ndarray) -> np.ndarray:
         """Whether no merge of a rank below ``until`` would cross the border of each pair.
@@ -131,7 +135,7 @@ class MergeTable:
     ) -> None:
         """Apply the best merge of every word at once until none is left, and note the tokens."""
         places = ranges(starts, lengths)
-        tokens = self._byte_ids[data[places]]
+        tokens, tokens_at[places] = self._byte_ids[data[places]], -1
         while len(tokens):
             offsets = offsets_of(lengths)
             ranks = self._ranks(tokens, np.roll(tokens, -1))
@@ -145,8 +149,37 @@ class MergeTable:
             stays[chosen + 1] = False
             tokens, places, lengths = tokens[stays], places[stays], lengths[merging] - 1
 
-    def _merge_long_word(self, data: np.ndarray) -> list[int]:
-        """The token that starts at each byte of one word, or -1, by a queue of the due merges."""
+    def _merge_long_word(self, data: np.ndarray, tokens_at: np.ndarray) -> None:
+        """Note the tokens of one word, extending the encoding of its beginning stretch by stretch.
+
+        A stretch is merged together with the last tokens before it. If the seam fails the pair
+        test, it is merged again from further back.
+        """
+
+        def start_of_token(place: int) -> int:
+            while place > 0 and tokens_at[place] < 0:
+                place -= 1
+            return max(place, 0)
+
+        def seam_holds(place: int) -> bool:
+            left, right = tokens_at[[start_of_token(place - 1)]], tokens_at[[place]]
+            return place == 0 or self.compatible(left, right, np.array([_NEVER]))[0]
+
+        for start in range(0, len(data), _STRETCH):
+            end, overlap = start + _STRETCH, max(1, _STRETCH // 64)
+            while True:
+                start = start_of_token(start - overlap)
+                tokens_at[start:end] = self._merge_by_queue(data[start:end])
+                if seam_holds(start):
+                    break
+                overlap *= 2
+
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
+    def _merge_by_queue(self, data: np.ndarray) -> list[int]:
+        """The token that starts at each byte, or -1, by a queue of the due merges."""
         initial = self._byte_ids[data]
         ranks = self._ranks(initial[:-1], initial[1:])
         queue = np.sort((ranks << 32 | np.arange(len(ranks)))[ranks < _NEVER]).tolist()
@@ -156,7 +189,7 @@ class MergeTable:
 
         def rank_at(place: int) -> int:
             pair = tokens[place] << 32 | tokens[after[place]] if tokens[place] >= 0 else -1
-            return self._pairs.get_loc(pair) if pair in self._pairs else _NEVER
+            return self._rank_by_pair.get(pair, _NEVER)
 
         while queue:
             rank, place = divmod(heapq.heappop(queue), 1 << 32)

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aislewise.llm import bpe, queries
+from aislewise.llm import batches, bpe, bpe_merges, queries
 from aislewise.llm.batches import binary_parts
 from aislewise.llm.bpe import ByteBpe, decode_documents, encode_documents
 from aislewise.llm.bpe_merges import MergeTable
@@ -47,6 +47,15 @@ def test_long_words_are_encoded_as_by_the_library(tokenizer, ids_of):
     assert tokenizer.encode(texts).to_pylist() == [ids_of(text) for text in texts]
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 150])
+def test_long_words_may_be_merged_in_stretches_of_any_length(ids_of, monkeypatch, stretch):
+    monkeypatch.setattr(bpe_merges, "_STRETCH", stretch)
+    monkeypatch.setattr(batches, "SLICE_SIZE", 50)
+    letters = "".join(random.Random(stretch).choices(["the", "ation", "er", "in", "s"], k=150))
+    texts = [letters, " " + "a" * 301, "-" * 277, "語字" * 40, "10" * 99]
+    assert queries.corpus_tokenizer().encode(texts).to_pylist() == [*map(ids_of, texts)]
+
+
 def test_results_do_not_depend_on_slices_or_on_what_is_remembered(ids_of, monkeypatch):
     monkeypatch.setattr(bpe, "ENCODING_SLICE", 40)
     monkeypatch.setattr(bpe, "_MEMO_BYTES", 300)
