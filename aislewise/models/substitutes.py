@@ -95,9 +95,14 @@ def _companions(matrix: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _cosines_in_aisle(companions: DataFrame) -> DataFrame:
-    """The ``similarity`` of each wanted ``node`` and ``offer``, through an index of companions."""
+    """The ``similarity`` of each wanted ``node`` and ``offer``, through an index of companions.
+
+    The index holds the wanted products, which are few and rarely bought. The many companions of
+    the offers are looked up in it where they are read.
+    """
     lengths = companions.groupBy("node").agg(F.expr("sqrt(sum(surprise * surprise)) AS length"))
     units = join_lookup(companions, lengths, ["node"]).withColumn("x", F.expr("surprise / length"))
     offers = units.where("NOT wanted").selectExpr("aisle", "neighbour", "node AS offer", "x AS y")
-    met = join_lookup(units.where("wanted"), offers, ["aisle", "neighbour"], "inner")
+    index = units.where("wanted").select("aisle", "neighbour", "node", "x")
+    met = join_lookup(offers, index, ["aisle", "neighbour"], "inner")
     return met.groupBy("node", "offer").agg(F.expr("round(sum(x * y), 9) AS similarity"))
