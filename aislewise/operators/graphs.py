@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.cooccurrence import matrix_cells
 from aislewise.operators.joins import join_lookup
+from aislewise.operators.sizing import fits_broadcast
 from aislewise.storage.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
-# Up to this many scores, of 16 bytes each, are broadcast rather than shuffled to their edges.
-MAX_BROADCAST_NODES = 2_000_000
 
 
 def page_rank(matrix: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,7 +18,8 @@ def page_rank(matrix: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     The matrix is laid out like a :func:`cooccurrence_matrix`, and its diagonal is ignored. Nodes
     without a neighbour spread their score evenly. All of those have the same score, so their part
-    is one number per iteration and needs no job of its own.
+    is one number per iteration and needs no job of its own. Scores are broadcast to their edges if
+    the nodes are within the session's broadcast threshold, and otherwise shuffled.
     """
     matrix = materialize(matrix).persist()
     linked = F.col("node") != F.col("neighbour")
@@ -33,7 +33,7 @@ def page_rank(matrix: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             )
         )
         n_nodes, n_linked = nodes.agg(F.count("*"), F.count("strength")).first()
-        strategy = "broadcast" if n_nodes <= MAX_BROADCAST_NODES else "shuffle_hash"
+        strategy = "broadcast" if fits_broadcast(nodes) else "shuffle_hash"
 
         even_share = base = 1 / max(n_nodes, 1)
         scores = nodes.select("node", "strength", F.lit(base).alias("score"))
