@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -24,7 +24,7 @@ from aislewise.sources.file_folders import read_file_folder, stream_file_names
 from aislewise.sources.file_pieces import PIECE_BYTES, cut_large_files
 from aislewise.sources.order_files import WINDOWS_1252
 from aislewise.storage.scratch import materialize
-from aislewise.storage.tables import TableSpec
+from aislewise.storage.tables import ORDER_DETAILS, REJECTED_LINES, REJECTED_RECORDS, TableSpec
 from aislewise.storage.warehouse import Warehouse, WriteId
 from aislewise.streaming.runner import start_stream
 from aislewise.streaming.upserts import upsert_batch
@@ -69,7 +69,7 @@ def start_folder_ingest(
     LoadLedger(warehouse).require_all_completed()
     sweep_folder(warehouse, folder, rules, encoding)
     arrivals = stream_file_names(warehouse.spark, folder, files_per_batch)
-    return start_stream(arrivals, warehouse[LOADED_FILES], ingest, interval=interval)
+    return _start_file_stream(warehouse, arrivals, ingest, interval)
 
 
 def start_archive_ingest(
@@ -85,7 +85,7 @@ def start_archive_ingest(
         files = join_lookup(archive, materialize(names), ["file_name"], "left_semi")
         ingest_new_files(warehouse, cut_large_files(files), write_id, rules, encoding)
 
-    return start_stream(arrivals, warehouse[LOADED_FILES], ingest)
+    return _start_file_stream(warehouse, arrivals, ingest)
 
 
 def start_delivery_dedup(
@@ -103,7 +103,7 @@ def start_delivery_dedup(
         .dropDuplicates(["digest"])
     )
     table = warehouse[DISTINCT_DELIVERIES]
-    return start_stream(first_deliveries, table, table.append, interval=interval)
+    return start_stream(first_deliveries, table, table.append, interval=interval, appended=[table])
 
 
 def start_match_rate_monitor(
@@ -130,6 +130,17 @@ def start_match_rate_monitor(
     return start_stream(hours, table, partial(upsert_batch, table), "update", interval)
 
 
+def _start_file_stream(
+    warehouse: Warehouse,
+    arrivals: DataFrame,
+    ingest: Callable[[DataFrame, WriteId], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    target = warehouse[LOADED_FILES]
+    others = [warehouse[spec] for spec in (ORDER_DETAILS, REJECTED_LINES, REJECTED_RECORDS)]
+    return start_stream(arrivals, target, ingest, interval=interval, appended=[target, *others])
+
+
 def _drop_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Collapse copies before the shuffle, which Spark's streaming deduplication does not do.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +13,8 @@ from aislewise.storage.files import SharedPath
 from aislewise.storage.scratch import scratch_scope
 from aislewise.storage.warehouse import Table, WriteId
 
+BATCHES_PER_COMPACTION = 64
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -22,12 +24,16 @@ def start_stream(
     write_batch: Callable[[DataFrame, WriteId], None],
     output_mode: str = "append",
     interval: str | None = None,
+    appended: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Call ``write_batch`` for each batch, whose last write must go to ``target``.
 
     The checkpoint lies beside the target, so starting again resumes where the stream stopped.
     Spark may then replay a batch, but it gets the same write id, which tables accept only once.
     Without an ``interval`` such as ``"1 minute"``, the stream takes what has arrived and stops.
+
+    The ``appended`` tables, which gain files with every batch, are compacted at regular intervals.
+    Their lists of files then grow with their data, and not with the time that the stream has run.
     """
     writer_name = f"stream into {target.spec.name}"
     checkpoint = SharedPath(target.spark, f"{target.location}/checkpoint")
@@ -43,6 +49,9 @@ def start_stream(
         adaptive = {"spark.sql.adaptive.enabled": "true"}
         with scratch_scope(), temporary_settings(batch.sparkSession, adaptive):
             write_batch(batch, write_id)
+            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                for table in appended:
+                    table.compact()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(run_batch)

@@ -12,7 +12,7 @@ from aislewise.plans.landing import LOADED_FILES, order_file_accounts
 from aislewise.queries import streams
 from aislewise.storage.tables import ORDER_DETAILS, USER_SEGMENTATION
 from aislewise.storage.warehouse import Table, WriteId
-from aislewise.streaming import users
+from aislewise.streaming import runner, users
 from aislewise.streaming.orders import start_archive_ingest, start_folder_ingest
 from aislewise.streaming.replay import replay
 from aislewise.streaming.runner import start_stream
@@ -85,18 +85,29 @@ def test_a_stream_refuses_to_start_without_its_checkpoint(spark, warehouse, tmp_
         start_folder_ingest(warehouse, str(tmp_path))
 
 
-def test_a_file_name_is_loaded_once_and_later_batches_get_greater_keys(spark, warehouse):
-    def file(name, order_id):
-        content = f"{','.join(ORDER_COLUMNS)}\n{order_id},1,1,0,9,7,a|b|1~c|d|2"
-        return name, datetime(2024, 3, 4), content.encode()
+def order_file(name, order_id):
+    content = f"{','.join(ORDER_COLUMNS)}\n{order_id},1,1,0,9,7,a|b|1~c|d|2"
+    return name, datetime(2024, 3, 4), content.encode()
+
 
-    archive = frame(spark, "order_files", [file("a", 1), file("b", 2)])
+def test_a_file_name_is_loaded_once_and_later_batches_get_greater_keys(spark, warehouse):
+    archive = frame(spark, "order_files", [order_file("a", 1), order_file("b", 2)])
     arrivals = spark.createDataFrame([("a",), ("b",), ("a",)], "file_name string").coalesce(1)
     replay(arrivals, partial(start_archive_ingest, warehouse, archive), batches_per_run=(1, 1, 1))
     stored = warehouse[ORDER_DETAILS].read().sort(ORDER_DETAILS.key)
     assert rows_of(stored, "order_id", "load_id") == [("1", 1), ("1", 1), ("2", 2), ("2", 2)]
 
 
+def test_a_file_stream_merges_its_small_files_and_goes_on(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
+    archive = frame(spark, "order_files", [order_file(name, name) for name in "123"])
+    arrivals = spark.createDataFrame([*zip("123")], "file_name string").coalesce(1)
+    replay(arrivals, partial(start_archive_ingest, warehouse, archive), batches_per_run=(2, 1))
+    stored = warehouse[ORDER_DETAILS].read(trail=True).sort(ORDER_DETAILS.key)
+    assert rows_of(stored, "source", "load_id") == [(name, int(name)) for name in "112233"]
+    assert [len(warehouse[spec].paths()) for spec in (ORDER_DETAILS, LOADED_FILES)] == [2, 2]
+
+
 def test_upserts_are_compacted_without_changing_the_rows(spark, warehouse):
     table, expected = warehouse[LIVE_CATEGORIES], {}
     for number, users in enumerate([("a", None), ("a",), ("b", None), ("c",)]):
