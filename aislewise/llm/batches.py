@@ -8,13 +8,24 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take some dozens of bytes per character, so tasks handle this much text at once.
 SLICE_SIZE = 1 << 18
 
 _WORD_END = re.compile(r"(?<=\S)[ \t\n\r]")
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession, batch_bytes: int = 4_000_000) -> None:
+    """From now on, pass rows to Python in small batches, unless the session sets their size itself.
+
+    A task holds each batch several times outside the heap, and Spark's default lets a batch of
+    documents grow to tens of megabytes. The size of a batch changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, batch_bytes)
 
 
 def slice_bounds(sizes: np.ndarray, limit: int = SLICE_SIZE) -> Iterator[slice]:
@@ -42,6 +53,8 @@ def text_slices(texts: pa.Array, limit: int = SLICE_SIZE) -> Iterator[tuple[slic
     """The rows and strings of each bounded slice of an Arrow column."""
     for rows in slice_bounds(byte_sizes(texts), limit):
         yield rows, as_strings(texts[rows])
+    # Workers outlive their tasks, and Arrow would keep the most memory that any of those needed.
+    pa.default_memory_pool().release_unused()
 
 
 def blocks_of(length: int) -> Iterator[slice]:
