@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 the classifiers learn. All but the last return the rows of ``docs`` that go on, unchanged.
 
 Stages read only ``doc_id`` and ``text``, so other columns may hold nulls and have any name. A null
-text counts as empty, a text of any length is processed whole, and no rows give no rows.
+text counts as empty, a text of any length is processed whole, and no rows give no rows. Stages that
+run Python make the session pass it small batches, unless a batch size was chosen already.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.llm import queries
+from aislewise.llm.batches import use_small_batches
 from aislewise.llm.bpe import encode_documents
 from aislewise.llm.exact_dedup import drop_exact_copies
 from aislewise.llm.mixing import fit_mixture
@@ -26,6 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     The text alone decides, so repeated rows share their fate. Empty texts stay, and so does one
     whose probability is exactly the threshold.
     """
+    use_small_batches(spark)
     return drop_toxic(docs, queries.toxicity_chain(spark, sf_dir), queries.REJECTED_CATEGORIES)
 
 
@@ -43,6 +46,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Texts without words resemble nothing and stay. A null id loses against any other, and a
     repeated row stays once.
     """
+    use_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -52,6 +56,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rates are rounded by a hash of id and text, so equal rows get equally many copies, in every run.
     An empty text adds no words, but is drawn like any other.
     """
+    use_small_batches(spark)
     classifier = queries.domain_classifier(spark, sf_dir)
     return fit_mixture(docs, classifier, queries.DOMAIN_WEIGHTS).resample(docs)
 
@@ -61,6 +66,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     An empty text has no tokens. Repeated rows and null ids are encoded like all others.
     """
+    use_small_batches(spark)
     encoded = encode_documents(docs, queries.corpus_tokenizer(), decode=True)
     return encoded.selectExpr("* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256")
 
