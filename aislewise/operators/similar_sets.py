@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.overlaps import OVERLAP_SCHEMA, overlaps_in_tile
 from aislewise.functions.text import fingerprint
-from aislewise.operators.columns import with_columns_once
 from aislewise.operators.joins import join_lookup
-from aislewise.operators.keys import with_distinct_keys
+from aislewise.operators.keys import number_rows, with_distinct_keys
 from aislewise.operators.sizing import spread, task_count
 from aislewise.storage.scratch import materialize
 
 # Items that more sets than this begin with are compared in tiles of about this side.
-TILE_SIDE = 1000
-
-_WORDS = ("word_0", "word_1", "word_2", "word_3")
+TILE_SIDE = 100_000
 
 
 def similar_sets(
@@ -34,14 +33,13 @@ def similar_sets(
     distinct = owned.groupBy("digest").agg(F.first("items").alias("items"))
     sets = materialize(with_distinct_keys(distinct, "set_id", 0))
 
-    pairs = _candidate_pairs(_prefix_entries(sets, threshold), threshold, tile_side)
-    pairs = spread(materialize(pairs))
+    pairs = materialize(_overlapping_pairs(sets, threshold, tile_side))
+    described = sets.select("set_id", "digest", F.size("items").alias("size"))
     for side in "ab":
-        contents = sets.toDF(*(f"{name}_{side}" for name in sets.columns))
-        pairs = join_lookup(pairs, contents, [f"set_id_{side}"], "inner")
+        named = described.toDF(*(f"{name}_{side}" for name in described.columns))
+        pairs = join_lookup(pairs, named, [f"set_id_{side}"], "inner")
     verified = (
-        with_columns_once(pairs, {"n_shared": F.size(F.array_intersect("items_a", "items_b"))})
-        .withColumn("similarity", F.expr("n_shared / (size(items_a) + size(items_b) - n_shared)"))
+        pairs.withColumn("similarity", F.expr("n_shared / (size_a + size_b - n_shared)"))
         .where(F.col("similarity") >= threshold)
         .selectExpr(
             "stack(2, digest_a, digest_b, digest_b, digest_a) AS (digest_a, digest_b)",
@@ -55,7 +53,7 @@ def similar_sets(
 
 
 def _sets_by_owner(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Each owner's ``items``, rarest first, and their ``digest``.
+    """Each owner's ``items``, numbered and ordered from the rarest on, and their ``digest``.
 
     A set holds each item once, so it does not grow with its owner's rows. And an owner with so many
     items that even the runner-up is too small to resemble them, such as a shared guest account, can
@@ -65,41 +63,38 @@ def _sets_by_owner(memberships: DataFrame, threshold: float, min_size: int) -> D
     largest = distinct.groupBy("owner").count().orderBy(F.desc("count")).limit(2).collect()
     if len(largest) == 1 or (largest and largest[1]["count"] / largest[0]["count"] < threshold):
         distinct = distinct.where(F.col("owner") != largest[0]["owner"])
-    counted = join_lookup(distinct, distinct.groupBy("item").count(), ["item"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    sets = counted.groupBy("owner").agg(rarest_first.alias("items"))
+    ranked = number_rows(distinct.groupBy("item").count(), "rank", 0, ["count", "item"])
+    numbered = join_lookup(distinct, ranked.drop("count"), ["item"], "inner", nulls_match=True)
+    rarest_first = F.sort_array(F.collect_list(F.col("rank").cast("int")))
+    sets = numbered.groupBy("owner").agg(rarest_first.alias("items"))
     return sets.where(F.size("items") >= min_size).withColumn("digest", fingerprint("items"))
 
 
 def _prefix_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """A row for each item, or ``bucket``, that can be the rarest which a set shares with another.
 
-    ``reach`` counts the items from there on, and four 64-bit words hold all the items, folded.
+    ``tail`` holds the set's items from there on.
     """
-    words = (
-        F.expr(
-            f"aggregate(filter(items, item -> shiftrightunsigned(item, 62) = {quarter}), 0L,"
-            f" (word, item) -> word | shiftleft(1L, CAST(item & 63 AS INT))) AS {name}"
-        )
-        for quarter, name in enumerate(_WORDS)
-    )
     return (
-        materialize(spread(sets).select("set_id", "items", F.size("items").alias("size"), *words))
-        .select("set_id", "size", *_WORDS, F.posexplode("items").alias("place", "bucket"))
-        .withColumn("reach", F.col("size") - F.col("place"))
-        .where(F.col("reach") / F.col("size") >= threshold)
+        sets.selectExpr("*", "size(items) AS size", "posexplode(items) AS (place, bucket)")
+        .where((F.col("size") - F.col("place")) / F.col("size") >= threshold)
+        .selectExpr("bucket", "set_id", "size", "slice(items, place + 1, size - place) AS tail")
     )
 
 
-def _candidate_pairs(entries: DataFrame, threshold: float, tile_side: int) -> DataFrame:
-    """The pairs of sets that share a bucket and may still reach the threshold.
+def _overlapping_pairs(sets: DataFrame, threshold: float, tile_side: int) -> DataFrame:
+    """The pairs of sets that reach the threshold, but for rounding, with their ``n_shared``.
 
-    Two sets share no more than the smaller reach from their rarest common item, and differ in at
-    least as many items as their words do in bits. That rules out most meetings inside the join,
-    before they become rows.
+    Pairs are settled by the task in which they meet, so mere candidates are never written. In the
+    bucket of their rarest common item, the tails hold all that two sets share; elsewhere less.
     """
+
+    def search(tile: pa.Table) -> pa.Table:
+        return overlaps_in_tile(tile, threshold)
+
     n_strips = F.ceil(F.count("*") / tile_side).alias("n_strips")
-    crowded = entries.groupBy("bucket").agg(n_strips).where("n_strips > 1")
+    crowded = _prefix_entries(sets, threshold).groupBy("bucket").agg(n_strips).where("n_strips > 1")
+    entries = _prefix_entries(spread(sets.drop("digest")), threshold)
     # A set lies in one strip of its bucket, and joins the tile of that strip with each other one.
     tiled = (
         join_lookup(entries, crowded, ["bucket"])
@@ -107,24 +102,13 @@ def _candidate_pairs(entries: DataFrame, threshold: float, tile_side: int) -> Da
         .withColumn("strip", F.expr("pmod(xxhash64(set_id), n_strips)"))
         .withColumn("facing", F.expr("explode(sequence(0, n_strips - 1))"))
         .selectExpr(
-            "xxhash64(bucket, least(strip, facing), greatest(strip, facing)) AS tile",
+            *entries.columns,
+            "least(strip, facing) * n_strips + greatest(strip, facing) AS tile",
             "CAST(sign(strip - facing) AS TINYINT) AS side",
-            "set_id",
-            "size",
-            "reach",
-            *_WORDS,
         )
     )
-    differing_bits = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _WORDS)
-    differing = f"greatest(a.size + b.size - 2 * least(a.reach, b.reach), {differing_bits})"
-    best_case = F.expr(f"(a.size + b.size - {differing}) / (a.size + b.size + {differing})")
-    return (
-        tiled.alias("a")
-        .join(tiled.hint("merge").alias("b"), "tile")
-        .where(F.expr("a.set_id < b.set_id AND a.side + b.side = 0") & (best_case >= threshold))
-        .selectExpr("a.set_id AS set_id_a", "b.set_id AS set_id_b")
-        .distinct()
-    )
+    found = tiled.groupBy("bucket", "tile").applyInArrow(search, OVERLAP_SCHEMA)
+    return found.groupBy("set_id_a", "set_id_b").agg(F.max("n_shared").alias("n_shared"))
 
 
 def _between_owners(matches: DataFrame, owners: DataFrame) -> DataFrame:
