@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.models.classification import classify, feature_vector
-from aislewise.operators.joins import join_lookup
+from aislewise.operators.joins import join_lookup, join_stored_lookup
+from aislewise.operators.keys import with_compact_keys
 from aislewise.storage.scratch import materialize
 
 _PURCHASE = ["user_id", "product_upper"]
@@ -18,49 +19,62 @@ def predict_reorders(lines: DataFrame) -> DataFrame:
 
     A logistic regression learns how each user's earlier orders foretold their latest one, and is
     then applied to all their orders. Its inputs are counts, so no user's history is sorted.
+    Products travel as numbers, a whole order to a row, and get their names back at the end.
     """
-    items = materialize(_order_items(lines, "prod_order_details_key"))
-    orders = items.groupBy("user_id", "order_id").agg(F.min("first_key").alias("first_key"))
+    items = _known_items(lines, "prod_order_details_key")
+    names = items.select("product_upper").distinct()
+    names = materialize(with_compact_keys(names, "product_id", 0))
+    orders = materialize(
+        join_stored_lookup(items, names, ["product_upper"], "inner")
+        .groupBy("user_id", "order_id")
+        .agg(F.min("key").alias("first_key"), F.collect_set("product_id").alias("basket"))
+    )
     users = orders.groupBy("user_id").agg(
         F.count("*").alias("user_orders"), F.max_by("order_id", "first_key").alias("latest")
     )
     in_latest = F.count_if(F.col("order_id") == F.col("latest"))
     purchases = materialize(
-        join_lookup(items, users, ["user_id"])
-        .groupBy(*_PURCHASE, "user_orders")
+        join_lookup(orders.drop("first_key"), users, ["user_id"])
+        .withColumn("product_id", F.explode("basket"))
+        .groupBy("user_id", "user_orders", "product_id")
         .agg(F.count("*").alias("n_orders"), in_latest.alias("in_latest"))
     )
 
     earlier, user_earlier = F.col("n_orders") - F.col("in_latest"), F.col("user_orders") - 1
-    products = purchases.groupBy("product_upper").agg(
+    products = purchases.groupBy("product_id").agg(
         F.sum(earlier).alias("product_orders"), F.count_if(earlier > 0).alias("product_buyers")
     )
-    examples = join_lookup(purchases, products, ["product_upper"])
+    examples = join_lookup(purchases, products, ["product_id"])
     outcome = F.when(F.col("in_latest") > 0, "bought").otherwise("passed").alias("outcome")
     training = examples.where(earlier > 0).select(outcome, _features(earlier, user_earlier))
     present = examples.select("*", _features(F.col("n_orders"), F.col("user_orders")))
     scored = classify(LogisticRegression(regParam=1e-4, maxIter=40), training, "outcome", present)
     chance = F.when(F.col("chances").isNull(), 0.5).otherwise(F.col("chances")["bought"])
     probability = F.coalesce(chance, F.lit(0.0)).alias("probability")
-    return scored.select(*_PURCHASE, "n_orders", probability)
+    numbered = scored.select("user_id", "product_id", "n_orders", probability)
+    named = join_stored_lookup(numbered, names, ["product_id"])
+    return named.select(*_PURCHASE, "n_orders", "probability")
 
 
 def with_outcomes(predictions: DataFrame, stored: DataFrame, staged: DataFrame) -> DataFrame:
     """Add whether the product is ``reordered`` in the user's first new staged order, if any."""
-    stored_orders = _order_items(stored, "prod_order_details_key").select("order_id").distinct()
-    items = _order_items(staged, "order_details_key")
-    new = materialize(join_lookup(items, stored_orders, ["order_id"], "left_anti"))
-    following = new.groupBy("user_id").agg(F.min_by("order_id", "first_key").alias("order_id"))
-    with_order = join_lookup(predictions, following, ["user_id"])
-    reordered = F.when(F.col("order_id").isNotNull(), F.col("first_key").isNotNull())
-    checked = with_order.join(new, [*_PURCHASE, "order_id"], "left")
+    stored_orders = _known_items(stored, "prod_order_details_key").select("order_id").distinct()
+    orders = materialize(
+        _known_items(staged, "order_details_key")
+        .groupBy("user_id", "order_id")
+        .agg(F.min("key").alias("first_key"), F.collect_set("product_upper").alias("basket"))
+    )
+    new = join_lookup(orders, stored_orders, ["order_id"], "left_anti")
+    following = new.groupBy("user_id").agg(F.min_by("basket", "first_key").alias("next_basket"))
+    reordered = F.array_contains("next_basket", F.col("product_upper"))
+    checked = join_lookup(predictions, following, ["user_id"])
     return checked.select(*predictions.columns, reordered.alias("reordered"))
 
 
-def _order_items(lines: DataFrame, key: str) -> DataFrame:
-    known = lines.dropna(subset=["user_id", "order_id", "product"])
-    items = known.groupBy("user_id", "order_id", F.upper("product").alias("product_upper"))
-    return items.agg(F.min(key).alias("first_key"))
+def _known_items(lines: DataFrame, key: str) -> DataFrame:
+    return lines.dropna(subset=["user_id", "order_id", "product"]).select(
+        "user_id", "order_id", F.upper("product").alias("product_upper"), F.col(key).alias("key")
+    )
 
 
 def _features(n_orders: Column, user_orders: Column) -> Column:
