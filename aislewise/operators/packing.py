@@ -24,7 +24,9 @@ def pack_orders(lines: DataFrame) -> DataFrame:
         FIELD_SEPARATOR, *(F.coalesce(F.col(name).cast(TEXT), F.lit("")) for name in fields)
     )
     items = F.sort_array(F.collect_list(F.struct("prod_order_details_key", item.alias("text"))))
-    orders = lines.where(is_packable()).groupBy("load_id", *ORDER_HEADER)
+    header = ["load_id", *ORDER_HEADER]
+    # Gathering ahead of the shuffle would save no text, yet sort and spill every input split.
+    orders = lines.where(is_packable()).repartition(*header).groupBy(*header)
     return orders.agg(
         F.array_join(items["text"], ITEM_SEPARATOR).alias("order_detail"),
         F.count("*").alias("n_items"),
