@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -15,8 +16,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.session import temporary_settings
 from aislewise.storage.files import SharedPath
 
+# With a file open for each value, a task need not sort its rows, and so hold them all, to write.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+# The setting is the whole session's, so one write must not take it back while another needs it.
+_unsorted_write = threading.Lock()
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -55,10 +62,15 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once and return it as a scan of the written rows.
 
     The files last until the enclosing :func:`scratch_scope` ends, or else the application. Each
-    value of ``partition_by`` gets files of its own, so that a filter on it reads no others.
+    value of ``partition_by`` gets files of its own, so that a filter on it reads no others. With
+    only a few values, rows stream into those files as they come.
     """
     folder = scratch_folder(df.sparkSession, "rows")
-    df.write.parquet(str(folder), mode="append", partitionBy=partition_by)
+    if partition_by is None:
+        df.write.parquet(str(folder), mode="append")
+    else:
+        with _unsorted_write, temporary_settings(df.sparkSession, _UNSORTED_WRITES):
+            df.write.parquet(str(folder), mode="append", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(str(folder))
 
 
