@@ -9,6 +9,7 @@ from aislewise.operators.joins import join_lookup
 from aislewise.operators.keys import number_rows
 from aislewise.schemas import PRODUCT, TEXT
 from aislewise.sources.file_folders import scan_folder
+from aislewise.storage.scratch import materialize
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPE_SCHEMA = "document struct<results: array<string>>, complete boolean"
@@ -16,8 +17,11 @@ _RESULT_SCHEMA = "items array<map<string, string>>"
 
 
 def read_response_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One response per ``file_name`` of a folder of JSON documents, numbered in that order."""
-    documents = scan_folder(spark, folder)
+    """One response per ``file_name`` of a folder of JSON documents, numbered in that order.
+
+    Each file is opened once, however often the responses are used.
+    """
+    documents = materialize(scan_folder(spark, folder).drop("length", "path"))
     numbers = number_rows(documents.select("file_name"), "response_id", 1, ["file_name"])
     return join_lookup(documents, numbers, ["file_name"]).select(
         "response_id",

@@ -16,11 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators.joins import join_lookup
+from aislewise.operators.sizing import estimated_bytes
 from aislewise.schemas import ORDER_FILES, TIMESTAMP
+from aislewise.session import temporary_settings
 from aislewise.sources.file_pieces import PIECE_BYTES, read_in_pieces
 from aislewise.storage.files import SharedPath, literal_path
 from aislewise.storage.scratch import scratch_folder
 
+BYTES_PER_BATCH = 512 << 20
+
+_BYTES_PER_TASK = 32 << 20
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _HIDDEN_NAME = re.compile(r"[._].*|.*\._COPYING_", re.DOTALL)
 _PORTABLE_NAME = r"\A(?!\..*\.crc\z)[\w ()\[\].-]{0,200}[\w)\]]\z"
@@ -81,10 +87,19 @@ def read_file_folder(
     return whole.unionByName(read_in_pieces(large, piece_bytes), allowMissingColumns=True)
 
 
-def stream_file_names(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The ``file_name`` of each file that lands in a folder, but for :func:`passed_over_files`."""
+def stream_file_names(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The ``file_name`` of each file that lands in a folder, but for :func:`passed_over_files`.
+
+    Without ``files_per_batch``, batches are cut by size, so small files do not multiply them.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    arrivals = reader.option("maxFilesPerTrigger", files_per_batch).load(literal_path(folder))
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    arrivals = reader.load(literal_path(folder))
     return _described(arrivals).select("file_name")
 
 
@@ -118,8 +133,13 @@ def restore_file_folder(archive: DataFrame, folder: str) -> DataFrame:
 
 
 def _binary_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files at ``paths``, in as many tasks as their bytes call for, however many they are."""
+    cores = spark.sparkContext.defaultParallelism
     reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _described(reader.load([literal_path(path) for path in paths]))
+    # Left alone, Spark lists many paths with a task for each.
+    with temporary_settings(spark, {_LISTING_TASKS: str(cores)} if len(paths) > cores else {}):
+        files = reader.load([literal_path(path) for path in paths])
+    return _described(files).coalesce(max(2 * cores, estimated_bytes(files) // _BYTES_PER_TASK))
 
 
 def _described(files: DataFrame) -> DataFrame:

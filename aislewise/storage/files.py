@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
 from datetime import UTC, datetime
@@ -20,14 +21,19 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location
-        self._path = self._hadoop("fs.Path")(location)
+        self._new_path = self._hadoop("fs.Path")
+        self._path = self._new_path(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._location}/{name}")
+        # An entry shares its folder's file system, which takes several calls to the JVM to find.
+        entry = copy.copy(self)
+        entry._location = f"{self._location}/{name}"
+        entry._path = self._new_path(entry._location)
+        return entry
 
     def absolute(self) -> str:
         """The location with its scheme, independent of any working directory."""
@@ -60,8 +66,8 @@ class SharedPath:
 
     def copy_to(self, target: SharedPath) -> None:
         settings = self._fs.getConf()
-        copy = self._hadoop("fs.FileUtil").copy
-        copy(self._fs, self._path, target._fs, target._path, False, False, settings)
+        copy_file = self._hadoop("fs.FileUtil").copy
+        copy_file(self._fs, self._path, target._fs, target._path, False, False, settings)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -50,7 +50,7 @@ def start_folder_ingest(
     interval: str | None = None,
     rules: Rules = DEFAULT_RULES,
     encoding: str = WINDOWS_1252,
-    files_per_batch: int = 1000,
+    files_per_batch: int | None = None,
     piece_bytes: int = PIECE_BYTES,
 ) -> StreamingQuery:
     """Append the resolved lines of the files that land in a folder to the fact table, each once.
